@@ -1,0 +1,118 @@
+"""What the raw JSON lines really hold, as opposed to what the declared schemas make of them.
+
+The functions take line archives (`schemas.ARCHIVED_LINE`) by source, `catalog` or `log`, and look
+at the files that a load would read: those whose name ends in `.json`.
+"""
+
+from collections.abc import Mapping
+from functools import partial
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from playmart import schemas
+from playmart.operators.concurrency import run_together
+from playmart.operators.rowsets import tagged_union
+from playmart.sources.tables import Layout, StoredTable
+
+DECLARED_KEYS = {"catalog": schemas.CATALOG, "log": schemas.LOG_JSON}
+RECORDS = {
+    "catalog": Layout("catalog_records.parquet", schemas.CATALOG),
+    "log": Layout("log_records.parquet", schemas.EVENT),
+}
+QUARANTINE = Layout(
+    "quarantined_lines.parquet",
+    {
+        "source": "string",
+        "file_path": "string",
+        "line_no": "bigint",
+        "reason": "string",
+        "bad_fields": "string",
+        "line_text": "string",
+    },
+)
+
+
+def check_lines(lines: DataFrame, declared: schemas.Columns) -> DataFrame:
+    """The lines that are not blank, with the `reason` why reading them would produce nulls.
+
+    It is `malformed` unless the line is an object or an array of objects, `mistyped` if the number
+    keys in `bad_fields` hold something their type cannot take, and null for a good line.
+    """
+    number_keys = sorted(key for key, sql_type in declared.items() if sql_type != "string")
+    bad_keys = (F.when(_any_misfit(key, declared[key]), key) for key in number_keys)
+    checked = _computed_once(_with_objects(lines), "bad_fields", F.concat_ws(",", *bad_keys))
+    reason = F.when(F.col("objects").isNull(), "malformed").when(F.col("bad_fields") != "", "mistyped")
+    return checked.withColumns({"reason": reason, "bad_fields": F.nullif("bad_fields", F.lit(""))}).drop("objects")
+
+
+def quarantine_lines(archives: Mapping[str, DataFrame], output_root: str, mode: str = "error") -> StoredTable:
+    """Store the records of good lines as `RECORDS`, and bad lines unchanged in the returned table."""
+    spark = next(iter(archives.values())).sparkSession
+    checked = {source: check_lines(lines, DECLARED_KEYS[source]) for source, lines in archives.items()}
+    is_good = F.col("reason").isNull()
+
+    def store_records(source: str) -> None:
+        parsed = F.from_json("line_text", f"array<struct<{schemas.ddl(DECLARED_KEYS[source])}>>")
+        records = checked[source].where(is_good).select(F.inline(parsed)).toDF(*RECORDS[source].columns)
+        StoredTable(spark, output_root, RECORDS[source]).write(records, mode)
+
+    quarantine = StoredTable(spark, output_root, QUARANTINE)
+    store_bad_lines = partial(quarantine.write, tagged_union(checked, "source").where(~is_good), mode)
+    run_together(spark, store_bad_lines, *(partial(store_records, source) for source in checked))
+    return quarantine
+
+
+def keys_in_use(archives: Mapping[str, DataFrame]) -> DataFrame:
+    """How many `objects` of each source hold each top-level key with each JSON type, the first file
+    that does, and whether the key is `declared`.
+    """
+
+    def summarize(source: str) -> DataFrame:
+        return (
+            _with_objects(archives[source])
+            .select("file_path", F.explode("objects").alias("object"))
+            .select("file_path", F.explode("object").alias("json_key", "value"))
+            .groupBy("json_key", _json_type(F.col("value")).alias("json_type"), "file_path")
+            .count()
+            .groupBy("json_key", "json_type")
+            .agg(F.sum("count").alias("objects"), F.min("file_path").alias("first_path"))
+            .withColumn("declared", F.col("json_key").isin(*DECLARED_KEYS[source]))
+        )
+
+    return tagged_union({source: summarize(source) for source in archives}, "source")
+
+
+def _with_objects(lines: DataFrame) -> DataFrame:
+    """Add each line's `objects` as maps from key to untyped value; null if the line is malformed."""
+    loaded = lines.where(F.col("file_path").endswith(".json") & F.col("line_text").rlike(r"[^ \t\r]"))
+    parsed = _computed_once(loaded, "document", F.try_parse_json("line_text"))
+    items = F.coalesce(F.col("document").try_cast("array<variant>"), F.array("document"))
+    mapped = _computed_once(parsed, "objects", F.transform(items, lambda item: item.try_cast("map<string, variant>")))
+    well_formed = F.forall("objects", lambda item: item.isNotNull())
+    return mapped.withColumn("objects", F.when(well_formed, F.col("objects"))).drop("document")
+
+
+def _computed_once(rows: DataFrame, name: str, costly: Column) -> DataFrame:
+    """`withColumn`, except that Spark cannot copy the expression into each filter that uses it."""
+    return rows.withColumn(name, F.explode(F.array(costly)))
+
+
+def _any_misfit(key: str, sql_type: str) -> Column:
+    def misfits(record: Column) -> Column:
+        value = record[key]
+        if sql_type == "double":
+            fits = _json_type(value) == "number"
+        else:
+            fits = (F.schema_of_variant(value) == "BIGINT") & value.try_cast(sql_type).isNotNull()
+        return value.isNotNull() & ~F.is_variant_null(value) & ~fits
+
+    return F.exists("objects", misfits)
+
+
+def _json_type(value: Column) -> Column:
+    """Spark's names for the types of JSON values differ in their first two letters."""
+    names = {"ST": "string", "BO": "boolean", "VO": "null", "OB": "object", "AR": "array"}
+    by_letters = F.create_map(*(F.lit(text) for pair in names.items() for text in pair))
+    letters = F.substring(F.coalesce(F.schema_of_variant(value), F.lit("VOID")), 1, 2)
+    return F.coalesce(by_letters[letters], F.lit("number"))
