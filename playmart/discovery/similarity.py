@@ -4,23 +4,30 @@ Pairing up the artists of a session is quadratic in its length, and a shared or
 have one session with most of the catalog in it. Sessions are therefore of two kinds:
 
 - A short session has a bounded number of artists, so each of them meets a bounded number of others.
-- The artists of a long session are never paired. Artists that occur in exactly the same long sessions
-  form a class, and shared sessions are counted between classes. Of the artists that share equally
-  many long sessions with a class, only those with the fewest sessions overall can make a top list
-  without also sharing a short one, so just these few become candidates.
+- In a long session, artists meet only its leaders. Take the long sessions from the largest down, and
+  call those that an artist has been in so far its trail. Among artists with the same trail, the ones
+  with the fewest sessions overall are more similar to everybody as far as that trail goes. They lead,
+  and the rest can enter a top list only through a later or a short session, where they are met.
 
-Every session counts in full, and the result equals that of pairing everything.
+Sessions in which a partner did not lead are then added by lookup. Every session thus counts in full,
+and the result equals that of pairing everything.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playmart.functions.values import all_present
-from playmart.operators.joins import skew_join
+from playmart.operators.joins import add_lookups, skew_join
 from playmart.operators.ranking import top_per_group
+from playmart.operators.rowsets import spread
+from playmart.operators.windows import running_sum, with_running
 from playmart.plans.events import SESSION
 from playmart.sources.workspace import materialize, materialize_and_measure
 
+_PAIR = ["artist", "other_artist"]
+# Sessions of about one size are dealt into this many turns, which bounds an artist's rows per task.
+_TURNS_PER_SIZE = 1024
+
 
 def similar_artists(plays: DataFrame, size: int = 10, min_shared: int = 2, short_session: int = 128) -> DataFrame:
     """Each artist's most similar others, among those that share at least `min_shared` sessions with it.
@@ -29,25 +36,41 @@ def similar_artists(plays: DataFrame, size: int = 10, min_shared: int = 2, short
     most artists that a short session has; it affects only the cost.
     """
     visits = materialize(plays.where(all_present("artist", "sessionid")).select(*SESSION, "artist").distinct())
-    reach = visits.groupBy("artist").agg(F.count("*").alias("sessions"))
-    long_sessions, found = materialize_and_measure(
-        visits.groupBy(*SESSION).count().where(F.col("count") > short_session).drop("count"), sessions=F.count("*")
-    )
-    if found["sessions"]:
+    reach = materialize(visits.groupBy("artist").agg(F.count("*").alias("sessions")))
+    sessions = visits.groupBy(*SESSION).agg(F.count("*").alias("artists"))
+    long_sessions, found = materialize_and_measure(sessions.where(F.col("artists") > short_session), long=F.count("*"))
+    if found["long"]:
+        long_visits = materialize(skew_join(visits, long_sessions, SESSION))
         pairs = _shared_short_sessions(skew_join(visits, long_sessions, SESSION, "left_anti"))
-        long_visits = skew_join(visits, long_sessions, SESSION, "left_semi")
-        pairs = _add_long_sessions(pairs, long_visits, reach, size, min_shared)
+        pairs = _add_long_sessions(pairs, long_visits, session_leaders(long_visits, reach, size))
     else:
         pairs = _shared_short_sessions(visits)
 
     shared = F.col("shared_sessions")
-    pairs = skew_join(materialize(pairs.where(shared >= min_shared)), reach, ["artist"])
-    pairs = skew_join(pairs, reach.toDF("other_artist", "other_sessions"), ["other_artist"])
-    scored = pairs.withColumn("similarity", shared / (F.col("sessions") + F.col("other_sessions") - shared))
+    scored = add_lookups(
+        materialize(pairs.where(shared >= min_shared)),
+        (reach, ["artist"]),
+        (reach.toDF("other_artist", "other_sessions"), ["other_artist"]),
+    ).withColumn("similarity", shared / (F.col("sessions") + F.col("other_sessions") - shared))
     top = top_per_group(scored, ["artist"], [F.desc("similarity"), "other_artist"], size)
     return top.select("artist", "position", "other_artist", "shared_sessions", "similarity")
 
 
+def session_leaders(visits: DataFrame, reach: DataFrame, size: int) -> DataFrame:
+    """The artists that lead each long session, as `other_artist`.
+
+    `visits` says how many `artists` each session has, and `reach` how many `sessions` each artist has.
+    """
+    turn = F.pmod(F.xxhash64(*SESSION), F.lit(_TURNS_PER_SIZE)) - _TURNS_PER_SIZE * F.floor(F.log2("artists"))
+    # Two running sums of hashes identify a trail without gathering its sessions.
+    trail = {half: running_sum(F.xxhash64(F.lit(half), *SESSION).cast("decimal(19, 0)")) for half in ("low", "high")}
+    walked = with_running(visits.withColumn("turn", turn), ["artist"], ["turn", *SESSION], F.col("turn"), **trail)
+    rivals = skew_join(materialize(walked), reach, ["artist"])
+    # One more than a list holds, since an artist may find itself among the leaders.
+    leaders = top_per_group(rivals, [*SESSION, *trail], ["sessions", "artist"], size + 1)
+    return materialize(leaders.select(*SESSION, F.col("artist").alias("other_artist")))
+
+
 def _shared_short_sessions(visits: DataFrame) -> DataFrame:
     return (
         visits.groupBy(*SESSION)
@@ -55,46 +78,19 @@ def _shared_short_sessions(visits: DataFrame) -> DataFrame:
         .withColumn("artist", F.explode("artists"))
         .select("artist", F.explode("artists").alias("other_artist"))
         .where(F.col("artist") != F.col("other_artist"))
-        .groupBy("artist", "other_artist")
+        .groupBy(*_PAIR)
         .agg(F.count("*").alias("shared_sessions"))
     )
 
 
-def _add_long_sessions(pairs: DataFrame, visits: DataFrame, reach: DataFrame, size: int, min_shared: int) -> DataFrame:
-    """Add the long sessions to the counts of `pairs`, and add the pairs that they alone can rank."""
-    classes = materialize(_classes(visits))
-    between = materialize(_shared_between_classes(skew_join(visits, classes, ["artist"])))
-
-    # One more than a list holds, since an artist may find itself among them.
-    rarest_first, places = ["sessions", "artist"], size + 1
-    rarest = top_per_group(classes.join(reach, "artist"), ["class"], rarest_first, places)
-    offers = skew_join(
-        between.where(F.col("shared_long") >= min_shared),
-        rarest.withColumnRenamed("class", "other_class"),
-        ["other_class"],
-    )
-    best = top_per_group(offers, ["class", "shared_long"], rarest_first, places)
-    candidates = skew_join(classes, best.select("class", F.col("artist").alias("other_artist")), ["class"])
-
-    pairs = materialize(
-        pairs.unionByName(candidates.select("artist", "other_artist", F.lit(0).alias("shared_sessions")))
-        .groupBy("artist", "other_artist")
-        .agg(F.sum("shared_sessions").alias("shared_short"))
-    )
-    pairs = skew_join(pairs, classes, ["artist"], "left")
-    pairs = skew_join(pairs, classes.toDF("other_artist", "other_class"), ["other_artist"], "left")
-    pairs = skew_join(pairs, between, ["class", "other_class"], "left")
-    shared = F.col("shared_short") + F.coalesce("shared_long", F.lit(0))
-    return pairs.select("artist", "other_artist", shared.alias("shared_sessions"))
-
-
-def _classes(visits: DataFrame) -> DataFrame:
-    """Each artist's set of sessions, as a 128-bit fingerprint that is built without gathering the set."""
-    halves = (F.bit_xor(F.xxhash64(F.lit(half), *SESSION)).alias(half) for half in ("low", "high"))
-    return visits.groupBy("artist").agg(F.struct(*halves).alias("class"))
+def _add_long_sessions(pairs: DataFrame, visits: DataFrame, leaders: DataFrame) -> DataFrame:
+    led = skew_join(spread(visits), leaders, SESSION, rows_per_lane=1_000)
+    pairs = materialize(_count_in(pairs, led.where(F.col("artist") != F.col("other_artist"))))
+    followers = visits.select(*SESSION, F.col("artist").alias("other_artist")).join(leaders, leaders.columns, "anti")
+    followed = skew_join(pairs, followers, ["other_artist"]).join(visits, [*SESSION, "artist"], "semi")
+    return _count_in(pairs, followed)
 
 
-def _shared_between_classes(visits: DataFrame) -> DataFrame:
-    present = materialize(visits.select(*SESSION, "class").distinct())
-    met = skew_join(present, present.withColumnRenamed("class", "other_class"), SESSION, rows_per_lane=100)
-    return met.groupBy("class", "other_class").agg(F.count("*").alias("shared_long"))
+def _count_in(pairs: DataFrame, meetings: DataFrame) -> DataFrame:
+    more = meetings.select(*_PAIR, F.lit(1).alias("shared_sessions"))
+    return pairs.unionByName(more).groupBy(*_PAIR).agg(F.sum("shared_sessions").alias("shared_sessions"))

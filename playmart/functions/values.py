@@ -30,9 +30,10 @@ def is_on_globe(latitude: str, longitude: str) -> Column:
 
 def normalized_text(text: Column) -> Column:
     """Unicode NFC in lower case, with outer spaces trimmed and inner runs reduced to one."""
-    # Spark has no NFC function, but it ships ICU for its collations.
-    composed = F.reflect(F.lit("com.ibm.icu.text.Normalizer"), F.lit("compose"), text, F.lit(False))
-    return F.when(text.isNotNull(), F.trim(F.regexp_replace(F.lower(composed), " {2,}", " ")))
+    # Spark has no NFC function, but it ships ICU for its collations. ASCII text needs no composing.
+    by_icu = F.reflect(F.lit("com.ibm.icu.text.Normalizer"), F.lit("compose"), text, F.lit(False))
+    composed = F.when(F.octet_length(text) > F.length(text), by_icu).otherwise(text)
+    return F.trim(F.regexp_replace(F.lower(composed), " {2,}", " "))
 
 
 def device_platform(user_agent: Column) -> Column:

@@ -7,7 +7,7 @@ from playmart.operators.concurrency import run_together
 from playmart.operators.joins import skew_join
 from playmart.plans.events import is_closing
 from playmart.sources.tables import StoredTable
-from playmart.sources.workspace import materialize
+from playmart.sources.workspace import materialize, temporary_steps
 
 PERSONAL_FACT_COLUMNS = ("user_id", "session_id", "location", "user_agent")
 
@@ -17,6 +17,7 @@ def closed_accounts(log: DataFrame) -> DataFrame:
     return log.where(is_closing()).select(F.col("userid").alias("user_id"))
 
 
+@temporary_steps()
 def erase_accounts(users: StoredTable, songplays: StoredTable, accounts: DataFrame) -> None:
     """Delete the accounts from `users`, and blank the personal columns of their facts.
 

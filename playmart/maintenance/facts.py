@@ -1,19 +1,26 @@
 """Adding to and reloading the stored fact table without disturbing the ids it has handed out."""
 
 from datetime import date
+from functools import reduce
+from operator import or_
 from urllib.parse import quote
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from playmart import schemas
 from playmart.functions import clock
+from playmart.operators.joins import skew_join
 from playmart.plans import star
-from playmart.plans.events import distinct_events, plays_of, unseen_events
+from playmart.plans.events import distinct_events, is_play, plays_of
 from playmart.sources.files import Location
 from playmart.sources.tables import StoredTable
+from playmart.sources.workspace import temporary_steps
 
 # Notes on ids and appends. They lie inside the table, so a full reload starts them afresh.
 _LEDGER = "_ledger"
+# A delivery that is spread over more months than this is compared with the whole history.
+_MAX_PRUNED_MONTHS = 48
 
 
 def append_delivery(
@@ -25,37 +32,43 @@ def append_delivery(
     zone: str = clock.DEFAULT_ZONE,
 ) -> None:
     """Append the facts of a named log delivery, leaving out events that `history` already holds."""
-    append_plays(table, name, plays_of(unseen_events(delivery, history), zone), catalog)
+    delivered = delivery.where(is_play())
+    # Fields inside a struct compare equal when both are null.
+    event = F.struct(*schemas.EVENT).alias("event")
+    seen = distinct_events(history.where(is_play() & _in_times_of(delivered))).select(event)
+    unseen = skew_join(delivered.select(event), seen, ["event"], "left_anti").select("event.*")
+    append_plays(table, f"delivery-{name}", plays_of(unseen, zone), catalog)
 
 
-def append_plays(table: StoredTable, name: str, plays: DataFrame, catalog: DataFrame) -> None:
-    """Append the facts of `plays` exactly once per `name`, continuing the table's ids.
+@temporary_steps()
+def append_plays(table: StoredTable, name: str, plays: DataFrame, catalog: DataFrame, part: int = 0) -> None:
+    """Append the facts of `plays` exactly once per `name` and `part`, continuing the table's ids.
 
-    The ids are reserved and noted before any row is written. A run that follows a failure finds the
-    note, gives the facts the same ids again, and adds only those that are still missing.
+    The parts of one name, such as the micro-batches of a stream, must come in order. Ids are reserved
+    and noted before any row is written. A run that follows a failure finds the note, gives the facts
+    the same ids again, and adds only those that are still missing.
     """
     note = Location(table.spark, table.path, _LEDGER, f"append-{quote(name, safe='')}")
-    earlier = note.read_note()
-    if earlier.get("done"):
+    noted = note.read_note()
+    if noted.get("done", -1) >= part:
         return
     table.recover()
     facts = star.songplays(plays, catalog)
     count = facts.count()
-    landed = _landed_ids(table, **earlier) if earlier else None
-    if earlier.get("count") == count:
-        offset = earlier["offset"]
-    elif landed is None or landed.isEmpty():
-        offset = _reserve_ids(table, count)
-        note.write_note(offset=offset, count=count)
+    begun = noted.get("begun")
+    landed = _landed_ids(table, **begun) if begun else None
+    if landed is None or landed.isEmpty():
+        offset = begun["offset"] if begun and begun["count"] == count else _reserve_ids(table, count)
+        note.write_note(done=part - 1, begun={"offset": offset, "count": count})
+        table.write(_shift_ids(facts, offset), "append", clustered=True)
+    elif begun["count"] == count:
+        table.write(_shift_ids(facts, begun["offset"]).join(landed, "songplay_id", "left_anti"), "append")
     else:
         raise ValueError(f"Append {name!r} was interrupted; finish it with the plays and catalog it began with")
-    facts = _shift_ids(facts, offset)
-    if landed is not None:
-        facts = facts.join(landed, "songplay_id", "left_anti")
-    table.write(facts, "append", clustered=landed is None)
-    note.write_note(done=True)
+    note.write_note(done=part)
 
 
+@temporary_steps()
 def reload_month(
     table: StoredTable, log: DataFrame, catalog: DataFrame, year: int, month: int, zone: str = clock.DEFAULT_ZONE
 ) -> None:
@@ -80,6 +93,18 @@ def reload_month(
     table.revise(neighbours.unionByName(_shift_ids(facts, _reserve_ids(table, facts.count()))), folders)
 
 
+def _in_times_of(delivery: DataFrame) -> Column:
+    """A few ranges of `ts` that hold the whole delivery, one per month that it has events from.
+
+    A repeat has the time of its original, and Parquet can skip the history outside these ranges unread.
+    """
+    months = delivery.groupBy(F.trunc(clock.utc_date(F.col("ts")), "month"))
+    spans = months.agg(F.min("ts").alias("first"), F.max("ts").alias("last")).take(_MAX_PRUNED_MONTHS + 1)
+    if len(spans) > _MAX_PRUNED_MONTHS:
+        return F.lit(True)
+    return reduce(or_, (F.col("ts").between(span.first, span.last) for span in spans), F.lit(False))
+
+
 def _reserve_ids(table: StoredTable, count: int) -> int:
     """Set `count` unused ids aside, and return the id before the first of them."""
     note = Location(table.spark, table.path, _LEDGER, "ids")
@@ -91,7 +116,8 @@ def _reserve_ids(table: StoredTable, count: int) -> int:
 
 
 def _landed_ids(table: StoredTable, offset: int, count: int) -> DataFrame:
-    return table.read().select("songplay_id").where(F.col("songplay_id").between(offset + 1, offset + count))
+    ids = table.read_or_empty().select("songplay_id")
+    return ids.where(F.col("songplay_id").between(offset + 1, offset + count))
 
 
 def _shift_ids(facts: DataFrame, offset: int) -> DataFrame:

@@ -14,6 +14,7 @@ from playmart.plans.catalog_match import RECORDING, recordings, without_match
 from playmart.plans.events import FROM_LOG
 from playmart.plans.star import BY_MONTH
 from playmart.sources.tables import Layout, StoredTable
+from playmart.sources.workspace import materialize, temporary_steps
 
 _PLAY = {
     "start_time": "timestamp_ntz",
@@ -46,6 +47,7 @@ class LateSongs:
         unresolved = without_match(plays, catalog).withColumns(clock.year_and_month(F.col("start_time")))
         self.waiting.write(project(unresolved, WAITING.columns, FROM_LOG), mode)
 
+    @temporary_steps()
     def release(self, delivery: DataFrame) -> None:
         """Recover the waiting plays that a catalog delivery resolves, once per song and artist id.
 
@@ -59,7 +61,7 @@ class LateSongs:
             .groupBy(*RECORDING, "song_id", "artist_id")
             .agg(F.min("file_date").alias("delivered_on"))
         )
-        resolved = skew_join(self.waiting.read(), offered, RECORDING, hot_lookup=True)
+        resolved = materialize(skew_join(self.waiting.read(), offered, RECORDING, hot_lookup=True))
         self.recovered.overwrite_folders(resolved.withColumn("release", F.lit(release)))
         folders = WAITING.folders_of(resolved)
         self.waiting.revise(without_match(self.waiting.read(folders), delivery), folders, label=str(release))

@@ -10,7 +10,7 @@ from playmart.operators.joins import skew_join
 from playmart.operators.rowsets import union_all
 from playmart.operators.windows import following, previous, running_sum, with_running
 from playmart.sources.tables import Layout, StoredTable
-from playmart.sources.workspace import materialize
+from playmart.sources.workspace import materialize, temporary_steps
 
 PERIODS = Layout(
     "level_history.parquet",
@@ -63,6 +63,7 @@ class LevelHistory:
         self.periods = StoredTable(spark, output_root, PERIODS)
         self.sightings = StoredTable(spark, output_root, SIGHTINGS)
 
+    @temporary_steps()
     def store(self, log: DataFrame, mode: str = "error") -> None:
         """Build the history from a first load."""
         sightings = level_sightings(log)
@@ -72,6 +73,7 @@ class LevelHistory:
             lambda: self.periods.write(level_periods(sightings), mode),
         )
 
+    @temporary_steps()
     def merge(self, delivery: DataFrame) -> None:
         """Absorb a log delivery, with the result of a rebuild but not its cost.
 

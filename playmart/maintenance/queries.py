@@ -11,6 +11,7 @@ from playmart.maintenance.late_songs import LateSongs
 from playmart.maintenance.level_history import LevelHistory
 from playmart.plans import load
 from playmart.plans.events import plays_of
+from playmart.plans.landed import landed_catalog, landed_log, landed_plays, loaded_table, loaded_tables
 from playmart.sources.landing import read_landed
 from playmart.sources.tables import StoredTable
 from playmart.sources.workspace import fresh_folder
@@ -20,21 +21,21 @@ RELOADED_MONTH = (2019, 3)
 
 def append_songplays(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append a log delivery to the fact table, skipping re-sent events and continuing the ids."""
-    table = load.load_landed(spark, data_dir, "songplays")["songplays"]
+    table = loaded_table(spark, data_dir, "songplays")
     facts.append_delivery(
         table,
         "activity_batch",
         delivery=read_landed(spark, data_dir, "activity_batch"),
-        history=read_landed(spark, data_dir, "activity_log"),
-        catalog=read_landed(spark, data_dir, "song_catalog"),
+        history=landed_log(spark, data_dir),
+        catalog=landed_catalog(spark, data_dir),
     )
     return table.read()
 
 
 def reload_log_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reload one UTC month of the fact table from all events received, each counted once."""
-    table = load.load_landed(spark, data_dir, "songplays")["songplays"]
-    catalog = read_landed(spark, data_dir, "song_catalog")
+    table = loaded_table(spark, data_dir, "songplays")
+    catalog = landed_catalog(spark, data_dir)
     facts.reload_month(table, _all_events(spark, data_dir), catalog, *RELOADED_MONTH)
     return table.read()
 
@@ -42,8 +43,8 @@ def reload_log_month(spark: SparkSession, data_dir: str) -> DataFrame:
 def match_late_songs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hold the plays that the catalog cannot resolve, and list those that its next delivery recovers."""
     late_songs = LateSongs(spark, fresh_folder(spark, "late-songs"))
-    plays = plays_of(read_landed(spark, data_dir, "activity_log"))
-    late_songs.hold(plays, read_landed(spark, data_dir, "song_catalog"))
+    plays = landed_plays(spark, data_dir)
+    late_songs.hold(plays, landed_catalog(spark, data_dir))
     late_songs.release(read_landed(spark, data_dir, "catalog_batch"))
     recovered = late_songs.recovered.read_or_empty()
     return recovered.select("start_time", "user_id", "level", "session_id", "song_id", "artist_id", "delivered_on")
@@ -73,7 +74,7 @@ def upsert_songs(spark: SparkSession, data_dir: str) -> DataFrame:
 def upsert_time_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     """Extend a time table with one row per start time, and mark the rows that the delivery added."""
     table = StoredTable(spark, fresh_folder(spark, "start-times"), upserts.START_TIMES)
-    upserts.store_start_times(table, plays_of(read_landed(spark, data_dir, "activity_log")))
+    upserts.store_start_times(table, landed_plays(spark, data_dir))
     added = upserts.add_start_times(table, plays_of(read_landed(spark, data_dir, "activity_batch")))
     marks = added.select("start_time", F.lit(True).alias("inserted"))
     return table.read().join(marks, "start_time", "left").fillna({"inserted": False})
@@ -82,24 +83,24 @@ def upsert_time_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
 def user_level_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep each account's subscription periods, absorbing a delivery that holds late events."""
     history = LevelHistory(spark, fresh_folder(spark, "level-history"))
-    history.store(read_landed(spark, data_dir, "activity_log"))
+    history.store(landed_log(spark, data_dir))
     history.merge(read_landed(spark, data_dir, "activity_batch"))
     return history.periods.read()
 
 
 def compact_songs_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rewrite the songs table as a few large files per release year, and report rows and files."""
-    songs = load.load_landed(spark, data_dir, "songs")["songs"]
+    songs = loaded_table(spark, data_dir, "songs")
     return compaction.compact_songs(songs, songs.root)
 
 
 def erase_closed_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Erase the personal data of closed accounts from users and songplays, keeping play counts."""
-    tables = load.load_landed(spark, data_dir, "users", "songplays")
+    tables = loaded_tables(spark, data_dir, "users", "songplays")
     accounts = erasure.closed_accounts(_all_events(spark, data_dir))
     erasure.erase_accounts(tables["users"], tables["songplays"], accounts)
     return load.read_tables(tables)
 
 
 def _all_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_landed(spark, data_dir, "activity_log").union(read_landed(spark, data_dir, "activity_batch"))
+    return landed_log(spark, data_dir).union(read_landed(spark, data_dir, "activity_batch"))

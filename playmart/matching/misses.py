@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playmart.functions.values import all_present, is_finite, normalized_text
-from playmart.operators.joins import skew_join
+from playmart.operators.joins import add_lookups
 from playmart.operators.rowsets import project, union_all
 from playmart.operators.windows import following, previous, with_running
 from playmart.plans.catalog_match import FROM_CATALOG, RECORDING, recordings, without_match
@@ -20,9 +20,12 @@ def explain_misses(plays: DataFrame, catalog: DataFrame) -> DataFrame:
         .groupBy(*RECORDING)
         .agg(F.count("*").alias("plays"), F.count_distinct("userid").alias("listeners"))
     )
-    for key, flag in ((["artist", "song"], "title_known"), (["artist"], "artist_known")):
-        known = project(catalog, key, FROM_CATALOG).distinct().withColumn(flag, F.lit(True))
-        misses = skew_join(misses, known, key, "left")
+    titles = project(catalog, ["artist", "song"], FROM_CATALOG)
+    misses = add_lookups(
+        misses,
+        (titles.distinct().withColumn("title_known", F.lit(True)), ["artist", "song"]),
+        (titles.select("artist").distinct().withColumn("artist_known", F.lit(True)), ["artist"]),
+    )
     reason = (
         F.when(~all_present(*RECORDING), "missing_key")
         .when(F.col("title_known"), "length_differs")

@@ -1,9 +1,15 @@
 """The catalog songs behind misspelled titles.
 
-Comparing each misspelling with every title of its artist would be quadratic for a prolific artist.
-Instead each catalog title is cut into one more piece than there may be edits. Any title within that
-many edits holds one of the pieces unchanged and almost in place, so an equi-join on pieces finds
-every match (Li, Deng, Wang and Feng, "Pass-Join", VLDB 2012).
+Comparing each misspelling with every title of its artist would be quadratic for a prolific artist, so
+candidates come from two equi-joins, neither of which can miss a match:
+
+- Each catalog title is cut into one more piece than there may be edits. Any text within that many edits
+  holds one of the pieces unchanged and almost in place (Li, Deng, Wang and Feng, "Pass-Join", VLDB 2012).
+- Titles such as "Episode 1" to "Episode 90000" share a piece, and so do their misspellings. Such a crowd
+  is not paired up. Two texts within k edits become equal when at most k characters are deleted from
+  each, so its members meet on these remainders instead.
+
+Either way, the candidates per text are bounded by its length and not by the size of the catalog.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -12,33 +18,60 @@ from pyspark.sql import functions as F
 from playmart.functions.values import all_present
 from playmart.operators.joins import skew_join
 from playmart.operators.ranking import first_per_group
-from playmart.operators.rowsets import project
+from playmart.operators.rowsets import project, spread
 from playmart.plans.catalog_match import FROM_CATALOG
-from playmart.sources.workspace import materialize
+from playmart.sources.workspace import materialize, materialize_and_measure
+
+_NAME = ["artist", "song"]
+_BLOCK = ["artist", "signature"]
 
 
 def suggest_titles(plays: DataFrame, catalog: DataFrame, max_edits: int = 2) -> DataFrame:
     """For each played title that its artist does not have, that artist's nearest one within
     `max_edits`, ignoring case. Ties go to the smallest `song_id`, then title.
     """
-    name = ["artist", "song"]
-    played = plays.where(all_present("artist")).groupBy(*name).agg(F.count("*").alias("plays"))
-    unknown = materialize(played.join(project(catalog, name, FROM_CATALOG).distinct(), name, "left_anti"))
-    titles = (
+    played = plays.where(all_present("artist")).groupBy(*_NAME).agg(F.count("*").alias("plays"))
+    unknown = materialize(played.join(project(catalog, _NAME, FROM_CATALOG).distinct(), _NAME, "left_anti"))
+    titles = materialize(
         catalog.where(all_present("artist_name", "title", "song_id"))
         .groupBy(F.col("artist_name").alias("artist"), "title")
         .agg(F.min("song_id").alias("song_id"))
     )
+    distance = F.levenshtein(F.lower("song"), F.lower("title"), max_edits)
+    near = candidate_pairs(unknown, titles, max_edits).withColumn("distance", distance).where(F.col("distance") >= 0)
+    nearest = first_per_group(near, _NAME, ["distance", "song_id", "title"])
+    return nearest.select(*_NAME, "song_id", "title", "distance", "plays")
+
+
+def candidate_pairs(songs: DataFrame, titles: DataFrame, max_edits: int) -> DataFrame:
+    """Pairs of a `song` and a `title` of one `artist`, among which are all within `max_edits`."""
     own_pieces = [(0, piece, 0) for piece in range(max_edits + 1)]
-    candidates = skew_join(
-        _with_pieces(unknown, "song", _places_to_look(max_edits), max_edits),
-        _with_pieces(titles, "title", own_pieces, max_edits),
-        ["artist", "piece"],
-        hot_lookup=True,
+    song_pieces = _with_pieces(songs, "song", _places_to_look(max_edits), max_edits)
+    title_pieces = _with_pieces(titles, "title", own_pieces, max_edits)
+    crowds, found = materialize_and_measure(_crowds(song_pieces, title_pieces, max_edits), crowds=F.count("*"))
+    if not found["crowds"]:
+        return skew_join(song_pieces, title_pieces, _BLOCK, hot_lookup=True)
+
+    def remainders(pieces: DataFrame, column: str) -> DataFrame:
+        members = skew_join(pieces, crowds, _BLOCK, "left_semi").drop("signature").distinct()
+        return _with_remainders(members, column, max_edits)
+
+    by_piece = skew_join(skew_join(song_pieces, crowds, _BLOCK, "left_anti"), title_pieces, _BLOCK, hot_lookup=True)
+    # Spark's size estimates overlook how many remainders a text has, so neither side may be broadcast.
+    by_remainder = remainders(song_pieces, "song").join(remainders(title_pieces, "title").hint("merge"), _BLOCK)
+    return by_piece.unionByName(by_remainder)
+
+
+def _crowds(song_pieces: DataFrame, title_pieces: DataFrame, max_edits: int) -> DataFrame:
+    """The pieces that more texts on both sides share than one of these texts has remainders."""
+    remainders = F.pow(F.max(F.length("title")) + max_edits, max_edits) / F.factorial(F.lit(max_edits))
+    common = (
+        title_pieces.groupBy(*_BLOCK)
+        .agg(F.count("*").alias("titles"), remainders.alias("remainders"))
+        .where(F.col("titles") > F.col("remainders"))
     )
-    near = candidates.withColumn("distance", F.levenshtein(F.lower("song"), F.lower("title"), max_edits))
-    nearest = first_per_group(near.where(F.col("distance") >= 0), name, ["distance", "song_id", "title"])
-    return nearest.select(*name, "song_id", "title", "distance", "plays")
+    songs = song_pieces.groupBy(*_BLOCK).agg(F.count("*").alias("songs"))
+    return common.join(songs, _BLOCK).where(F.col("songs") > F.col("remainders")).select(*_BLOCK)
 
 
 def _places_to_look(max_edits: int) -> list[tuple[int, int, int]]:
@@ -57,7 +90,7 @@ def _places_to_look(max_edits: int) -> list[tuple[int, int, int]]:
 
 
 def _with_pieces(rows: DataFrame, column: str, places: list[tuple[int, int, int]], max_edits: int) -> DataFrame:
-    """One row per place, with a `piece` that hashes the title length, piece number and text there."""
+    """One row per place, with a `signature` that hashes the title length, piece number and text there."""
 
     def piece_at(place: Column) -> Column:
         growth, piece, shift = place[0], place[1], place[2]
@@ -67,4 +100,14 @@ def _with_pieces(rows: DataFrame, column: str, places: list[tuple[int, int, int]
 
     pieces = F.transform(F.lit([list(place) for place in places]), piece_at)
     lowered = rows.withColumn("lowered", F.lower(column))
-    return lowered.withColumn("piece", F.explode(F.array_distinct(pieces))).drop("lowered")
+    return lowered.withColumn("signature", F.explode(F.array_distinct(pieces))).drop("lowered")
+
+
+def _with_remainders(rows: DataFrame, column: str, max_edits: int) -> DataFrame:
+    """One row per way to delete up to `max_edits` characters, with a `signature` that hashes the rest."""
+    # Deletions go from left to right, and one just past the end deletes nothing.
+    cut = spread(rows).withColumns({"rest": F.lower(column), "place": F.lit(1)})
+    for _ in range(max_edits):
+        cut = cut.withColumn("place", F.explode(F.sequence("place", F.length("rest") + 1)))
+        cut = cut.withColumn("rest", F.overlay("rest", F.lit(""), "place", 1))
+    return cut.select(*rows.columns, F.xxhash64("rest").alias("signature"))

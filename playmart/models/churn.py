@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from playmart.functions.clock import DAY_MS
 from playmart.models.learning import Evaluated, area_under_roc, fit_probability
+from playmart.operators.rowsets import union_all
 from playmart.plans.events import is_closing, is_paid, is_play
 from playmart.sources.workspace import materialize
 
@@ -26,10 +27,9 @@ def predict_churn(log: DataFrame, cutoff: int, horizon_days: int = 28) -> Evalua
         )
     )
     past = days.where(F.col("day") < 0)
-    rehearsals = _listeners_on(past, -horizon_days, horizon_days).union(_listeners_on(past, -2 * horizon_days, horizon_days))
-    risk = fit_probability(materialize(rehearsals), _features(), "churned")
-    scored = _listeners_on(days, 0, horizon_days).select("user_id", "plays_before", "churned", risk.alias("risk"))
-    scored = materialize(scored)
+    rehearsals = union_all(*(_listeners_on(past, -back * horizon_days, horizon_days) for back in (1, 2)))
+    risk = fit_probability(rehearsals, _features(), "churned").alias("risk")
+    scored = materialize(_listeners_on(days, 0, horizon_days).select("user_id", "plays_before", "churned", risk))
     return Evaluated(scored, {"area_under_roc": area_under_roc(scored, "risk", "churned")})
 
 

@@ -5,17 +5,19 @@ from pyspark.sql import functions as F
 
 from playmart.behaviour.reactions import mark_skips
 from playmart.models.learning import Evaluated, area_under_roc, fit_probability
-from playmart.operators.joins import skew_join
+from playmart.operators.joins import add_lookups, with_group_total
 from playmart.operators.rowsets import project
 from playmart.plans.catalog_match import RECORDING
 from playmart.plans.events import FROM_LOG
 from playmart.sources.workspace import materialize, materialize_and_measure
 
 # Whose past skips say something about a play.
-_HISTORIES = {"listener": ("userid",), "song": ("artist", "song"), "artist": ("artist",)}
+_HISTORIES = ("listener_history", "song_history", "artist_history")
 # A history starts out as this many plays at the overall skip rate.
 _PRIOR_PLAYS = 15
 
+_PLAY = ("user_id", "session_id", "ts", *RECORDING, "skipped")
+
 
 def predict_skips(plays: DataFrame, cutoff: int) -> Evaluated:
     """For each play from the cutoff on whose outcome is known, the `probability` of a skip.
@@ -23,36 +25,37 @@ def predict_skips(plays: DataFrame, cutoff: int) -> Evaluated:
     The model weighs the skip rates of the listener, the song and the artist. It learns from plays whose
     outcome, that is, the start of the next play, came before the cutoff.
     """
-    is_past = F.col("next_ts") < cutoff
-    judged, seen = materialize_and_measure(
-        mark_skips(plays).where(F.col("skipped").isNotNull()).withColumn("is_past", is_past),
-        plays=F.count_if("is_past"),
-        skips=F.count_if(F.col("is_past") & F.col("skipped")),
-    )
-    base_rate = (seen["skips"] + 1) / (seen["plays"] + 2)
-    past = judged.where("is_past")
-    odds = [F.col(f"{name}_odds") for name in _HISTORIES]
-
-    examples = materialize(_with_odds(past, past, base_rate).select(*odds, "skipped"))
-    probability = fit_probability(examples, odds, "skipped")
-    scored = _with_odds(judged.where(F.col("ts") >= cutoff), past, base_rate).withColumn("probability", probability)
-    scored = materialize(project(scored, ["user_id", "session_id", "ts", *RECORDING, "skipped", "probability"], FROM_LOG))
+    marked = mark_skips(plays).where(F.col("skipped").isNotNull()).withColumn("is_past", F.col("next_ts") < cutoff)
+    judged, overall = materialize_and_measure(project(marked, [*_PLAY, "is_past"], FROM_LOG), **_tally())
+    base_rate = (overall["skips"] + 1) / (overall["plays"] + 2)
+    odds = [_log_odds(F.col(history), base_rate).alias(history) for history in _HISTORIES]
+    described = materialize(_with_histories(judged).select(*judged.columns, *odds))
+
+    features = [F.col(history) for history in _HISTORIES]
+    probability = fit_probability(described.where("is_past"), features, "skipped")
+    scored = described.where(F.col("ts") >= cutoff).select(*_PLAY, probability.alias("probability"))
     return Evaluated(scored, {"area_under_roc": area_under_roc(scored, "probability", "skipped")})
 
 
-def _with_odds(plays: DataFrame, past: DataFrame, base_rate: float) -> DataFrame:
-    """Add the log odds of a skip according to each of the histories."""
-    for name, columns in _HISTORIES.items():
-        key = F.struct(*columns)
-        history = past.groupBy(key.alias("key")).agg(F.count("*").alias("plays"), F.count_if("skipped").alias("skips"))
-        plays = skew_join(plays.withColumn("key", key), history, ["key"], "left")
-        plays = plays.withColumn(f"{name}_odds", _log_odds(base_rate)).drop(*history.columns)
-    return plays
+def _tally() -> dict[str, Column]:
+    return {"plays": F.count_if("is_past"), "skips": F.count_if(F.col("is_past") & F.col("skipped"))}
+
+
+def _with_histories(judged: DataFrame) -> DataFrame:
+    """Add the past `plays` and `skips` of each play's listener, song and artist, as `_HISTORIES`."""
+    tally = F.struct(*(count.alias(name) for name, count in _tally().items()))
+    total = F.struct(*(F.sum(f"song_history.{name}").alias(name) for name in _tally()))
+    # Inside a struct, a null artist matches itself.
+    keyed = judged.withColumn("name", F.struct("artist", "song"))
+    listeners = materialize(keyed.groupBy("user_id").agg(tally.alias("listener_history")))
+    songs = materialize(keyed.groupBy("artist", "name").agg(tally.alias("song_history")))
+    songs = materialize(with_group_total(songs, ["artist"], total, "artist_history").drop("artist"))
+    return add_lookups(keyed, (listeners, ["user_id"]), (songs, ["name"]))
 
 
-def _log_odds(base_rate: float) -> Column:
+def _log_odds(history: Column, base_rate: float) -> Column:
     # A training play is taken out of its own history, or the fit would trust short histories too much.
     own = F.col("is_past").cast("int")
-    skips = F.coalesce("skips", F.lit(0)) - own * F.col("skipped").cast("int") + _PRIOR_PLAYS * base_rate
-    plays = F.coalesce("plays", F.lit(0)) - own + _PRIOR_PLAYS
+    skips = history["skips"] - own * F.col("skipped").cast("int") + _PRIOR_PLAYS * base_rate
+    plays = history["plays"] - own + _PRIOR_PLAYS
     return F.log(skips / (plays - skips))

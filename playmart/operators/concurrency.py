@@ -2,6 +2,7 @@
 
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -11,10 +12,10 @@ Result = TypeVar("Result")
 
 
 def run_together(spark: SparkSession, *actions: Callable[[], Result]) -> list[Result]:
-    """Run the actions at once, in the caller's job group, and return their results in order.
+    """Run the actions at once, in the caller's job group and context, and return their results in order.
 
     If one fails, the others still run to their end before its error is raised.
     """
     with ThreadPoolExecutor(max_workers=max(len(actions), 1)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
     return [future.result() for future in running]

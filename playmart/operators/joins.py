@@ -67,6 +67,10 @@ class HotKeys:
         lanes = F.sequence(F.lit(0), F.coalesce("_lanes", F.lit(1)) - 1)
         return self._with_lanes(rows).withColumn(self.lane, F.explode(lanes)).drop("_lanes")
 
+    def join(self, rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str) -> DataFrame:
+        """Join scattered `rows` to a replicated `lookup`, so that every pair meets in exactly one lane."""
+        return self.scatter(rows).join(self.replicate(lookup), [*on, self.lane], how).drop(self.lane)
+
     def _with_lanes(self, rows: DataFrame) -> DataFrame:
         if not self._key_types.items() <= set(rows.dtypes):
             raise TypeError(f"Both sides need keys of the same types to hash alike: {self._key_types}")
@@ -93,12 +97,26 @@ def skew_join(
     if is_small(lookup) or is_small(rows):
         return rows.join(lookup, list(on), how)
     in_rows = HotKeys(rows, on, rows_per_lane=rows_per_lane)
-    left, right, lanes = in_rows.scatter(rows), in_rows.replicate(lookup), [in_rows.lane]
-    if hot_lookup:
-        in_lookup = HotKeys(lookup, on, "_lookup_lane", rows_per_lane)
-        left, right = in_lookup.replicate(left), in_lookup.scatter(right)
-        lanes.append(in_lookup.lane)
-    return left.join(right, [*on, *lanes], how).drop(*lanes)
+    if not hot_lookup:
+        return in_rows.join(rows, lookup, on, how)
+    in_lookup = HotKeys(lookup, on, "_lookup_lane", rows_per_lane)
+    pairs = in_rows.join(in_lookup.replicate(rows), in_lookup.scatter(lookup), [*on, in_lookup.lane], how)
+    return pairs.drop(in_lookup.lane)
+
+
+def add_lookups(rows: DataFrame, *lookups: tuple[DataFrame, Sequence[str]]) -> DataFrame:
+    """Left `skew_join` with each (lookup, key columns) in turn.
+
+    All hot keys are sampled from `rows` itself. Chained calls of `skew_join` would run each join again
+    to take the sample for the next.
+    """
+    joined = rows
+    for lookup, on in lookups:
+        if is_small(lookup) or is_small(rows):
+            joined = joined.join(lookup, list(on), "left")
+        else:
+            joined = HotKeys(rows, on).join(joined, lookup, on, "left")
+    return joined
 
 
 @contextmanager

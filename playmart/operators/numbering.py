@@ -6,7 +6,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playmart.sources.workspace import freeze
+from playmart.sources.workspace import materialize
 
 # `monotonically_increasing_id` holds the partition above this many bits and the row's place below.
 _PLACE_BITS = 33
@@ -15,15 +15,14 @@ _PLACE_BITS = 33
 def number_rows(rows: DataFrame, order: Sequence[str | Column], name: str) -> DataFrame:
     """Add a first column `name` that counts 1..N in the given order.
 
-    The rows are sorted into ranges and checkpointed, so that losing an executor cannot renumber
+    The rows are sorted into ranges and materialized, so that losing an executor cannot renumber
     them. Only the size of each range is collected. Ties are split by the partition they came from,
     so even a huge group of identical rows is shared between tasks. The result stays in its sorted
     ranges and can be written without another shuffle.
     """
-    sort_keys = [*order, "_origin"]
-    placed = freeze(
+    placed = materialize(
         rows.withColumn("_origin", F.spark_partition_id())
-        .repartitionByRange(*sort_keys)
+        .repartitionByRange(*order, "_origin")
         .drop("_origin")
         .sortWithinPartitions(*order)
         .withColumn("_place", F.monotonically_increasing_id())

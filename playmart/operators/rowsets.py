@@ -3,7 +3,7 @@
 from collections.abc import Iterable, Mapping
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -12,6 +12,16 @@ def project(rows: DataFrame, columns: Iterable[str], sources: Mapping[str, str])
     return rows.select(*(F.col(sources.get(name, name)).alias(name) for name in columns))
 
 
+def with_computed_once(rows: DataFrame, name: str, costly: Column) -> DataFrame:
+    """`withColumn`, except that Spark cannot copy the expression into each filter that uses it."""
+    return rows.withColumn(name, F.explode(F.array(costly)))
+
+
+def spread(rows: DataFrame) -> DataFrame:
+    """Deal distinct rows to all tasks before a step that multiplies them; Spark goes by their present size."""
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *rows.columns)
+
+
 def union_all(*tables: DataFrame) -> DataFrame:
     """All rows of all tables, matched by column name; a column that a table lacks is null."""
     return reduce(lambda first, second: first.unionByName(second, allowMissingColumns=True), tables)

@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from playmart import schemas
 from playmart.functions import clock
 from playmart.functions.values import all_present, is_filled
-from playmart.operators.joins import skew_join
 
 # The page that marks a play, and the fields without which a play is unusable.
 PLAY_PAGE = "NextSong"
@@ -82,16 +81,3 @@ def session_events(log: DataFrame) -> DataFrame:
 def distinct_events(log: DataFrame) -> DataFrame:
     """Each event once. Rows are the same event if all event fields agree, whenever they were delivered."""
     return log.select(*schemas.EVENT).distinct()
-
-
-def unseen_events(delivery: DataFrame, history: DataFrame) -> DataFrame:
-    """The event fields of those rows of a delivery that repeat no event of the history.
-
-    A repeat has the time of its original, so history from other days is dropped before the shuffle.
-    """
-    day = F.coalesce(clock.floor_to(F.col("ts"), clock.DAY_MS), F.lit(-1))
-    delivered_days = [row[0] for row in delivery.select(day).distinct().collect()]
-    # Fields inside a struct compare equal when both are null.
-    event = F.struct(*schemas.EVENT).alias("event")
-    seen = history.where(day.isin(delivered_days)).select(event).distinct()
-    return skew_join(delivery.select(event), seen, ["event"], "left_anti").select("event.*")

@@ -1,9 +1,12 @@
-"""The three inputs that most queries take from a landing folder."""
+"""What most queries take from a landing folder."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from playmart.plans.events import plays_of
+from playmart.plans.load import Tables, store_tables
 from playmart.sources.landing import read_landed
+from playmart.sources.tables import StoredTable
+from playmart.sources.workspace import fresh_folder
 
 
 def landed_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -16,3 +19,13 @@ def landed_log(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def landed_plays(spark: SparkSession, data_dir: str) -> DataFrame:
     return plays_of(landed_log(spark, data_dir))
+
+
+def loaded_tables(spark: SparkSession, data_dir: str, *names: str) -> Tables:
+    """Load the named star tables from the landed history into a fresh work folder."""
+    catalog, log = landed_catalog(spark, data_dir), landed_log(spark, data_dir)
+    return store_tables(spark, fresh_folder(spark, "star"), names, catalog=catalog, log=log)
+
+
+def loaded_table(spark: SparkSession, data_dir: str, name: str) -> StoredTable:
+    return loaded_tables(spark, data_dir, name)[name]

@@ -9,7 +9,7 @@ Each takes a `mode` for tables that are already there:
 and returns the stored tables by name.
 """
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from contextlib import ExitStack
 from functools import partial
 
@@ -22,16 +22,25 @@ from playmart.plans import star
 from playmart.plans.events import plays_of
 from playmart.sources import json_feed
 from playmart.sources.json_feed import Month
-from playmart.sources.landing import read_landed
 from playmart.sources.tables import StoredTable
-from playmart.sources.workspace import cached, fresh_folder
+from playmart.sources.workspace import cached, temporary_steps
 
 MODES = ("error", "overwrite", "resume")
 CATALOG_TABLES = ("songs", "artists")
 ACTIVITY_TABLES = ("users", "time", "songplays")
+ALL_TABLES = CATALOG_TABLES + ACTIVITY_TABLES
 
 Tables = dict[str, StoredTable]
 
+# Each table's builder, and the inputs that it takes.
+_RECIPES = {
+    "songs": (star.songs, ("catalog",)),
+    "artists": (star.artists, ("catalog",)),
+    "users": (star.users, ("plays",)),
+    "time": (star.time, ("plays",)),
+    "songplays": (star.songplays, ("plays", "catalog")),
+}
+
 
 def load_star_schema(
     spark: SparkSession,
@@ -42,22 +51,23 @@ def load_star_schema(
     months: Sequence[Month] | None = None,
     zone: str = DEFAULT_ZONE,
     mode: str = "error",
-    tables: Iterable[str] = CATALOG_TABLES + ACTIVITY_TABLES,
+    tables: Iterable[str] = ALL_TABLES,
 ) -> Tables:
-    """Load all five tables from the JSON feeds, parsing each file once.
+    """Load the tables from the JSON feeds, parsing each file once and writing the tables side by side.
 
     `months` selects log files by their folder. Plays are stored by their own local time, so one
     month of files usually fills the edges of the neighbouring months too.
     """
     targets = open_tables(spark, output_root, tables)
     due = _due_tables(targets, mode)
-    if not due:
-        return targets
-    catalog = json_feed.read_catalog(spark, input_root, catalog_prefix)
-    plays = plays_of(json_feed.read_log(spark, input_root, months), zone).select(*star.PLAY_COLUMNS)
+    inputs = {}
+    if "catalog" in _inputs_of(due):
+        inputs["catalog"] = json_feed.read_catalog(spark, input_root, catalog_prefix)
+    if "plays" in _inputs_of(due):
+        inputs["plays"] = plays_of(json_feed.read_log(spark, input_root, months), zone).select(*star.PLAY_COLUMNS)
     with ExitStack() as caches:
-        run_together(spark, *(partial(caches.enter_context, cached(rows)) for rows in (catalog, plays)))
-        _write(spark, due, mode, catalog, plays)
+        run_together(spark, *(partial(caches.enter_context, cached(rows)) for rows in inputs.values()))
+        _write(spark, due, mode, inputs)
     return targets
 
 
@@ -65,12 +75,9 @@ def load_catalog(
     spark: SparkSession, input_root: str, output_root: str, *, catalog_prefix: str = "", mode: str = "error"
 ) -> Tables:
     """Load songs and artists from the JSON catalog."""
-    targets = open_tables(spark, output_root, CATALOG_TABLES)
-    due = _due_tables(targets, mode)
-    if due:
-        with cached(json_feed.read_catalog(spark, input_root, catalog_prefix)) as catalog:
-            _write(spark, due, mode, catalog, None)
-    return targets
+    return load_star_schema(
+        spark, input_root, output_root, catalog_prefix=catalog_prefix, mode=mode, tables=CATALOG_TABLES
+    )
 
 
 def load_activity(
@@ -99,7 +106,7 @@ def load_activity(
 def store_tables(
     spark: SparkSession,
     output_root: str,
-    tables: Iterable[str] = CATALOG_TABLES + ACTIVITY_TABLES,
+    tables: Iterable[str] = ALL_TABLES,
     *,
     catalog: DataFrame | None = None,
     log: DataFrame | None = None,
@@ -111,26 +118,14 @@ def store_tables(
     Nothing is cached: from columnar input, each table reads just the columns it needs.
     """
     targets = open_tables(spark, output_root, tables)
-    if catalog is None and targets.keys() & {*CATALOG_TABLES, "songplays"}:
-        raise ValueError("songs, artists and songplays need a catalog")
-    if log is None and targets.keys() & set(ACTIVITY_TABLES):
-        raise ValueError("users, time and songplays need a log")
-    _write(spark, _due_tables(targets, mode), mode, catalog, None if log is None else plays_of(log, zone))
+    inputs = {"catalog": catalog, "plays": None if log is None else plays_of(log, zone)}
+    if any(inputs[name] is None for name in _inputs_of(targets)):
+        raise ValueError("songs and artists need a catalog, users and time a log, and songplays both")
+    _write(spark, _due_tables(targets, mode), mode, inputs)
     return targets
 
 
-def load_landed(spark: SparkSession, data_dir: str, *tables: str) -> Tables:
-    """Load the named tables from the history in a landing folder, into a fresh work folder."""
-    return store_tables(
-        spark,
-        fresh_folder(spark, "star"),
-        tables,
-        catalog=read_landed(spark, data_dir, "song_catalog"),
-        log=read_landed(spark, data_dir, "activity_log"),
-    )
-
-
-def open_tables(spark: SparkSession, output_root: str, tables: Iterable[str] = tuple(star.LAYOUTS)) -> Tables:
+def open_tables(spark: SparkSession, output_root: str, tables: Iterable[str] = ALL_TABLES) -> Tables:
     """Handles on the named tables below an output root, whether or not they are there yet."""
     return {name: StoredTable(spark, output_root, star.LAYOUTS[name]) for name in tables}
 
@@ -159,17 +154,19 @@ def _due_tables(targets: Tables, mode: str) -> Tables:
     return targets
 
 
-def _write(spark: SparkSession, tables: Tables, mode: str, catalog: DataFrame | None, plays: DataFrame | None) -> None:
-    builders: dict[str, Callable[[], DataFrame]] = {
-        "songs": partial(star.songs, catalog),
-        "artists": partial(star.artists, catalog),
-        "users": partial(star.users, plays),
-        "time": partial(star.time, plays),
-        "songplays": partial(star.songplays, plays, catalog),
-    }
-    save_mode = "error" if mode == "error" else "overwrite"
+def _inputs_of(tables: Iterable[str]) -> set[str]:
+    return {source for name, (_, sources) in _RECIPES.items() if name in tables for source in sources}
+
+
+@temporary_steps()
+def _write(spark: SparkSession, tables: Tables, mode: str, inputs: Mapping[str, DataFrame]) -> None:
+    # Without the mark, resuming an interrupted overwrite would keep tables of the load before it.
+    for table in tables.values():
+        table.mark_outdated()
 
     def write(name: str) -> None:
-        tables[name].write(builders[name](), save_mode, clustered=name == "songplays")
+        build, sources = _RECIPES[name]
+        rows = build(*(inputs[source] for source in sources))
+        tables[name].write(rows, "error" if mode == "error" else "overwrite", clustered=name == "songplays")
 
     run_together(spark, *(partial(write, name) for name in tables))

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from playmart.operators.rowsets import run_sql, tagged_union
 from playmart.plans import load
 from playmart.plans.events import plays_of
+from playmart.plans.landed import landed_catalog, loaded_table
 from playmart.sources import json_feed
 from playmart.sources.landing import read_landed, restore_feeds
 from playmart.sources.workspace import fresh_folder
@@ -59,37 +60,37 @@ def read_log_json(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dim_songs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the songs dimension in folders by release year and artist."""
-    return load.load_landed(spark, data_dir, "songs")["songs"].read()
+    return loaded_table(spark, data_dir, "songs").read()
 
 
 def dim_artists(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the artists dimension."""
-    return load.load_landed(spark, data_dir, "artists")["artists"].read()
+    return loaded_table(spark, data_dir, "artists").read()
 
 
 def dim_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the users dimension."""
-    return load.load_landed(spark, data_dir, "users")["users"].read()
+    return loaded_table(spark, data_dir, "users").read()
 
 
 def dim_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the time dimension in folders by month."""
-    return load.load_landed(spark, data_dir, "time")["time"].read()
+    return loaded_table(spark, data_dir, "time").read()
 
 
 def fact_songplays(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store who played which catalog song and when, numbered without gaps, in folders by month."""
-    return load.load_landed(spark, data_dir, "songplays")["songplays"].read()
+    return loaded_table(spark, data_dir, "songplays").read()
 
 
 def read_stored_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the fact table, then read one month of it from that month's folder alone."""
-    return load.read_month(load.load_landed(spark, data_dir, "songplays")["songplays"], *MONTH)
+    return load.read_month(loaded_table(spark, data_dir, "songplays"), *MONTH)
 
 
 def sql_over_named_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run one SQL statement with `plays` bound to the loaded log, and again for the next delivery."""
-    catalog = read_landed(spark, data_dir, "song_catalog")
+    catalog = landed_catalog(spark, data_dir)
     results = {}
     for source in ("activity_log", "activity_batch"):
         plays = plays_of(read_landed(spark, data_dir, source))

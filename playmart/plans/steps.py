@@ -9,6 +9,7 @@ from playmart.operators.numbering import number_rows
 from playmart.operators.rowsets import project
 from playmart.plans import events, star
 from playmart.plans.catalog_match import matches, recordings
+from playmart.plans.landed import landed_catalog, landed_log, landed_plays
 from playmart.plans.queries import CATALOG_PREFIX, MONTH
 from playmart.sources import json_feed
 from playmart.sources.landing import read_landed, restore_feeds
@@ -26,17 +27,17 @@ def scan_month_glob(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def filter_play_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """The events on the play page, complete or not."""
-    return read_landed(spark, data_dir, "activity_log").where(events.on_play_page())
+    return landed_log(spark, data_dir).where(events.on_play_page())
 
 
 def drop_incomplete_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """The events, of any page, that have every field a play needs."""
-    return read_landed(spark, data_dir, "activity_log").where(events.is_complete())
+    return landed_log(spark, data_dir).where(events.is_complete())
 
 
 def derive_event_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every event with its time as epoch seconds, as UTC text and on the local clock."""
-    return events.with_times(read_landed(spark, data_dir, "activity_log"))
+    return events.with_times(landed_log(spark, data_dir))
 
 
 def derive_calendar_parts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,33 +48,33 @@ def derive_calendar_parts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def project_rename(spark: SparkSession, data_dir: str) -> DataFrame:
     """The listener of every play, under the column names of the users dimension."""
-    plays = events.plays_of(read_landed(spark, data_dir, "activity_log"))
+    plays = landed_plays(spark, data_dir)
     return project(plays, star.USERS.columns, events.FROM_LOG)
 
 
 def project_catalog_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The catalog as the fact table's join sees it: match columns and ids, repeats included."""
-    return recordings(read_landed(spark, data_dir, "song_catalog"), "song_id", "artist_id")
+    return recordings(landed_catalog(spark, data_dir), "song_id", "artist_id")
 
 
 def distinct_projection(spark: SparkSession, data_dir: str) -> DataFrame:
     """The songs dimension before it is stored, when an empty artist id still differs from null."""
-    return star.songs(read_landed(spark, data_dir, "song_catalog"))
+    return star.songs(landed_catalog(spark, data_dir))
 
 
 def drop_duplicate_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every event once, however often it was delivered."""
-    return events.distinct_events(read_landed(spark, data_dir, "activity_log"))
+    return events.distinct_events(landed_log(spark, data_dir))
 
 
 def join_plays_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every pair of play and matching catalog row, with the columns of both."""
-    plays = events.plays_of(read_landed(spark, data_dir, "activity_log"))
-    return matches(plays, read_landed(spark, data_dir, "song_catalog"), *schemas.CATALOG)
+    plays = landed_plays(spark, data_dir)
+    return matches(plays, landed_catalog(spark, data_dir), *schemas.CATALOG)
 
 
 def sequential_id(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every play, matched or not, numbered 1..N by local time, listener and session."""
     order = ("start_time", "user_id", "session_id")
-    plays = events.plays_of(read_landed(spark, data_dir, "activity_log"))
+    plays = landed_plays(spark, data_dir)
     return number_rows(project(plays, order, events.FROM_LOG), order, "play_number")

@@ -2,16 +2,17 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from playmart import schemas
 from playmart.plans import star
-from playmart.plans.events import plays_of
-from playmart.quality import catalog_rules, deliveries, key_audit, raw_json, screening
+from playmart.plans.landed import landed_catalog, landed_log, landed_plays
+from playmart.quality import catalog_rules, deliveries, drift, key_audit, quarantine, screening
 from playmart.sources.landing import read_landed
 from playmart.sources.workspace import fresh_folder, materialize
 
 
 def screen_log_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the clean plays, quarantine the incomplete ones, and give every event its verdict."""
-    screened = screening.screen_events(read_landed(spark, data_dir, "activity_log"))
+    screened = screening.screen_events(landed_log(spark, data_dir))
     screening.store_screened(screened, fresh_folder(spark, "screened"))
     event = ("userid", "sessionid", "iteminsession", "page", "ts")
     return screened.select(*event, "missing", "verdict", "epoch_seconds", "utc_text", "start_time")
@@ -19,34 +20,33 @@ def screen_log_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quarantine_json_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the records of good JSON lines, and set aside the lines that would turn into nulls."""
-    return raw_json.quarantine_lines(_archives(spark, data_dir), fresh_folder(spark, "quarantine")).read()
+    return quarantine.quarantine_lines(_archives(spark, data_dir), fresh_folder(spark, "quarantine")).read()
 
 
 def json_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the keys and value types in the raw files, to reveal what the schemas ignore or misread."""
-    return raw_json.keys_in_use(_archives(spark, data_dir))
+    return drift.keys_in_use(_archives(spark, data_dir))
 
 
 def validate_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report catalog records that are incomplete, impossible or would multiply facts."""
-    return catalog_rules.catalog_violations(read_landed(spark, data_dir, "song_catalog"))
+    return catalog_rules.catalog_violations(landed_catalog(spark, data_dir))
 
 
 def profile_log_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile every log field per month of delivery, to spot gaps, skew and changes in the feed."""
-    return deliveries.profile_fields(read_landed(spark, data_dir, "activity_log"))
+    return deliveries.profile_fields(landed_log(spark, data_dir))
 
 
 def reconcile_daily_loads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Account for each daily delivery: repeats, late rows, rejected plays, join losses and surplus."""
-    log = read_landed(spark, data_dir, "activity_log")
-    return deliveries.reconcile_days(log, read_landed(spark, data_dir, "song_catalog"))
+    return deliveries.reconcile_days(landed_log(spark, data_dir), landed_catalog(spark, data_dir))
 
 
 def audit_dimension_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check the keys of the star schema, and how far each dimension would multiply the facts."""
-    catalog = read_landed(spark, data_dir, "song_catalog")
-    plays = plays_of(read_landed(spark, data_dir, "activity_log"))
+    catalog = landed_catalog(spark, data_dir)
+    plays = landed_plays(spark, data_dir)
     dimensions = {
         "songs": star.songs(catalog),
         "artists": star.artists(catalog),
@@ -58,4 +58,4 @@ def audit_dimension_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _archives(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
-    return {source: read_landed(spark, data_dir, f"{source}_lines") for source in raw_json.DECLARED_KEYS}
+    return {feed: read_landed(spark, data_dir, f"{feed}_lines") for feed in schemas.JSON_KEYS}

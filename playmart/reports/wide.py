@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playmart.functions import clock
-from playmart.operators.joins import skew_join
+from playmart.operators.joins import add_lookups
 from playmart.operators.ranking import first_per_group
 from playmart.operators.rowsets import project
 from playmart.plans.star import BY_MONTH
@@ -38,14 +38,15 @@ _FROM_DIMENSIONS = {"release_year": "year", "artist_name": "name", "artist_locat
 
 def widen(songplays: DataFrame, songs: DataFrame, artists: DataFrame, users: DataFrame) -> DataFrame:
     """Exactly one row per fact. Where a key has several dimension rows, the smallest serves."""
-    lookups = [
-        ("song_id", songs, ["title", "release_year"]),
-        ("artist_id", artists, ["artist_name", "artist_location"]),
-        ("user_id", users, ["last_name", "first_name", "gender"]),
-    ]
-    wide = songplays
-    for key, dimension, attributes in lookups:
-        candidates = project(dimension, [key, *attributes], _FROM_DIMENSIONS)
-        smallest = first_per_group(candidates, [key], [F.asc_nulls_last(name) for name in attributes])
-        wide = skew_join(wide, smallest, [key], "left")
+    wide = add_lookups(
+        songplays,
+        (_one_row_per(songs, "song_id", "title", "release_year"), ["song_id"]),
+        (_one_row_per(artists, "artist_id", "artist_name", "artist_location"), ["artist_id"]),
+        (_one_row_per(users, "user_id", "last_name", "first_name", "gender"), ["user_id"]),
+    )
     return wide.withColumns(clock.calendar_parts(F.col("start_time"))).select(*SONGPLAYS_WIDE.columns)
+
+
+def _one_row_per(dimension: DataFrame, key: str, *attributes: str) -> DataFrame:
+    candidates = project(dimension, [key, *attributes], _FROM_DIMENSIONS)
+    return first_per_group(candidates, [key], [F.asc_nulls_last(name) for name in attributes])

@@ -40,6 +40,8 @@ LOG_JSON: Columns = {
     "userId": "string",
 }
 
+JSON_KEYS: Mapping[str, Columns] = {"catalog": CATALOG, "log": LOG_JSON}
+
 # Once read, an event has the same fields in lower case.
 EVENT: Columns = {key.lower(): sql_type for key, sql_type in LOG_JSON.items()}
 

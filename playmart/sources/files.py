@@ -2,6 +2,7 @@
 
 import json
 import re
+from contextlib import closing
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -47,16 +48,23 @@ class Location:
         """The JSON object stored here, or an empty one if there is no file."""
         if not self.exists():
             return {}
-        stream = self.file_system.open(self.path)
         try:
-            return json.loads(bytes(stream.readAllBytes()))
-        finally:
-            stream.close()
+            return json.loads(self._read_bytes())
+        except json.JSONDecodeError:
+            return json.loads(self._spare()._read_bytes())
 
     def write_note(self, **fields: Any) -> None:
-        content = json.dumps(fields).encode()
-        stream = self.file_system.create(self.path, True)
-        try:
-            stream.write(content)
-        finally:
-            stream.close()
+        """Store a JSON object here. Whenever this is cut short, a reader gets the old or the new one.
+
+        Not every file system replaces a file in one step, so a spare copy is written first.
+        """
+        for target in (self._spare(), self):
+            with closing(self.file_system.create(target.path, True)) as stream:
+                stream.write(json.dumps(fields).encode())
+
+    def _spare(self) -> "Location":
+        return Location(self.spark, f"{self.uri}.spare")
+
+    def _read_bytes(self) -> bytes:
+        with closing(self.file_system.open(self.path)) as stream:
+            return bytes(stream.readAllBytes())

@@ -4,7 +4,7 @@
     log_data/YYYY/MM/*.json      the activity log, by month of delivery
 
 Bad input never stops a read. A line that does not parse gives one all-null row, a mistyped value a
-null field, and an array of objects one row each; `playmart.quality.raw_json` finds such lines.
+null field, and an array of objects one row each; `playmart.quality.quarantine` finds such lines.
 A selection that matches no file is an error.
 """
 

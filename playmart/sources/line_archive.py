@@ -11,6 +11,11 @@ from playmart.sources.workspace import fresh_folder, scratch_folder
 _LEAVES_ROOT = r"(^|/)\.\.(/|$)"
 
 
+def json_lines(lines: DataFrame) -> DataFrame:
+    """The lines that a load would parse: those of `.json` files, unless they are blank."""
+    return lines.where(F.col("file_path").endswith(".json") & F.col("line_text").rlike(r"[^ \t\r]"))
+
+
 def restore_tree(lines: DataFrame) -> str:
     """Lay archived lines out as a folder tree in the shared folder, and return its root.
 

@@ -49,8 +49,15 @@ class StoredTable:
         return Location(self.spark, self.path).exists()
 
     def is_complete(self) -> bool:
-        """Whether a write ran to its end, as opposed to leaving some of its files behind."""
-        return Location(self.spark, self.path, "_SUCCESS").exists()
+        """Whether a write ran to its end, and the table has not been marked as outdated since."""
+        is_outdated = self._revision_note().read_note().get("outdated", False)
+        return Location(self.spark, self.path, "_SUCCESS").exists() and not is_outdated
+
+    def mark_outdated(self) -> None:
+        """Note that the table is about to be overwritten. It stays readable, but is no longer complete."""
+        if self.exists():
+            self.recover()
+            self._revision_note().write_note(outdated=True)
 
     def read(self, folders: Iterable[str] | None = None) -> DataFrame:
         """The table with its declared types and column order, folder columns included.
@@ -81,6 +88,8 @@ class StoredTable:
         Rows are first gathered by folder, with large folders split over several tasks. Pass
         `clustered` to save that shuffle when every partition already holds only a few folders.
         """
+        if mode not in ("error", "overwrite", "append"):
+            raise ValueError(f"mode must be error, overwrite or append, not {mode!r}")
         self._save(rows, mode, "static", clustered)
         if mode != "append" and self._revision_note().exists():
             self._revision_note().write_note()

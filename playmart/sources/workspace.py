@@ -4,25 +4,26 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import Any
 
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
-from playmart.sources.files import Location, join_path
+from playmart.sources.files import Location, escape_glob, join_path
+
+_temporary_steps: ContextVar[list[Location]] = ContextVar("temporary_steps")
 
 
 def shared_root(spark: SparkSession) -> str:
     """The cluster's shared folder. Only a local session may fall back to a temporary one."""
     context = spark.sparkContext
-    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if root is None:
-        if context.master.partition("[")[0] != "local":
-            raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
-        root = tempfile.mkdtemp(prefix="playmart-")
-    if context.getCheckpointDir() is None:
-        context.setCheckpointDir(root)
-    return root
+    if root := spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir():
+        return root
+    if context.master.partition("[")[0] != "local":
+        raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="playmart-"))
+    return context.getCheckpointDir()
 
 
 def fresh_folder(spark: SparkSession, purpose: str) -> str:
@@ -39,15 +40,17 @@ def scratch_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute `rows` once into a table in the shared folder, which lasts until the application ends.
+    """Compute `rows` once into a table in the shared folder, where losing an executor cannot harm it.
 
-    This cuts the lineage, and later joins are planned with the real size instead of an estimate.
+    This cuts the lineage, and later joins are planned with the real size instead of an estimate. The
+    table lasts until the enclosing `temporary_steps` block ends, or else until the application does.
     """
     spark = rows.sparkSession
     folder = Location(spark, fresh_folder(spark, "step"))
     rows.write.parquet(folder.uri)
     folder.file_system.deleteOnExit(folder.path)
-    return spark.read.schema(rows.schema).parquet(folder.uri)
+    _temporary_steps.get([]).append(folder)
+    return spark.read.schema(rows.schema).parquet(escape_glob(folder.uri))
 
 
 def materialize_and_measure(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict[str, Any]]:
@@ -57,10 +60,22 @@ def materialize_and_measure(rows: DataFrame, **aggregates: Column) -> tuple[Data
     return stored, observation.get
 
 
-def freeze(rows: DataFrame) -> DataFrame:
-    """Checkpoint `rows` in the shared folder, keeping their partitions and their order."""
-    shared_root(rows.sparkSession)
-    return rows.checkpoint()
+@contextmanager
+def temporary_steps() -> Iterator[None]:
+    """Remove the tables that `materialize` makes in this block, or in a decorated function, at its end.
+
+    For jobs that store their result: streams then do not fill the shared folder, and no copy of
+    personal data outlives a load.
+    """
+    made: list[Location] = []
+    outer = _temporary_steps.set(made)
+    try:
+        yield
+    finally:
+        _temporary_steps.reset(outer)
+        for folder in made:
+            folder.file_system.delete(folder.path, True)
+            folder.file_system.cancelDeleteOnExit(folder.path)
 
 
 @contextmanager

@@ -8,10 +8,9 @@ from playmart import schemas
 from playmart.functions import clock
 from playmart.maintenance.facts import append_plays
 from playmart.operators.rowsets import project
-from playmart.plans.events import FROM_LOG, distinct_events, plays_of, unseen_events
+from playmart.plans.events import FROM_LOG, plays_of
 from playmart.plans.star import BY_MONTH, PLAY_COLUMNS
 from playmart.sources.tables import Layout, StoredTable
-from playmart.sources.workspace import cached
 from playmart.streaming.micro_batches import start, utc_week
 
 PLAYS = Layout(
@@ -56,7 +55,7 @@ def append_facts(
     """Resolve streamed plays against a static catalog and append them to a fact table, new or loaded."""
 
     def append(plays: DataFrame, batch_id: int) -> None:
-        append_plays(table, f"micro-batch-{batch_id}", plays, catalog)
+        append_plays(table, "stream", plays, catalog, part=batch_id)
 
     plays = plays_of(log, zone).select(*PLAY_COLUMNS)
     return start(plays.writeStream.foreachBatch(append), table, interval)
@@ -69,10 +68,10 @@ def drop_repeats(log: DataFrame, table: StoredTable, interval: str | None = None
     """
 
     def append(batch: DataFrame, _batch_id: int) -> None:
-        week = utc_week(F.col("ts"))
-        with cached(distinct_events(batch)) as events:
-            if table.exists():
-                events = unseen_events(events, table.read(table.layout.folders_of(events.withColumn("week", week))))
-            table.write(events.withColumn("week", week), "append")
+        arrived = batch.withColumn("week", utc_week(F.col("ts")))
+        stored = table.read(table.layout.folders_of(arrived) if table.exists() else [])
+        sightings = arrived.withColumn("is_new", F.lit(True)).unionByName(stored.withColumn("is_new", F.lit(False)))
+        events = sightings.groupBy(*table.layout.columns).agg(F.bool_and("is_new").alias("is_new"))
+        table.write(events.where("is_new"), "append")
 
     return start(log.select(*schemas.EVENT).writeStream.foreachBatch(append), table, interval)

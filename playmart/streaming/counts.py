@@ -18,12 +18,14 @@ _FILED = {"week": "date", "batch": "bigint"}
 HOURLY_PLAYS = Layout(
     "hourly_plays.parquet", {**_HOUR, "plays": "bigint", "listeners": "bigint", "week": "date"}, ("week",)
 )
-HOURLY_TALLIES = Layout("hourly_tallies.parquet", {**_HOUR, "userid": "string", "plays": "bigint", **_FILED}, (*_FILED,))
+HOURLY_TALLIES = Layout(
+    "hourly_tallies.parquet", {**_HOUR, "userid": "string", "plays": "bigint", **_FILED}, tuple(_FILED)
+)
 TOO_LATE_PLAYS = Layout("too_late_plays.parquet", {**schemas.DELIVERED_EVENT, "batch": "bigint"}, ("batch",))
 TRENDING_SONGS = Layout(
     "trending_songs.parquet", {"window_start": "timestamp_ntz", "position": "int", **_SONG, "week": "date"}, ("week",)
 )
-TRENDING_TALLIES = Layout("trending_tallies.parquet", {"window_start": "timestamp_ntz", **_SONG, **_FILED}, (*_FILED,))
+TRENDING_TALLIES = Layout("trending_tallies.parquet", {"slot": "bigint", **_SONG, **_FILED}, tuple(_FILED))
 
 _SLIDE_MS = 6 * clock.HOUR_MS
 
@@ -66,23 +68,28 @@ def count_hourly(
 def rank_trending(plays: DataFrame, table: StoredTable, size: int = 20, interval: str | None = None) -> StreamingQuery:
     """Keep a `TRENDING_SONGS` table of the top songs of 24-hour windows that begin every six UTC hours.
 
-    The counts of all songs are kept beside it, because late plays can lift any song into an old window.
+    Every song's count per six-hour slot is kept beside it, because late plays can lift any song into
+    an old window.
     """
     tallies = StoredTable(table.spark, table.root, TRENDING_TALLIES)
+    slot, begin = F.col("slot"), F.col("begin")
+    first_begin = slot - clock.DAY_MS + _SLIDE_MS
 
     def summarize(rows: DataFrame) -> DataFrame:
-        totals = rows.groupBy("week", "window_start", "artist", "song").agg(F.sum("plays").alias("plays"))
-        return top_per_group(totals, ["window_start"], [F.desc("plays"), "artist", "song"], size)
+        totals = (
+            rows.withColumn("begin", F.explode(F.sequence(first_begin, slot, F.lit(_SLIDE_MS))))
+            .where(utc_week(begin) == F.col("week"))
+            .groupBy("week", "begin", "artist", "song")
+            .agg(F.sum("plays").alias("plays"))
+        )
+        top = top_per_group(totals, ["begin"], [F.desc("plays"), "artist", "song"], size)
+        return top.withColumn("window_start", clock.utc_time(begin))
 
     def count(batch: DataFrame, batch_id: int) -> None:
-        slot, begin = F.col("slot"), F.col("begin")
-        tally = (
-            batch.groupBy("slot", "artist", "song")
-            .agg(F.count("*").alias("plays"))
-            .withColumn("begin", F.explode(F.sequence(slot - clock.DAY_MS + _SLIDE_MS, slot, F.lit(_SLIDE_MS))))
-            .withColumns({"window_start": clock.utc_time(begin), "week": utc_week(begin)})
-        )
-        refresh_weeks(table, tallies, tally, batch_id, summarize)
+        # A slot early in a week also lies in windows that begin in the week before.
+        weeks = F.array_distinct(F.array(utc_week(first_begin), utc_week(slot)))
+        tally = batch.groupBy("slot", "artist", "song").agg(F.count("*").alias("plays"))
+        refresh_weeks(table, tallies, tally.withColumn("week", F.explode(weeks)), batch_id, summarize)
 
     slotted = plays.select(clock.floor_to(F.col("ts"), _SLIDE_MS).alias("slot"), "artist", "song")
     return start(slotted.writeStream.foreachBatch(count), table, interval)

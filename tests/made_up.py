@@ -4,6 +4,7 @@ import json
 import random
 from collections.abc import Iterable
 from datetime import date, datetime, timedelta, timezone
+from functools import partial
 from pathlib import Path
 
 import pyarrow as pa
@@ -75,12 +76,18 @@ def record(**fields: object) -> dict:
 
 def event_json(**fields: object) -> str:
     values = event(**fields)
-    return json.dumps({key: values[key.lower()] for key in schemas.LOG_JSON})
+    return _as_json({key: values[key.lower()] for key in schemas.LOG_JSON}, escape=True)
 
 
 def record_json(**fields: object) -> str:
     values = record(**fields)
-    return json.dumps({key: values[key] for key in schemas.CATALOG}, ensure_ascii=False)
+    return _as_json({key: values[key] for key in schemas.CATALOG}, escape=False)
+
+
+def _as_json(members: dict, escape: bool) -> str:
+    """Nested values get no spaces: as text, Spark keeps their spacing and DuckDB cannot."""
+    text = partial(json.dumps, ensure_ascii=escape, separators=(",", ":"))
+    return "{" + ", ".join(f"{text(key)}: {text(value)}" for key, value in members.items()) + "}"
 
 
 def as_arrow(rows: Iterable[dict], columns: schemas.Columns) -> pa.Table:

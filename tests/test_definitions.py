@@ -1,14 +1,33 @@
 """Every query whose whole result SQL can state returns exactly what its SQL definition returns."""
 
 import pytest
+from pyspark.errors import AnalysisException
 
 from playmart.definitions import has_sql_definition
 from playmart.registry import named_queries
 from tests.comparing import assert_meets_definition
 
 QUERIES = named_queries()
+DEFINED = [name for name in QUERIES if has_sql_definition(name)]
+NEED_FILES = [name for name in DEFINED if name.startswith(("load_", "scan_")) or name.endswith("_json")]
 
 
-@pytest.mark.parametrize("name", [name for name in QUERIES if has_sql_definition(name)])
-def test_query_meets_its_definition(spark, landing, name):
-    assert_meets_definition(QUERIES[name](spark, landing), landing, name)
+@pytest.mark.parametrize("name", DEFINED)
+def test_typical_rows(spark, typical_landing, name):
+    assert_meets_definition(QUERIES[name](spark, typical_landing), typical_landing, name)
+
+
+@pytest.mark.parametrize("name", DEFINED)
+def test_odd_rows_with_the_plans_of_large_tables(spark, odd_landing, large_tables, name):
+    assert_meets_definition(QUERIES[name](spark, odd_landing), odd_landing, name)
+
+
+@pytest.mark.parametrize("name", [name for name in DEFINED if name not in NEED_FILES])
+def test_no_rows(spark, empty_landing, name):
+    assert_meets_definition(QUERIES[name](spark, empty_landing), empty_landing, name)
+
+
+@pytest.mark.parametrize("name", NEED_FILES)
+def test_a_feed_without_files_is_an_error(spark, empty_landing, name):
+    with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
+        QUERIES[name](spark, empty_landing)
