@@ -2,7 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from playmart.behaviour import audience, reactions, service_load, sessions
+from playmart.behaviour import audience, reactions, service_load, sessions, subscriptions
+from playmart.maintenance.level_history import level_periods, level_sightings
 from playmart.plans.landed import landed_log, landed_plays
 
 
@@ -16,6 +17,11 @@ def upgrade_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     return sessions.upgrade_funnel(landed_log(spark, data_dir))
 
 
+def subscription_movements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count each month's upgrades and downgrades, and the paying accounts at its end."""
+    return subscriptions.monthly_movements(level_periods(level_sightings(landed_log(spark, data_dir))))
+
+
 def overlapping_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Detect shared accounts by sessions that run at the same time, especially in different places."""
     return sessions.overlapping_sessions(landed_log(spark, data_dir))

@@ -27,7 +27,7 @@ def epoch_seconds(ts: Column) -> Column:
 
 def floor_to(ts: Column, period_ms: int) -> Column:
     """Start, in epoch milliseconds, of the period that holds `ts`; right before 1970 too."""
-    return ts - F.pmod(ts, F.lit(period_ms))
+    return F.try_subtract(ts, F.pmod(ts, F.lit(period_ms)))
 
 
 def utc_time(ts: Column) -> Column:

@@ -3,26 +3,25 @@
 from datetime import date
 from functools import reduce
 from operator import or_
-from urllib.parse import quote
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playmart import schemas
 from playmart.functions import clock
+from playmart.maintenance.ledger import Append, Ledger
 from playmart.operators.joins import skew_join
+from playmart.operators.rowsets import tagged_union
 from playmart.plans import star
 from playmart.plans.events import distinct_events, is_play, plays_of
-from playmart.sources.files import Location
 from playmart.sources.tables import StoredTable
-from playmart.sources.workspace import temporary_steps
+from playmart.sources.workspace import materialize, temporary_steps
 
-# Notes on ids and appends. They lie inside the table, so a full reload starts them afresh.
-_LEDGER = "_ledger"
 # A delivery that is spread over more months than this is compared with the whole history.
 _MAX_PRUNED_MONTHS = 48
 
 
+@temporary_steps()
 def append_delivery(
     table: StoredTable,
     name: str,
@@ -37,7 +36,7 @@ def append_delivery(
     event = F.struct(*schemas.EVENT).alias("event")
     seen = distinct_events(history.where(is_play() & _in_times_of(delivered))).select(event)
     unseen = skew_join(delivered.select(event), seen, ["event"], "left_anti").select("event.*")
-    append_plays(table, f"delivery-{name}", plays_of(unseen, zone), catalog)
+    append_plays(table, f"delivery-{name}", _stored_plays(unseen, zone), catalog)
 
 
 @temporary_steps()
@@ -48,24 +47,21 @@ def append_plays(table: StoredTable, name: str, plays: DataFrame, catalog: DataF
     and noted before any row is written. A run that follows a failure finds the note, gives the facts
     the same ids again, and adds only those that are still missing.
     """
-    note = Location(table.spark, table.path, _LEDGER, f"append-{quote(name, safe='')}")
-    noted = note.read_note()
-    if noted.get("done", -1) >= part:
+    ledger = Ledger(table)
+    earlier = ledger.appends.get(name)
+    if earlier and earlier.done and earlier.part >= part:
         return
     table.recover()
     facts = star.songplays(plays, catalog)
     count = facts.count()
-    begun = noted.get("begun")
-    landed = _landed_ids(table, **begun) if begun else None
-    if landed is None or landed.isEmpty():
-        offset = begun["offset"] if begun and begun["count"] == count else _reserve_ids(table, count)
-        note.write_note(done=part - 1, begun={"offset": offset, "count": count})
-        table.write(_shift_ids(facts, offset), "append", clustered=True)
-    elif begun["count"] == count:
-        table.write(_shift_ids(facts, begun["offset"]).join(landed, "songplay_id", "left_anti"), "append")
+    if earlier and (earlier.part, earlier.count) == (part, count):
+        missing = _shift_ids(facts, earlier.offset).join(_landed_ids(table, earlier), "songplay_id", "left_anti")
+        table.write(missing, "append")
+    elif earlier is None or earlier.done or _landed_ids(table, earlier).isEmpty():
+        table.write(_shift_ids(facts, ledger.begin(name, part, count).offset), "append", clustered=True)
     else:
         raise ValueError(f"Append {name!r} was interrupted; finish it with the plays and catalog it began with")
-    note.write_note(done=part)
+    ledger.finish(name)
 
 
 @temporary_steps()
@@ -85,12 +81,43 @@ def reload_month(
     # none is lost or doubled, even in a zone that changes its clocks at the month's edge.
     in_month = F.col("start_time").between(first, last)
     nearby = log.where(F.col("ts").between(begin - clock.DAY_MS, end + clock.DAY_MS))
-    facts = star.songplays(plays_of(distinct_events(nearby), zone).where(in_month), catalog)
+    facts = star.songplays(_stored_plays(distinct_events(nearby), zone).where(in_month), catalog)
 
     edges = table.spark.range(1).select(F.explode(F.array(first, last)).alias("start_time"))
     folders = table.layout.folders_of(edges.withColumns(clock.year_and_month(F.col("start_time"))))
     neighbours = table.read(folders).where(~in_month)
-    table.revise(neighbours.unionByName(_shift_ids(facts, _reserve_ids(table, facts.count()))), folders)
+    table.revise(neighbours.unionByName(_shift_ids(facts, Ledger(table).reserve(facts.count()))), folders)
+
+
+def stale_months(songplays: DataFrame, log: DataFrame, catalog: DataFrame, zone: str = clock.DEFAULT_ZONE) -> DataFrame:
+    """What `reload_month` would change in each UTC month, without changing it.
+
+    `due_facts` follow from the log with each event counted once. Late events and new catalog records
+    show as `missing_facts`, and events that were loaded twice as `surplus_facts`.
+    """
+    due = star.facts(_stored_plays(distinct_events(log), zone), catalog)
+    copies = (
+        tagged_union({"stored": songplays.select(*due.columns), "due": due}, "side")
+        .groupBy(*due.columns)
+        .agg(*(F.count_if(F.col("side") == side).alias(side) for side in ("stored", "due")))
+    )
+    utc_time = F.convert_timezone(F.lit(zone), F.lit("UTC"), "start_time")
+    in_both = F.least("stored", "due")
+    return (
+        copies.withColumns(clock.year_and_month(utc_time))
+        .groupBy("year", "month")
+        .agg(
+            F.sum("stored").alias("stored_facts"),
+            F.sum("due").alias("due_facts"),
+            F.sum(F.col("due") - in_both).alias("missing_facts"),
+            F.sum(F.col("stored") - in_both).alias("surplus_facts"),
+        )
+    )
+
+
+def _stored_plays(events: DataFrame, zone: str) -> DataFrame:
+    """The catalog join reads its plays more than once, and these events took a shuffle to find."""
+    return materialize(plays_of(events, zone).select(*star.PLAY_COLUMNS))
 
 
 def _in_times_of(delivery: DataFrame) -> Column:
@@ -105,19 +132,9 @@ def _in_times_of(delivery: DataFrame) -> Column:
     return reduce(or_, (F.col("ts").between(span.first, span.last) for span in spans), F.lit(False))
 
 
-def _reserve_ids(table: StoredTable, count: int) -> int:
-    """Set `count` unused ids aside, and return the id before the first of them."""
-    note = Location(table.spark, table.path, _LEDGER, "ids")
-    last_id = note.read_note().get("last_id")
-    if last_id is None:
-        last_id = table.read_or_empty().agg(F.max("songplay_id")).first()[0] or 0
-    note.write_note(last_id=last_id + count)
-    return last_id
-
-
-def _landed_ids(table: StoredTable, offset: int, count: int) -> DataFrame:
-    ids = table.read_or_empty().select("songplay_id")
-    return ids.where(F.col("songplay_id").between(offset + 1, offset + count))
+def _landed_ids(table: StoredTable, append: Append) -> DataFrame:
+    ids = table.read().select("songplay_id")
+    return ids.where(F.col("songplay_id").between(append.offset + 1, append.offset + append.count))
 
 
 def _shift_ids(facts: DataFrame, offset: int) -> DataFrame:

@@ -32,6 +32,12 @@ def append_songplays(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.read()
 
 
+def find_stale_months(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compare the stored facts with all events received, to see which UTC months need a reload."""
+    table = loaded_table(spark, data_dir, "songplays")
+    return facts.stale_months(table.read(), _all_events(spark, data_dir), landed_catalog(spark, data_dir))
+
+
 def reload_log_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reload one UTC month of the fact table from all events received, each counted once."""
     table = loaded_table(spark, data_dir, "songplays")
@@ -43,8 +49,7 @@ def reload_log_month(spark: SparkSession, data_dir: str) -> DataFrame:
 def match_late_songs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hold the plays that the catalog cannot resolve, and list those that its next delivery recovers."""
     late_songs = LateSongs(spark, fresh_folder(spark, "late-songs"))
-    plays = landed_plays(spark, data_dir)
-    late_songs.hold(plays, landed_catalog(spark, data_dir))
+    late_songs.hold(landed_plays(spark, data_dir), landed_catalog(spark, data_dir))
     late_songs.release(read_landed(spark, data_dir, "catalog_batch"))
     recovered = late_songs.recovered.read_or_empty()
     return recovered.select("start_time", "user_id", "level", "session_id", "song_id", "artist_id", "delivered_on")

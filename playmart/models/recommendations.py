@@ -67,8 +67,8 @@ def recommend_songs(plays: DataFrame, catalog: DataFrame, cutoff: int, size: int
     lists = tagged_union({"model_hits": chosen, "popularity_hits": popular}, "metric")
     hits = dict(lists.join(history, _PAIR, "left_semi").groupBy("metric").count().collect())
 
-    score = F.col("weight") / (F.col("heard") + PRIOR_SONGS)
-    rows = chosen.join(tastes.where(is_overall), "user_id").select("user_id", "position", "song_id", score.alias("score"))
+    score = (F.col("weight") / (F.col("heard") + PRIOR_SONGS)).alias("score")
+    rows = chosen.join(tastes.where(is_overall), "user_id").select("user_id", "position", "song_id", score)
     return Evaluated(rows, {"model_hits": 0, "popularity_hits": 0, **hits})
 
 

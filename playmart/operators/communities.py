@@ -9,12 +9,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playmart.functions.values import unit_hash
-from playmart.operators.joins import repeated_join, skew_join
+from playmart.operators.joins import add_lookups, repeated_join, skew_join, with_group_total
+from playmart.operators.rowsets import project
 from playmart.sources.workspace import materialize, materialize_and_measure
 
-# All nodes decide at once. If all of them moved, two could swap places for ever.
+# All nodes decide at once, so two could swap places for ever. Only a lone node that joins a larger
+# community always moves. Of the others, this share does, and not in the first sweep.
 _MOVING_SHARE = 0.85
-_SETTLED_SHARE = 0.01
+# Sweeps end when all moves together promise less modularity than this.
+_MIN_GAIN = 0.005
 
 
 def modularity_communities(links: DataFrame, max_levels: int = 4, max_sweeps: int = 15) -> DataFrame:
@@ -24,52 +27,60 @@ def modularity_communities(links: DataFrame, max_levels: int = 4, max_sweeps: in
     weights the result is the same on every run.
     """
     links = materialize(links)
-    members = None
-    for _ in range(max_levels):
-        moved, has_merged = _move_nodes(links, max_sweeps)
-        members = moved if members is None else materialize(_relabel(members, "community", moved))
+    members, has_merged = _move_nodes(links, max_sweeps)
+    merged_into = members
+    for _ in range(max_levels - 1):
         if not has_merged:
             break
-        merged = _relabel(_relabel(links, "node", moved), "neighbour", moved)
-        links = materialize(merged.groupBy("node", "neighbour").agg(F.sum("weight").alias("weight")))
+        between = _relabel(links, merged_into, "node", "neighbour").groupBy("node", "neighbour")
+        links = materialize(between.agg(F.sum("weight").alias("weight")))
+        merged_into, has_merged = _move_nodes(links, max_sweeps)
+        members = materialize(_relabel(members, merged_into, "community"))
     return members
 
 
-def _relabel(rows: DataFrame, column: str, members: DataFrame) -> DataFrame:
-    labelled = skew_join(rows, members.select("node", "community").toDF(column, "_label"), [column])
-    return labelled.withColumn(column, F.col("_label")).select(*rows.columns)
+def _relabel(rows: DataFrame, members: DataFrame, *columns: str) -> DataFrame:
+    """Replace the nodes in `columns` with their communities."""
+    labelled = add_lookups(rows, *((members.toDF(column, f"_new_{column}"), [column]) for column in columns))
+    return project(labelled, rows.columns, {column: f"_new_{column}" for column in columns})
 
 
 def _move_nodes(links: DataFrame, max_sweeps: int) -> tuple[DataFrame, bool]:
-    """Sweep until nearly no node wants to move. Also tells whether any wanted to at the start."""
+    """Sweep until moving no longer pays. Also tells whether it did at the start."""
     degrees = links.groupBy("node").agg(F.sum("weight").cast("double").alias("degree"))
     state, totals = materialize_and_measure(degrees.withColumn("community", F.col("node")), weight=F.sum("degree"))
+    outward = skew_join(links.where(F.col("node") != F.col("neighbour")), state.drop("community"), ["node"])
     # A link of no weight to itself puts a node's own community among its choices.
-    choices = links.where(F.col("node") != F.col("neighbour")).unionByName(
-        state.select("node", F.col("node").alias("neighbour"), F.lit(0).alias("weight"))
-    )
-    is_own = F.col("choice") == F.col("community")
-    others = F.col("volume") - F.when(is_own, F.col("degree")).otherwise(0)
-    gain = F.col("weight") - F.col("degree") * others / (totals["weight"] or 1)
+    inward = state.select("node", "degree", F.col("node").alias("neighbour"), F.lit(0).alias("weight"))
 
     has_merged = False
-    with repeated_join(choices, ["neighbour"]) as choices_with:
+    with repeated_join(materialize(outward.unionByName(inward)), ["neighbour"]) as links_with:
         for sweep in range(max_sweeps):
-            pulls = choices_with(state.select(F.col("node").alias("neighbour"), F.col("community").alias("choice")))
-            volumes = state.groupBy(F.col("community").alias("choice")).agg(F.sum("degree").alias("volume"))
-            pulls = skew_join(pulls, volumes, ["choice"]).groupBy("node", "choice", "volume")
-            best = (
-                skew_join(pulls.agg(F.sum("weight").alias("weight")), state, ["node"])
-                .groupBy("node", "degree", "community")
-                .agg(F.max(F.struct(gain, is_own, "choice"))["choice"].alias("choice"))
-            )
-            may_move = unit_hash(F.lit(sweep), F.col("node")) < _MOVING_SHARE
-            community = F.when(may_move, F.col("choice")).otherwise(F.col("community"))
-            state, unrest = materialize_and_measure(
-                best.select("node", "degree", community.alias("community"), (~is_own).alias("restless")),
-                share=F.avg(F.col("restless").cast("int")),
+            offers = with_group_total(state, ["community"], F.sum("degree"), "volume")
+            offers = offers.select(F.col("node").alias("neighbour"), "community", "volume")
+            state, promised = materialize_and_measure(
+                _choose(links_with(offers), totals["weight"] or 1, sweep), gain=F.sum("gain")
             )
-            if (unrest["share"] or 0) <= _SETTLED_SHARE:
+            if (promised["gain"] or 0) < _MIN_GAIN:
                 break
             has_merged = True
     return state.select("node", "community"), has_merged
+
+
+def _choose(offers: DataFrame, total_weight: float, sweep: int) -> DataFrame:
+    """Each node's next `community`, given the community and its `volume` at the far end of each link."""
+    pulls = offers.groupBy("node", "degree", "community", "volume").agg(
+        F.sum("weight").alias("weight"), F.bool_or(F.col("node") == F.col("neighbour")).alias("is_own")
+    )
+    other_members = F.col("volume") - F.when(F.col("is_own"), F.col("degree")).otherwise(0)
+    fit = (F.col("weight") - F.col("degree") * other_members / total_weight).alias("fit")
+    choice = F.struct(fit, "is_own", "community", "volume")
+    choices = pulls.groupBy("node", "degree").agg(
+        F.max(choice).alias("best"), F.max(F.when(F.col("is_own"), choice)).alias("own")
+    )
+    best_size, own_size = (F.struct(f"{side}.volume", f"{side}.community") for side in ("best", "own"))
+    joins_larger = (F.col("own.volume") == F.col("degree")) & (best_size > own_size)
+    is_drawn = unit_hash(F.lit(sweep), F.col("node")) < (_MOVING_SHARE if sweep else 0)
+    community = F.when(joins_larger | is_drawn, F.col("best.community")).otherwise(F.col("own.community"))
+    gain = 2 * (F.col("best.fit") - F.col("own.fit")) / total_weight
+    return choices.select("node", "degree", community.alias("community"), gain.alias("gain"))

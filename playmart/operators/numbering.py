@@ -1,9 +1,13 @@
-"""Gap-free row numbers over a whole table, without sorting it in one task."""
+"""Row numbers and running totals over a whole table, without sorting it in one task.
 
-from collections.abc import Sequence
+The rows are dealt into sorted ranges and materialized, so that losing an executor cannot move one to
+another range. Only one total per range is collected, and each range starts from those before it.
+"""
+
+from collections.abc import Mapping, Sequence
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from playmart.sources.workspace import materialize
@@ -15,21 +19,36 @@ _PLACE_BITS = 33
 def number_rows(rows: DataFrame, order: Sequence[str | Column], name: str) -> DataFrame:
     """Add a first column `name` that counts 1..N in the given order.
 
-    The rows are sorted into ranges and materialized, so that losing an executor cannot renumber
-    them. Only the size of each range is collected. Ties are split by the partition they came from,
-    so even a huge group of identical rows is shared between tasks. The result stays in its sorted
-    ranges and can be written without another shuffle.
+    Ties are split by the partition they came from, so even a huge group of identical rows is shared
+    between tasks. The result stays in its sorted ranges and can be written without another shuffle.
     """
-    placed = materialize(
+    place = F.monotonically_increasing_id().bitwiseAND((1 << _PLACE_BITS) - 1)
+    ranged = materialize(
         rows.withColumn("_origin", F.spark_partition_id())
         .repartitionByRange(*order, "_origin")
         .drop("_origin")
         .sortWithinPartitions(*order)
-        .withColumn("_place", F.monotonically_increasing_id())
+        .withColumns({"_range": F.spark_partition_id(), "_place": place})
     )
-    partition = F.shiftright("_place", _PLACE_BITS).cast("int")
-    place = F.col("_place").bitwiseAND((1 << _PLACE_BITS) - 1)
-    sizes = dict(placed.groupBy(partition).count().collect())
-    first_numbers = accumulate((sizes.get(index, 0) for index in range(max(sizes, default=0))), initial=1)
-    first_number = F.expr(f"array({', '.join(f'{number}L' for number in first_numbers)})")[partition]
-    return placed.select((first_number + place).alias(name), *rows.columns)
+    rows_before = _sum_of_earlier_ranges(dict(ranged.groupBy("_range").count().collect()))
+    return ranged.select((rows_before + F.col("_place") + 1).alias(name), *rows.columns)
+
+
+def with_running_totals(rows: DataFrame, order: Sequence[str | Column], **counts: Column) -> DataFrame:
+    """For each whole-number column in `counts`, add `<name>_so_far`, its sum up to and including the
+    row and its ties, and `<name>_in_all`, its sum over the table.
+    """
+    ranged = materialize(rows.repartitionByRange(*order).withColumn("_range", F.spark_partition_id()))
+    sums = ranged.groupBy("_range").agg(*(F.sum(count).alias(name) for name, count in counts.items())).collect()
+    in_range = Window.partitionBy("_range").orderBy(*order)
+    totals = {}
+    for name, count in counts.items():
+        per_range = {row["_range"]: row[name] for row in sums}
+        totals[f"{name}_so_far"] = _sum_of_earlier_ranges(per_range) + F.sum(count).over(in_range)
+        totals[f"{name}_in_all"] = F.lit(sum(per_range.values())).cast("bigint")
+    return ranged.withColumns(totals).drop("_range")
+
+
+def _sum_of_earlier_ranges(per_range: Mapping[int, int]) -> Column:
+    sums = accumulate((per_range.get(index, 0) for index in range(max(per_range, default=0))), initial=0)
+    return F.expr(f"array({', '.join(f'{total}L' for total in sums)})")[F.col("_range")]

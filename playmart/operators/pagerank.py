@@ -22,7 +22,8 @@ def pagerank(edges: DataFrame, iterations: int = 20, damping: float = 0.85) -> D
     if not totals["nodes"]:
         return nodes.withColumn("score", F.lit(0.0))
     outgoing = skew_join(edges, nodes.select(F.col("node").alias("source"), "out_weight"), ["source"])
-    shares = outgoing.select(F.col("source").alias("node"), "target", (F.col("weight") / F.col("out_weight")).alias("share"))
+    share = (F.col("weight") / F.col("out_weight")).alias("share")
+    shares = outgoing.select(F.col("source").alias("node"), "target", share)
 
     # A score is a part that all nodes have in common, plus what the node received over its edges.
     def score(common: float) -> Column:

@@ -13,7 +13,7 @@ def project(rows: DataFrame, columns: Iterable[str], sources: Mapping[str, str])
 
 
 def with_computed_once(rows: DataFrame, name: str, costly: Column) -> DataFrame:
-    """`withColumn`, except that Spark cannot copy the expression into each filter that uses it."""
+    """`withColumn`, except that Spark cannot copy the expression into each filter or lambda that uses it."""
     return rows.withColumn(name, F.explode(F.array(costly)))
 
 

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from playmart import schemas
 from playmart.plans import star
 from playmart.plans.landed import landed_catalog, landed_log, landed_plays
-from playmart.quality import catalog_rules, deliveries, drift, key_audit, quarantine, screening
+from playmart.quality import arrivals, catalog_rules, deliveries, drift, key_audit, quarantine, screening
 from playmart.sources.landing import read_landed
 from playmart.sources.workspace import fresh_folder, materialize
 
@@ -43,6 +43,16 @@ def reconcile_daily_loads(spark: SparkSession, data_dir: str) -> DataFrame:
     return deliveries.reconcile_days(landed_log(spark, data_dir), landed_catalog(spark, data_dir))
 
 
+def delivery_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how many days late events arrive, to decide when a day may be treated as final."""
+    return arrivals.lateness_curve(landed_log(spark, data_dir))
+
+
+def lost_session_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the events that the feed lost each day, from gaps in the numbering within sessions."""
+    return arrivals.lost_events(landed_log(spark, data_dir))
+
+
 def audit_dimension_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check the keys of the star schema, and how far each dimension would multiply the facts."""
     catalog = landed_catalog(spark, data_dir)

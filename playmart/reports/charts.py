@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from playmart.functions import clock
 from playmart.functions.values import all_present, is_on_globe
 from playmart.operators.joins import skew_join
+from playmart.operators.numbering import with_running_totals
 from playmart.operators.ranking import top_per_group
-from playmart.operators.windows import running_sum, with_running
 from playmart.plans.catalog_match import weighted_matches
 from playmart.sources.workspace import materialize
 
@@ -45,7 +45,9 @@ def top_local_artists(plays: DataFrame, catalog: DataFrame, size: int = 10) -> D
     top = skew_join(top, counts.groupBy("artist_id").agg(F.sum("facts").alias("artist_facts")), ["artist_id"])
     share = F.col("facts") / F.col("location_facts")
     lift = share / (F.col("artist_facts") / counts.agg(F.sum("facts")).scalar())
-    return top.select("location", "position", "artist_id", "facts", "listeners", share.alias("share"), lift.alias("lift"))
+    return top.select(
+        "location", "position", "artist_id", "facts", "listeners", share.alias("share"), lift.alias("lift")
+    )
 
 
 def popularity_curve(plays: DataFrame, catalog: DataFrame) -> DataFrame:
@@ -55,34 +57,27 @@ def popularity_curve(plays: DataFrame, catalog: DataFrame) -> DataFrame:
     Ranks are summed over the distinct fact counts, so the songs themselves are never sorted.
     """
     listed = catalog.where(all_present("song_id"))
-    played = weighted_matches(plays, listed, "song_id").groupBy("song_id").agg(*_audience(), F.max("ts").alias("last_ts"))
+    facts = weighted_matches(plays, listed, "song_id")
+    played = facts.groupBy("song_id").agg(*_audience(), F.max("ts").alias("last_ts"))
     songs = listed.select("song_id").distinct().join(played, "song_id", "left")
     songs = materialize(songs.fillna(0, ["facts", "listeners"]))
-    steps = with_running(
-        songs.groupBy("facts").agg(F.count("*").alias("songs")).withColumn("descending", -F.col("facts")),
-        [],
-        ["descending"],
-        -F.floor(F.log1p("facts")),
-        songs_so_far=running_sum(F.col("songs")),
-        facts_so_far=running_sum(F.col("songs") * F.col("facts")),
+    steps = with_running_totals(
+        songs.groupBy("facts").count(), [F.desc("facts")], songs=F.col("count"), facts=F.col("count") * F.col("facts")
     )
     curve = steps.select(
         "facts",
-        (F.col("songs_so_far") - F.col("songs") + 1).alias("popularity_rank"),
-        F.try_divide("facts_so_far", songs.agg(F.sum("facts")).scalar()).alias("cumulative_share"),
+        (F.col("songs_so_far") - F.col("count") + 1).alias("popularity_rank"),
+        F.try_divide("facts_so_far", "facts_in_all").alias("cumulative_share"),
     )
     return skew_join(songs, curve, ["facts"]).select(*songs.columns, "popularity_rank", "cumulative_share")
 
 
 def origin_map(plays: DataFrame, catalog: DataFrame) -> DataFrame:
     """Facts per one-degree cell of the artists' coordinates. Unusable coordinates share the null cell."""
+    is_usable = is_on_globe("artist_latitude", "artist_longitude")
     cell = F.struct(
-        *(
-            F.when(is_on_globe("artist_latitude", "artist_longitude"), F.floor(f"artist_{axis}").cast("int")).alias(
-                f"cell_{axis}"
-            )
-            for axis in ("latitude", "longitude")
-        )
+        F.when(is_usable, F.floor("artist_latitude").cast("int")).alias("cell_latitude"),
+        F.when(is_usable, F.floor("artist_longitude").cast("int")).alias("cell_longitude"),
     )
     facts = weighted_matches(plays, catalog.withColumn("cell", cell), "cell", "artist_id")
     # Each row of the tally is about either an artist or a listener.

@@ -13,7 +13,8 @@ def songplays_wide(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store one flat table of the facts with their attributes, in folders by month."""
     plays, catalog = landed_plays(spark, data_dir), landed_catalog(spark, data_dir)
     table = StoredTable(spark, fresh_folder(spark, "wide"), wide.SONGPLAYS_WIDE)
-    table.write(wide.widen(star.songplays(plays, catalog), star.songs(catalog), star.artists(catalog), star.users(plays)))
+    dimensions = star.songs(catalog), star.artists(catalog), star.users(plays)
+    table.write(wide.widen(star.songplays(plays, catalog), *dimensions))
     return table.read()
 
 

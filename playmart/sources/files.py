@@ -1,4 +1,4 @@
-"""Folder listings and small notes on whichever file system Spark is configured for."""
+"""Paths, folder listings and small notes on whichever file system Spark is configured for."""
 
 import json
 import re
@@ -6,6 +6,7 @@ from contextlib import closing
 from typing import Any
 
 from pyspark.sql import SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 
 def join_path(root: str, *parts: str) -> str:
@@ -18,6 +19,19 @@ def escape_glob(path: str) -> str:
     return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", str(path))
 
 
+def glob_below(root: str, pattern: str) -> str:
+    """A glob in which only `pattern` has wildcards, whatever characters the root holds."""
+    return join_path(escape_glob(root), pattern)
+
+
+def file_stream(spark: SparkSession, schema: str, files_per_batch: int) -> DataStreamReader:
+    """A reader of arriving files that also takes those copied in late with an old modification time.
+
+    By default Spark silently skips a file that is a week older than the newest one it has seen.
+    """
+    return spark.readStream.schema(schema).options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
+
+
 class Location:
     """A path or URI, reached through the same Hadoop connectors as Spark's readers and writers."""
 

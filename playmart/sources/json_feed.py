@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from playmart import schemas
-from playmart.sources.files import escape_glob, join_path
+from playmart.sources.files import file_stream, glob_below, join_path
 
 Month = tuple[int, int]
 """A year and a month of that year."""
@@ -21,39 +21,39 @@ Month = tuple[int, int]
 _CATALOG_DEPTH = 3
 
 
-def catalog_pattern(input_root: str, prefix: str = "") -> str:
-    """Glob of the catalog files below a folder prefix such as `A/A`; an empty prefix selects all."""
+def catalog_glob(prefix: str = "") -> str:
+    """Relative glob of the catalog files below a folder prefix such as `A/A`; an empty prefix selects all."""
     levels = [level for level in prefix.split("/") if level]
     if len(levels) > _CATALOG_DEPTH:
         raise ValueError(f"A catalog prefix has at most {_CATALOG_DEPTH} levels, not {prefix!r}")
     wildcards = ["*"] * (_CATALOG_DEPTH - len(levels))
-    return join_path(escape_glob(input_root), "song_data", *levels, *wildcards, "*.json")
+    return join_path("song_data", *levels, *wildcards, "*.json")
 
 
-def log_patterns(input_root: str, months: Sequence[Month] | None = None) -> list[str]:
-    """Globs of the log files delivered in the given months; `None` selects all."""
+def log_globs(months: Sequence[Month] | None = None) -> list[str]:
+    """Relative globs of the log files delivered in the given months; `None` selects all."""
     if months is None:
         folders = ["*/*"]
     elif not months:
         raise ValueError("Name at least one month, or pass None to read all of them")
     else:
         folders = sorted({f"{year:04d}/{month:02d}" for year, month in months})
-    return [join_path(escape_glob(input_root), "log_data", folder, "*.json") for folder in folders]
+    return [join_path("log_data", folder, "*.json") for folder in folders]
 
 
 def read_catalog(spark: SparkSession, input_root: str, prefix: str = "") -> DataFrame:
     """The catalog records below a folder prefix, as the columns of `schemas.CATALOG`."""
-    return spark.read.schema(schemas.ddl(schemas.CATALOG)).json(catalog_pattern(input_root, prefix))
+    return spark.read.schema(schemas.ddl(schemas.CATALOG)).json(glob_below(input_root, catalog_glob(prefix)))
 
 
 def read_log(spark: SparkSession, input_root: str, months: Sequence[Month] | None = None) -> DataFrame:
     """The events delivered in the given months, as the columns of `schemas.EVENT`."""
     reader = spark.read.schema(schemas.ddl(schemas.LOG_JSON))
-    return reader.json(log_patterns(input_root, months)).toDF(*schemas.EVENT)
+    return reader.json([glob_below(input_root, glob) for glob in log_globs(months)]).toDF(*schemas.EVENT)
 
 
 def stream_log(spark: SparkSession, input_root: str, files_per_batch: int = 10_000) -> DataFrame:
     """Like `read_log`, as a stream that picks up each file once when it lands."""
-    (pattern,) = log_patterns(input_root)
-    reader = spark.readStream.schema(schemas.ddl(schemas.LOG_JSON))
-    return reader.option("maxFilesPerTrigger", files_per_batch).json(pattern).toDF(*schemas.EVENT)
+    (glob,) = log_globs()
+    reader = file_stream(spark, schemas.ddl(schemas.LOG_JSON), files_per_batch)
+    return reader.json(glob_below(input_root, glob)).toDF(*schemas.EVENT)

@@ -5,7 +5,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 
 from playmart import schemas
-from playmart.sources.files import Location, escape_glob, join_path
+from playmart.sources.files import Location, file_stream, glob_below
 from playmart.sources.line_archive import restore_tree
 
 TABLES: dict[str, schemas.Columns] = {
@@ -21,7 +21,7 @@ TABLES: dict[str, schemas.Columns] = {
 def read_landed(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """One of `TABLES`, with its declared columns."""
     reader = spark.read.schema(schemas.ddl(TABLES[table]))
-    return reader.parquet(join_path(escape_glob(data_dir), f"{table}.parquet"))
+    return reader.parquet(glob_below(data_dir, f"{table}.parquet"))
 
 
 def stream_landed(spark: SparkSession, data_dir: str, table: str, files_per_batch: int = 10_000) -> DataFrame:
@@ -29,8 +29,7 @@ def stream_landed(spark: SparkSession, data_dir: str, table: str, files_per_batc
     is_folder = Location(spark, data_dir, f"{table}.parquet").is_folder()
     # A file stream takes a folder or a glob, so a table that is one file is named by a glob.
     name = f"{table}.parquet" if is_folder else f"{{{table}.parquet}}"
-    reader = spark.readStream.schema(schemas.ddl(TABLES[table]))
-    return reader.option("maxFilesPerTrigger", files_per_batch).parquet(join_path(escape_glob(data_dir), name))
+    return file_stream(spark, schemas.ddl(TABLES[table]), files_per_batch).parquet(glob_below(data_dir, name))
 
 
 def restore_feeds(spark: SparkSession, data_dir: str, *archives: str) -> str:

@@ -1,16 +1,42 @@
 """Raw feed files kept as a table with one row per line (`schemas.ARCHIVED_LINE`)."""
 
+from collections.abc import Sequence
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from playmart.sources.files import Location
-from playmart.sources.workspace import fresh_folder, scratch_folder
+from playmart.sources.files import Location, glob_below
+from playmart.sources.workspace import fresh_folder, materialize, scratch_folder
 
 _LEAVES_ROOT = r"(^|/)\.\.(/|$)"
 
 
+def archive_files(spark: SparkSession, input_root: str, globs: Sequence[str]) -> DataFrame:
+    """The lines of the files that relative globs select, with their relative path and their number.
+
+    A large file is read in blocks by many tasks. Each numbers its own lines, and the line counts of
+    the blocks before it are added afterwards.
+    """
+    (depth,) = {glob.count("/") + 1 for glob in globs}
+    lines = materialize(
+        spark.read.text([glob_below(input_root, glob) for glob in globs]).select(
+            F.substring_index("_metadata.file_path", "/", -depth).alias("file"),
+            F.col("_metadata.file_block_start").alias("block"),
+            F.monotonically_increasing_id().alias("place"),
+            F.col("value").alias("line_text"),
+        )
+    )
+    blocks = lines.groupBy("file", "block").agg(F.count("*").alias("lines"), F.max("place").alias("last_place"))
+    last_line = F.sum("lines").over(Window.partitionBy("file").orderBy("block"))
+    shifts = materialize(blocks.select("file", "block", (last_line - F.col("last_place")).alias("shift")))
+    # Spark reports paths as URIs, in which a plus sign stands for itself and not for a space.
+    path = F.url_decode(F.replace("file", F.lit("+"), F.lit("%2B")))
+    return lines.join(shifts, ["file", "block"]).select(
+        path.alias("file_path"), (F.col("place") + F.col("shift")).alias("line_no"), "line_text"
+    )
+
+
 def json_lines(lines: DataFrame) -> DataFrame:
     """The lines that a load would parse: those of `.json` files, unless they are blank."""
     return lines.where(F.col("file_path").endswith(".json") & F.col("line_text").rlike(r"[^ \t\r]"))
