@@ -1,16 +1,19 @@
-"""Comparing results as bags of rows."""
+"""Comparing results as bags of rows, and looking at plans and stored files."""
 
 import math
+import re
 from collections.abc import Iterable, Sequence
 from pathlib import Path
 
 import duckdb
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from playmart.definitions import sql_definition
 from playmart.sources.landing import TABLES
 
 _SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int", "TIMESTAMP": "timestamp_ntz"}
+_UNSCALABLE = r"CartesianProduct|BroadcastNestedLoopJoin|EvalPython|InPandas|\bSort \[.*\n.*Exchange SinglePartition"
 
 
 def duck(data_dir: str, statement: str) -> duckdb.DuckDBPyRelation:
@@ -41,6 +44,25 @@ def assert_same_rows(actual: DataFrame | Iterable[Sequence], expected: DataFrame
     assert len(actual) == len(expected), f"Found {len(actual)} rows for {len(expected)}"
 
 
+def plan_of(rows: DataFrame) -> str:
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
+def assert_plan_scales(rows: DataFrame) -> None:
+    """No join of everything with everything, no Python in the tasks, and no sort in a single task."""
+    found = re.search(_UNSCALABLE, plan_of(rows))
+    assert not found, found[0]
+
+
+def largest_partition_share(rows: DataFrame) -> float:
+    sizes = [row["count"] for row in rows.groupBy(F.spark_partition_id()).count().collect()]
+    return max(sizes) / sum(sizes)
+
+
+def folders_in(table_path: str | Path) -> set[str]:
+    return {str(Path(file).parent) for file in data_files(table_path)}
+
+
 def data_files(folder: str | Path) -> dict[str, int]:
     """The Parquet files below a folder, with the time each was written."""
     files = (path for path in Path(folder).rglob("*.parquet") if path.is_file())

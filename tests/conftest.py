@@ -5,9 +5,10 @@ from collections.abc import Callable, Iterator
 from pathlib import Path
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrameWriter, SparkSession
 
 from tests import made_up
+from tests.comparing import assert_plan_scales
 
 
 @pytest.fixture(scope="session")
@@ -19,6 +20,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         .config("spark.sql.session.timeZone", "Australia/Lord_Howe")
         .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("shared")))
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("warehouse")))
+        .config("spark.sql.maxMetadataStringLength", "2000")
         .config("spark.driver.memory", "6g")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
@@ -44,10 +46,20 @@ def configure(spark: SparkSession) -> Iterator[Callable[[str, object], None]]:
 
 
 @pytest.fixture
-def large_tables(configure: Callable[[str, object], None]) -> None:
-    """Plan as for tables of any size: nothing is broadcast, and no partitions are merged."""
+def large_tables(configure: Callable[[str, object], None], monkeypatch: pytest.MonkeyPatch) -> None:
+    """Plan as for tables of any size: nothing is broadcast, and no partitions are merged.
+
+    Every table that is written meanwhile, intermediate ones included, must come from a plan that scales.
+    """
     configure("spark.sql.autoBroadcastJoinThreshold", -1)
     configure("spark.sql.adaptive.coalescePartitions.enabled", False)
+    write = DataFrameWriter.parquet
+
+    def checked_write(writer: DataFrameWriter, *arguments: object, **options: object) -> None:
+        assert_plan_scales(writer._df)
+        write(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", checked_write)
 
 
 @pytest.fixture(scope="session")
@@ -74,11 +86,3 @@ def odd_landing(tmp_path_factory: pytest.TempPathFactory) -> str:
 @pytest.fixture(scope="session")
 def empty_landing(tmp_path_factory: pytest.TempPathFactory) -> str:
     return made_up.write_landing(tmp_path_factory.mktemp("empty"))
-
-
-@pytest.fixture(params=["typical", "odd", "empty"])
-def landing(request: pytest.FixtureRequest) -> str:
-    """Each landing folder in turn. The odd one also takes the plans that large tables get."""
-    if request.param == "odd":
-        request.getfixturevalue("large_tables")
-    return request.getfixturevalue(f"{request.param}_landing")

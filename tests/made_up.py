@@ -102,6 +102,12 @@ def catalog_of(spark: SparkSession, records: Iterable[dict]) -> DataFrame:
     return spark.createDataFrame(as_arrow(records, schemas.DELIVERED_CATALOG))
 
 
+def archive_of(spark: SparkSession, lines: Iterable[tuple[str, str]]) -> DataFrame:
+    """A line archive of (path, text) pairs."""
+    rows = ({"file_path": path, "line_no": number, "line_text": text} for number, (path, text) in enumerate(lines, 1))
+    return spark.createDataFrame(as_arrow(rows, schemas.ARCHIVED_LINE))
+
+
 def write_lines(path: Path, *lines: str) -> None:
     path.parent.mkdir(parents=True, exist_ok=True)
     path.write_text("".join(f"{line}\n" for line in lines), encoding="utf-8")

@@ -5,7 +5,7 @@ from pyspark.errors import AnalysisException
 
 from playmart.definitions import has_sql_definition
 from playmart.registry import named_queries
-from tests.comparing import assert_meets_definition
+from tests.comparing import assert_meets_definition, assert_plan_scales
 
 QUERIES = named_queries()
 DEFINED = [name for name in QUERIES if has_sql_definition(name)]
@@ -19,7 +19,9 @@ def test_typical_rows(spark, typical_landing, name):
 
 @pytest.mark.parametrize("name", DEFINED)
 def test_odd_rows_with_the_plans_of_large_tables(spark, odd_landing, large_tables, name):
-    assert_meets_definition(QUERIES[name](spark, odd_landing), odd_landing, name)
+    result = QUERIES[name](spark, odd_landing)
+    assert_plan_scales(result)
+    assert_meets_definition(result, odd_landing, name)
 
 
 @pytest.mark.parametrize("name", [name for name in DEFINED if name not in NEED_FILES])
