@@ -74,4 +74,4 @@ def listener_profiles(plays: DataFrame) -> DataFrame:
         .groupBy("userid")
         .agg(F.count("*").alias("artists"), F.min(F.struct(-F.col("count"), "artist"))["artist"].alias("top_artist"))
     )
-    return activity.join(taste, "userid", "left").withColumnRenamed("userid", "user_id")
+    return activity.join(taste, "userid", "left").fillna({"artists": 0}).withColumnRenamed("userid", "user_id")

@@ -9,7 +9,8 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from playmart.functions.clock import DEFAULT_ZONE
-from playmart.maintenance import compaction, erasure, facts
+from playmart.maintenance import compaction, erasure, facts, upserts
+from playmart.maintenance.level_history import LevelHistory
 from playmart.operators.rowsets import run_sql
 from playmart.plans import load, star
 from playmart.plans.events import plays_of
@@ -18,6 +19,7 @@ from playmart.registry import named_queries
 from playmart.sources import json_feed
 from playmart.sources.line_archive import archive_files
 from playmart.sources.tables import StoredTable
+from playmart.sources.workspace import materialize
 from playmart.streaming import appends, counts, listeners
 
 
@@ -52,12 +54,21 @@ def _load(spark: SparkSession, options: Namespace) -> None:
 
 def _append(spark: SparkSession, options: Namespace) -> None:
     """Append one month of log files to the fact table, without the events of the months loaded before."""
-    delivery = json_feed.read_log(spark, options.input_root, [options.month])
+    delivery = materialize(json_feed.read_log(spark, options.input_root, [options.month]))
     history = json_feed.read_log(spark, options.input_root, options.loaded)
     name = "{}-{:02d}".format(*options.month)
     facts.append_delivery(_songplays(spark, options), name, delivery, history, _catalog(spark, options), options.zone)
 
 
+def _merge(spark: SparkSession, options: Namespace) -> None:
+    """Merge log files into the tables of current users, start times and subscription periods."""
+    log = materialize(json_feed.read_log(spark, options.input_root, options.months))
+    plays = plays_of(log, options.zone)
+    upserts.CURRENT_USERS.merge(options.output_root, upserts.user_versions(plays))
+    upserts.add_start_times(StoredTable(spark, options.output_root, upserts.START_TIMES), plays)
+    LevelHistory(spark, options.output_root).merge(log)
+
+
 def _stale_months(spark: SparkSession, options: Namespace) -> None:
     """Compare the fact table with all log files, to see which months need a reload."""
     log = json_feed.read_log(spark, options.input_root)
@@ -128,7 +139,8 @@ def _query(spark: SparkSession, options: Namespace) -> None:
 
 
 def _catalog(spark: SparkSession, options: Namespace) -> DataFrame:
-    return json_feed.read_catalog(spark, options.input_root, options.catalog_prefix)
+    """Parsed once, since a join reads it several times and a stream joins it in every micro-batch."""
+    return materialize(json_feed.read_catalog(spark, options.input_root, options.catalog_prefix))
 
 
 def _songplays(spark: SparkSession, options: Namespace) -> StoredTable:
@@ -201,6 +213,7 @@ def _parser() -> ArgumentParser:
     roots, matching, result = ("input_root", "output_root"), ("--catalog-prefix", "--zone"), ("--save", "--show")
     add("load", _load, *roots, *matching, "--months", "--tables", "--overwrite", "--resume")
     add("append", _append, *roots, "month", "--loaded", *matching)
+    add("merge", _merge, *roots, "--months", "--zone")
     add("stale-months", _stale_months, *roots, *matching, *result)
     add("reload-month", _reload_month, *roots, "month", *matching)
     add("erase", _erase, *roots, "--months")

@@ -84,7 +84,7 @@ def _shared_short_sessions(visits: DataFrame) -> DataFrame:
 
 
 def _add_long_sessions(pairs: DataFrame, visits: DataFrame, leaders: DataFrame) -> DataFrame:
-    led = skew_join(spread(visits), leaders, SESSION, rows_per_lane=1_000)
+    led = skew_join(spread(visits), leaders, SESSION, partners=100)
     pairs = materialize(_count_in(pairs, led.where(F.col("artist") != F.col("other_artist"))))
     followers = visits.select(*SESSION, F.col("artist").alias("other_artist")).join(leaders, leaders.columns, "anti")
     followed = skew_join(pairs, followers, ["other_artist"]).join(visits, [*SESSION, "artist"], "semi")

@@ -12,7 +12,6 @@ DEFAULT_ZONE = "America/Los_Angeles"
 
 HOUR_MS = 3_600_000
 DAY_MS = 24 * HOUR_MS
-WEEK_MS = 7 * DAY_MS
 
 
 def midnight_ms(day: date) -> int:

@@ -5,12 +5,11 @@ from pyspark.sql import functions as F
 
 from playmart.functions import clock
 from playmart.functions.values import all_present, is_filled
-from playmart.operators.concurrency import run_together
 from playmart.operators.joins import skew_join
 from playmart.operators.rowsets import union_all
 from playmart.operators.windows import following, previous, running_sum, with_running
 from playmart.sources.tables import Layout, StoredTable
-from playmart.sources.workspace import materialize, temporary_steps
+from playmart.sources.workspace import materialize, materialize_and_measure, temporary_steps
 
 PERIODS = Layout(
     "level_history.parquet",
@@ -29,14 +28,18 @@ SIGHTINGS = Layout("level_sightings.parquet", {"user_id": "string", "ts": "bigin
 def level_sightings(log: DataFrame) -> DataFrame:
     """Every moment, on any page, at which a known account was seen on a level."""
     usable = log.where(is_filled("userid") & all_present("ts", "level"))
-    return usable.select(F.col("userid").alias("user_id"), "ts", "level")
+    return _one_per_moment(usable.withColumnRenamed("userid", "user_id"))
+
+
+def _one_per_moment(sightings: DataFrame) -> DataFrame:
+    """Of several levels at one instant, the greatest holds."""
+    return sightings.groupBy("user_id", "ts").agg(F.max("level").alias("level"))
 
 
 def level_periods(sightings: DataFrame) -> DataFrame:
-    """One row per account and run of one level. Of several levels at one instant, the greatest holds."""
+    """One row per account and run of one level in its `level_sightings`."""
     hour = clock.floor_to(F.col("ts"), clock.HOUR_MS)
-    levels = sightings.groupBy("user_id", "ts").agg(F.max("level").alias("level"))
-    compared = with_running(levels, ["user_id"], ["ts"], hour, level_before=previous(F.col("level")))
+    compared = with_running(sightings, ["user_id"], ["ts"], hour, level_before=previous(F.col("level")))
     changes = materialize(compared.where(~F.col("level").eqNullSafe(F.col("level_before"))).drop("level_before"))
     periods = with_running(
         changes, ["user_id"], ["ts"], hour, version=running_sum(F.lit(1)), valid_to=following(F.col("ts"))
@@ -59,19 +62,14 @@ class LevelHistory:
     """
 
     def __init__(self, spark: SparkSession, output_root: str):
-        self.spark = spark
         self.periods = StoredTable(spark, output_root, PERIODS)
         self.sightings = StoredTable(spark, output_root, SIGHTINGS)
 
     @temporary_steps()
     def store(self, log: DataFrame, mode: str = "error") -> None:
         """Build the history from a first load."""
-        sightings = level_sightings(log)
-        run_together(
-            self.spark,
-            lambda: self.sightings.write(sightings, mode),
-            lambda: self.periods.write(level_periods(sightings), mode),
-        )
+        self.sightings.write(level_sightings(log), mode)
+        self.periods.write(level_periods(self.sightings.read()), mode)
 
     @temporary_steps()
     def merge(self, delivery: DataFrame) -> None:
@@ -81,14 +79,13 @@ class LevelHistory:
         stored period stands in for all its sightings.
         """
         self.periods.recover()
-        delivered = level_sightings(delivery).distinct()
-        earliest = delivered.agg(F.min("ts")).first()[0]
-        if earliest is None:
+        delivered, extent = materialize_and_measure(level_sightings(delivery), earliest=F.min("ts"))
+        if extent["earliest"] is None:
             return
         reach = delivered.groupBy("user_id").agg(F.min("ts").alias("since"))
-        recent = self.sightings.read().where(F.col("ts") >= earliest)
+        recent = self.sightings.read_or_empty().where(F.col("ts") >= extent["earliest"])
         reached = skew_join(recent, reach, ["user_id"]).where(F.col("ts") >= F.col("since")).drop("since")
         reached = materialize(reached)
-        period_starts = self.periods.read().select("user_id", F.col("valid_from").alias("ts"), "level")
+        period_starts = self.periods.read_or_empty().select("user_id", F.col("valid_from").alias("ts"), "level")
         self.sightings.write(delivered.join(reached, delivered.columns, "left_anti"), "append")
-        self.periods.revise(level_periods(union_all(period_starts, reached, delivered)))
+        self.periods.revise(level_periods(_one_per_moment(union_all(period_starts, reached, delivered))))

@@ -30,18 +30,18 @@ class CurrentRows:
         StoredTable(versions.sparkSession, output_root, self.layout).write(winners.select(self.key, "winner.*"), mode)
 
     def merge(self, output_root: str, versions: DataFrame) -> DataFrame:
-        """Merge a delivery's versions into the stored table.
+        """Merge a delivery's versions into the stored table, which need not exist yet.
 
         Returns its new rows with an `outcome`: `inserted`, `updated` if the description now differs,
         or `unchanged`.
         """
         table = StoredTable(versions.sparkSession, output_root, self.layout)
         table.recover()
-        version = F.struct(*self.precedence)
+        version = F.struct(*self.precedence).alias("version")
         description = self.precedence[1:]
-        stored = table.read().select(self.key, version.alias("version"), F.struct(*description).alias("before"))
+        stored = table.read_or_empty().select(self.key, version, F.struct(*description).alias("before"))
         merged = (
-            stored.unionByName(versions.select(self.key, version.alias("version")), allowMissingColumns=True)
+            stored.unionByName(versions.select(self.key, version), allowMissingColumns=True)
             .groupBy(self.key)
             .agg(F.max("version").alias("winner"), F.max("before").alias("before"))
             .select(self.key, "winner.*", "before")

@@ -11,19 +11,23 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playmart.sources.workspace import cached
+from playmart.sources.workspace import cached, shuffle_tasks
 
-ROWS_PER_LANE = 100_000
+# The session setting for how many rows of one key a task may get, and its default.
+ROWS_PER_LANE = "spark.playmart.rowsPerLane"
+_DEFAULT_ROWS_PER_LANE = "100000"
 _SAMPLED_ROWS_PER_LANE = 100
 # Bounds what is collected and broadcast. Any further key has under 1/10,000 of the rows, and is
 # joined in the ordinary way.
 _MAX_HOT_KEYS = 10_000
 
 
-def is_small(rows: DataFrame) -> bool:
-    """Whether Spark puts `rows` under `spark.sql.autoBroadcastJoinThreshold`. Runs no job."""
+def is_small(rows: DataFrame, shared_by: int = 1) -> bool:
+    """Whether Spark's estimate of `rows`, or of one of that many equal parts, is small enough for a
+    task to hold, going by `spark.sql.autoBroadcastJoinThreshold`. Runs no job.
+    """
     limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit * shared_by
 
 
 class HotKeys:
@@ -32,13 +36,14 @@ class HotKeys:
     The keys come from a sample. It decides only where rows go, never what a join returns.
     """
 
-    def __init__(self, rows: DataFrame, on: Sequence[str], lane: str = "_lane", rows_per_lane: int = ROWS_PER_LANE):
+    def __init__(self, rows: DataFrame, on: Sequence[str], lane: str = "_lane", partners: int = 1):
         spark = rows.sparkSession
         self.lane = lane
         self._key = F.xxhash64(*on)
         self._key_types = dict(rows.select(*on).dtypes)
+        rows_per_lane = max(int(spark.conf.get(ROWS_PER_LANE, _DEFAULT_ROWS_PER_LANE)) // partners, 1)
         fraction = min(1.0, _SAMPLED_ROWS_PER_LANE / rows_per_lane)
-        most_lanes = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+        most_lanes = 4 * shuffle_tasks(spark)
         heaviest = (
             rows.select(*on)
             .sample(fraction, seed=0)
@@ -68,8 +73,14 @@ class HotKeys:
         return self._with_lanes(rows).withColumn(self.lane, F.explode(lanes)).drop("_lanes")
 
     def join(self, rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str) -> DataFrame:
-        """Join scattered `rows` to a replicated `lookup`, so that every pair meets in exactly one lane."""
-        return self.scatter(rows).join(self.replicate(lookup), [*on, self.lane], how).drop(self.lane)
+        """Join scattered `rows` to a replicated `lookup`, so that every pair meets in exactly one lane.
+
+        If each task can hold its part of the lookup, a hash join saves sorting `rows`.
+        """
+        copies = self.replicate(lookup)
+        if is_small(lookup, shared_by=shuffle_tasks(rows.sparkSession)):
+            copies = copies.hint("shuffle_hash")
+        return self.scatter(rows).join(copies, [*on, self.lane], how).drop(self.lane)
 
     def _with_lanes(self, rows: DataFrame) -> DataFrame:
         if not self._key_types.items() <= set(rows.dtypes):
@@ -84,22 +95,22 @@ def skew_join(
     how: str = "inner",
     *,
     hot_lookup: bool = False,
-    rows_per_lane: int = ROWS_PER_LANE,
+    partners: int = 1,
 ) -> DataFrame:
     """`rows.join(lookup, on, how)` without sending a hot key of `rows` to one task.
 
     If a side is small, that is all: Spark broadcasts it. Otherwise hot keys are dealt into lanes and
     only their lookup rows are repeated per lane. With `hot_lookup`, an inner join also splits keys
-    that are hot in the lookup.
+    that are hot in the lookup. If each row is expected to find many `partners`, lanes are that much shorter.
     """
     if how not in (("inner",) if hot_lookup else ("inner", "left", "left_semi", "left_anti")):
         raise ValueError(f"Repeating rows across lanes would change the result of a {how} join")
     if is_small(lookup) or is_small(rows):
         return rows.join(lookup, list(on), how)
-    in_rows = HotKeys(rows, on, rows_per_lane=rows_per_lane)
+    in_rows = HotKeys(rows, on, partners=partners)
     if not hot_lookup:
         return in_rows.join(rows, lookup, on, how)
-    in_lookup = HotKeys(lookup, on, "_lookup_lane", rows_per_lane)
+    in_lookup = HotKeys(lookup, on, "_lookup_lane")
     pairs = in_rows.join(in_lookup.replicate(rows), in_lookup.scatter(lookup), [*on, in_lookup.lane], how)
     return pairs.drop(in_lookup.lane)
 

@@ -2,10 +2,16 @@
 
 from collections.abc import Iterable, Mapping
 from functools import reduce
+from threading import Lock
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from playmart.sources.workspace import shuffle_tasks
+
+# All threads of a session share its table names.
+_binding_names = Lock()
+
 
 def project(rows: DataFrame, columns: Iterable[str], sources: Mapping[str, str]) -> DataFrame:
     """Select `columns`, reading those listed in `sources` from a column of another name."""
@@ -19,7 +25,7 @@ def with_computed_once(rows: DataFrame, name: str, costly: Column) -> DataFrame:
 
 def spread(rows: DataFrame) -> DataFrame:
     """Deal distinct rows to all tasks before a step that multiplies them; Spark goes by their present size."""
-    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *rows.columns)
+    return rows.repartition(shuffle_tasks(rows.sparkSession), *rows.columns)
 
 
 def union_all(*tables: DataFrame) -> DataFrame:
@@ -45,6 +51,7 @@ def run_sql(spark: SparkSession, statement: str, tables: Mapping[str, DataFrame]
     Names stay bound for later statements. Binding a name again replaces its table from then on; a
     result that was returned earlier keeps the table it was given.
     """
-    for name, rows in tables.items():
-        rows.createOrReplaceTempView(name)
-    return spark.sql(statement)
+    with _binding_names:
+        for name, rows in tables.items():
+            rows.createOrReplaceTempView(name)
+        return spark.sql(statement)

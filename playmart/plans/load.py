@@ -10,7 +10,6 @@ and returns the stored tables by name.
 """
 
 from collections.abc import Iterable, Mapping, Sequence
-from contextlib import ExitStack
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,7 +22,7 @@ from playmart.plans.events import plays_of
 from playmart.sources import json_feed
 from playmart.sources.json_feed import Month
 from playmart.sources.tables import StoredTable
-from playmart.sources.workspace import cached, temporary_steps
+from playmart.sources.workspace import materialize, temporary_steps
 
 MODES = ("error", "overwrite", "resume")
 CATALOG_TABLES = ("songs", "artists")
@@ -40,8 +39,11 @@ _RECIPES = {
     "time": (star.time, ("plays",)),
     "songplays": (star.songplays, ("plays", "catalog")),
 }
+# Facts are sorted, and the log comes roughly by time. A task thus holds few months, and needs no shuffle to write.
+_IN_TIME_ORDER = ("time", "songplays")
 
 
+@temporary_steps()
 def load_star_schema(
     spark: SparkSession,
     input_root: str,
@@ -53,8 +55,9 @@ def load_star_schema(
     mode: str = "error",
     tables: Iterable[str] = ALL_TABLES,
 ) -> Tables:
-    """Load the tables from the JSON feeds, parsing each file once and writing the tables side by side.
+    """Load the tables from the JSON feeds.
 
+    Each file is parsed once, into a columnar work table from which the tables are written side by side.
     `months` selects log files by their folder. Plays are stored by their own local time, so one
     month of files usually fills the edges of the neighbouring months too.
     """
@@ -65,9 +68,8 @@ def load_star_schema(
         inputs["catalog"] = json_feed.read_catalog(spark, input_root, catalog_prefix)
     if "plays" in _inputs_of(due):
         inputs["plays"] = plays_of(json_feed.read_log(spark, input_root, months), zone).select(*star.PLAY_COLUMNS)
-    with ExitStack() as caches:
-        run_together(spark, *(partial(caches.enter_context, cached(rows)) for rows in inputs.values()))
-        _write(spark, due, mode, inputs)
+    parsed = run_together(spark, *(partial(materialize, rows) for rows in inputs.values()))
+    _write(spark, due, mode, dict(zip(inputs, parsed)))
     return targets
 
 
@@ -115,7 +117,7 @@ def store_tables(
 ) -> Tables:
     """Load the named tables from a catalog and a log that are already typed.
 
-    Nothing is cached: from columnar input, each table reads just the columns it needs.
+    They are not copied first: from columnar input, each table reads just the columns it needs.
     """
     targets = open_tables(spark, output_root, tables)
     inputs = {"catalog": catalog, "plays": None if log is None else plays_of(log, zone)}
@@ -167,6 +169,6 @@ def _write(spark: SparkSession, tables: Tables, mode: str, inputs: Mapping[str,
     def write(name: str) -> None:
         build, sources = _RECIPES[name]
         rows = build(*(inputs[source] for source in sources))
-        tables[name].write(rows, "error" if mode == "error" else "overwrite", clustered=name == "songplays")
+        tables[name].write(rows, "error" if mode == "error" else "overwrite", clustered=name in _IN_TIME_ORDER)
 
     run_together(spark, *(partial(write, name) for name in tables))

@@ -15,6 +15,7 @@ CATALOG_PREFIX = "A/A"
 MONTH = (2018, 11)
 
 # Both sides are counted before they meet, so neither a hit song nor a repeated record multiplies rows.
+# The listeners of a hit song still share a join key, which Spark's adaptive skew handling splits.
 FACTS_BY_ARTIST_AND_LEVEL = """
     SELECT artist_id, level, sum(times * copies) AS facts, count(DISTINCT userid) AS listeners
     FROM (SELECT artist, song, length, level, userid, count(*) AS times FROM plays GROUP BY ALL)

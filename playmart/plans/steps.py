@@ -12,7 +12,7 @@ from playmart.plans.catalog_match import matches, recordings
 from playmart.plans.landed import landed_catalog, landed_log, landed_plays
 from playmart.plans.queries import CATALOG_PREFIX, MONTH
 from playmart.sources import json_feed
-from playmart.sources.landing import read_landed, restore_feeds
+from playmart.sources.landing import restore_feeds
 
 
 def scan_prefix_glob(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -46,9 +46,9 @@ def estimate_audiences(sketches: DataFrame) -> DataFrame:
 def session_quantiles(
     log: DataFrame, percents: Sequence[int] = (25, 50, 75, 90, 99), zone: str = clock.DEFAULT_ZONE
 ) -> DataFrame:
-    """Percentiles of session duration per local month of the session's start, within 0.01% in rank."""
+    """Percentiles of session duration per local month of the session's start, within 0.05% in rank."""
     sessions = session_events(log).groupBy(*SESSION).agg(F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"))
-    durations = F.percentile_approx(F.col("last_ts") - F.col("first_ts"), [p / 100 for p in percents], 10_000)
+    durations = F.percentile_approx(F.col("last_ts") - F.col("first_ts"), [p / 100 for p in percents], 2_000)
     return (
         sessions.withColumns(clock.year_and_month(clock.local_time(F.col("first_ts"), zone)))
         .groupBy("year", "month")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from playmart.schemas import Columns, ddl
 from playmart.sources.files import Location, escape_glob, join_path
-from playmart.sources.workspace import scratch_folder
+from playmart.sources.workspace import scratch_folder, shuffle_tasks
 
 _NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 
@@ -50,14 +50,12 @@ class StoredTable:
 
     def is_complete(self) -> bool:
         """Whether a write ran to its end, and the table has not been marked as outdated since."""
-        is_outdated = self._revision_note().read_note().get("outdated", False)
-        return Location(self.spark, self.path, "_SUCCESS").exists() and not is_outdated
+        return Location(self.spark, self.path, "_SUCCESS").exists() and not self._outdated_mark().exists()
 
     def mark_outdated(self) -> None:
         """Note that the table is about to be overwritten. It stays readable, but is no longer complete."""
         if self.exists():
-            self.recover()
-            self._revision_note().write_note(outdated=True)
+            self._outdated_mark().write_note()
 
     def read(self, folders: Iterable[str] | None = None) -> DataFrame:
         """The table with its declared types and column order, folder columns included.
@@ -135,6 +133,10 @@ class StoredTable:
                 self.no_rows().drop(*self.layout.partition_by).write.parquet(target.uri, mode="overwrite")
         self._revision_note().write_note(label=label)
 
+    def _outdated_mark(self) -> Location:
+        """It lies inside the table, so the overwrite that it announces also ends it."""
+        return Location(self.spark, self.path, "_OUTDATED")
+
     def _revision_note(self) -> Location:
         return Location(self.spark, self.root, f"_{self.layout.directory}.revision")
 
@@ -142,8 +144,7 @@ class StoredTable:
         keys = self.layout.partition_by
         rows = rows.select(*self.layout.columns)
         if self.layout.spread_by and not clustered:
-            tasks = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
-            rows = rows.repartitionByRange(tasks, *keys, *self.layout.spread_by)
+            rows = rows.repartitionByRange(shuffle_tasks(self.spark), *keys, *self.layout.spread_by)
         elif keys and not clustered:
             rows = rows.hint("rebalance", *keys)
         options = {"partitionOverwriteMode": overwrite_scope, "mapreduce.fileoutputcommitter.marksuccessfuljobs": True}

@@ -26,6 +26,11 @@ def shared_root(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
+def shuffle_tasks(spark: SparkSession) -> int:
+    """How many tasks the session gives its largest steps."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def fresh_folder(spark: SparkSession, purpose: str) -> str:
     """A new, unused path in the shared folder."""
     return join_path(shared_root(spark), f"{purpose}-{uuid.uuid4().hex}")

@@ -68,14 +68,15 @@ def _filed(spans: DataFrame) -> DataFrame:
 
 
 def _within_reach(stored: DataFrame, pieces: DataFrame, silence_ms: int) -> DataFrame:
-    """The stored stretches that lie near enough to their listener's new pieces to be joined by them."""
+    """The stored stretches that a new piece of another week may join. They all lie at a week's edge."""
     reach = pieces.groupBy("user_id", F.col("week").alias("new_week")).agg(
         (F.min("first_ts") - silence_ms).alias("since"), (F.max("last_ts") + silence_ms).alias("until")
     )
-    first_week = utc_week(F.lit(reach.agg(F.min("since")).first()[0]).cast("bigint"))
-    recent = stored.where(F.coalesce(F.col("week") >= first_week, F.lit(True)))
+    first_week = reach.agg(utc_week(F.min("since"))).first()[0]
+    recent = stored.where(F.col("week") >= first_week) if first_week else stored
+    at_edge = utc_week(F.col("first_ts") - silence_ms) != utc_week(F.col("last_ts") + 2 * silence_ms)
     near = (F.col("last_ts") >= F.col("since")) & (F.col("first_ts") <= F.col("until"))
-    return recent.join(reach, "user_id").where(near)
+    return recent.where(at_edge).join(reach, "user_id").where(near)
 
 
 def _join_up(spans: DataFrame, silence_ms: int) -> DataFrame:

@@ -3,7 +3,9 @@ WITH windowed AS (
     FROM {{plays}}
 )
 SELECT window_start,
-       (row_number() OVER (PARTITION BY window_start ORDER BY count(*) DESC, artist NULLS FIRST, song))::INT AS position,
+       (row_number() OVER (
+           PARTITION BY window_start ORDER BY count(*) DESC, artist NULLS FIRST, song
+       ))::INT AS position,
        artist, song,
        count(*) AS plays
 FROM windowed

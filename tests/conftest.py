@@ -7,6 +7,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import DataFrameWriter, SparkSession
 
+from playmart.operators.joins import ROWS_PER_LANE
 from tests import made_up
 from tests.comparing import assert_plan_scales
 
@@ -37,22 +38,26 @@ def configure(spark: SparkSession) -> Iterator[Callable[[str, object], None]]:
     before = {}
 
     def change(setting: str, value: object) -> None:
-        before.setdefault(setting, spark.conf.get(setting))
+        before.setdefault(setting, spark.conf.get(setting, None))
         spark.conf.set(setting, value)
 
     yield change
     for setting, value in before.items():
-        spark.conf.set(setting, value)
+        if value is None:
+            spark.conf.unset(setting)
+        else:
+            spark.conf.set(setting, value)
 
 
 @pytest.fixture
 def large_tables(configure: Callable[[str, object], None], monkeypatch: pytest.MonkeyPatch) -> None:
-    """Plan as for tables of any size: nothing is broadcast, and no partitions are merged.
+    """Plan as for tables of any size: nothing is broadcast, no partitions are merged, and keys soon count as hot.
 
     Every table that is written meanwhile, intermediate ones included, must come from a plan that scales.
     """
     configure("spark.sql.autoBroadcastJoinThreshold", -1)
     configure("spark.sql.adaptive.coalescePartitions.enabled", False)
+    configure(ROWS_PER_LANE, 10)
     write = DataFrameWriter.parquet
 
     def checked_write(writer: DataFrameWriter, *arguments: object, **options: object) -> None:
@@ -74,7 +79,7 @@ def typical_landing(data_root: Path) -> str:
 
 @pytest.fixture(scope="session")
 def large_landing(data_root: Path) -> str:
-    """Enough listeners and plays to judge a model or an estimate."""
+    """Enough listeners and plays to measure a model or an estimate."""
     return str(data_root / "sf0.1")
 
 

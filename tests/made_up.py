@@ -130,6 +130,7 @@ def odd_tables(seed: int) -> dict[str, list[dict]]:
     catalog_batch = _with_repeats(draw, [_odd_record(draw) for _ in range(40)] + draw.sample(catalog, 10))
     playable = catalog + catalog_batch
     log = _with_repeats(draw, [_odd_event(draw, playable) for _ in range(1500)] + [{"file_date": date(2019, 1, 1)}] * 2)
+    log += [_lone_play(field) for field in schemas.EVENT]
     batch = _with_repeats(draw, [_odd_event(draw, playable) for _ in range(300)] + draw.sample(log, 60))
     log_paths = ["log_data/2018/11/a.json", "log_data/2018/11/b.json", "log_data/2018/12/a.json"]
     catalog_paths = ["song_data/A/A/A/a.json", "song_data/A/A/B/a.json", "song_data/A/B/A/a.json"]
@@ -211,6 +212,11 @@ def _odd_event(draw: random.Random, playable: list[dict]) -> dict:
     )
 
 
+def _lone_play(missing_field: str) -> dict:
+    """The only event of its account."""
+    return event(**{"userid": f"without {missing_field}", missing_field: None})
+
+
 def _with_repeats(draw: random.Random, rows: list[dict]) -> list[dict]:
     copies = draw.choices(rows, k=len(rows) // 8)
     rows = rows + [{**row, "file_date": row["file_date"] + timedelta(days=draw.choice([0, 3]))} for row in copies]

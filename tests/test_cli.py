@@ -42,6 +42,14 @@ def test_life_of_a_star_schema(spark, roots, tmp_path):
     assert_same_rows(result("compact", roots[1]), [(2001, 1, 1, 1, 1, 1)])
 
 
+def test_merging_starts_its_tables_and_then_extends_them(spark, roots):
+    for month in ("2018-11", "2018-12"):
+        main(["merge", *roots, "--months", month])
+    for table, column in (("current_users", "user_id"), ("level_history", "user_id"), ("start_times", "month")):
+        values = [row[column] for row in spark.read.parquet(f"{roots[1]}/{table}.parquet").collect()]
+        assert sorted(values) == ([11, 12] if column == "month" else ["1", "2"])
+
+
 def test_quarantine_names_file_and_line(spark, roots, capsys):
     main(["quarantine", *roots])
     assert "malformed" in capsys.readouterr().out

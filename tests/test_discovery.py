@@ -85,7 +85,8 @@ def test_components_follow_long_chains(spark):
     chain, ring, star = nodes[:200], nodes[200:250], nodes[250:]
     edges = [*pairwise(chain), *pairwise([*ring, ring[0]]), *((star[0], node) for node in star)] * 2
     components = connected_components(spark.createDataFrame(pa.table([*zip(*edges)], ["source", "target"])))
-    assert_same_rows(components, [(node, min(part)) for part in (chain, ring, star) for node in part if node > min(part)])
+    expected = [(node, min(part)) for part in (chain, ring, star) for node in part if node > min(part)]
+    assert_same_rows(components, expected)
 
 
 def test_communities_recover_the_genres_despite_a_star(spark, large_tables, genre_landing):

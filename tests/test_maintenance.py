@@ -30,7 +30,8 @@ def catalog(spark):
 @pytest.fixture
 def stored_facts(spark, tmp_path, catalog):
     def store(*events):
-        return load.store_tables(spark, tmp_path, ["songplays"], catalog=catalog, log=log_of(spark, events))["songplays"]
+        log = log_of(spark, events)
+        return load.store_tables(spark, tmp_path, ["songplays"], catalog=catalog, log=log)["songplays"]
 
     return store
 

@@ -24,7 +24,7 @@ HORIZON = range(CUTOFF, CUTOFF + 28 * DAY_MS)
 
 @pytest.fixture(params=["large", "odd", "empty"])
 def kind(request):
-    """Only the large landing has enough rows to judge accuracy. The odd one gets the plans of large tables."""
+    """Only the large landing has enough rows to measure accuracy. The odd one gets the plans of large tables."""
     if request.param == "odd":
         request.getfixturevalue("large_tables")
     return request.param

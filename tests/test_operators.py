@@ -1,5 +1,7 @@
 """The skew-proof operators return what Spark's plain ones do, while spreading a hot key over tasks."""
 
+from functools import partial
+
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
@@ -24,12 +26,12 @@ def labels(spark):
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_skew_join_equals_a_plain_join(spark, large_tables, how):
     rows, lookup = skewed(spark, 2000), labels(spark).union(skewed(spark, 6))
-    assert_same_rows(joins.skew_join(rows, lookup, ["key"], how, rows_per_lane=50), rows.join(lookup, "key", how))
+    assert_same_rows(joins.skew_join(rows, lookup, ["key"], how), rows.join(lookup, "key", how))
 
 
 def test_skew_join_with_a_key_that_is_hot_on_both_sides(spark, large_tables):
     rows, lookup = skewed(spark, 300), skewed(spark, 200, "other")
-    joined = joins.skew_join(rows, lookup, ["key"], hot_lookup=True, rows_per_lane=20)
+    joined = joins.skew_join(rows, lookup, ["key"], hot_lookup=True)
     assert_same_rows(joined, rows.join(lookup, "key"))
     assert largest_partition_share(joined) < 0.3
 
@@ -37,7 +39,7 @@ def test_skew_join_with_a_key_that_is_hot_on_both_sides(spark, large_tables):
 def test_lanes_agree_on_doubles_that_are_equal_but_look_different(spark, large_tables):
     rows = spark.range(200, numPartitions=8).select(F.explode(F.lit([-0.0, float("nan")])).alias("key"))
     lookup = spark.range(1).select(F.explode(F.lit([0.0, float("nan")])).alias("key"))
-    assert joins.skew_join(rows, lookup, ["key"], rows_per_lane=20).count() == 400
+    assert joins.skew_join(rows, lookup, ["key"]).count() == 400
 
 
 @pytest.mark.parametrize(
@@ -50,7 +52,7 @@ def test_lanes_agree_on_doubles_that_are_equal_but_look_different(spark, large_t
 )
 def test_a_hot_key_is_shared_between_tasks(spark, large_tables, configure, join):
     configure("spark.sql.shuffle.partitions", 32)
-    rows = skewed(spark, 3_000_000)
+    rows = skewed(spark, 30_000)
     assert largest_partition_share(rows.join(labels(spark), "key", "left")) >= 0.5
     assert largest_partition_share(join(rows, labels(spark))) < 0.2
 
@@ -60,6 +62,16 @@ def test_a_small_side_is_broadcast_without_lanes(spark):
     assert "BroadcastHashJoin" in plan and "_lane" not in plan
 
 
+@pytest.mark.parametrize(("lookup_rows", "strategy"), [(1000, "ShuffledHashJoin"), (100_000, "SortMergeJoin")])
+def test_rows_are_sorted_only_if_a_task_cannot_hold_its_part_of_the_lookup(spark, configure, lookup_rows, strategy):
+    configure("spark.sql.autoBroadcastJoinThreshold", 4000)
+    configure(joins.ROWS_PER_LANE, 100)
+    rows, lookup = skewed(spark, 2000), spark.range(50, lookup_rows).toDF("key")
+    joined = joins.skew_join(rows, lookup, ["key"], "left_anti")
+    assert strategy in plan_of(joined)
+    assert_same_rows(joined, rows.join(lookup, "key", "left_anti"))
+
+
 def test_joins_that_lanes_would_falsify_are_refused(spark, large_tables):
     rows = skewed(spark, 500)
     with pytest.raises(ValueError, match="full"):
@@ -67,11 +79,11 @@ def test_joins_that_lanes_would_falsify_are_refused(spark, large_tables):
     with pytest.raises(ValueError, match="left"):
         joins.skew_join(rows, labels(spark), ["key"], "left", hot_lookup=True)
     with pytest.raises(TypeError, match="same types"):
-        joins.skew_join(rows, labels(spark).withColumn("key", F.col("key").cast("int")), ["key"], rows_per_lane=20)
+        joins.skew_join(rows, labels(spark).withColumn("key", F.col("key").cast("int")), ["key"])
 
 
 def test_repeated_join_serves_one_lookup_after_another(spark, large_tables):
-    rows = skewed(spark, 600_000)
+    rows = skewed(spark, 2000)
     with joins.repeated_join(rows, ["key"]) as rows_with:
         for lookup in (labels(spark), labels(spark).where("key < 5")):
             assert rowsets.same_rows(rows_with(lookup), rows.join(lookup, "key"))
@@ -141,6 +153,11 @@ def test_binding_a_name_again_leaves_an_earlier_result_alone(spark):
     assert (first.first()[0], second.first()[0]) == (2, 5)
 
 
+def test_threads_that_bind_the_same_name_each_get_their_own_table(spark):
+    statements = (partial(rowsets.run_sql, spark, "SELECT * FROM bound", {"bound": spark.range(n)}) for n in range(12))
+    assert [result.count() for result in run_together(spark, *statements)] == list(range(12))
+
+
 def test_actions_run_to_their_end_when_one_fails(spark):
     finished = []
     with pytest.raises(ZeroDivisionError):

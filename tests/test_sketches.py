@@ -32,8 +32,8 @@ def test_audiences(spark, landing):
 
 def test_sketches_of_a_large_audience_stay_small_and_merge(spark):
     month = F.make_timestamp_ntz(F.lit(2019), F.floor(F.col("id") / 200_000) + 1, *map(F.lit, (1, 0, 0, 0)))
-    plays = spark.range(400_000).select(F.lit("Band"), F.col("id") % 300_000, month).toDF("artist", "userid", "start_time")
-    sketches = estimates.audience_sketches(plays)
+    plays = spark.range(400_000).select(F.lit("Band"), F.col("id") % 300_000, month)
+    sketches = estimates.audience_sketches(plays.toDF("artist", "userid", "start_time"))
     assert all(len(row.audience) < 20_000 for row in sketches.collect())
     listeners = dict(estimates.estimate_audiences(sketches).select("period", "listeners").collect())
     assert listeners == pytest.approx({"2019-01": 200_000, "2019-02": 200_000, "all": 300_000}, rel=0.03)

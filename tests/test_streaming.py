@@ -114,8 +114,8 @@ def test_ingest_takes_each_file_once_even_if_it_looks_old_or_its_batch_is_repeat
 
 
 def test_a_running_stream_continues_the_ids_of_a_loaded_table(spark, tmp_path):
-    catalog = catalog_of(spark, [record()])
-    table = load.store_tables(spark, tmp_path, ["songplays"], catalog=catalog, log=log_of(spark, [event()]))["songplays"]
+    catalog, log = catalog_of(spark, [record()]), log_of(spark, [event()])
+    table = load.store_tables(spark, tmp_path, ["songplays"], catalog=catalog, log=log)["songplays"]
     write_lines(tmp_path / "log_data/2018/11/a.json", event_json(userid="2"))
     stream = appends.append_facts(json_feed.stream_log(spark, tmp_path), catalog, table, interval="1 second")
     try:

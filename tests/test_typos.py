@@ -50,7 +50,8 @@ def crowded_landing(tmp_path):
         return text[:place] + draw.choice(["", "z"]) + text[place + draw.randint(0, 1) :]
 
     catalog = [record(title=title(), song_id=f"S{draw.randrange(300)}") for _ in range(800)]
-    return write_landing(tmp_path, song_catalog=catalog, activity_log=[event(song=misspelled(title())) for _ in range(150)])
+    log = [event(song=misspelled(title())) for _ in range(150)]
+    return write_landing(tmp_path, song_catalog=catalog, activity_log=log)
 
 
 @pytest.mark.parametrize("kind", ["typical", "odd", "crowded", "empty"])
