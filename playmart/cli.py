@@ -33,7 +33,10 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(message)s")
     logging.getLogger("playmart").setLevel(logging.INFO)
     settings = {"spark.ui.enabled": "false", **dict(options.conf)}
-    options.run(SparkSession.builder.config(map=settings).getOrCreate(), options)
+    try:
+        options.run(SparkSession.builder.config(map=settings).getOrCreate(), options)
+    except (FileExistsError, FileNotFoundError) as error:
+        raise SystemExit(f"playmart {options.command}: {error}") from error
 
 
 def _load(spark: SparkSession, options: Namespace) -> None:
@@ -54,7 +57,7 @@ def _load(spark: SparkSession, options: Namespace) -> None:
 
 def _append(spark: SparkSession, options: Namespace) -> None:
     """Append one month of log files to the fact table, without the events of the months loaded before."""
-    delivery = materialize(json_feed.read_log(spark, options.input_root, [options.month]))
+    delivery = json_feed.read_log(spark, options.input_root, [options.month])
     history = json_feed.read_log(spark, options.input_root, options.loaded)
     name = "{}-{:02d}".format(*options.month)
     facts.append_delivery(_songplays(spark, options), name, delivery, history, _catalog(spark, options), options.zone)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playmart.operators.concurrency import run_together
-from playmart.operators.joins import skew_join
+from playmart.operators.joins import is_small, skew_join
 from playmart.plans.events import is_closing
 from playmart.sources.tables import StoredTable
 from playmart.sources.workspace import materialize, temporary_steps
@@ -38,4 +38,5 @@ def _blank_facts(songplays: StoredTable, accounts: DataFrame) -> None:
     folders = songplays.layout.folders_of(skew_join(songplays.read(), accounts, ["user_id"], "left_semi"))
     marked = skew_join(songplays.read(folders), accounts.withColumn("closed", F.lit(True)), ["user_id"], "left")
     blanked = {name: F.when(F.col("closed").isNull(), F.col(name)) for name in PERSONAL_FACT_COLUMNS}
-    songplays.revise(marked.withColumns(blanked), folders)
+    # Few accounts are broadcast, which leaves the facts in their folders' order.
+    songplays.revise(marked.withColumns(blanked), folders, clustered=is_small(accounts))

@@ -7,13 +7,12 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playmart import schemas
 from playmart.functions import clock
 from playmart.maintenance.ledger import Append, Ledger
 from playmart.operators.joins import skew_join
 from playmart.operators.rowsets import tagged_union
 from playmart.plans import star
-from playmart.plans.events import distinct_events, is_play, plays_of
+from playmart.plans.events import distinct_events, event_digest, is_play, plays_of
 from playmart.sources.tables import StoredTable
 from playmart.sources.workspace import materialize, temporary_steps
 
@@ -31,12 +30,11 @@ def append_delivery(
     zone: str = clock.DEFAULT_ZONE,
 ) -> None:
     """Append the facts of a named log delivery, leaving out events that `history` already holds."""
-    delivered = delivery.where(is_play())
-    # Fields inside a struct compare equal when both are null.
-    event = F.struct(*schemas.EVENT).alias("event")
-    seen = distinct_events(history.where(is_play() & _in_times_of(delivered))).select(event)
-    unseen = skew_join(delivered.select(event), seen, ["event"], "left_anti").select("event.*")
-    append_plays(table, f"delivery-{name}", _stored_plays(unseen, zone), catalog)
+    digest = event_digest().alias("digest")
+    delivered = materialize(plays_of(delivery, zone).select(*star.PLAY_COLUMNS, "ts", digest))
+    seen = history.where(is_play() & _in_times_of(delivered)).select(digest).distinct()
+    unseen = skew_join(delivered, seen, ["digest"], "left_anti").select(*star.PLAY_COLUMNS)
+    append_plays(table, f"delivery-{name}", materialize(unseen), catalog)
 
 
 @temporary_steps()
@@ -86,7 +84,8 @@ def reload_month(
     edges = table.spark.range(1).select(F.explode(F.array(first, last)).alias("start_time"))
     folders = table.layout.folders_of(edges.withColumns(clock.year_and_month(F.col("start_time"))))
     neighbours = table.read(folders).where(~in_month)
-    table.revise(neighbours.unionByName(_shift_ids(facts, Ledger(table).reserve(facts.count()))), folders)
+    renumbered = _shift_ids(facts, Ledger(table).reserve(facts.count()))
+    table.revise(neighbours.unionByName(renumbered), folders, clustered=True)
 
 
 def stale_months(songplays: DataFrame, log: DataFrame, catalog: DataFrame, zone: str = clock.DEFAULT_ZONE) -> DataFrame:

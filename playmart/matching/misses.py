@@ -42,10 +42,10 @@ def relaxed_matches(plays: DataFrame, catalog: DataFrame, tolerance_seconds: flo
     Misses and songs of one name are sorted together by length, so each miss looks at its two
     neighbours and not at every song of that name.
     """
-    missed = without_match(plays.where(all_present("artist")), catalog).groupBy(*RECORDING)
+    played = plays.where(all_present(*RECORDING)).groupBy(*RECORDING).agg(F.count("*").alias("plays"))
     listed = recordings(catalog, "song_id").where(all_present("song_id"))
     names = {"artist_key": normalized_text(F.col("artist")), "song_key": normalized_text(F.col("song"))}
-    misses = missed.agg(F.count("*").alias("plays")).withColumns(names)
+    misses = played.join(recordings(catalog).distinct(), list(RECORDING), "left_anti").withColumns(names)
     songs = listed.withColumns(names).groupBy(*names, "length").agg(F.min("song_id").alias("song_id"))
     both = union_all(misses, songs).where(is_finite("length")).withColumn("is_miss", F.col("song_id").isNull())
 

@@ -29,12 +29,12 @@ def matches(plays: DataFrame, catalog: DataFrame, *columns: str) -> DataFrame:
     return skew_join(plays, recordings(catalog, *columns), RECORDING, hot_lookup=True)
 
 
-def weighted_matches(plays: DataFrame, catalog: DataFrame, *columns: str, how: str = "inner") -> DataFrame:
+def weighted_matches(plays: DataFrame, catalog: DataFrame, *columns: str) -> DataFrame:
     """`matches` for counting: pairs of one play that agree in `columns` are one row, which stands
     for `facts` pairs. Copies in the catalog thus raise a number instead of multiplying rows.
     """
     counted = recordings(catalog, *columns).groupBy(*RECORDING, *columns).agg(F.count("*").alias("facts"))
-    return skew_join(plays, counted, RECORDING, how, hot_lookup=bool(columns) and how == "inner")
+    return skew_join(plays, counted, RECORDING, hot_lookup=bool(columns))
 
 
 def without_match(plays: DataFrame, catalog: DataFrame) -> DataFrame:

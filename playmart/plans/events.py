@@ -78,6 +78,13 @@ def session_events(log: DataFrame) -> DataFrame:
     return log.where(all_present("ts", "sessionid") & is_filled("userid"))
 
 
+def event_digest() -> Column:
+    """SHA-256 of all event fields, so that looking for repeats need not shuffle whole events."""
+    # Adding zero turns -0.0 into 0.0, so that equal numbers read the same.
+    fields = ((F.col(name) + 0.0).alias(name) if kind == "double" else name for name, kind in schemas.EVENT.items())
+    return F.unhex(F.sha2(F.to_json(F.struct(*fields)), 256))
+
+
 def distinct_events(log: DataFrame) -> DataFrame:
     """Each event once. Rows are the same event if all event fields agree, whenever they were delivered."""
     return log.select(*schemas.EVENT).distinct()

@@ -53,7 +53,7 @@ def reconcile_days(log: DataFrame, catalog: DataFrame) -> DataFrame:
         F.count_if(events.is_play()).alias("plays"),
     )
     originals = (
-        log.groupBy(*schemas.EVENT)
+        log.groupBy(events.event_digest())
         .agg(F.min("file_date").alias("file_date"))
         .groupBy("file_date")
         .agg(F.count("*").alias("originals"))

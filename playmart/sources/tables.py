@@ -99,7 +99,14 @@ class StoredTable:
         """
         self._save(rows, "overwrite", "dynamic", clustered)
 
-    def revise(self, rows: DataFrame, folders: Iterable[str] | None = None, *, label: str | None = None) -> None:
+    def revise(
+        self,
+        rows: DataFrame,
+        folders: Iterable[str] | None = None,
+        *,
+        label: str | None = None,
+        clustered: bool = False,
+    ) -> None:
         """Replace the table, or only `folders`, with rows that may be computed from it.
 
         The rows are staged in the shared folder and noted beside the table before it is touched, so
@@ -110,7 +117,7 @@ class StoredTable:
         if folders == []:
             return
         with scratch_folder(self.spark, "revision") as staging:
-            StoredTable(self.spark, staging, self.layout).write(rows)
+            StoredTable(self.spark, staging, self.layout).write(rows, clustered=clustered)
             self._revision_note().write_note(label=label, staging=staging, folders=folders)
             self._publish(label, staging, folders)
 

@@ -8,7 +8,7 @@ from playmart import schemas
 from playmart.functions import clock
 from playmart.maintenance.facts import append_plays
 from playmart.operators.rowsets import project
-from playmart.plans.events import FROM_LOG, plays_of
+from playmart.plans.events import FROM_LOG, distinct_events, event_digest, plays_of
 from playmart.plans.star import BY_MONTH, PLAY_COLUMNS
 from playmart.sources.tables import Layout, StoredTable
 from playmart.streaming.micro_batches import start, utc_week
@@ -34,7 +34,7 @@ PLAYS = Layout(
     },
     partition_by=BY_MONTH,
 )
-UNIQUE_EVENTS = Layout("unique_events.parquet", {**schemas.EVENT, "week": "date"}, partition_by=("week",))
+UNIQUE_EVENTS = Layout("unique_events.parquet", {**schemas.EVENT, "digest": "binary", "week": "date"}, ("week",))
 
 
 def ingest_plays(
@@ -64,14 +64,15 @@ def append_facts(
 def drop_repeats(log: DataFrame, table: StoredTable, interval: str | None = None) -> StreamingQuery:
     """Append each event to a `UNIQUE_EVENTS` table once, however far apart its copies arrive.
 
-    The table itself is the memory of what was seen, which also makes a repeated micro-batch harmless.
+    The table's `digest` column is the memory of what was seen, which also makes a repeated micro-batch
+    harmless. No other stored column is read.
     """
 
     def append(batch: DataFrame, _batch_id: int) -> None:
-        arrived = batch.withColumn("week", utc_week(F.col("ts")))
-        stored = table.read(table.layout.folders_of(arrived) if table.exists() else [])
-        sightings = arrived.withColumn("is_new", F.lit(True)).unionByName(stored.withColumn("is_new", F.lit(False)))
-        events = sightings.groupBy(*table.layout.columns).agg(F.bool_and("is_new").alias("is_new"))
-        table.write(events.where("is_new"), "append")
+        week = utc_week(F.col("ts"))
+        events = distinct_events(batch).withColumns({"digest": event_digest(), "week": week})
+        if table.exists():
+            events = events.join(table.read(table.layout.folders_of(batch.withColumn("week", week))), "digest", "anti")
+        table.write(events, "append")
 
     return start(log.select(*schemas.EVENT).writeStream.foreachBatch(append), table, interval)

@@ -33,7 +33,7 @@ def stream_dedupe_events(spark: SparkSession, data_dir: str) -> DataFrame:
     table = _fresh_table(spark, appends.UNIQUE_EVENTS)
     log = stream_landed(spark, data_dir, "activity_log").union(stream_landed(spark, data_dir, "activity_batch"))
     appends.drop_repeats(log, table).awaitTermination()
-    return table.read_or_empty().drop("week")
+    return table.read_or_empty().drop("digest", "week")
 
 
 def stream_current_users(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -26,10 +26,10 @@ def test_life_of_a_star_schema(spark, roots, tmp_path):
         main([*arguments, "--save", str(tmp_path / arguments[0])])
         return spark.read.parquet(str(tmp_path / arguments[0]))
 
-    with pytest.raises(FileNotFoundError, match="run the load first"):
+    with pytest.raises(SystemExit, match="run the load first"):
         main(["reload-month", *roots, "2018-11"])
     main(["load", *roots, "--catalog-prefix", "A/A", "--months", "2018-11"])
-    with pytest.raises(FileExistsError):
+    with pytest.raises(SystemExit, match="Already there"):
         main(["load", *roots])
     main(["load", *roots, "--resume"])
     main(["load", *roots, "--tables", "users", "--overwrite"])

@@ -7,9 +7,10 @@ from unittest.mock import patch
 
 import pytest
 from pyspark.errors import AnalysisException
+from pyspark.sql import functions as F
 
 from playmart.plans import load, star
-from playmart.plans.events import plays_of
+from playmart.plans.events import event_digest, plays_of
 from playmart.plans.landed import landed_catalog, landed_log, landed_plays
 from playmart.sources import json_feed
 from playmart.sources.workspace import shared_root
@@ -123,6 +124,13 @@ def test_who_counts_as_a_user(spark):
     assert_same_rows(users, [("1", "free"), ("1", "paid"), ("", "free"), ("unmatched", "free")])
 
 
+def test_events_have_the_same_digest_exactly_if_all_their_fields_are_equal(spark):
+    same = [event(length=0.0), event(length=-0.0, file_date=None)]
+    different = [event(gender=None, level="F"), event(gender="F", level=None), event(gender="F", level=""), {}]
+    digests = [row[0] for row in log_of(spark, same + different).select(F.hex(event_digest())).collect()]
+    assert digests[0] == digests[1] and len(set(digests)) == 1 + len(different)
+
+
 def test_the_match_is_exact_and_repeated_records_repeat_facts(spark):
     records = [record(), record(), record(song_id="S2", duration=NAN), record(song_id="S3", artist_name=None)]
     near_misses = [event(length=200.50001), event(song="tune"), event(artist="Band "), event(artist=None)]

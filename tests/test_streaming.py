@@ -60,7 +60,7 @@ def test_facts(spark, feed_through, odd_landing):
 
 def test_unique_events(feed_through, odd_landing):
     table = feed_through(appends.drop_repeats, appends.UNIQUE_EVENTS, [1], ("activity_log", "activity_batch"))
-    assert_meets_definition(table.read().drop("week"), odd_landing, "stream_dedupe_events")
+    assert_meets_definition(table.read().drop("digest", "week"), odd_landing, "stream_dedupe_events")
 
 
 def test_current_listeners(feed_through, odd_landing):
