@@ -1,5 +1,5 @@
 """Keeping stored tables current: new deliveries, corrections, compaction and erasure.
 
-Any of these jobs may be run again after a failure, and a second run with the same input changes
-nothing more.
+Any of these jobs may be run again after a failure: a second run with the same input neither loses nor
+doubles rows.
 """

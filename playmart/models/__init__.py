@@ -1,5 +1,5 @@
 """Models learned from listening history.
 
 Those that predict take a `cutoff` in epoch milliseconds, learn only from events before it, and are
-judged on the events from then on. Each returns its rows together with those held-out metrics.
+measured on the events from then on. Each returns its rows together with those held-out metrics.
 """

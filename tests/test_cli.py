@@ -1,5 +1,7 @@
 """The commands, in the order in which a team would come to need them."""
 
+from pathlib import Path
+
 import pytest
 
 from playmart.cli import main
@@ -75,6 +77,11 @@ def test_the_list_describes_every_query_in_one_line(capsys):
     assert all(line.endswith(".") for line in lines)
 
 
+def test_the_readme_names_every_query():
+    readme = (Path(__file__).parents[1] / "README.md").read_text(encoding="utf-8")
+    assert [name for name in named_queries() if f"- `{name}`" not in readme] == []
+
+
 @pytest.mark.parametrize("arguments", [["load", "in", "out", "--months", "2018-13"], ["query", "unknown", "in"], []])
 def test_wrong_arguments_end_with_a_usage_message(capsys, arguments):
     with pytest.raises(SystemExit):

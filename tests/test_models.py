@@ -95,6 +95,24 @@ def test_recommendations(spark, kind, landing):
         assert hits["model_hits"] > hits["popularity_hits"]
 
 
+def test_reading_chart_tops_finds_the_scores_that_scoring_every_song_would(spark, typical_landing):
+    artist_of, heard = {}, defaultdict(set)
+    for userid, song, artist, ts in defined_rows(typical_landing, "join_plays_catalog", "userid, song_id, artist, ts"):
+        if ts < CUTOFF and song is not None:
+            heard[userid].add(song)
+            artist_of[song] = min(artist, artist_of.get(song, artist))
+    by_song = Counter(song for songs in heard.values() for song in songs)
+    by_artist = Counter(artist_of[song] for song in by_song.elements())
+
+    expected, prior = [], recommendations.PRIOR_SONGS
+    for userid, own in heard.items():
+        known = Counter(artist_of[song] for song in own)
+        taste = {artist: (known[artist] + prior * n / by_song.total()) / n for artist, n in by_artist.items()}
+        scores = (taste[artist_of[song]] * by_song[song] / (len(own) + prior) for song in by_song.keys() - own)
+        expected += [(userid, *ranked) for ranked in enumerate(sorted(scores, reverse=True)[:10], 1)]
+    assert_same_rows(queries.recommend_songs(spark, typical_landing).drop("song_id"), expected)
+
+
 def test_segments(spark, kind, landing):
     spans = defaultdict(lambda: np.zeros(6))
     for userid, hour in defined_rows(landing, "plays", "userid, hour(start_time)"):
