@@ -20,8 +20,10 @@ def mark_skips(plays: DataFrame) -> DataFrame:
     """
     distinct_plays = plays.where(all_present("sessionid")).select(*SESSION, "ts", *RECORDING).distinct()
     hour = clock.floor_to(F.col("ts"), clock.HOUR_MS)
-    timed = with_running(distinct_plays, SESSION, ["ts"], hour, next_ts=min_after_ties(F.col("ts")))
-    cut_short = F.col("next_ts") - F.col("ts") < 500 * F.col("length")
+    # The window looks one millisecond ahead, which would overflow for the greatest 64-bit value.
+    ordered = distinct_plays.withColumn("moment", F.least("ts", F.lit(clock.MAX_MS - 1)))
+    timed = with_running(ordered, SESSION, ["moment"], hour, next_ts=min_after_ties(F.col("ts"))).drop("moment")
+    cut_short = clock.elapsed_ms(F.col("ts"), F.col("next_ts")) < 500 * F.col("length")
     return timed.withColumn("skipped", F.when(has_plausible_length(), cut_short))
 
 

@@ -23,7 +23,7 @@ def hourly_peaks(plays: DataFrame) -> DataFrame:
         F.struct(end.alias("at"), F.lit(-1).alias("change"), F.lit(False).alias("is_start")),
     )
     instants = (
-        plays.where(has_plausible_length())
+        plays.where(has_plausible_length() & clock.is_on_calendar(ts))
         .select(ts, (ts + 1000 * F.ceil("length")).alias("end"))
         .withColumn("hour", F.explode(hours_covered))
         .select(hour, F.inline(changes))

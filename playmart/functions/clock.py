@@ -12,6 +12,7 @@ DEFAULT_ZONE = "America/Los_Angeles"
 
 HOUR_MS = 3_600_000
 DAY_MS = 24 * HOUR_MS
+MAX_MS = 2**63 - 1
 
 
 def midnight_ms(day: date) -> int:
@@ -19,14 +20,25 @@ def midnight_ms(day: date) -> int:
     return (day - date(1970, 1, 1)).days * DAY_MS
 
 
+def is_on_calendar(ts: Column) -> Column:
+    """True in the years 1 to 9999. Other times convert to null, so one broken clock cannot fail a job."""
+    return ts.between(midnight_ms(date.min), midnight_ms(date.max) + DAY_MS - 1)
+
+
 def epoch_seconds(ts: Column) -> Column:
     """Seconds since the epoch, with their fraction."""
     return ts / 1000
 
 
+def elapsed_ms(since: Column, until: Column) -> Column:
+    """`until - since` as a double: exact for all real times, and safe from overflow for broken ones."""
+    return until.cast("double") - since
+
+
 def floor_to(ts: Column, period_ms: int) -> Column:
     """Start, in epoch milliseconds, of the period that holds `ts`; right before 1970 too."""
-    return F.try_subtract(ts, F.pmod(ts, F.lit(period_ms)))
+    # At the very bottom of the 64-bit range there is no such start, and `ts` stands in for it.
+    return F.coalesce(F.try_subtract(ts, F.pmod(ts, F.lit(period_ms))), ts)
 
 
 def utc_time(ts: Column) -> Column:
@@ -86,9 +98,7 @@ def calendar_parts(time: Column) -> dict[str, Column]:
 
 
 def _instant(ts: Column) -> Column:
-    """A `ts` outside the years 1 to 9999 gives null, so one broken clock cannot fail a job."""
-    on_calendar = ts.between(midnight_ms(date.min), midnight_ms(date.max) + DAY_MS - 1)
-    return F.when(on_calendar, F.timestamp_seconds(F.call_function("div", ts, F.lit(1000))))
+    return F.when(is_on_calendar(ts), F.timestamp_seconds(F.call_function("div", ts, F.lit(1000))))
 
 
 def _wall_clock(instant: Column) -> Column:

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playmart.functions.clock import DAY_MS
+from playmart.functions.clock import DAY_MS, elapsed_ms
 from playmart.models.learning import Evaluated, area_under_roc, fit_probability
 from playmart.operators.rowsets import union_all
 from playmart.plans.events import is_closing, is_paid, is_play
@@ -17,9 +17,10 @@ def predict_churn(log: DataFrame, cutoff: int, horizon_days: int = 28) -> Evalua
     The model is fitted by asking the same question one and two horizons earlier, where the answer is
     known before the cutoff.
     """
+    day = F.floor(elapsed_ms(F.lit(cutoff), F.col("ts")) / DAY_MS).alias("day")
     days = materialize(
         log.where(is_play() | is_closing())
-        .groupBy(F.col("userid").alias("user_id"), F.floor((F.col("ts") - cutoff) / DAY_MS).alias("day"))
+        .groupBy(F.col("userid").alias("user_id"), day)
         .agg(
             F.count_if(is_play()).alias("plays"),
             F.count_if(is_play() & is_paid()).alias("paid_plays"),

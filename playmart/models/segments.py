@@ -32,7 +32,8 @@ def segment_listeners(plays: DataFrame, segments: int = 4, attempts: int = 3) ->
     if not spread["squares"]:
         return Evaluated(profiles.withColumn("segment", F.lit(0)), {"unexplained_variance": None})
     points = profiles.withColumn("features", array_to_vector(F.array(*SHARES)))
-    learner = partial(KMeans, k=segments, maxIter=40, tol=2e-3, predictionCol="segment")
+    # Spark's default solver fails if there are fewer distinct profiles than segments.
+    learner = partial(KMeans, k=segments, maxIter=40, tol=2e-3, solver="row", predictionCol="segment")
     models = run_together(plays.sparkSession, *(partial(learner(seed=seed).fit, points) for seed in range(attempts)))
     best = min(models, key=lambda model: model.summary.trainingCost)
     unexplained = best.summary.trainingCost / spread["squares"]

@@ -48,7 +48,8 @@ def session_quantiles(
 ) -> DataFrame:
     """Percentiles of session duration per local month of the session's start, within 0.05% in rank."""
     sessions = session_events(log).groupBy(*SESSION).agg(F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"))
-    durations = F.percentile_approx(F.col("last_ts") - F.col("first_ts"), [p / 100 for p in percents], 2_000)
+    duration = F.coalesce(F.try_subtract("last_ts", "first_ts"), F.lit(clock.MAX_MS))
+    durations = F.percentile_approx(duration, [p / 100 for p in percents], 2_000)
     return (
         sessions.withColumns(clock.year_and_month(clock.local_time(F.col("first_ts"), zone)))
         .groupBy("year", "month")

@@ -91,5 +91,6 @@ def rank_trending(plays: DataFrame, table: StoredTable, size: int = 20, interval
         tally = batch.groupBy("slot", "artist", "song").agg(F.count("*").alias("plays"))
         refresh_weeks(table, tallies, tally.withColumn("week", F.explode(weeks)), batch_id, summarize)
 
-    slotted = plays.select(clock.floor_to(F.col("ts"), _SLIDE_MS).alias("slot"), "artist", "song")
+    timed = plays.where(clock.is_on_calendar(F.col("ts")))
+    slotted = timed.select(clock.floor_to(F.col("ts"), _SLIDE_MS).alias("slot"), "artist", "song")
     return start(slotted.writeStream.foreachBatch(count), table, interval)

@@ -44,6 +44,8 @@ def track_stretches(
     A late play may extend a stretch or join two. Each stretch is filed under the week in which it
     ends, and only the weeks with a stretch that the micro-batch may change are rewritten.
     """
+    if not 0 < silence_ms <= clock.DAY_MS:
+        raise ValueError(f"silence_ms must be positive and at most a day, not {silence_ms}")
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         table.recover()
@@ -69,11 +71,12 @@ def _filed(spans: DataFrame) -> DataFrame:
 
 def _within_reach(stored: DataFrame, pieces: DataFrame, silence_ms: int) -> DataFrame:
     """The stored stretches that a new piece of another week may join. They all lie at a week's edge."""
-    reach = pieces.groupBy("user_id", F.col("week").alias("new_week")).agg(
+    dated = pieces.where(F.col("week").isNotNull())
+    reach = dated.groupBy("user_id", F.col("week").alias("new_week")).agg(
         (F.min("first_ts") - silence_ms).alias("since"), (F.max("last_ts") + silence_ms).alias("until")
     )
-    first_week = reach.agg(utc_week(F.min("since"))).first()[0]
-    recent = stored.where(F.col("week") >= first_week) if first_week else stored
+    first_week = dated.agg(F.min("week")).first()[0]
+    recent = stored.where(F.col("week") >= F.date_sub(F.lit(first_week), 7))
     at_edge = utc_week(F.col("first_ts") - silence_ms) != utc_week(F.col("last_ts") + 2 * silence_ms)
     near = (F.col("last_ts") >= F.col("since")) & (F.col("first_ts") <= F.col("until"))
     return recent.where(at_edge).join(reach, "user_id").where(near)
@@ -83,7 +86,7 @@ def _join_up(spans: DataFrame, silence_ms: int) -> DataFrame:
     in_order = Window.partitionBy("user_id").orderBy("first_ts", "last_ts")
     heard_until = F.max("last_ts").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     stretches = (
-        spans.withColumn("after_silence", F.col("first_ts") - heard_until > silence_ms)
+        spans.withColumn("after_silence", clock.elapsed_ms(heard_until, F.col("first_ts")) > silence_ms)
         .withColumn("stretch", F.count_if("after_silence").over(in_order))
         .groupBy("user_id", "stretch")
         .agg(F.min("first_ts").alias("first_ts"), F.max("last_ts").alias("last_ts"), F.sum("plays").alias("plays"))
