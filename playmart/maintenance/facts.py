@@ -30,11 +30,14 @@ def append_delivery(
     zone: str = clock.DEFAULT_ZONE,
 ) -> None:
     """Append the facts of a named log delivery, leaving out events that `history` already holds."""
+    entry = f"delivery-{name}"
+    if Ledger(table).is_done(entry):
+        return
     digest = event_digest().alias("digest")
     delivered = materialize(plays_of(delivery, zone).select(*star.PLAY_COLUMNS, "ts", digest))
     seen = history.where(is_play() & _in_times_of(delivered)).select(digest).distinct()
     unseen = skew_join(delivered, seen, ["digest"], "left_anti").select(*star.PLAY_COLUMNS)
-    append_plays(table, f"delivery-{name}", materialize(unseen), catalog)
+    append_plays(table, entry, materialize(unseen), catalog)
 
 
 @temporary_steps()
@@ -46,12 +49,11 @@ def append_plays(table: StoredTable, name: str, plays: DataFrame, catalog: DataF
     the same ids again, and adds only those that are still missing.
     """
     ledger = Ledger(table)
-    earlier = ledger.appends.get(name)
-    if earlier and earlier.done and earlier.part >= part:
+    if ledger.is_done(name, part):
         return
     table.recover()
     facts = star.songplays(plays, catalog)
-    count = facts.count()
+    count, earlier = facts.count(), ledger.appends.get(name)
     if earlier and (earlier.part, earlier.count) == (part, count):
         missing = _shift_ids(facts, earlier.offset).join(_landed_ids(table, earlier), "songplay_id", "left_anti")
         table.write(missing, "append")

@@ -28,6 +28,10 @@ class Ledger:
         self._last_id = noted.get("last_id")
         self.appends = {name: Append(**fields) for name, fields in noted.get("appends", {}).items()}
 
+    def is_done(self, name: str, part: int = 0) -> bool:
+        latest = self.appends.get(name)
+        return latest is not None and (latest.part > part or (latest.part == part and latest.done))
+
     def reserve(self, count: int) -> int:
         """Set `count` unused ids aside, and return the id before the first of them."""
         offset = self._advance(count)

@@ -22,7 +22,7 @@ from playmart.operators.numbering import number_rows
 from playmart.operators.ranking import top_per_group
 from playmart.operators.rowsets import tagged_union
 from playmart.plans.catalog_match import weighted_matches
-from playmart.sources.workspace import materialize, materialize_and_measure
+from playmart.sources.workspace import materialize
 
 # Everybody's taste weighs as much as this many songs of a listener's own.
 PRIOR_SONGS = 20
@@ -43,33 +43,40 @@ def recommend_songs(plays: DataFrame, catalog: DataFrame, cutoff: int, size: int
         .agg(F.min(F.when(F.col("ts") < cutoff, F.col("artist"))).alias("artist"), F.min("ts").alias("first_ts"))
     )
     heard = history.where(F.col("first_ts") < cutoff)
-    charts_of_song = F.array(F.lit(_OVERALL), F.concat(F.lit("artist "), F.min("artist")))
-    songs, totals = materialize_and_measure(
-        heard.groupBy("song_id").agg(F.count("*").alias("listeners"), charts_of_song.alias("charts")),
-        listeners=F.sum("listeners"),
-    )
-    tastes = materialize(
-        skew_join(heard, songs, ["song_id"])
-        .withColumn("chart", F.explode("charts"))
-        .groupBy("user_id", "chart")
-        .agg(F.count("*").alias("heard"))
-    )
+    songs = materialize(_songs(heard))
+    tastes = materialize(_tastes(heard, songs))
     offers = _chart_tops(tastes, _charts(songs), size)
-
-    is_overall = F.col("chart") == _OVERALL
-    own_taste = F.when(is_overall, 0).otherwise(F.col("heard") / F.col("chart_listeners"))
-    weight = F.col("listeners") * (own_taste + PRIOR_SONGS / (totals["listeners"] or 1))
-    candidates = offers.groupBy(*_PAIR).agg(F.max(weight).alias("weight"), F.max("listeners").alias("listeners"))
-    candidates = materialize(candidates.join(heard, _PAIR, "left_anti"))
+    candidates = materialize(_weigh(offers, heard.count()).join(heard, _PAIR, "left_anti"))
 
     chosen = materialize(top_per_group(candidates, ["user_id"], [F.desc("weight"), "song_id"], size))
     popular = top_per_group(candidates, ["user_id"], [F.desc("listeners"), "song_id"], size)
+    # Neither list holds a song heard before the cutoff, so any pair found in the history is a hit.
     lists = tagged_union({"model_hits": chosen, "popularity_hits": popular}, "metric")
     hits = dict(lists.join(history, _PAIR, "left_semi").groupBy("metric").count().collect())
 
     score = (F.col("weight") / (F.col("heard") + PRIOR_SONGS)).alias("score")
-    rows = chosen.join(tastes.where(is_overall), "user_id").select("user_id", "position", "song_id", score)
-    return Evaluated(rows, {"model_hits": 0, "popularity_hits": 0, **hits})
+    rows = chosen.join(tastes.where(F.col("chart") == _OVERALL), "user_id")
+    metrics = {"model_hits": 0, "popularity_hits": 0, **hits}
+    return Evaluated(rows.select("user_id", "position", "song_id", score), metrics)
+
+
+def _songs(heard: DataFrame) -> DataFrame:
+    """Each song's `listeners`, and the two `charts` it is in: the overall one and its artist's."""
+    charts = F.array(F.lit(_OVERALL), F.concat(F.lit("artist "), F.min("artist")))
+    return heard.groupBy("song_id").agg(F.count("*").alias("listeners"), charts.alias("charts"))
+
+
+def _tastes(heard: DataFrame, songs: DataFrame) -> DataFrame:
+    """How many songs of each `chart` a listener has `heard`."""
+    entries = skew_join(heard, songs, ["song_id"]).withColumn("chart", F.explode("charts"))
+    return entries.groupBy("user_id", "chart").agg(F.count("*").alias("heard"))
+
+
+def _weigh(offers: DataFrame, all_listeners: int) -> DataFrame:
+    """Each offered song's `weight` for a listener: its score, before dividing by the listener's total."""
+    own_taste = F.when(F.col("chart") == _OVERALL, 0).otherwise(F.col("heard") / F.col("chart_listeners"))
+    weight = F.col("listeners") * (own_taste + PRIOR_SONGS / max(all_listeners, 1))
+    return offers.groupBy(*_PAIR).agg(F.max(weight).alias("weight"), F.max("listeners").alias("listeners"))
 
 
 def _charts(songs: DataFrame) -> DataFrame:

@@ -21,6 +21,7 @@ def period_rollup(plays: DataFrame, catalog: DataFrame) -> DataFrame:
     """
     facts = weighted_matches(plays, catalog, "song_id").withColumns(clock.calendar_parts(F.col("start_time")))
     finest, members = [*_GRAINS["day"], "level"], ["userid", "song_id"]
+    # A daily row has either a `userid` or a `song_id`. Every fact has a listener, so those rows sum to all facts.
     daily = facts.groupingSets([[*finest, member] for member in members], *finest, *members).agg(
         F.sum("facts").alias("facts")
     )
