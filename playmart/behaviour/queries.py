@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from playmart.behaviour import audience, reactions, service_load, sessions, subscriptions
 from playmart.maintenance.level_history import level_periods, level_sightings
 from playmart.plans.landed import landed_log, landed_plays
+from playmart.sources.workspace import materialize
 
 
 def session_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -19,7 +20,8 @@ def upgrade_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def subscription_movements(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each month's upgrades and downgrades, and the paying accounts at its end."""
-    return subscriptions.monthly_movements(level_periods(level_sightings(landed_log(spark, data_dir))))
+    sightings = materialize(level_sightings(landed_log(spark, data_dir)))
+    return subscriptions.monthly_movements(level_periods(sightings))
 
 
 def overlapping_sessions(spark: SparkSession, data_dir: str) -> DataFrame:

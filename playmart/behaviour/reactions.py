@@ -18,13 +18,13 @@ def mark_skips(plays: DataFrame) -> DataFrame:
     It was if the next play starts before half its length is over. Without a later play or a plausible
     length there is no telling, and `skipped` is null.
     """
-    distinct_plays = plays.where(all_present("sessionid")).select(*SESSION, "ts", *RECORDING).distinct()
+    in_session = plays.where(all_present("sessionid")).select(*SESSION, "ts", *RECORDING)
     hour = clock.floor_to(F.col("ts"), clock.HOUR_MS)
     # The window looks one millisecond ahead, which would overflow for the greatest 64-bit value.
-    ordered = distinct_plays.withColumn("moment", F.least("ts", F.lit(clock.MAX_MS - 1)))
-    timed = with_running(ordered, SESSION, ["moment"], hour, next_ts=min_after_ties(F.col("ts"))).drop("moment")
+    ordered = in_session.distinct().withColumn("moment", F.least("ts", F.lit(clock.MAX_MS - 1)))
+    timed = with_running(ordered, SESSION, ["moment"], hour, source=in_session, next_ts=min_after_ties(F.col("ts")))
     cut_short = clock.elapsed_ms(F.col("ts"), F.col("next_ts")) < 500 * F.col("length")
-    return timed.withColumn("skipped", F.when(has_plausible_length(), cut_short))
+    return timed.drop("moment").withColumn("skipped", F.when(has_plausible_length(), cut_short))
 
 
 def skip_rates(plays: DataFrame) -> DataFrame:
@@ -44,14 +44,15 @@ def song_feedback(log: DataFrame) -> DataFrame:
     Reactions with no play before them are counted in a row with null artist and song.
     """
     is_reaction = F.col("page").isin(*REACTION_PAGES.values())
+    events = log.where(all_present(*SESSION, "ts") & (is_play() | is_reaction))
     moments = (
-        log.where(all_present(*SESSION, "ts") & (is_play() | is_reaction))
-        .groupBy(*SESSION, "ts", "page")
+        events.groupBy(*SESSION, "ts", "page")
         .agg(F.max(F.when(is_play(), F.struct("song", "artist"))).alias("started"))
         .withColumn("is_reaction", is_reaction)
     )
     hour = clock.floor_to(F.col("ts"), clock.HOUR_MS)
-    credited = with_running(moments, SESSION, ["ts", "is_reaction"], hour, playing=previous(F.col("started")))
+    playing = previous(F.col("started"))
+    credited = with_running(moments, SESSION, ["ts", "is_reaction"], hour, source=events, playing=playing)
     return (
         credited.where("is_reaction")
         .groupBy("playing.artist", "playing.song")

@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playmart.operators.concurrency import run_together
-from playmart.operators.joins import is_small, skew_join
+from playmart.operators.joins import skew_join
+from playmart.operators.skew import is_small
 from playmart.plans.events import is_closing
 from playmart.sources.tables import StoredTable
 from playmart.sources.workspace import materialize, temporary_steps

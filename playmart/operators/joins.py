@@ -7,85 +7,11 @@ join with an aggregated side, which most lookups are, so hot keys are split expl
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playmart.sources.workspace import cached, shuffle_tasks
-
-# The session setting for how many rows of one key a task may get, and its default.
-ROWS_PER_LANE = "spark.playmart.rowsPerLane"
-_DEFAULT_ROWS_PER_LANE = "100000"
-_SAMPLED_ROWS_PER_LANE = 100
-# Bounds what is collected and broadcast. Any further key has under 1/10,000 of the rows, and is
-# joined in the ordinary way.
-_MAX_HOT_KEYS = 10_000
-
-
-def is_small(rows: DataFrame, shared_by: int = 1) -> bool:
-    """Whether Spark's estimate of `rows`, or of one of that many equal parts, is small enough for a
-    task to hold, going by `spark.sql.autoBroadcastJoinThreshold`. Runs no job.
-    """
-    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit * shared_by
-
-
-class HotKeys:
-    """The keys with more rows than one task should get, and how many lanes each is dealt into.
-
-    The keys come from a sample. It decides only where rows go, never what a join returns.
-    """
-
-    def __init__(self, rows: DataFrame, on: Sequence[str], lane: str = "_lane", partners: int = 1):
-        spark = rows.sparkSession
-        self.lane = lane
-        self._key = F.xxhash64(*on)
-        self._key_types = dict(rows.select(*on).dtypes)
-        rows_per_lane = max(int(spark.conf.get(ROWS_PER_LANE, _DEFAULT_ROWS_PER_LANE)) // partners, 1)
-        fraction = min(1.0, _SAMPLED_ROWS_PER_LANE / rows_per_lane)
-        most_lanes = 4 * shuffle_tasks(spark)
-        heaviest = (
-            rows.select(*on)
-            .sample(fraction, seed=0)
-            .groupBy(self._key.alias("key"))
-            .agg(F.ceil(F.count("*") / (fraction * rows_per_lane)).alias("lanes"))
-            .where(F.col("lanes") > 1)
-            .orderBy(F.desc("lanes"))
-            .take(_MAX_HOT_KEYS)
-        )
-        lanes = {"_key": [row.key for row in heaviest], "_lanes": [min(row.lanes, most_lanes) for row in heaviest]}
-        self._lanes = F.broadcast(spark.createDataFrame(pa.table(lanes))) if heaviest else None
-
-    def scatter(self, rows: DataFrame) -> DataFrame:
-        """Put each row in one lane of its key."""
-        if self._lanes is None:
-            return rows.withColumn(self.lane, F.lit(0))
-        # Unlike a random number, the input partition is the same when a lost task runs again; unlike
-        # a hash of the row, it also separates identical copies.
-        lane = F.spark_partition_id() % F.coalesce("_lanes", F.lit(1))
-        return self._with_lanes(rows).withColumn(self.lane, lane).drop("_lanes")
-
-    def replicate(self, rows: DataFrame) -> DataFrame:
-        """Put each row in every lane of its key."""
-        if self._lanes is None:
-            return rows.withColumn(self.lane, F.lit(0))
-        lanes = F.sequence(F.lit(0), F.coalesce("_lanes", F.lit(1)) - 1)
-        return self._with_lanes(rows).withColumn(self.lane, F.explode(lanes)).drop("_lanes")
-
-    def join(self, rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str) -> DataFrame:
-        """Join scattered `rows` to a replicated `lookup`, so that every pair meets in exactly one lane.
-
-        If each task can hold its part of the lookup, a hash join saves sorting `rows`.
-        """
-        copies = self.replicate(lookup)
-        if is_small(lookup, shared_by=shuffle_tasks(rows.sparkSession)):
-            copies = copies.hint("shuffle_hash")
-        return self.scatter(rows).join(copies, [*on, self.lane], how).drop(self.lane)
-
-    def _with_lanes(self, rows: DataFrame) -> DataFrame:
-        if not self._key_types.items() <= set(rows.dtypes):
-            raise TypeError(f"Both sides need keys of the same types to hash alike: {self._key_types}")
-        return rows.withColumn("_key", self._key).join(self._lanes, "_key", "left").drop("_key")
+from playmart.operators.skew import HotKeys, is_small
+from playmart.sources.workspace import cached
 
 
 def skew_join(

@@ -7,7 +7,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import DataFrameWriter, SparkSession
 
-from playmart.operators.joins import ROWS_PER_LANE
+from playmart.operators.skew import ROWS_PER_LANE
 from tests import made_up
 from tests.comparing import assert_plan_scales
 

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from playmart.operators import joins, rowsets, windows
+from playmart.operators import joins, rowsets, skew, windows
 from playmart.operators.concurrency import run_together
 from playmart.operators.numbering import number_rows, with_running_totals
 from playmart.operators.ranking import top_per_group
@@ -65,7 +65,7 @@ def test_a_small_side_is_broadcast_without_lanes(spark):
 @pytest.mark.parametrize(("lookup_rows", "strategy"), [(1000, "ShuffledHashJoin"), (100_000, "SortMergeJoin")])
 def test_rows_are_sorted_only_if_a_task_cannot_hold_its_part_of_the_lookup(spark, configure, lookup_rows, strategy):
     configure("spark.sql.autoBroadcastJoinThreshold", 4000)
-    configure(joins.ROWS_PER_LANE, 100)
+    configure(skew.ROWS_PER_LANE, 100)
     rows, lookup = skewed(spark, 2000), spark.range(50, lookup_rows).toDF("key")
     joined = joins.skew_join(rows, lookup, ["key"], "left_anti")
     assert strategy in plan_of(joined)
@@ -115,7 +115,8 @@ def test_running_totals_equal_a_global_window(spark, large_tables):
 
 
 @pytest.mark.parametrize("slice_width", [1, 40, 10_000])
-def test_sliced_windows_equal_plain_ones(spark, large_tables, slice_width):
+def test_sliced_windows_equal_plain_ones_and_split_a_hot_group(spark, large_tables, configure, slice_width):
+    configure("spark.sql.shuffle.partitions", 32)
     value = F.col("value")
     rows = skewed(spark, 1000).dropna().withColumn("value", F.when(F.hash("id") % 9 == 0, F.col("id")))
     in_order = Window.partitionBy("key").orderBy("id")
@@ -126,7 +127,9 @@ def test_sliced_windows_equal_plain_ones(spark, large_tables, slice_width):
         F.first(value, True).over(in_order.rowsBetween(1, Window.unboundedFollowing)),
     )
     measures = {"sum": windows.running_sum(value), "before": windows.previous(value), "after": windows.following(value)}
-    assert_same_rows(windows.with_running(rows, ["key"], ["id"], F.floor(rows.id / slice_width), **measures), expected)
+    result = windows.with_running(rows, ["key"], ["id"], F.floor(F.col("id") / slice_width), **measures)
+    assert_same_rows(result, expected)
+    assert largest_partition_share(result.where("sum >= 0 OR after >= 0")) < 0.3
 
 
 def test_min_after_ties_passes_over_equal_times(spark):
