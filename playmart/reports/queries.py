@@ -5,17 +5,14 @@ from pyspark.sql import DataFrame, SparkSession
 from playmart.plans import star
 from playmart.plans.landed import landed_catalog, landed_plays
 from playmart.reports import charts, payouts, totals, wide
-from playmart.sources.tables import StoredTable
 from playmart.sources.workspace import fresh_folder
 
 
 def songplays_wide(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store one flat table of the facts with their attributes, in folders by month."""
     plays, catalog = landed_plays(spark, data_dir), landed_catalog(spark, data_dir)
-    table = StoredTable(spark, fresh_folder(spark, "wide"), wide.SONGPLAYS_WIDE)
     dimensions = star.songs(catalog), star.artists(catalog), star.users(plays)
-    table.write(wide.widen(star.songplays(plays, catalog), *dimensions))
-    return table.read()
+    return wide.store_wide(fresh_folder(spark, "wide"), star.songplays(plays, catalog), *dimensions).read()
 
 
 def songplays_rollup(spark: SparkSession, data_dir: str) -> DataFrame:

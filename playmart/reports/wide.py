@@ -7,8 +7,9 @@ from playmart.functions import clock
 from playmart.operators.joins import add_lookups
 from playmart.operators.ranking import first_per_group
 from playmart.operators.rowsets import project
+from playmart.operators.skew import is_small
 from playmart.plans.star import BY_MONTH
-from playmart.sources.tables import Layout
+from playmart.sources.tables import Layout, StoredTable
 
 SONGPLAYS_WIDE = Layout(
     "songplays_wide.parquet",
@@ -36,6 +37,17 @@ SONGPLAYS_WIDE = Layout(
 _FROM_DIMENSIONS = {"release_year": "year", "artist_name": "name", "artist_location": "location"}
 
 
+def store_wide(
+    output_root: str, songplays: DataFrame, songs: DataFrame, artists: DataFrame, users: DataFrame, mode: str = "error"
+) -> StoredTable:
+    """Store the result of `widen` as `SONGPLAYS_WIDE`."""
+    table = StoredTable(songplays.sparkSession, output_root, SONGPLAYS_WIDE)
+    # Small dimensions are broadcast, which leaves the facts in their order of time.
+    in_order = all(map(is_small, (songs, artists, users)))
+    table.write(widen(songplays, songs, artists, users), mode, clustered=in_order)
+    return table
+
+
 def widen(songplays: DataFrame, songs: DataFrame, artists: DataFrame, users: DataFrame) -> DataFrame:
     """Exactly one row per fact. Where a key has several dimension rows, the smallest serves."""
     wide = add_lookups(
