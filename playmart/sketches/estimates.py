@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playmart import schemas
@@ -28,7 +28,13 @@ def audience_sketches(plays: DataFrame) -> DataFrame:
     period = F.substring(F.col("start_time").cast("date").cast("string"), 1, 7).alias("period")
     # The sketch would skip an empty text, but the empty id is a listener; its hash is not skipped.
     audience = F.hll_sketch_agg(F.xxhash64("userid"), _AUDIENCE_PRECISION).alias("audience")
-    return plays.where(F.col("artist").isNotNull()).groupBy("artist", period).agg(F.count("*").alias("plays"), audience)
+    return (
+        plays.where(F.col("artist").isNotNull())
+        .groupBy("artist", period, _merge_group())
+        .agg(F.count("*").alias("plays"), audience)
+        .groupBy("artist", "period")
+        .agg(F.sum("plays").alias("plays"), F.hll_union_agg("audience").alias("audience"))
+    )
 
 
 def estimate_audiences(sketches: DataFrame) -> DataFrame:
@@ -68,7 +74,7 @@ def heavy_songs(plays: DataFrame, one_in: int = 1000) -> DataFrame:
     counters = 12 * one_in
     # The sketch counts texts. Adding zero turns -0.0 into 0.0, so that equal lengths read the same.
     recording = F.to_json(F.struct("artist", "song", (F.col("length") + 0.0).alias("length")))
-    partial = plays.groupBy((F.spark_partition_id() % _MERGE_GROUPS).alias("group")).agg(
+    partial = plays.groupBy(_merge_group()).agg(
         F.call_function("approx_top_k_accumulate", recording, F.lit(counters)).alias("sketch"),
         F.count("*").alias("plays"),
     )
@@ -84,3 +90,7 @@ def heavy_songs(plays: DataFrame, one_in: int = 1000) -> DataFrame:
         .withColumn("recording", F.from_json("item", schemas.ddl({name: schemas.EVENT[name] for name in RECORDING})))
         .select("recording.*", F.col("count").alias("estimated_plays"), "total_plays")
     )
+
+
+def _merge_group() -> Column:
+    return (F.spark_partition_id() % _MERGE_GROUPS).alias("group")

@@ -92,12 +92,12 @@ class StoredTable:
         if mode != "append" and self._revision_note().exists():
             self._revision_note().write_note()
 
-    def overwrite_folders(self, rows: DataFrame, *, clustered: bool = False) -> None:
+    def overwrite_folders(self, rows: DataFrame) -> None:
         """Overwrite the folders that `rows` belong in and no others. Repeating this is harmless.
 
         Rows that are computed from this same table go through `revise` instead.
         """
-        self._save(rows, "overwrite", "dynamic", clustered)
+        self._save(rows, "overwrite", "dynamic", clustered=False)
 
     def revise(
         self,
