@@ -8,7 +8,7 @@ from playmart.functions.values import device_platform
 from playmart.operators.joins import with_group_total
 from playmart.plans.catalog_match import weighted_matches
 from playmart.plans.events import is_free, is_paid
-from playmart.sources.workspace import materialize
+from playmart.sources.workspace import materialize, materialize_and_measure
 
 _GRAINS = {"day": ["year", "month", "day"], "month": ["year", "month"], "year": ["year"], "all": []}
 
@@ -52,7 +52,8 @@ def weekly_rhythm(plays: DataFrame) -> DataFrame:
             F.count_distinct("userid").alias("listeners"),
         )
     )
-    share = F.try_divide("plays", plays.agg(F.count("*")).scalar())
+    counts, total = materialize_and_measure(counts, plays=F.sum("plays"))
+    share = F.col("plays") / (total["plays"] or 1)
     return hours_of_week.join(counts, ["weekday", "hour"], "left").withColumn("share", share).fillna(0)
 
 
