@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playmart.operators.joins import skew_join
-from playmart.sources.workspace import materialize
+from playmart.sources.workspace import Iteration, materialize
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -18,9 +18,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
     downward = edges.where(F.col("source") != F.col("target")).select(
         F.greatest("source", "target").alias("node"), F.least("source", "target").alias("neighbour")
     )
-    links = materialize(downward.distinct())
+    iteration = Iteration()
+    links = iteration.carry(downward.distinct())
     while not _are_stars(links):
-        links = materialize(_rewire_smaller(materialize(_rewire_larger(links))))
+        with iteration.step():
+            links = iteration.carry(_rewire_smaller(materialize(_rewire_larger(links))))
     return links.toDF("node", "component")
 
 

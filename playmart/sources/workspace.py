@@ -44,18 +44,23 @@ def scratch_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
     folder.file_system.delete(folder.path, True)
 
 
+def work_folder(spark: SparkSession, purpose: str) -> str:
+    """A fresh path, removed when the enclosing `temporary_steps` block ends, or else when the application does."""
+    holder = Location(spark, fresh_folder(spark, purpose))
+    holder.file_system.mkdirs(holder.path)
+    holder.file_system.deleteOnExit(holder.path)
+    _temporary_steps.get([]).append(holder)
+    return join_path(holder.uri, "data")
+
+
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute `rows` once into a table in the shared folder, where losing an executor cannot harm it.
+    """Compute `rows` once into a table in a `work_folder`, where losing an executor cannot harm it.
 
-    This cuts the lineage, and later joins are planned with the real size instead of an estimate. The
-    table lasts until the enclosing `temporary_steps` block ends, or else until the application does.
+    This cuts the lineage, and later joins are planned with the real size instead of an estimate.
     """
-    spark = rows.sparkSession
-    folder = Location(spark, fresh_folder(spark, "step"))
-    rows.write.parquet(folder.uri)
-    folder.file_system.deleteOnExit(folder.path)
-    _temporary_steps.get([]).append(folder)
-    return spark.read.schema(rows.schema).parquet(escape_glob(folder.uri))
+    folder = work_folder(rows.sparkSession, "step")
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(escape_glob(folder))
 
 
 def materialize_and_measure(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict[str, Any]]:
@@ -72,15 +77,61 @@ def temporary_steps() -> Iterator[None]:
     For jobs that store their result: streams then do not fill the shared folder, and no copy of
     personal data outlives a load.
     """
+    with _noting_folders() as made:
+        try:
+            yield
+        finally:
+            _remove(made)
+
+
+class Iteration:
+    """The stored state of a loop. However long it runs, only the tables of its latest step take up room."""
+
+    def __init__(self) -> None:
+        self._carried: list[Location] = []
+        self._owner = _temporary_steps.get([])
+
+    @contextmanager
+    def step(self) -> Iterator[None]:
+        """What is materialized in this block is removed at its end, unless it is carried on.
+
+        If the block carries anything, that replaces all that was carried before.
+        """
+        earlier, self._carried = self._carried, []
+        with temporary_steps():
+            yield
+        if self._carried:
+            _remove(earlier)
+        else:
+            self._carried = earlier
+
+    @contextmanager
+    def carrying(self) -> Iterator[None]:
+        """What is materialized in this block is kept for the next step."""
+        with _noting_folders() as made:
+            yield
+        self._carried += made
+        self._owner += made
+
+    def carry(self, rows: DataFrame) -> DataFrame:
+        with self.carrying():
+            return materialize(rows)
+
+
+@contextmanager
+def _noting_folders() -> Iterator[list[Location]]:
     made: list[Location] = []
     outer = _temporary_steps.set(made)
     try:
-        yield
+        yield made
     finally:
         _temporary_steps.reset(outer)
-        for folder in made:
-            folder.file_system.delete(folder.path, True)
-            folder.file_system.cancelDeleteOnExit(folder.path)
+
+
+def _remove(work_folders: list[Location]) -> None:
+    for folder in work_folders:
+        folder.file_system.delete(folder.path, True)
+        folder.file_system.cancelDeleteOnExit(folder.path)
 
 
 @contextmanager
