@@ -17,12 +17,14 @@ from playmart.sources.landing import restore_feeds
 
 def scan_prefix_glob(spark: SparkSession, data_dir: str) -> DataFrame:
     """The catalog records that the standard load selects by folder prefix."""
-    return json_feed.read_catalog(spark, restore_feeds(spark, data_dir, "catalog_lines"), CATALOG_PREFIX)
+    input_root = restore_feeds(spark, data_dir, "catalog_lines", only=[json_feed.catalog_glob(CATALOG_PREFIX)])
+    return json_feed.read_catalog(spark, input_root, CATALOG_PREFIX)
 
 
 def scan_month_glob(spark: SparkSession, data_dir: str) -> DataFrame:
     """The events that the standard load selects by month of delivery."""
-    return json_feed.read_log(spark, restore_feeds(spark, data_dir, "log_lines"), [MONTH])
+    input_root = restore_feeds(spark, data_dir, "log_lines", only=json_feed.log_globs([MONTH]))
+    return json_feed.read_log(spark, input_root, [MONTH])
 
 
 def filter_play_events(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from playmart import schemas
 from playmart.operators.concurrency import run_together
 from playmart.operators.rowsets import tagged_union, with_computed_once
+from playmart.sources import json_feed
 from playmart.sources.line_archive import json_lines
 from playmart.sources.tables import Layout, StoredTable
 
@@ -28,7 +29,7 @@ QUARANTINE = Layout(
     },
 )
 
-_PARSER_OPTIONS = {"allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "_unread"}
+_PARSER_OPTIONS = {**json_feed.PARSER_OPTIONS, "columnNameOfCorruptRecord": "_unread"}
 
 
 def check_lines(lines: DataFrame, declared: schemas.Columns) -> DataFrame:

@@ -5,7 +5,8 @@ import re
 from contextlib import closing
 from typing import Any
 
-from pyspark.sql import SparkSession
+from pyspark.sql import Column, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 
@@ -24,6 +25,12 @@ def glob_below(root: str, pattern: str) -> str:
     return join_path(escape_glob(root), pattern)
 
 
+def relative_path(depth: int) -> Column:
+    """The last `depth` parts of the path of the file that a row is read from."""
+    # Spark reports paths as URIs, in which a plus sign stands for itself and not for a space.
+    return F.url_decode(F.replace(F.substring_index("_metadata.file_path", "/", -depth), F.lit("+"), F.lit("%2B")))
+
+
 def file_stream(spark: SparkSession, schema: str, files_per_batch: int) -> DataStreamReader:
     """A reader of arriving files that also takes those copied in late with an old modification time.
 
@@ -50,13 +57,19 @@ class Location:
     def child_names(self) -> list[str]:
         return [status.getPath().getName() for status in self.file_system.listStatus(self.path)]
 
-    def move_to(self, target: "Location") -> None:
-        """Move to a place that must not exist yet."""
-        if target.exists():
-            raise FileExistsError(target.uri)
-        self.file_system.mkdirs(target.path.getParent())
-        if not self.file_system.rename(self.path, target.path):
-            raise OSError(f"Could not move {self.uri} to {target.uri}")
+    def matching_files(self) -> dict[str, int]:
+        """The size of each file that this glob matches, by its path. Like Spark, it passes over hidden ones."""
+        found = self.file_system.globStatus(self.path) or ()
+        sizes = {status.getPath().toString(): status.getLen() for status in found if status.isFile()}
+        return {path: size for path, size in sizes.items() if not path.rpartition("/")[2].startswith((".", "_"))}
+
+    def resolved_uri(self) -> str:
+        """The full URI of a path that exists, on the file system that really holds it."""
+        return self.file_system.resolvePath(self.path).toUri().toString()
+
+    def make_folder(self) -> "Location":
+        self.file_system.mkdirs(self.path)
+        return self
 
     def read_note(self) -> dict[str, Any]:
         """The JSON object stored here, or an empty one if there is no file."""

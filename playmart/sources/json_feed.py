@@ -8,17 +8,21 @@ null field, and an array of objects one row each; `playmart.quality.quarantine`
 A selection that matches no file is an error.
 """
 
-from collections.abc import Sequence
+from collections.abc import Collection, Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from playmart import schemas
-from playmart.sources.files import file_stream, glob_below, join_path
+from playmart.sources.files import Location, escape_glob, file_stream, glob_below, join_path, relative_path
 
 Month = tuple[int, int]
 """A year and a month of that year."""
 
+# Spark would otherwise take the texts "NaN" and "Infinity" for numbers, unlike any other text.
+PARSER_OPTIONS = {"allowNonNumericNumbers": "false"}
+
 _CATALOG_DEPTH = 3
+_LOG_PATH_PARTS = 4
 
 
 def catalog_glob(prefix: str = "") -> str:
@@ -43,17 +47,36 @@ def log_globs(months: Sequence[Month] | None = None) -> list[str]:
 
 def read_catalog(spark: SparkSession, input_root: str, prefix: str = "") -> DataFrame:
     """The catalog records below a folder prefix, as the columns of `schemas.CATALOG`."""
-    return spark.read.schema(schemas.ddl(schemas.CATALOG)).json(glob_below(input_root, catalog_glob(prefix)))
+    reader = spark.read.schema(schemas.ddl(schemas.CATALOG)).options(**PARSER_OPTIONS)
+    return reader.json(glob_below(input_root, catalog_glob(prefix)))
 
 
 def read_log(spark: SparkSession, input_root: str, months: Sequence[Month] | None = None) -> DataFrame:
     """The events delivered in the given months, as the columns of `schemas.EVENT`."""
-    reader = spark.read.schema(schemas.ddl(schemas.LOG_JSON))
-    return reader.json([glob_below(input_root, glob) for glob in log_globs(months)]).toDF(*schemas.EVENT)
+    return _parse_log(spark, input_root, log_globs(months)).toDF(*schemas.EVENT)
+
+
+def log_files(spark: SparkSession, input_root: str, months: Sequence[Month] | None = None) -> dict[str, int]:
+    """The size of each file that `read_log` would read, by its path below the root. There may be none."""
+    found = (Location(spark, glob_below(input_root, glob)).matching_files() for glob in log_globs(months))
+    return {"/".join(path.split("/")[-_LOG_PATH_PARTS:]): size for files in found for path, size in files.items()}
+
+
+def read_log_files(spark: SparkSession, input_root: str, paths: Collection[str]) -> DataFrame:
+    """The events of some `log_files`, each with its `file_path`."""
+    if not paths:
+        return spark.createDataFrame([], schemas.ddl({**schemas.EVENT, "file_path": "string"}))
+    parsed = _parse_log(spark, input_root, map(escape_glob, paths))
+    return parsed.select("*", relative_path(_LOG_PATH_PARTS)).toDF(*schemas.EVENT, "file_path")
 
 
 def stream_log(spark: SparkSession, input_root: str, files_per_batch: int = 10_000) -> DataFrame:
     """Like `read_log`, as a stream that picks up each file once when it lands."""
     (glob,) = log_globs()
-    reader = file_stream(spark, schemas.ddl(schemas.LOG_JSON), files_per_batch)
+    reader = file_stream(spark, schemas.ddl(schemas.LOG_JSON), files_per_batch).options(**PARSER_OPTIONS)
     return reader.json(glob_below(input_root, glob)).toDF(*schemas.EVENT)
+
+
+def _parse_log(spark: SparkSession, input_root: str, globs: Iterable[str]) -> DataFrame:
+    reader = spark.read.schema(schemas.ddl(schemas.LOG_JSON)).options(**PARSER_OPTIONS)
+    return reader.json([glob_below(input_root, glob) for glob in globs])

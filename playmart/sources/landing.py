@@ -1,12 +1,13 @@
 """The landing folder: the feeds as they were received, one Parquet table each."""
 
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
 from playmart import schemas
 from playmart.sources.files import Location, file_stream, glob_below
-from playmart.sources.line_archive import restore_tree
+from playmart.sources.line_archive import is_selected_by, restore_tree
 
 TABLES: dict[str, schemas.Columns] = {
     "activity_log": schemas.DELIVERED_EVENT,  # events loaded so far
@@ -32,7 +33,7 @@ def stream_landed(spark: SparkSession, data_dir: str, table: str, files_per_batc
     return file_stream(spark, schemas.ddl(TABLES[table]), files_per_batch).parquet(glob_below(data_dir, name))
 
 
-def restore_feeds(spark: SparkSession, data_dir: str, *archives: str) -> str:
-    """Restore the named line archives as JSON files, and return the input root that holds them."""
-    lines = [read_landed(spark, data_dir, archive) for archive in archives]
-    return restore_tree(reduce(DataFrame.union, lines))
+def restore_feeds(spark: SparkSession, data_dir: str, *archives: str, only: Sequence[str] | None = None) -> str:
+    """Restore the named line archives as JSON files, or `only` what some globs select, and return their input root."""
+    lines = reduce(DataFrame.union, (read_landed(spark, data_dir, archive) for archive in archives))
+    return restore_tree(lines.where(is_selected_by(only)) if only else lines)

@@ -1,13 +1,22 @@
 """Raw feed files kept as a table with one row per line (`schemas.ARCHIVED_LINE`)."""
 
-from collections.abc import Sequence
-from urllib.parse import unquote
+import posixpath
+import re
+import uuid
+from collections.abc import Iterator, Sequence
+from itertools import groupby
+from operator import itemgetter
 
-from pyspark.sql import DataFrame, SparkSession, Window
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from playmart.sources.files import Location, glob_below
-from playmart.sources.workspace import fresh_folder, materialize, scratch_folder
+from playmart import schemas
+from playmart.sources.files import Location, glob_below, relative_path
+from playmart.sources.json_feed import PARSER_OPTIONS
+from playmart.sources.task_side import locate, ship_package
+from playmart.sources.workspace import materialize, work_folder
 
 _LEAVES_ROOT = r"(^|/)\.\.(/|$)"
 
@@ -21,7 +30,7 @@ def archive_files(spark: SparkSession, input_root: str, globs: Sequence[str]) ->
     (depth,) = {glob.count("/") + 1 for glob in globs}
     lines = materialize(
         spark.read.text([glob_below(input_root, glob) for glob in globs]).select(
-            F.substring_index("_metadata.file_path", "/", -depth).alias("file"),
+            relative_path(depth).alias("file"),
             F.col("_metadata.file_block_start").alias("block"),
             F.monotonically_increasing_id().alias("place"),
             F.col("value").alias("line_text"),
@@ -30,37 +39,83 @@ def archive_files(spark: SparkSession, input_root: str, globs: Sequence[str]) ->
     blocks = lines.groupBy("file", "block").agg(F.count("*").alias("lines"), F.max("place").alias("last_place"))
     last_line = F.sum("lines").over(Window.partitionBy("file").orderBy("block"))
     shifts = materialize(blocks.select("file", "block", (last_line - F.col("last_place")).alias("shift")))
-    # Spark reports paths as URIs, in which a plus sign stands for itself and not for a space.
-    path = F.url_decode(F.replace("file", F.lit("+"), F.lit("%2B")))
     return lines.join(shifts, ["file", "block"]).select(
-        path.alias("file_path"), (F.col("place") + F.col("shift")).alias("line_no"), "line_text"
+        F.col("file").alias("file_path"), (F.col("place") + F.col("shift")).alias("line_no"), "line_text"
     )
 
 
+def is_blank() -> Column:
+    return ~F.col("line_text").rlike(r"[^ \t\r]")
+
+
 def json_lines(lines: DataFrame) -> DataFrame:
     """The lines that a load would parse: those of `.json` files, unless they are blank."""
-    return lines.where(F.col("file_path").endswith(".json") & F.col("line_text").rlike(r"[^ \t\r]"))
+    return lines.where(F.col("file_path").endswith(".json") & ~is_blank())
+
+
+def events_by_line(lines: DataFrame) -> DataFrame:
+    """The rows that `json_feed.read_log` makes of log lines, each after its `file_path` and `line_no`."""
+    event = f"struct<{schemas.ddl(schemas.LOG_JSON)}>"
+    one, several = (F.from_json("line_text", shape, PARSER_OPTIONS) for shape in (event, f"array<{event}>"))
+    events = F.coalesce(F.when(F.col("line_text").rlike(r"^\s*\["), several), F.array(one))
+    parsed = lines.where(~is_blank()).select("file_path", "line_no", F.inline(events))
+    return parsed.toDF("file_path", "line_no", *schemas.EVENT)
+
+
+def is_selected_by(globs: Sequence[str]) -> Column:
+    """True for the lines of the files that relative globs, with no wildcard but `*`, would select."""
+    patterns = (re.escape(glob).replace(r"\*", "[^/]*") for glob in globs)
+    return F.col("file_path").rlike(rf"\A({'|'.join(patterns)})\z")
 
 
 def restore_tree(lines: DataFrame) -> str:
-    """Lay archived lines out as a folder tree in the shared folder, and return its root.
+    """Lay archived lines out as a folder tree in a work folder, without a shuffle, and return its root.
 
     Every line returns to its own folder and file extension, so globs select what they selected in
-    the original tree. Within a folder the lines are regrouped as `lines.<extension>/part-*`, which
+    the original tree. Within a folder the lines are regrouped as `lines-<task>.<extension>`, which
     lets any number of tasks share one huge file and merges tiny ones.
     """
-    spark = lines.sparkSession
-    path = F.col("file_path")
-    folder = F.regexp_extract(path, r"^(.*/)", 1)
-    extension = F.regexp_extract(path, r"(\.[^./]*)$", 1)
-    target = F.when(~path.rlike(_LEAVES_ROOT), F.concat(folder, F.lit("lines"), extension)).otherwise(
-        F.raise_error(F.concat(F.lit("Archived path leaves the input root: "), path))
-    )
-    root = fresh_folder(spark, "feed")
-    with scratch_folder(spark, "restore") as staging:
-        lines.select("line_text", target.alias("target")).write.partitionBy("target").text(staging)
-        for name in Location(spark, staging).child_names():
-            if name.startswith("target="):
-                restored = Location(spark, root, unquote(name.removeprefix("target=")))
-                Location(spark, staging, name).move_to(restored)
+    folder = F.regexp_extract("file_path", r"^(.*/)", 1)
+    extension = F.regexp_extract("file_path", r"(\.[^./]*)$", 1)
+    target = F.concat(folder, F.lit("lines-"), F.spark_partition_id().cast("string"), extension)
+    root = work_folder(lines.sparkSession, "feed")
+    _write_files(lines.withColumn("file_path", target), root)
     return root
+
+
+def restore_files(lines: DataFrame, root: str) -> None:
+    """Write each archived file under its own path below `root`, with its lines in order.
+
+    One task streams a file, and gives it its name when it is complete. A file of that name is replaced.
+    """
+    _write_files(lines.repartition("file_path"), root)
+
+
+def _write_files(lines: DataFrame, root: str) -> None:
+    ship_package(lines.sparkSession)
+    uri = Location(lines.sparkSession, root).make_folder().resolved_uri()
+
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        file_system, base = locate(uri)
+        for name, pieces in groupby(_pieces_of_files(batches), key=itemgetter(0)):
+            folder = posixpath.dirname(f"{base}/{name}")
+            draft = f"{folder}/.draft-{uuid.uuid4().hex}"
+            file_system.create_dir(folder)
+            with file_system.open_output_stream(draft, compression=None) as file:
+                file.writelines(piece for _, piece in pieces)
+            file_system.move(draft, f"{base}/{name}")
+        return iter(())
+
+    path = F.col("file_path")
+    refusal = F.raise_error(F.concat(F.lit("Archived path leaves the input root: "), path))
+    checked = lines.withColumn("file_path", F.when(~path.rlike(_LEAVES_ROOT), path).otherwise(refusal))
+    in_order = checked.sortWithinPartitions("file_path", "line_no").select("file_path", F.col("line_text").cast("binary"))
+    in_order.mapInArrow(write, "file_path string").write.format("noop").mode("append").save()
+
+
+def _pieces_of_files(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, bytes]]:
+    for batch in batches:
+        files, lines = pc.run_end_encode(batch["file_path"]), batch["line_text"].to_pylist()
+        ends = files.run_ends.to_pylist()
+        for name, start, end in zip(files.values.to_pylist(), [0, *ends], ends):
+            yield name, b"\n".join([*lines[start:end], b""])

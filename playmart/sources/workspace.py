@@ -46,8 +46,7 @@ def scratch_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
 
 def work_folder(spark: SparkSession, purpose: str) -> str:
     """A fresh path, removed when the enclosing `temporary_steps` block ends, or else when the application does."""
-    holder = Location(spark, fresh_folder(spark, purpose))
-    holder.file_system.mkdirs(holder.path)
+    holder = Location(spark, fresh_folder(spark, purpose)).make_folder()
     holder.file_system.deleteOnExit(holder.path)
     _temporary_steps.get([]).append(holder)
     return join_path(holder.uri, "data")

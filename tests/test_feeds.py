@@ -6,8 +6,9 @@ import pytest
 from pyspark.errors import AnalysisException, SparkRuntimeException
 
 from playmart import schemas
+from playmart.plans import load
 from playmart.sources import json_feed
-from playmart.sources.line_archive import archive_files, restore_tree
+from playmart.sources.line_archive import archive_files, is_selected_by, restore_files, restore_tree
 from tests.comparing import assert_same_rows
 from tests.made_up import archive_of, event_json, record_json, write_lines
 
@@ -33,6 +34,21 @@ def test_how_a_line_is_read(spark, tmp_path, line, titles_and_years):
     assert [(record.title, record.year) for record in records] == titles_and_years
 
 
+def test_quoted_non_numbers_are_null_in_batches_and_streams_and_match_nothing(spark, tmp_path):
+    texts = ["NaN", "Infinity", "-INF"]
+    write_lines(tmp_path / "song_data/A/A/A/a.json", *(record_json(duration=x, artist_latitude=x) for x in texts))
+    write_lines(tmp_path / "log_data/2018/11/a.json", *(event_json(length=x, registration=x) for x in texts))
+    stream = json_feed.stream_log(spark, tmp_path).writeStream.format("memory").queryName("streamed_log")
+    stream.option("checkpointLocation", str(tmp_path / "progress")).trigger(availableNow=True).start().awaitTermination()
+
+    expected = [("Tune", None, None)] * 3
+    assert_same_rows(json_feed.read_catalog(spark, tmp_path).select("title", "duration", "artist_latitude"), expected)
+    for log in (json_feed.read_log(spark, tmp_path), spark.table("streamed_log")):
+        assert_same_rows(log.select("song", "length", "registration"), expected)
+    tables = load.load_activity(spark, tmp_path, tmp_path / "out")
+    assert (tables["time"].read().count(), tables["songplays"].read().count()) == (3, 0)
+
+
 def test_catalog_prefix_selects_folders_below_a_root_with_wildcard_characters(spark, tmp_path):
     root = tmp_path / "feed [1]"
     for path in ("A/A/A/a.json", "A/A/B/a.json", "A/B/A/a.json", "A/A/A/a.json.tmp", "A/A/shallow.json"):
@@ -87,7 +103,15 @@ def test_archived_and_restored_files_read_as_the_originals(spark, tmp_path):
 
 def test_restoring_keeps_leftover_files_apart(spark):
     root = restore_tree(archive_of(spark, [("a/x.json", "real"), ("a/x.json.tmp", "leftover")]))
-    assert [file.read_text() for file in Path(root).glob("a/*.json/part-*")] == ["real\n"]
+    assert [file.read_text() for file in Path(root).glob("a/*.json")] == ["real\n"]
+
+
+def test_selected_files_return_under_their_own_names(spark, tmp_path):
+    paths = ["log_data/2018/11/é 1%.json", "log_data/2018/11/a.json.tmp", "log_data/2018/11/b/a.json", "log_data/2018/12/a.json"]
+    archive = archive_of(spark, [(path, line) for line in ("first", "", "Été") for path in paths])
+    restore_files(archive.where(is_selected_by(json_feed.log_globs([(2018, 11)]))), tmp_path / "my feed")
+    files = {file: file.read_text(encoding="utf-8") for file in tmp_path.rglob("*") if file.is_file()}
+    assert files == {tmp_path / "my feed" / paths[0]: "first\n\nÉté\n"}
 
 
 def test_an_archived_path_cannot_leave_the_root(spark):
