@@ -3,7 +3,7 @@
 from collections.abc import Iterable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playmart.schemas import Columns, ddl
@@ -19,18 +19,25 @@ class Layout:
 
     Set `spread_by` for a table with very many small folders. Writing it costs time per folder and
     not per byte, so its rows are dealt to all tasks in ranges of the folder keys and these columns.
+    Set `key` for a table whose rows are replaced by key; see `playmart.sources.layers`.
     """
 
     directory: str
     columns: Columns
     partition_by: tuple[str, ...] = ()
     spread_by: tuple[str, ...] = ()
+    key: tuple[str, ...] = ()
 
     def folder(self, *values: object) -> str:
         """Relative path of the folder with these numbers or dates, such as `year=2018/month=11`."""
         pairs = zip(self.partition_by, values, strict=True)
         return "/".join(f"{key}={_NULL_FOLDER if value is None else value}" for key, value in pairs)
 
+    def folder_of_row(self) -> Column:
+        """The `folder` that a row belongs in."""
+        values = {key: F.coalesce(F.col(key).cast("string"), F.lit(_NULL_FOLDER)) for key in self.partition_by}
+        return F.concat_ws("/", *(F.concat(F.lit(f"{key}="), value) for key, value in values.items()))
+
     def folders_of(self, rows: DataFrame) -> set[str]:
         """The folders that `rows` belong in. Meant for calendar folders, whose number is bounded."""
         return {self.folder(*row) for row in rows.select(*self.partition_by).distinct().collect()}
@@ -65,6 +72,9 @@ class StoredTable:
         """
         if folders is None:
             paths = [self.path]
+        elif Location(self.spark, self.path, "_spark_metadata").exists():
+            # A stream's list of its committed files is only heeded when the table is read from its root.
+            return self.read().where(self.layout.folder_of_row().isin(*folders))
         else:
             candidates = (Location(self.spark, self.path, folder) for folder in sorted(folders))
             paths = [candidate.uri for candidate in candidates if candidate.exists()]
