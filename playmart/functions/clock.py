@@ -14,12 +14,20 @@ HOUR_MS = 3_600_000
 DAY_MS = 24 * HOUR_MS
 MAX_MS = 2**63 - 1
 
+_EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
+
 
 def midnight_ms(day: date) -> int:
     """Epoch milliseconds at which a UTC day begins."""
     return (day - date(1970, 1, 1)).days * DAY_MS
 
 
+def monday_of(ts: int) -> date:
+    """The first day of the UTC week that holds an epoch time, or of the nearest week on the calendar."""
+    day = min(max(date(1970, 1, 1).toordinal() + ts // DAY_MS, 1), date.max.toordinal())
+    return date.fromordinal(day - date.fromordinal(day).weekday())
+
+
 def is_on_calendar(ts: Column) -> Column:
     """True in the years 1 to 9999. Other times convert to null, so one broken clock cannot fail a job."""
     return ts.between(midnight_ms(date.min), midnight_ms(date.max) + DAY_MS - 1)
@@ -46,6 +54,11 @@ def utc_time(ts: Column) -> Column:
     return _wall_clock(_instant(ts))
 
 
+def utc_ms(time: Column) -> Column:
+    """The inverse of `utc_time`."""
+    return (time - F.expr(_EPOCH)).cast("bigint") * 1000
+
+
 def utc_text(ts: Column) -> Column:
     """`utc_time` as `yyyy-MM-dd HH:mm:ss`."""
     # `date_format` goes through the session's zone, and would move times in its spring gap.
@@ -102,5 +115,4 @@ def _instant(ts: Column) -> Column:
 
 
 def _wall_clock(instant: Column) -> Column:
-    epoch = F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'")
-    return epoch + F.expr("INTERVAL '1' SECOND") * F.unix_seconds(instant)
+    return F.expr(_EPOCH) + F.expr("INTERVAL '1' SECOND") * F.unix_seconds(instant)

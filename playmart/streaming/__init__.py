@@ -1,6 +1,6 @@
 """Structured Streaming jobs that keep tables current as log events arrive.
 
-Each takes a stream and a `StoredTable`, and returns the started query. Without an `interval` it works
+Each takes a stream and a stored table, and returns the started query. Without an `interval` it works
 off what has arrived and stops; with one it keeps running. Its progress is kept beside the table, so
 starting it again resumes where it stopped, without losing or doubling rows.
 

@@ -9,25 +9,29 @@ from playmart.functions import clock
 from playmart.operators.concurrency import run_together
 from playmart.operators.ranking import top_per_group
 from playmart.sources.tables import Layout, StoredTable
-from playmart.streaming.micro_batches import refresh_weeks, start, utc_week
+from playmart.streaming.micro_batches import WindowedCounts, start
 
-_HOUR = {"hour_utc": "timestamp_ntz", "level": "string"}
-_SONG = {"artist": "string", "song": "string", "plays": "bigint"}
-_FILED = {"week": "date", "batch": "bigint"}
+_SONG = {"artist": "string", "song": "string"}
+_TALLY = {"plays": "bigint", "week": "date"}
 
 HOURLY_PLAYS = Layout(
-    "hourly_plays.parquet", {**_HOUR, "plays": "bigint", "listeners": "bigint", "week": "date"}, ("week",)
+    "hourly_plays.parquet",
+    {"hour_utc": "timestamp_ntz", "level": "string", "plays": "bigint", "listeners": "bigint", "week": "date"},
+    partition_by=("week",),
 )
 HOURLY_TALLIES = Layout(
-    "hourly_tallies.parquet", {**_HOUR, "userid": "string", "plays": "bigint", **_FILED}, tuple(_FILED)
+    "hourly_tallies.parquet",
+    {"slot": "bigint", "level": "string", "userid": "string", **_TALLY},
+    partition_by=("week",),
+    key=("slot", "level", "userid"),
 )
 TOO_LATE_PLAYS = Layout("too_late_plays.parquet", {**schemas.DELIVERED_EVENT, "batch": "bigint"}, ("batch",))
 TRENDING_SONGS = Layout(
-    "trending_songs.parquet", {"window_start": "timestamp_ntz", "position": "int", **_SONG, "week": "date"}, ("week",)
+    "trending_songs.parquet", {"window_start": "timestamp_ntz", "position": "int", **_SONG, **_TALLY}, ("week",)
+)
+TRENDING_TALLIES = Layout(
+    "trending_tallies.parquet", {"slot": "bigint", **_SONG, **_TALLY}, partition_by=("week",), key=("slot", *_SONG)
 )
-TRENDING_TALLIES = Layout("trending_tallies.parquet", {"slot": "bigint", **_SONG, **_FILED}, tuple(_FILED))
-
-_SLIDE_MS = 6 * clock.HOUR_MS
 
 
 def count_hourly(
@@ -38,28 +42,22 @@ def count_hourly(
     A play delivered more than `lateness_days` after its day goes to `TOO_LATE_PLAYS` beside the table
     instead. Lateness is judged by the row's own `file_date` and not by a watermark, so it does not
     depend on how the stream is cut, and one event from the future cannot expel the others.
+    A play from beyond the year 9999 has no hour, and is set aside in the same way.
     """
-    tallies = StoredTable(table.spark, table.root, HOURLY_TALLIES)
     too_late = StoredTable(table.spark, table.root, TOO_LATE_PLAYS)
-    ts = F.col("ts")
-    is_too_late = ts < (F.unix_date("file_date").cast("bigint") - lateness_days) * clock.DAY_MS
+    earliest = (F.unix_date("file_date").cast("bigint") - lateness_days) * clock.DAY_MS
+    is_counted = (F.col("ts") >= earliest) & clock.is_on_calendar(F.col("ts"))
 
-    def summarize(rows: DataFrame) -> DataFrame:
-        return rows.groupBy("week", *_HOUR).agg(
-            F.sum("plays").alias("plays"), F.count_distinct("userid").alias("listeners")
-        )
+    def summarize(tallies: DataFrame) -> DataFrame:
+        return tallies.groupBy("hour_utc", "level").agg(F.sum("plays").alias("plays"), F.count("*").alias("listeners"))
+
+    hours = WindowedCounts(HOURLY_TALLIES, "hour_utc", clock.HOUR_MS, 1, summarize)
 
     def count(batch: DataFrame, batch_id: int) -> None:
-        tally = (
-            batch.where(~is_too_late)
-            .groupBy(clock.utc_hour(ts).alias("hour_utc"), "level", "userid")
-            .agg(F.count("*").alias("plays"))
-            .withColumn("week", clock.week_start(F.col("hour_utc")))
-        )
         run_together(
             table.spark,
-            lambda: too_late.overwrite_folders(batch.where(is_too_late).withColumn("batch", F.lit(batch_id))),
-            lambda: refresh_weeks(table, tallies, tally, batch_id, summarize),
+            lambda: too_late.overwrite_folders(batch.where(~is_counted).withColumn("batch", F.lit(batch_id))),
+            lambda: hours.add(table, batch.where(is_counted), batch_id),
         )
 
     return start(plays.select(*schemas.DELIVERED_EVENT).writeStream.foreachBatch(count), table, interval)
@@ -69,28 +67,13 @@ def rank_trending(plays: DataFrame, table: StoredTable, size: int = 20, interval
     """Keep a `TRENDING_SONGS` table of the top songs of 24-hour windows that begin every six UTC hours.
 
     Every song's count per six-hour slot is kept beside it, because late plays can lift any song into
-    an old window.
+    an old window. Plays from outside the years 1 to 9999 are in no window.
     """
-    tallies = StoredTable(table.spark, table.root, TRENDING_TALLIES)
-    slot, begin = F.col("slot"), F.col("begin")
-    first_begin = slot - clock.DAY_MS + _SLIDE_MS
-
-    def summarize(rows: DataFrame) -> DataFrame:
-        totals = (
-            rows.withColumn("begin", F.explode(F.sequence(first_begin, slot, F.lit(_SLIDE_MS))))
-            .where(utc_week(begin) == F.col("week"))
-            .groupBy("week", "begin", "artist", "song")
-            .agg(F.sum("plays").alias("plays"))
-        )
-        top = top_per_group(totals, ["begin"], [F.desc("plays"), "artist", "song"], size)
-        return top.withColumn("window_start", clock.utc_time(begin))
 
-    def count(batch: DataFrame, batch_id: int) -> None:
-        # A slot early in a week also lies in windows that begin in the week before.
-        weeks = F.array_distinct(F.array(utc_week(first_begin), utc_week(slot)))
-        tally = batch.groupBy("slot", "artist", "song").agg(F.count("*").alias("plays"))
-        refresh_weeks(table, tallies, tally.withColumn("week", F.explode(weeks)), batch_id, summarize)
-
-    timed = plays.where(clock.is_on_calendar(F.col("ts")))
-    slotted = timed.select(clock.floor_to(F.col("ts"), _SLIDE_MS).alias("slot"), "artist", "song")
-    return start(slotted.writeStream.foreachBatch(count), table, interval)
+    def summarize(tallies: DataFrame) -> DataFrame:
+        totals = tallies.groupBy("window_start", *_SONG).agg(F.sum("plays").alias("plays"))
+        return top_per_group(totals, ["window_start"], [F.desc("plays"), *_SONG], size)
+
+    days = WindowedCounts(TRENDING_TALLIES, "window_start", 6 * clock.HOUR_MS, 4, summarize)
+    timed = plays.where(clock.is_on_calendar(F.col("ts"))).select("ts", *_SONG)
+    return start(timed.writeStream.foreachBatch(lambda batch, number: days.add(table, batch, number)), table, interval)

@@ -5,22 +5,25 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from playmart.functions import clock
-from playmart.operators.ranking import first_per_group
+from playmart.sources.layers import LayeredTable
 from playmart.sources.tables import Layout, StoredTable
 from playmart.sources.workspace import cached
 from playmart.streaming.micro_batches import start, utc_week
 
 _SPAN = {"first_ts": "bigint", "last_ts": "bigint", "plays": "bigint"}
-LISTENERS = Layout("listeners.parquet", {"user_id": "string", "level": "string", "location": "string", **_SPAN})
+LISTENERS = Layout(
+    "listeners.parquet", {"user_id": "string", "level": "string", "location": "string", **_SPAN}, key=("user_id",)
+)
 STRETCHES = Layout("stretches.parquet", {"user_id": "string", **_SPAN, "week": "date"}, partition_by=("week",))
 
 SILENCE_MS = 30 * 60 * 1000
 
 
-def track_listeners(plays: DataFrame, table: StoredTable, interval: str | None = None) -> StreamingQuery:
+def track_listeners(plays: DataFrame, table: LayeredTable, interval: str | None = None) -> StreamingQuery:
     """Keep a `LISTENERS` table of each listener's play count and the level and place of the latest play.
 
-    The state is one row per listener, so it is left to Spark's streaming aggregation.
+    The state is one row per listener, so it is left to Spark's streaming aggregation. A micro-batch
+    stores only the listeners that it changes, and storing them twice does no harm.
     """
     totals = plays.groupBy(F.col("userid").alias("user_id")).agg(
         F.max(F.struct(F.col("ts").alias("last_ts"), "level", "location")).alias("latest"),
@@ -28,12 +31,8 @@ def track_listeners(plays: DataFrame, table: StoredTable, interval: str | None =
         F.count("*").alias("plays"),
     )
 
-    def upsert(changed: DataFrame, _batch_id: int) -> None:
-        table.recover()
-        table.revise(first_per_group(table.read_or_empty().unionByName(changed), ["user_id"], [F.desc("plays")]))
-
     writer = totals.select("user_id", "latest.*", "first_ts", "plays").writeStream.outputMode("update")
-    return start(writer.foreachBatch(upsert), table, interval)
+    return start(writer.foreachBatch(lambda changed, _: table.replace(changed)), table, interval)
 
 
 def track_stretches(

@@ -1,14 +1,17 @@
 """What the streaming jobs have in common."""
 
 from collections.abc import Callable
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from playmart.functions import clock
+from playmart.operators.rowsets import tagged_union
 from playmart.sources.files import join_path
-from playmart.sources.tables import StoredTable
+from playmart.sources.layers import LayeredTable
+from playmart.sources.tables import Layout, StoredTable
 from playmart.sources.workspace import cached
 
 
@@ -17,26 +20,72 @@ def utc_week(ts: Column) -> Column:
     return clock.week_start(clock.utc_date(ts))
 
 
-def start(writer: DataStreamWriter, table: StoredTable, interval: str | None) -> StreamingQuery:
+def start(writer: DataStreamWriter, table: StoredTable | LayeredTable, interval: str | None) -> StreamingQuery:
     """Start the stream that feeds `table`, with its checkpoint beside that table."""
     progress = join_path(table.root, f"_{table.layout.directory}.progress")
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     return writer.option("checkpointLocation", progress).trigger(**trigger).start()
 
 
-def refresh_weeks(
-    summary: StoredTable,
-    tallies: StoredTable,
-    batch_tally: DataFrame,
-    batch_id: int,
-    summarize: Callable[[DataFrame], DataFrame],
-) -> None:
-    """File a micro-batch's tally by `week` and `batch`, then rebuild the summary of those weeks.
+@dataclass(frozen=True)
+class WindowedCounts:
+    """Keeps a summary of time windows current, from running `tallies` of plays beside it.
 
-    Both steps overwrite whole folders from inputs that they leave unchanged, so a micro-batch that is
-    run again after a failure ends in the same state.
+    A window begins every `slide_ms` and lasts for `slots` of that length. Tallies are kept per `slot`, which
+    is named by its first millisecond. `summarize` gets those of some windows, each with the time at which
+    its window begins in the column `window`, and returns the summary rows of these windows.
     """
-    with cached(batch_tally) as tally:
-        weeks = summary.layout.folders_of(tally)
-        tallies.overwrite_folders(tally.withColumn("batch", F.lit(batch_id)))
-    summary.overwrite_folders(summarize(tallies.read(weeks)))
+
+    tallies: Layout
+    window: str
+    slide_ms: int
+    slots: int
+    summarize: Callable[[DataFrame], DataFrame]
+
+    def add(self, summary: StoredTable, plays: DataFrame, batch_id: int) -> None:
+        """Count a micro-batch in, and summarize the windows that it touches again, and no others.
+
+        The tallies note which batch they took last, so one that runs again ends in the same state.
+        """
+        tallies = LayeredTable(summary.spark, summary.root, self.tallies)
+        slotted = plays.withColumn("slot", clock.floor_to(F.col("ts"), self.slide_ms))
+        with cached(slotted.groupBy(*self.tallies.key).agg(F.count("*").alias("plays"))) as tally:
+            # The calendar bounds the slots, and a batch touches few.
+            if not (touched := {row.slot for row in tally.select("slot").distinct().collect()}):
+                return
+            if tallies.last_revision() != str(batch_id):
+                both = tagged_union({"stored": _read_slots(tallies, touched), "new": tally}, "side")
+                totals = both.groupBy(*self.tallies.key).agg(
+                    F.sum("plays").alias("plays"), F.bool_or(F.col("side") == "new").alias("changed")
+                )
+                tallies.replace(totals.where("changed").withColumn("week", utc_week(F.col("slot"))), str(batch_id))
+        self._summarize_again(summary, tallies, touched)
+
+    def _summarize_again(self, summary: StoredTable, tallies: LayeredTable, touched: set[int]) -> None:
+        leads = [place * self.slide_ms for place in range(self.slots)]
+        begins = {slot - lead for slot in touched for lead in leads}
+        counted = _read_slots(tallies, {begin + lead for begin in begins for lead in leads})
+        spread = counted.withColumn("begin", F.explode(F.array(*(F.col("slot") - lead for lead in leads))))
+        windows = spread.where(_is_among("begin", begins)).withColumn(self.window, clock.utc_time(F.col("begin")))
+        fresh = self.summarize(windows).withColumn("week", clock.week_start(F.col(self.window)))
+
+        summary.recover()
+        if not summary.exists():
+            summary.overwrite_folders(fresh)
+            return
+        weeks = _weeks_of(summary.layout, begins)
+        stored = summary.read(weeks).withColumn("begin", clock.utc_ms(F.col(self.window)))
+        summary.revise(stored.where(~_is_among("begin", begins)).drop("begin").unionByName(fresh), weeks)
+
+
+def _read_slots(tallies: LayeredTable, slots: set[int]) -> DataFrame:
+    return tallies.read(_weeks_of(tallies.layout, slots), only=lambda rows: rows.where(_is_among("slot", slots)))
+
+
+def _weeks_of(layout: Layout, times: set[int]) -> set[str]:
+    return {layout.folder(clock.monday_of(ts)) for ts in times}
+
+
+def _is_among(column: str, times: set[int]) -> Column:
+    """A list, unlike a join, lets Parquet skip the other rows unread."""
+    return F.expr(f"{column} IN ({', '.join(f'{ts}L' for ts in sorted(times))})")

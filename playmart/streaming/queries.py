@@ -7,6 +7,7 @@ from playmart.plans.events import plays_of
 from playmart.plans.landed import landed_catalog
 from playmart.sources import json_feed
 from playmart.sources.landing import restore_feeds, stream_landed
+from playmart.sources.layers import LayeredTable, open_table
 from playmart.sources.tables import Layout, StoredTable
 from playmart.sources.workspace import fresh_folder
 from playmart.streaming import appends, counts, listeners
@@ -40,7 +41,7 @@ def stream_current_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep each listener's latest level, place and running play count up to date."""
     table = _fresh_table(spark, listeners.LISTENERS)
     listeners.track_listeners(_streamed_plays(spark, data_dir), table).awaitTermination()
-    return table.read_or_empty()
+    return table.read()
 
 
 def stream_listening_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,8 +65,8 @@ def stream_trending_songs(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.read_or_empty().drop("week")
 
 
-def _fresh_table(spark: SparkSession, layout: Layout) -> StoredTable:
-    return StoredTable(spark, fresh_folder(spark, "stream"), layout)
+def _fresh_table(spark: SparkSession, layout: Layout) -> StoredTable | LayeredTable:
+    return open_table(spark, fresh_folder(spark, "stream"), layout)
 
 
 def _streamed_plays(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,6 +4,7 @@ from collections import Counter
 from datetime import date
 from functools import partial
 from os import utime
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -13,6 +14,7 @@ from playmart.plans.events import plays_of
 from playmart.plans.landed import landed_catalog
 from playmart.sources import json_feed
 from playmart.sources.landing import stream_landed
+from playmart.sources.layers import open_table
 from playmart.sources.tables import StoredTable
 from playmart.streaming import appends, counts, listeners, queries
 from tests.comparing import assert_meets_definition, assert_same_rows, data_files, defined_rows, folders_in
@@ -27,7 +29,7 @@ def feed_through(spark, tmp_path, odd_landing):
     """
 
     def run(start, layout, failures, tables=("activity_log",)):
-        table = StoredTable(spark, tmp_path / "out", layout)
+        table = open_table(spark, tmp_path / "out", layout)
         inbox = tmp_path / "activity_log.parquet"
         inbox.mkdir()
 
@@ -64,7 +66,7 @@ def test_unique_events(feed_through, odd_landing):
 
 
 def test_current_listeners(feed_through, odd_landing):
-    table = feed_through(of_plays(listeners.track_listeners), listeners.LISTENERS, [3])
+    table = feed_through(of_plays(listeners.track_listeners), listeners.LISTENERS, [1, 2])
     assert_meets_definition(table.read(), odd_landing, "stream_current_users")
 
 
@@ -74,7 +76,7 @@ def test_stretches(feed_through, odd_landing):
 
 
 def test_trending_songs(feed_through, odd_landing):
-    table = feed_through(of_plays(counts.rank_trending), counts.TRENDING_SONGS, [1, 2])
+    table = feed_through(of_plays(counts.rank_trending), counts.TRENDING_SONGS, [1, 2, 2])
     assert_meets_definition(table.read().drop("week"), odd_landing, "stream_trending_songs")
 
 
@@ -112,6 +114,32 @@ def test_ingest_takes_each_file_once_even_if_it_looks_old_or_its_batch_is_repeat
     assert Counter(row.month for row in table.read().collect()) == {10: 1, 11: 2}
     assert folders_in(table.path) == {"year=2018/month=10", "year=2018/month=11"}
 
+    committed = next(Path(table.path, "year=2018/month=10").glob("*.parquet"))
+    committed.with_name("part-uncommitted.parquet").write_bytes(committed.read_bytes())
+    assert [load.read_month(table, 2018, month).count() for month in (9, 10, 11)] == [0, 1, 2]
+
+
+@pytest.mark.parametrize(
+    ("job", "layout", "windows"),
+    [
+        (listeners.track_listeners, listeners.LISTENERS, 1),
+        (counts.count_hourly, counts.HOURLY_PLAYS, 1),
+        (counts.rank_trending, counts.TRENDING_SONGS, 4),
+    ],
+)
+def test_a_batch_of_one_play_rewrites_none_of_the_large_state(spark, tmp_path, job, layout, windows):
+    table = open_table(spark, tmp_path / "out", layout)
+
+    def deliver(events):
+        log_of(spark, events).write.parquet(str(tmp_path / "activity_log.parquet"), mode="append")
+        job(plays_of(stream_landed(spark, tmp_path, "activity_log")), table).awaitTermination()
+        return data_files(table.root)
+
+    large = deliver([event(userid=str(number), song=f"Tune {number}") for number in range(1000)])
+    written = dict(deliver([event(userid="0", song="Tune 0")]).items() - large.items())
+    assert sum(pq.read_metadata(Path(table.root, file)).num_rows for file in written) <= 1 + 20 * windows
+    assert table.read().where("plays IN (2, 1001)").count() == windows
+
 
 def test_a_running_stream_continues_the_ids_of_a_loaded_table(spark, tmp_path):
     catalog, log = catalog_of(spark, [record()]), log_of(spark, [event()])
