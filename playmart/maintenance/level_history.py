@@ -1,6 +1,8 @@
 """Each account's subscription level over time, as validity periods that neither overlap nor leave gaps."""
 
-from pyspark.sql import DataFrame, SparkSession
+from datetime import date
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playmart.functions import clock
@@ -8,8 +10,10 @@ from playmart.functions.values import all_present, is_filled
 from playmart.operators.joins import skew_join
 from playmart.operators.rowsets import union_all
 from playmart.operators.windows import following, previous, running_sum, with_running
+from playmart.sources.files import Location
+from playmart.sources.layers import LayeredTable
 from playmart.sources.tables import Layout, StoredTable
-from playmart.sources.workspace import materialize, materialize_and_measure, temporary_steps
+from playmart.sources.workspace import materialize, temporary_steps
 
 PERIODS = Layout(
     "level_history.parquet",
@@ -21,8 +25,13 @@ PERIODS = Layout(
         "valid_to": "bigint",
         "is_current": "boolean",
     },
+    key=("user_id",),
+)
+SIGHTINGS = Layout(
+    "level_sightings.parquet",
+    {"user_id": "string", "ts": "bigint", "level": "string", "month": "date"},
+    partition_by=("month",),
 )
-SIGHTINGS = Layout("level_sightings.parquet", {"user_id": "string", "ts": "bigint", "level": "string"})
 
 
 def level_sightings(log: DataFrame) -> DataFrame:
@@ -62,30 +71,60 @@ class LevelHistory:
     """
 
     def __init__(self, spark: SparkSession, output_root: str):
-        self.periods = StoredTable(spark, output_root, PERIODS)
+        self.periods = LayeredTable(spark, output_root, PERIODS)
         self.sightings = StoredTable(spark, output_root, SIGHTINGS)
 
     @temporary_steps()
     def store(self, log: DataFrame, mode: str = "error") -> None:
         """Build the history from a first load."""
-        self.sightings.write(level_sightings(log), mode)
-        self.periods.write(level_periods(self.sightings.read()), mode)
+        self.sightings.write(_filed(level_sightings(log)), mode)
+        self.periods.write(level_periods(self.sightings.read().drop("month")), mode)
 
     @temporary_steps()
     def merge(self, delivery: DataFrame) -> None:
         """Absorb a log delivery, with the result of a rebuild but not its cost.
 
-        Before an account's earliest delivered event nothing can change, so there the start of each
-        stored period stands in for all its sightings.
+        Only an account with a sighting that its periods do not predict is recomputed. Its stored sightings
+        matter from there to the end of that period; elsewhere the start of a period stands in for them.
         """
-        self.periods.recover()
-        delivered, extent = materialize_and_measure(level_sightings(delivery), earliest=F.min("ts"))
-        if extent["earliest"] is None:
-            return
-        reach = delivered.groupBy("user_id").agg(F.min("ts").alias("since"))
-        recent = self.sightings.read_or_empty().where(F.col("ts") >= extent["earliest"])
-        reached = skew_join(recent, reach, ["user_id"]).where(F.col("ts") >= F.col("since")).drop("since")
-        reached = materialize(reached)
-        period_starts = self.periods.read_or_empty().select("user_id", F.col("valid_from").alias("ts"), "level")
-        self.sightings.write(delivered.join(reached, delivered.columns, "left_anti"), "append")
-        self.periods.revise(level_periods(_one_per_moment(union_all(period_starts, reached, delivered))))
+        delivered = materialize(level_sightings(delivery))
+        stored = materialize(self.periods.read_keys(delivered))
+        surprises = materialize(_surprises(delivered, stored))
+        accounts = surprises.select("user_id").distinct()
+        starts = stored.select("user_id", F.col("valid_from").alias("ts"), "level")
+        evidence = union_all(starts, delivered, self._sightings_after(surprises))
+        periods = level_periods(materialize(_one_per_moment(skew_join(evidence, accounts, ["user_id"], "left_semi"))))
+
+        filed = _filed(delivered)
+        known = skew_join(self.sightings.read(SIGHTINGS.folders_of(filed)), delivered, delivered.columns, "left_semi")
+        self.sightings.write(filed.join(known, delivered.columns, "left_anti"), "append")
+        self.periods.replace(periods)
+
+    def _sightings_after(self, surprises: DataFrame) -> DataFrame:
+        """The stored sightings of the months in which a period goes on after a surprise."""
+        inside = surprises.where(F.isnotnull("until"))
+        spans = inside.groupBy(_month_of(F.col("ts"))).agg(F.max(_month_of(F.col("until")))).collect()
+        folders = [[SIGHTINGS.folder(month) for month in span] for span in spans]
+        existing = Location(self.sightings.spark, self.sightings.path).child_names() if spans else []
+        wanted = (name for name in existing if any(first <= name <= last for first, last in folders))
+        return self.sightings.read(wanted).drop("month")
+
+
+def _surprises(delivered: DataFrame, periods: DataFrame) -> DataFrame:
+    """The sightings that lie in no period, or in one of another level that lasts `until` some later time."""
+    period = F.struct("level", F.coalesce("valid_to", F.lit(clock.MAX_MS)).alias("until")).alias("period")
+    starts = periods.select("user_id", F.col("valid_from").alias("ts"), period)
+    timeline = union_all(starts, delivered).withColumn("is_delivered", F.isnull("period"))
+    hour, around = clock.floor_to(F.col("ts"), clock.HOUR_MS), previous(F.col("period"))
+    placed = with_running(timeline, ["user_id"], ["ts", "is_delivered"], hour, around=around).where("is_delivered")
+    return placed.where(~F.equal_null("level", "around.level")).select("user_id", "ts", "around.until")
+
+
+def _filed(sightings: DataFrame) -> DataFrame:
+    return sightings.withColumn("month", _month_of(F.col("ts")))
+
+
+def _month_of(ts: Column) -> Column:
+    """The UTC month. Times from broken clocks are filed at the edges, so that the months stay in order."""
+    earliest, latest = (F.lit(clock.midnight_ms(date(year, 1, 1))) for year in (1970, 9999))
+    return F.trunc(clock.utc_date(F.least(F.greatest(ts, earliest), latest)), "month")

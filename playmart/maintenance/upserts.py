@@ -5,9 +5,11 @@ from dataclasses import dataclass, replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from playmart.operators.ranking import first_per_group
 from playmart.operators.rowsets import project
 from playmart.plans import star
 from playmart.plans.events import FROM_LOG
+from playmart.sources.layers import LayeredTable
 from playmart.sources.tables import Layout, StoredTable
 from playmart.sources.workspace import materialize
 
@@ -21,49 +23,39 @@ class CurrentRows:
     """
 
     layout: Layout
-    key: str
     precedence: tuple[str, ...]
 
     def store(self, output_root: str, versions: DataFrame, mode: str = "error") -> None:
         """Build the table from the versions of a first load."""
-        winners = versions.groupBy(self.key).agg(F.max(F.struct(*self.precedence)).alias("winner"))
-        StoredTable(versions.sparkSession, output_root, self.layout).write(winners.select(self.key, "winner.*"), mode)
+        LayeredTable(versions.sparkSession, output_root, self.layout).write(self._winners(versions), mode)
 
     def merge(self, output_root: str, versions: DataFrame) -> DataFrame:
         """Merge a delivery's versions into the stored table, which need not exist yet.
 
-        Returns its new rows with an `outcome`: `inserted`, `updated` if the description now differs,
-        or `unchanged`.
+        Only the delivered keys are compared, and only those that change are written. The result, which
+        costs nothing unless it is used, is the whole table with an `outcome`: `inserted`, `updated` if the
+        description now differs, or `unchanged`. Use it before the table changes again.
         """
-        table = StoredTable(versions.sparkSession, output_root, self.layout)
-        table.recover()
-        version = F.struct(*self.precedence).alias("version")
-        description = self.precedence[1:]
-        stored = table.read_or_empty().select(self.key, version, F.struct(*description).alias("before"))
-        merged = (
-            stored.unionByName(versions.select(self.key, version), allowMissingColumns=True)
-            .groupBy(self.key)
-            .agg(F.max("version").alias("winner"), F.max("before").alias("before"))
-            .select(self.key, "winner.*", "before")
-        )
-        outcome = (
-            F.when(F.col("before").isNull(), "inserted")
-            .when(F.col("before") == F.struct(*description), "unchanged")
-            .otherwise("updated")
-        )
-        result = materialize(merged.select(*self.layout.columns, outcome.alias("outcome")))
-        table.revise(result)
-        return result
+        table, key = LayeredTable(versions.sparkSession, output_root, self.layout), list(self.layout.key)
+        version, description = F.struct(*self.precedence), F.struct(*self.precedence[1:])
+        stored = table.read_keys(versions).select(*key, version.alias("was"), description.alias("said"))
+        changed = self._winners(versions).join(stored, key, "left").where(F.isnull("was") | (version > F.col("was")))
+        table.replace(changed)
+
+        outcome = F.when(F.isnull("was"), "inserted").when(description != F.col("said"), "updated")
+        outcomes = changed.select(*key, outcome.alias("outcome"))
+        return table.read().join(outcomes, key, "left").fillna({"outcome": "unchanged"})
+
+    def _winners(self, versions: DataFrame) -> DataFrame:
+        return first_per_group(versions, self.layout.key, [F.desc(name) for name in self.precedence])
 
 
 CURRENT_USERS = CurrentRows(
-    Layout("current_users.parquet", {**star.USERS.columns, "last_ts": "bigint"}),
-    key="user_id",
+    Layout("current_users.parquet", {**star.USERS.columns, "last_ts": "bigint"}, key=("user_id",)),
     precedence=("last_ts", "level", "last_name", "first_name", "gender"),
 )
 CURRENT_SONGS = CurrentRows(
-    Layout("current_songs.parquet", {**star.SONGS.columns, "file_date": "date"}),
-    key="song_id",
+    Layout("current_songs.parquet", {**star.SONGS.columns, "file_date": "date"}, key=("song_id",)),
     precedence=("file_date", "year", "duration", "title", "artist_id"),
 )
 START_TIMES = replace(star.TIME, directory="start_times.parquet")
