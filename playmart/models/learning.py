@@ -8,7 +8,8 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playmart.sources.workspace import materialize_and_measure
+from playmart.operators.numbering import with_running_totals
+from playmart.sources.workspace import materialize_and_measure, temporary_steps
 
 
 @dataclass(frozen=True)
@@ -22,36 +23,29 @@ class Evaluated:
 def fit_probability(examples: DataFrame, features: Sequence[Column], label: str) -> Column:
     """Fit a logistic regression to a boolean column, and return it as an expression over the features.
 
-    The features should be logarithms or shares. Examples that agree to one decimal become one weighted
-    row, so the optimizer's many passes run over a grid of values and not over every example. Until both
-    outcomes have been seen there is nothing to fit, and the smoothed base rate is returned.
+    The features should be logarithms or shares. Examples that are exactly alike become one weighted row,
+    which saves the optimizer's many passes some work. Until both outcomes have been seen there is nothing
+    to fit, and the smoothed base rate is returned.
     """
-    cell = F.array(*(F.rint(feature * 10) / 10 for feature in features))
-    grid, seen = materialize_and_measure(
-        examples.groupBy(cell.alias("cell"), F.col(label).cast("int").alias("label")).count(),
+    distinct, seen = materialize_and_measure(
+        examples.groupBy(F.array(*features).alias("values"), F.col(label).cast("int").alias("label")).count(),
         total=F.coalesce(F.sum("count"), F.lit(0)),
         positive=F.coalesce(F.sum(F.col("count") * F.col("label")), F.lit(0)),
     )
     if seen["positive"] in (0, seen["total"]):
         return F.lit((seen["positive"] + 1) / (seen["total"] + 2))
     learner = LogisticRegression(maxIter=50, regParam=1e-3, tol=1e-5, weightCol="count")
-    model = learner.fit(grid.withColumn("features", array_to_vector("cell")))
+    model = learner.fit(distinct.withColumn("features", array_to_vector("values")))
     terms = (float(weight) * feature for weight, feature in zip(model.coefficients, features))
     return 1 / (1 + F.exp(-sum(terms, F.lit(model.intercept))))
 
 
+@temporary_steps()
 def area_under_roc(scored: DataFrame, probability: str, label: str) -> float | None:
-    """The chance that a random positive row has a higher probability than a random negative one.
-
-    Probabilities are compared to four decimals, so at most 10,001 rows are collected.
-    """
-    steps = (
-        scored.groupBy(F.rint(F.col(probability) * 10_000).alias("step"))
-        .agg(F.count_if(label).alias("positive"), F.count_if(~F.col(label)).alias("negative"))
-        .collect()
+    """The chance that a random positive row has a higher probability than a random negative one; a tie is half."""
+    steps = scored.groupBy(probability).agg(
+        F.count_if(label).alias("positive"), F.count_if(~F.col(label)).alias("negative")
     )
-    positive, negative, wins = 0, 0, 0.0
-    for step in sorted(steps):
-        wins += step.positive * (negative + step.negative / 2)
-        positive, negative = positive + step.positive, negative + step.negative
-    return wins / (positive * negative) if positive and negative else None
+    ranked = with_running_totals(steps, [probability], negative=F.col("negative"))
+    wins = F.sum(F.col("positive") * (F.col("negative_so_far") - F.col("negative") / 2))
+    return ranked.agg(F.try_divide(wins, F.sum("positive").cast("double") * F.sum("negative"))).first()[0]

@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from playmart.functions.clock import DAY_MS, HOUR_MS
-from playmart.models import churn, forecast, queries, recommendations, skips
+from playmart.models import churn, forecast, learning, queries, recommendations, skips
 from playmart.models.queries import CUTOFF
 from playmart.plans.events import plays_of
 from playmart.plans.landed import landed_catalog, landed_log, landed_plays
@@ -165,3 +165,18 @@ def test_a_skip_probability_ignores_the_outcome_and_all_later_plays(spark, odd_l
     expected = probabilities_at_cutoff(plays)
     assert expected
     assert_same_rows(probabilities_at_cutoff(postponed), expected)
+
+
+def test_the_area_under_the_curve_is_exact_for_tiny_probabilities_and_ties(spark):
+    def area(rows):
+        return learning.area_under_roc(spark.createDataFrame(rows, "chance double, label boolean"), "chance", "label")
+
+    assert area([(number * 1e-12, number >= 40) for number in range(100)]) == 1
+    assert area([(0.1, False), (0.2, False), (0.2, True), (0.3, True)]) == 3.5 / 4
+    assert area([(0.5, True)]) is None
+
+
+def test_features_are_fitted_at_full_precision(spark):
+    examples = spark.range(200).selectExpr("id / 10000 AS x", "id >= 100 AS outcome")
+    scored = examples.withColumn("chance", learning.fit_probability(examples, [examples.x], "outcome"))
+    assert scored.where("(chance > 0.5) != outcome").isEmpty()
