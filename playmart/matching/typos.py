@@ -7,7 +7,8 @@ candidates come from two equi-joins, neither of which can miss a match:
   holds one of the pieces unchanged and almost in place (Li, Deng, Wang and Feng, "Pass-Join", VLDB 2012).
 - Titles such as "Episode 1" to "Episode 90000" share a piece, and so do their misspellings. Such a crowd
   is not paired up. Two texts within k edits become equal when at most k characters are deleted from
-  each, so its members meet on these remainders instead.
+  each, so its members meet on these remainders instead. Titles that leave the same remainder by the
+  same deletions are equally near by way of it, so only the one that would win the tie takes part.
 
 Either way, the candidates per text are bounded by its length and not by the size of the catalog.
 """
@@ -36,6 +37,7 @@ def suggest_titles(plays: DataFrame, catalog: DataFrame, max_edits: int = 2) ->
         catalog.where(all_present("artist_name", "title", "song_id"))
         .groupBy(F.col("artist_name").alias("artist"), "title")
         .agg(F.min("song_id").alias("song_id"))
+        .select("artist", "song_id", "title")
     )
     distance = F.levenshtein(F.lower("song"), F.lower("title"), max_edits)
     near = candidate_pairs(unknown, titles, max_edits).withColumn("distance", distance).where(F.col("distance") >= 0)
@@ -44,7 +46,10 @@ def suggest_titles(plays: DataFrame, catalog: DataFrame, max_edits: int = 2) ->
 
 
 def candidate_pairs(songs: DataFrame, titles: DataFrame, max_edits: int) -> DataFrame:
-    """Pairs of a `song` and a `title` of one `artist`, among which are all within `max_edits`."""
+    """Pairs of a `song` and a `title` of one `artist`, among which is each song's nearest within `max_edits`.
+
+    Of equally near titles, that is the first in the order of all their columns.
+    """
     own_pieces = [(0, piece, 0) for piece in range(max_edits + 1)]
     song_pieces = _with_pieces(songs, "song", _places_to_look(max_edits), max_edits)
     title_pieces = _with_pieces(titles, "title", own_pieces, max_edits)
@@ -57,9 +62,10 @@ def candidate_pairs(songs: DataFrame, titles: DataFrame, max_edits: int) -> Data
         return _with_remainders(members, column, max_edits)
 
     by_piece = skew_join(skew_join(song_pieces, crowds, _BLOCK, "left_anti"), title_pieces, _BLOCK, hot_lookup=True)
-    # Spark's size estimates overlook how many remainders a text has, so neither side may be broadcast.
-    by_remainder = remainders(song_pieces, "song").join(remainders(title_pieces, "title").hint("merge"), _BLOCK)
-    return by_piece.unionByName(by_remainder)
+    deputies = first_per_group(remainders(title_pieces, "title"), [*_BLOCK, "deletions"], titles.columns)
+    # Spark's size estimates overlook how many remainders a text has, so both sides are stored first.
+    sides = (materialize(side.drop("deletions").distinct()) for side in (remainders(song_pieces, "song"), deputies))
+    return by_piece.unionByName(skew_join(*sides, _BLOCK))
 
 
 def _crowds(song_pieces: DataFrame, title_pieces: DataFrame, max_edits: int) -> DataFrame:
@@ -104,10 +110,12 @@ def _with_pieces(rows: DataFrame, column: str, places: list[tuple[int, int, int]
 
 
 def _with_remainders(rows: DataFrame, column: str, max_edits: int) -> DataFrame:
-    """One row per way to delete up to `max_edits` characters, with a `signature` that hashes the rest."""
+    """One row per way to make up to `max_edits` `deletions`, with a `signature` that hashes the rest."""
     # Deletions go from left to right, and one just past the end deletes nothing.
     cut = spread(rows).withColumns({"rest": F.lower(column), "place": F.lit(1)})
+    cut = cut.withColumn("deletions", F.array(F.length("rest")))
     for _ in range(max_edits):
         cut = cut.withColumn("place", F.explode(F.sequence("place", F.length("rest") + 1)))
-        cut = cut.withColumn("rest", F.overlay("rest", F.lit(""), "place", 1))
-    return cut.select(*rows.columns, F.xxhash64("rest").alias("signature"))
+        shorter = F.overlay("rest", F.lit(""), "place", 1)
+        cut = cut.withColumns({"rest": shorter, "deletions": F.array_append("deletions", F.col("place"))})
+    return cut.select(*rows.columns, "deletions", F.xxhash64("rest").alias("signature"))

@@ -68,3 +68,11 @@ def test_titles_with_a_common_stem_are_not_all_paired(spark):
     songs = titles.select("artist", F.concat("title", F.lit("?")).alias("song"))
     pairs = typos.candidate_pairs(songs, titles, 2).select("song", "title").distinct()
     assert 3000 <= pairs.count() < 4 * 3000
+
+
+def test_very_short_titles_are_not_all_paired(spark):
+    def names(column, first):
+        return spark.createDataFrame([("Band", chr(first + n) * 2) for n in range(1000)], ["artist", column])
+
+    pairs = typos.candidate_pairs(names("song", 0x4E00), names("title", 0x6000), 2)
+    assert 1000 <= pairs.count() < 4 * 1000
