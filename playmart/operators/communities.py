@@ -5,38 +5,41 @@ modularity most, then each community becomes one node and the same is done again
 the links of a hub by its popularity, so a hub does not pull everything into one community.
 """
 
+from math import inf
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playmart.functions.values import unit_hash
 from playmart.operators.joins import add_lookups, repeated_join, skew_join, with_group_total
 from playmart.operators.rowsets import project
-from playmart.sources.workspace import materialize, materialize_and_measure
+from playmart.sources.workspace import Iteration, materialize, materialize_and_measure
 
 # All nodes decide at once, so two could swap places for ever. Only a lone node that joins a larger
-# community always moves. Of the others, this share does, and not in the first sweep.
+# community always moves. Of the others, at most this share does, and none in the first sweep.
 _MOVING_SHARE = 0.85
-# Sweeps end when all moves together promise less modularity than this.
-_MIN_GAIN = 0.005
+# A gain below this part of a node's degree is rounding.
+_ROUNDING = 1e-12
 
 
-def modularity_communities(links: DataFrame, max_levels: int = 4, max_sweeps: int = 15) -> DataFrame:
+def modularity_communities(links: DataFrame, max_sweeps: int = 1000) -> DataFrame:
     """The `community` of each `node`, named after one node.
 
-    `links` holds every edge (`node`, `neighbour`, `weight`) in both directions. With whole-number
-    weights the result is the same on every run.
+    `links` holds every edge (`node`, `neighbour`, `weight`) in both directions. Each level ends when no
+    move raises modularity, and the last is one in which nothing moves. A level that has not ended after
+    `max_sweeps` is an error. With whole-number weights the result is the same on every run.
     """
-    links = materialize(links)
-    members, has_merged = _move_nodes(links, max_sweeps)
-    merged_into = members
-    for _ in range(max_levels - 1):
-        if not has_merged:
-            break
-        between = _relabel(links, merged_into, "node", "neighbour").groupBy("node", "neighbour")
-        links = materialize(between.agg(F.sum("weight").alias("weight")))
-        merged_into, has_merged = _move_nodes(links, max_sweeps)
-        members = materialize(_relabel(members, merged_into, "community"))
-    return members
+    levels = Iteration()
+    links = levels.carry(links)
+    members = levels.carry(links.select("node", F.col("node").alias("community")).distinct())
+    while True:
+        with levels.step():
+            merged_into = _move_nodes(links, max_sweeps)
+            if merged_into.where(F.col("node") != F.col("community")).isEmpty():
+                return members
+            between = _relabel(links, merged_into, "node", "neighbour").groupBy("node", "neighbour")
+            links = levels.carry(between.agg(F.sum("weight").alias("weight")))
+            members = levels.carry(_relabel(members, merged_into, "community"))
 
 
 def _relabel(rows: DataFrame, members: DataFrame, *columns: str) -> DataFrame:
@@ -45,30 +48,39 @@ def _relabel(rows: DataFrame, members: DataFrame, *columns: str) -> DataFrame:
     return project(labelled, rows.columns, {column: f"_new_{column}" for column in columns})
 
 
-def _move_nodes(links: DataFrame, max_sweeps: int) -> tuple[DataFrame, bool]:
-    """Sweep until moving no longer pays. Also tells whether it did at the start."""
+def _move_nodes(links: DataFrame, max_sweeps: int) -> DataFrame:
+    """Each node's `community` once none can gain by moving."""
     degrees = links.groupBy("node").agg(F.sum("weight").cast("double").alias("degree"))
     state, totals = materialize_and_measure(degrees.withColumn("community", F.col("node")), weight=F.sum("degree"))
     outward = skew_join(links.where(F.col("node") != F.col("neighbour")), state.drop("community"), ["node"])
     # A link of no weight to itself puts a node's own community among its choices.
     inward = state.select("node", "degree", F.col("node").alias("neighbour"), F.lit(0).alias("weight"))
 
-    has_merged = False
+    sweeps, share, last_fit = Iteration(), 0.0, -inf
     with repeated_join(materialize(outward.unionByName(inward)), ["neighbour"]) as links_with:
         for sweep in range(max_sweeps):
             offers = with_group_total(state, ["community"], F.sum("degree"), "volume")
             offers = offers.select(F.col("node").alias("neighbour"), "community", "volume")
-            state, promised = materialize_and_measure(
-                _choose(links_with(offers), totals["weight"] or 1, sweep), gain=F.sum("gain")
-            )
-            if (promised["gain"] or 0) < _MIN_GAIN:
-                break
-            has_merged = True
-    return state.select("node", "community"), has_merged
+            with sweeps.step(), sweeps.carrying():
+                choices, found = materialize_and_measure(
+                    _choices(links_with(offers), totals["weight"] or 1),
+                    restless=F.count_if(F.col("best") != F.col("own")),
+                    # Decimals add up alike in any order. The sum rises and falls with modularity.
+                    fit=F.sum(F.col("fit").cast("decimal(28, 8)")),
+                )
+            if not found["restless"]:
+                return choices.select("node", F.col("own").alias("community"))
+            if sweep:
+                # When the last moves spoiled each other, fewer nodes move next.
+                share = min(_MOVING_SHARE, 1 if found["fit"] > last_fit else max(share / 2, 1 / found["restless"]))
+            last_fit = found["fit"]
+            moves = F.col("joins_larger") | (unit_hash(F.lit(sweep), F.col("node")) < share)
+            state = choices.withColumn("community", F.when(moves, F.col("best")).otherwise(F.col("own")))
+    raise RuntimeError(f"The communities have not settled after {max_sweeps} sweeps")
 
 
-def _choose(offers: DataFrame, total_weight: float, sweep: int) -> DataFrame:
-    """Each node's next `community`, given the community and its `volume` at the far end of each link."""
+def _choices(offers: DataFrame, total_weight: float) -> DataFrame:
+    """Each node's `own` and `best` community, given the community and its `volume` at the far end of each link."""
     pulls = offers.groupBy("node", "degree", "community", "volume").agg(
         F.sum("weight").alias("weight"), F.bool_or(F.col("node") == F.col("neighbour")).alias("is_own")
     )
@@ -80,7 +92,12 @@ def _choose(offers: DataFrame, total_weight: float, sweep: int) -> DataFrame:
     )
     best_size, own_size = (F.struct(f"{side}.volume", f"{side}.community") for side in ("best", "own"))
     joins_larger = (F.col("own.volume") == F.col("degree")) & (best_size > own_size)
-    is_drawn = unit_hash(F.lit(sweep), F.col("node")) < (_MOVING_SHARE if sweep else 0)
-    community = F.when(joins_larger | is_drawn, F.col("best.community")).otherwise(F.col("own.community"))
-    gain = 2 * (F.col("best.fit") - F.col("own.fit")) / total_weight
-    return choices.select("node", "degree", community.alias("community"), gain.alias("gain"))
+    gains = F.col("best.fit") - F.col("own.fit") > _ROUNDING * F.col("degree")
+    return choices.select(
+        "node",
+        "degree",
+        "own.fit",
+        F.col("own.community").alias("own"),
+        F.when(gains, F.col("best.community")).otherwise(F.col("own.community")).alias("best"),
+        joins_larger.alias("joins_larger"),
+    )

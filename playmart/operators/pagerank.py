@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playmart.operators.joins import repeated_join, skew_join
-from playmart.sources.workspace import materialize, materialize_and_measure
+from playmart.sources.workspace import Iteration, materialize, materialize_and_measure
 
 
 def pagerank(edges: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
@@ -30,11 +30,13 @@ def pagerank(edges: DataFrame, iterations: int = 20, damping: float = 0.85) -> D
         return common + damping * F.coalesce("received", F.lit(0.0))
 
     common, received = 1 / totals["nodes"], nodes.select("node", F.lit(0.0).alias("received"))
+    iteration = Iteration()
     with repeated_join(materialize(shares), ["node"], "left") as shares_with:
         for _ in range(iterations):
             flows = shares_with(received).groupBy(F.col("target").alias("node"))
-            received, passed = materialize_and_measure(
-                flows.agg(F.sum(score(common) * F.col("share")).alias("received")), over_edges=F.sum("received")
-            )
+            with iteration.step(), iteration.carrying():
+                received, passed = materialize_and_measure(
+                    flows.agg(F.sum(score(common) * F.col("share")).alias("received")), over_edges=F.sum("received")
+                )
             common = (1 - damping * passed["over_edges"]) / totals["nodes"]
     return nodes.join(received, "node", "left").select(*nodes.columns, score(common).alias("score"))
