@@ -9,8 +9,10 @@ have one session with most of the catalog in it. Sessions are therefore of two k
   with the fewest sessions overall are more similar to everybody as far as that trail goes. They lead,
   and the rest can enter a top list only through a later or a short session, where they are met.
 
-Sessions in which a partner did not lead are then added by lookup. Every session thus counts in full,
-and the result equals that of pairing everything.
+The long sessions that artists share with leaders are counted tile by tile, and each tile is cut to its top
+lists before anything leaves its task, so those pairs are never stored. The long sessions of the pairs
+that remain are then counted by lookup. Every session thus counts in full, and the result equals that of
+pairing everything.
 """
 
 from pyspark.sql import DataFrame
@@ -19,7 +21,7 @@ from pyspark.sql import functions as F
 from playmart.functions.values import all_present
 from playmart.operators.joins import add_lookups, skew_join
 from playmart.operators.ranking import top_per_group
-from playmart.operators.rowsets import spread
+from playmart.operators.tiles import top_jaccard
 from playmart.operators.windows import running_sum, with_running
 from playmart.plans.events import SESSION
 from playmart.sources.workspace import materialize, materialize_and_measure
@@ -41,8 +43,9 @@ def similar_artists(plays: DataFrame, size: int = 10, min_shared: int = 2, short
     long_sessions, found = materialize_and_measure(sessions.where(F.col("artists") > short_session), long=F.count("*"))
     if found["long"]:
         long_visits = materialize(skew_join(visits, long_sessions, SESSION))
-        pairs = _shared_short_sessions(skew_join(visits, long_sessions, SESSION, "left_anti"))
-        pairs = _add_long_sessions(pairs, long_visits, session_leaders(long_visits, reach, size))
+        short = _shared_short_sessions(skew_join(visits, long_sessions, SESSION, "left_anti"))
+        met = _best_by_long_sessions(long_visits, reach, size, min_shared)
+        pairs = _add_long_sessions(materialize(_count_in(short, met, 0)), long_visits)
     else:
         pairs = _shared_short_sessions(visits)
 
@@ -83,14 +86,27 @@ def _shared_short_sessions(visits: DataFrame) -> DataFrame:
     )
 
 
-def _add_long_sessions(pairs: DataFrame, visits: DataFrame, leaders: DataFrame) -> DataFrame:
-    led = skew_join(spread(visits), leaders, SESSION, partners=100)
-    pairs = materialize(_count_in(pairs, led.where(F.col("artist") != F.col("other_artist"))))
-    followers = visits.select(*SESSION, F.col("artist").alias("other_artist")).join(leaders, leaders.columns, "anti")
-    followed = skew_join(pairs, followers, ["other_artist"]).join(visits, [*SESSION, "artist"], "semi")
-    return _count_in(pairs, followed)
+def _best_by_long_sessions(visits: DataFrame, reach: DataFrame, size: int, min_shared: int) -> DataFrame:
+    """Each artist's top list if only long sessions were shared. Short ones can only lift other pairs above these."""
+    leaders = session_leaders(visits, reach, size).select(F.col("other_artist").alias("artist")).distinct()
+    regulars = visits.groupBy("artist").count().where(F.col("count") >= min_shared).join(reach, "artist")
+    marked = regulars.join(leaders.withColumn("leads", F.lit(True)), "artist", "left")
+    items = marked.select("artist", "sessions", F.isnotnull("leads")).toDF("item", "total", "is_candidate")
+    memberships = visits.select(F.struct(*SESSION).alias("basket"), F.col("artist").alias("item"))
+    return top_jaccard(memberships, items, size, min_shared).toDF(*_PAIR)
 
 
-def _count_in(pairs: DataFrame, meetings: DataFrame) -> DataFrame:
-    more = meetings.select(*_PAIR, F.lit(1).alias("shared_sessions"))
+def _add_long_sessions(pairs: DataFrame, visits: DataFrame) -> DataFrame:
+    """For each pair, the long sessions of the artist that has fewer are looked up among those of the other."""
+    counts = materialize(visits.groupBy("artist").count())
+    sized = add_lookups(pairs, *((counts.toDF(side, f"{side}_count"), [side]) for side in _PAIR)).dropna()
+    sides = [F.struct(F.col(f"{side}_count").alias("count"), F.col(side).alias("name")) for side in _PAIR]
+    ordered = sized.select(*_PAIR, F.least(*sides)["name"].alias("rarer"), F.greatest(*sides)["name"].alias("other"))
+    chances = skew_join(ordered, visits.select(*SESSION, F.col("artist").alias("rarer")), ["rarer"], hot_lookup=True)
+    both = chances.join(visits.select(*SESSION, F.col("artist").alias("other")), [*SESSION, "other"], "semi")
+    return _count_in(pairs, both, 1)
+
+
+def _count_in(pairs: DataFrame, meetings: DataFrame, sessions_each: int) -> DataFrame:
+    more = meetings.select(*_PAIR, F.lit(sessions_each).alias("shared_sessions"))
     return pairs.unionByName(more).groupBy(*_PAIR).agg(F.sum("shared_sessions").alias("shared_sessions"))
