@@ -2,7 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from playmart.discovery import sequences, similarity
+from playmart.discovery import nearby, sequences, similarity
+from playmart.matching.artists import master_records
 from playmart.plans.landed import landed_catalog, landed_plays
 
 
@@ -16,6 +17,11 @@ def similar_artists(spark: SparkSession, data_dir: str) -> DataFrame:
     return similarity.similar_artists(landed_plays(spark, data_dir))
 
 
+def nearby_artists(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the ten artists whose homes lie nearest to each artist's, to offer listeners the local scene."""
+    return nearby.nearby_artists(master_records(landed_catalog(spark, data_dir)))
+
+
 def artist_pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank artists by how strongly listening flows toward them within sessions."""
     return sequences.rank_artists(landed_plays(spark, data_dir))

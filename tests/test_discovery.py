@@ -3,17 +3,23 @@
 import random
 from collections import Counter
 from itertools import combinations, pairwise
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from playmart.discovery import queries, sequences, similarity
+from playmart.operators import tiles
+from playmart.operators.communities import modularity_communities
 from playmart.operators.components import connected_components
+from playmart.operators.pagerank import pagerank
 from playmart.plans.events import plays_of
 from playmart.plans.landed import landed_plays
-from tests.comparing import assert_meets_definition, assert_same_rows, defined_rows
+from playmart.sources.workspace import shared_root
+from tests.comparing import assert_meets_definition, assert_same_rows, data_files, defined_rows
 from tests.made_up import MINUTE_MS, event, log_of, record, write_landing
 
 GENRES = "abcd"
@@ -40,7 +46,8 @@ def genre_landing(tmp_path_factory):
 
 
 @pytest.mark.parametrize("short_session", [0, 6])
-def test_similar_artists_stay_exact_with_long_sessions(spark, large_tables, tmp_path, short_session):
+def test_similar_artists_stay_exact_with_long_sessions(spark, large_tables, tmp_path, monkeypatch, short_session):
+    monkeypatch.setattr(tiles, "TILE_SIDE", 50)
     draw = random.Random(short_session)
     artists = [f"artist {number}" for number in range(300)]
     lists = [artists, artists[:250], artists[100:], *[artists[200:240]] * 3]
@@ -58,6 +65,34 @@ def test_a_giant_session_has_few_leaders_however_many_other_long_ones_there_are(
     assert leaders.where("sessionid = -1").count() == 11
 
 
+def test_long_sessions_of_unrelated_artists_store_no_table_of_pairs(spark, tmp_path):
+    def rows_stored(artists):
+        draw, shared = random.Random(0), Path(shared_root(spark))
+        log = [play for n in range(12) for play in session(n, map(str, draw.sample(range(artists), artists // 2)))]
+        landing = write_landing(tmp_path / str(artists), activity_log=log)
+        before = data_files(shared)
+        assert_meets_definition(queries.similar_artists(spark, landing), landing, "similar_artists")
+        return sum(pq.read_metadata(shared / file).num_rows for file in data_files(shared).keys() - before)
+
+    assert rows_stored(1000) < 2.2 * rows_stored(500)
+
+
+@pytest.mark.parametrize("count", [1, 7, 700])
+def test_nearby_artists_in_crowds_at_the_poles_and_across_the_date_line(spark, large_tables, tmp_path, count):
+    draw = random.Random(count)
+    places = [
+        lambda: (draw.uniform(-90, 90), draw.uniform(-180, 180)),
+        lambda: (48 + draw.random() / 5000, 11 + draw.random() / 5000),
+        lambda: (draw.choice([90, -90, 89.9999]), draw.uniform(-180, 180)),
+        lambda: (draw.random(), draw.choice([-1, 1]) * (180 - draw.random() / 100)),
+        lambda: (draw.choice([0.0, -0.0]), 0.0),
+    ]
+    homes = [draw.choice(places)() for _ in range(count)]
+    catalog = [record(artist_id=str(n), artist_latitude=home[0], artist_longitude=home[1]) for n, home in enumerate(homes)]
+    landing = write_landing(tmp_path, song_catalog=catalog)
+    assert_meets_definition(queries.nearby_artists(spark, landing), landing, "nearby_artists")
+
+
 def pagerank_by_brute_force(landing, iterations):
     neighbours = defined_rows(landing, "neighbouring_plays", "artist, next_artist")
     edges = Counter((source, target) for source, target in neighbours if target not in (None, source))
@@ -80,6 +115,15 @@ def test_pagerank_with_artists_that_only_start_or_only_end_sessions(spark, large
     assert_same_rows(result, pagerank_by_brute_force(landing, 3))
 
 
+def test_stored_steps_do_not_pile_up_with_the_iterations(spark):
+    def folders_left(iterations):
+        before = len(list(Path(shared_root(spark)).iterdir()))
+        pagerank(spark.createDataFrame([(1, 2, 1), (2, 3, 1)], "source int, target int, weight int"), iterations).collect()
+        return len(list(Path(shared_root(spark)).iterdir())) - before
+
+    assert folders_left(1) == folders_left(5)
+
+
 def test_components_follow_long_chains(spark):
     nodes = random.Random(1).sample(range(400), 400)
     chain, ring, star = nodes[:200], nodes[200:250], nodes[250:]
@@ -99,6 +143,28 @@ def test_communities_recover_the_genres_despite_a_star(spark, large_tables, genr
         assert (first.community == second.community) == (first.artist[0] == second.artist[0])
 
 
+def test_two_dense_genres_are_two_communities(spark):
+    genre = np.arange(1000) // 500
+    weights = np.triu(np.random.default_rng(0).poisson(np.where(genre[:, None] == genre, 50, 0.01)), 1)
+    weights += weights.T
+    links = pa.table([*np.nonzero(weights), weights[weights > 0]], ["node", "neighbour", "weight"])
+    found = modularity_communities(spark.createDataFrame(links)).collect()
+    assert len(found) == 1000
+    assert len({row.community for row in found}) == len({(genre[row.node], row.community) for row in found}) == 2
+
+
+def test_communities_that_have_not_settled_are_an_error(spark, genre_landing):
+    with pytest.raises(RuntimeError, match="not settled"):
+        sequences.artist_communities(landed_plays(spark, genre_landing), max_sweeps=1)
+
+
+def test_radio_finds_the_truly_nearest_among_ten_thousand_songs(spark, large_landing):
+    rows = queries.song_embeddings(spark, large_landing).collect()
+    vectors, songs = np.array([row.vector for row in rows]), np.array([row.song_id for row in rows])
+    truly_nearest = (songs[np.argsort(-vectors @ vector)[1:11]] for vector in vectors[::10])
+    assert np.mean([np.isin(best, row.neighbours) for best, row in zip(truly_nearest, rows[::10])]) >= 0.99
+
+
 def test_radio_neighbours_share_the_genre_and_are_the_truly_nearest(spark, genre_landing):
     rows = queries.song_embeddings(spark, genre_landing).collect()
     vectors = {row.song_id: np.array(row.vector) for row in rows}
