@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from playmart.behaviour import audience, reactions, service_load, sessions, subscriptions
 from playmart.maintenance.level_history import level_periods, level_sightings
-from playmart.plans.landed import landed_log, landed_plays
+from playmart.plans.landed import all_landed_events, landed_log, landed_plays
 from playmart.sources.workspace import materialize
 
 
@@ -24,6 +24,12 @@ def subscription_movements(spark: SparkSession, data_dir: str) -> DataFrame:
     return subscriptions.monthly_movements(level_periods(sightings))
 
 
+def subscription_survival(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimate how long accounts keep paying after an upgrade, including those that still do."""
+    events = all_landed_events(spark, data_dir)
+    return subscriptions.survival_curve(level_periods(materialize(level_sightings(events))), events)
+
+
 def overlapping_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Detect shared accounts by sessions that run at the same time, especially in different places."""
     return sessions.overlapping_sessions(landed_log(spark, data_dir))

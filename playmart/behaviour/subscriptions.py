@@ -1,13 +1,19 @@
-"""How the number of paying accounts changes from month to month."""
+"""How the number of paying accounts changes from month to month, and how long they keep paying."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playmart.functions import clock
+from playmart.operators.joins import skew_join
 from playmart.operators.numbering import with_running_totals
-from playmart.plans.events import is_paid
+from playmart.operators.rowsets import union_all
+from playmart.operators.windows import following, with_running
+from playmart.plans.events import is_closing, is_paid
+from playmart.sources.workspace import materialize
 
 _MOVEMENTS = ("first_seen_paid", "upgrades", "downgrades")
+# Logarithms are summed as whole numbers of this unit, which is finer than a double's rounding.
+_LOG_UNIT = 2.0**-56
 
 
 def monthly_movements(periods: DataFrame, zone: str = clock.DEFAULT_ZONE) -> DataFrame:
@@ -30,3 +36,35 @@ def monthly_movements(periods: DataFrame, zone: str = clock.DEFAULT_ZONE) -> Dat
     growth = F.col("first_seen_paid") + F.col("upgrades") - F.col("downgrades")
     totalled = with_running_totals(months, ["year", "month"], growth=growth)
     return totalled.select(*months.columns, F.col("growth_so_far").alias("paid_accounts"))
+
+
+def survival_curve(periods: DataFrame, log: DataFrame) -> DataFrame:
+    """The Kaplan-Meier estimate of the share of subscriptions that outlive each `age_days`.
+
+    A subscription is a paid period whose start was seen. It has `ended` with its period or when the account
+    was closed. Otherwise it is `censored`: it counts as `at_risk` only until the account was last seen.
+    """
+    ages = _subscription_ages(periods, log).groupBy("age_days").agg(
+        F.count_if("has_ended").alias("ended"), F.count_if(~F.col("has_ended")).alias("censored")
+    )
+    risks = with_running_totals(ages, [F.desc("age_days")], leaving=F.col("ended") + F.col("censored"))
+    risks = materialize(risks.select("age_days", F.col("leaving_so_far").alias("at_risk"), "ended", "censored"))
+    # A factor of zero has no logarithm. It can only be the last, since nobody is at risk after it.
+    log_factor = F.log1p(-F.col("ended") / F.col("at_risk"))
+    summed = with_running_totals(risks, ["age_days"], logs=F.coalesce(log_factor / _LOG_UNIT, F.lit(0)).cast("long"))
+    survival = F.when(F.col("ended") < F.col("at_risk"), F.exp(F.col("logs_so_far") * _LOG_UNIT)).otherwise(0.0)
+    return summed.select(*risks.columns, survival.alias("survival"))
+
+
+def _subscription_ages(periods: DataFrame, log: DataFrame) -> DataFrame:
+    events = log.where(F.isnotnull("ts")).withColumn("user_id", F.col("userid"))
+    upgrades = periods.where(is_paid() & (F.col("version") > 1)).withColumnRenamed("valid_from", "ts")
+    closings = events.where(is_closing()).select("user_id", "ts", F.col("ts").alias("closing")).distinct()
+    timeline = materialize(union_all(upgrades.select("user_id", "ts", "valid_to"), closings))
+    day, closed_at = clock.floor_to(F.col("ts"), clock.DAY_MS), following(F.col("closing"))
+    started = with_running(timeline, ["user_id"], ["ts", "closing"], day, closed_at=closed_at).where(F.isnull("closing"))
+
+    last_seen = events.groupBy("user_id").agg(F.max("ts").alias("last_seen"))
+    end = F.least("valid_to", "closed_at")
+    age = F.call_function("div", F.coalesce(end, "last_seen").cast("decimal(20, 0)") - F.col("ts"), F.lit(clock.DAY_MS))
+    return skew_join(started, last_seen, ["user_id"]).select(age.alias("age_days"), end.isNotNull().alias("has_ended"))

@@ -17,6 +17,11 @@ def landed_log(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_landed(spark, data_dir, "activity_log")
 
 
+def all_landed_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The history and the next delivery together."""
+    return landed_log(spark, data_dir).union(read_landed(spark, data_dir, "activity_batch"))
+
+
 def landed_plays(spark: SparkSession, data_dir: str) -> DataFrame:
     return plays_of(landed_log(spark, data_dir))
 
