@@ -33,7 +33,7 @@ def union_all(*tables: DataFrame) -> DataFrame:
     return reduce(lambda first, second: first.unionByName(second, allowMissingColumns=True), tables)
 
 
-def tagged_union(tables: Mapping[str, DataFrame], tag: str) -> DataFrame:
+def tagged_union(tables: Mapping[str | int, DataFrame], tag: str) -> DataFrame:
     """`union_all`, with the name of each row's table in a first column `tag`."""
     return union_all(*(rows.select(F.lit(name).alias(tag), "*") for name, rows in tables.items()))
 

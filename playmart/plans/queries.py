@@ -2,10 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from playmart.operators.rowsets import run_sql, tagged_union
+from playmart.operators.rowsets import run_sql, tagged_union, union_all
 from playmart.plans import load
 from playmart.plans.events import plays_of
-from playmart.plans.landed import landed_catalog, loaded_table
+from playmart.plans.landed import landed_catalog, landed_log, loaded_table
+from playmart.plans.versions import VersionedStar
 from playmart.sources import json_feed
 from playmart.sources.landing import read_landed, restore_feeds
 from playmart.sources.workspace import fresh_folder
@@ -27,9 +28,10 @@ FACTS_BY_ARTIST_AND_LEVEL = """
 
 def load_star_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load all five tables from one catalog prefix and one month of JSON log files."""
+    selection = [json_feed.catalog_glob(CATALOG_PREFIX), *json_feed.log_globs([MONTH])]
     tables = load.load_star_schema(
         spark,
-        restore_feeds(spark, data_dir, "catalog_lines", "log_lines"),
+        restore_feeds(spark, data_dir, "catalog_lines", "log_lines", only=selection),
         fresh_folder(spark, "star"),
         catalog_prefix=CATALOG_PREFIX,
         months=[MONTH],
@@ -84,6 +86,15 @@ def fact_songplays(spark: SparkSession, data_dir: str) -> DataFrame:
     return loaded_table(spark, data_dir, "songplays").read()
 
 
+def publish_star_schema(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Offer three builds for publishing: of the history, of the next delivery alone, and of both."""
+    history = landed_catalog(spark, data_dir), landed_log(spark, data_dir)
+    delivery = read_landed(spark, data_dir, "catalog_batch"), read_landed(spark, data_dir, "activity_batch")
+    versions = VersionedStar(spark, fresh_folder(spark, "versions"))
+    builds = history, delivery, map(union_all, history, delivery)
+    return tagged_union({run: versions.publish(*inputs) for run, inputs in enumerate(builds, 1)}, "run")
+
+
 def read_stored_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the fact table, then read one month of it from that month's folder alone."""
     return load.read_month(loaded_table(spark, data_dir, "songplays"), *MONTH)
