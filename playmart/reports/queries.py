@@ -1,10 +1,12 @@
 """The reports, run on a landing folder."""
 
+import secrets
+
 from pyspark.sql import DataFrame, SparkSession
 
 from playmart.plans import star
 from playmart.plans.landed import landed_catalog, landed_plays
-from playmart.reports import charts, payouts, totals, wide
+from playmart.reports import charts, masked, payouts, totals, wide
 from playmart.sources.workspace import fresh_folder
 
 
@@ -15,6 +17,12 @@ def songplays_wide(spark: SparkSession, data_dir: str) -> DataFrame:
     return wide.store_wide(fresh_folder(spark, "wide"), star.songplays(plays, catalog), *dimensions).read()
 
 
+def export_masked_songplays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the facts for outside analysts, with rare places blurred and pseudonyms from a secret used once."""
+    facts = star.facts(landed_plays(spark, data_dir), landed_catalog(spark, data_dir))
+    return masked.export_masked(fresh_folder(spark, "extract"), facts, secret=secrets.token_bytes()).read()
+
+
 def songplays_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count facts, listeners and songs by day, month, year and overall, per level and in total."""
     return totals.period_rollup(landed_plays(spark, data_dir), landed_catalog(spark, data_dir))
