@@ -5,18 +5,25 @@ import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from datetime import datetime
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
 from playmart.functions.clock import DEFAULT_ZONE
-from playmart.maintenance import compaction, erasure, facts, upserts
-from playmart.maintenance.level_history import LevelHistory
+from playmart.maintenance import compaction, erasure, facts, late_songs, new_files, redaction, upserts
+from playmart.maintenance.level_history import PERIODS, LevelHistory
+from playmart.maintenance.suppression import SuppressionList
 from playmart.operators.rowsets import run_sql
 from playmart.plans import load, star
 from playmart.plans.events import plays_of
-from playmart.quality.quarantine import quarantine_lines
+from playmart.plans.versions import VersionedStar
+from playmart.quality import quarantine, screening
 from playmart.registry import named_queries
+from playmart.reports.masked import export_masked
+from playmart.reports.wide import SONGPLAYS_WIDE
+from playmart.sketches.sampling import SAMPLED_LOG
 from playmart.sources import json_feed
+from playmart.sources.layers import open_table
 from playmart.sources.line_archive import archive_files
 from playmart.sources.tables import StoredTable
 from playmart.sources.workspace import materialize
@@ -51,31 +58,50 @@ def _load(spark: SparkSession, options: Namespace) -> None:
         mode=options.mode,
         tables=options.tables,
     )
-    for name, table in tables.items():
-        print(f"{name}: {table.path}")
+    erasure.erase_listed(spark, options.output_root)
+    _name_tables(tables)
+
+
+def _load_new(spark: SparkSession, options: Namespace) -> None:
+    """Extend users, time and songplays by the log files that no earlier run of this command took."""
+    roots = options.input_root, options.output_root
+    _name_tables(new_files.load_new_files(spark, *roots, catalog_prefix=options.catalog_prefix, zone=options.zone))
+
+
+def _publish(spark: SparkSession, options: Namespace) -> None:
+    """Rebuild the five tables and make them the next version, unless they have lost too many rows."""
+    log = materialize(json_feed.read_log(spark, options.input_root, options.months))
+    versions = VersionedStar(spark, options.output_root)
+    report = versions.publish(_catalog(spark, options), log, options.allowed_loss, options.zone)
+    _deliver(report, options)
+    if not report.first().published:
+        raise SystemExit("playmart publish: the build was held back")
+
+
+def _go_back(spark: SparkSession, options: Namespace) -> None:
+    """Make an earlier published version live again."""
+    VersionedStar(spark, options.output_root).go_back(options.version)
 
 
 def _append(spark: SparkSession, options: Namespace) -> None:
-    """Append one month of log files to the fact table, without the events of the months loaded before."""
-    delivery = json_feed.read_log(spark, options.input_root, [options.month])
-    history = json_feed.read_log(spark, options.input_root, options.loaded)
-    name = "{}-{:02d}".format(*options.month)
-    facts.append_delivery(_songplays(spark, options), name, delivery, history, _catalog(spark, options), options.zone)
+    """Append a month's new log files to the fact table, without the events of the files loaded before."""
+    table, catalog = _songplays(spark, options), _catalog(spark, options)
+    new_files.append_month(table, options.input_root, options.month, options.loaded, catalog, options.zone)
 
 
 def _merge(spark: SparkSession, options: Namespace) -> None:
     """Merge log files into the tables of current users, start times and subscription periods."""
     log = materialize(json_feed.read_log(spark, options.input_root, options.months))
-    plays = plays_of(log, options.zone)
-    upserts.CURRENT_USERS.merge(options.output_root, upserts.user_versions(plays))
-    upserts.add_start_times(StoredTable(spark, options.output_root, upserts.START_TIMES), plays)
-    LevelHistory(spark, options.output_root).merge(log)
+    not_erased = SuppressionList(spark, options.output_root).unlisted(log, "userid")
+    upserts.CURRENT_USERS.merge(options.output_root, upserts.user_versions(plays_of(not_erased)))
+    upserts.add_start_times(StoredTable(spark, options.output_root, upserts.START_TIMES), plays_of(log, options.zone))
+    LevelHistory(spark, options.output_root).merge(not_erased)
 
 
 def _stale_months(spark: SparkSession, options: Namespace) -> None:
     """Compare the fact table with all log files, to see which months need a reload."""
     log = json_feed.read_log(spark, options.input_root)
-    report = facts.stale_months(_songplays(spark, options).read(), log, _catalog(spark, options), options.zone)
+    report = facts.stale_months(_songplays(spark, options), log, _catalog(spark, options), options.zone)
     _deliver(report.orderBy("year", "month"), options)
 
 
@@ -86,9 +112,25 @@ def _reload_month(spark: SparkSession, options: Namespace) -> None:
 
 
 def _erase(spark: SparkSession, options: Namespace) -> None:
-    """Erase from users and songplays the personal data of the accounts that the log shows as closed."""
+    """Erase the accounts that the log shows as closed from the loaded and merged tables, and name any others."""
     accounts = erasure.closed_accounts(json_feed.read_log(spark, options.input_root, options.months))
-    erasure.erase_accounts(StoredTable(spark, options.output_root, star.USERS), _songplays(spark, options), accounts)
+    erasure.erase_accounts(options.output_root, accounts)
+    for layout in _NOT_ERASED:
+        if (table := open_table(spark, options.output_root, layout)).exists():
+            print(f"not erased: {table.path}")
+    if VersionedStar(spark, options.output_root).live_version():
+        print("not erased: the published versions")
+
+
+def _redact(spark: SparkSession, options: Namespace) -> None:
+    """Remove the personal data of closed accounts from the log files, and list the lines that cannot be checked."""
+    _deliver(redaction.redact_log(spark, options.input_root, options.output_root), options)
+
+
+def _export(spark: SparkSession, options: Namespace) -> None:
+    """Store an extract of the facts with pseudonyms for the accounts, and without places that few of them share."""
+    secret, songplays = options.secret_file.read_bytes(), _songplays(spark, options).read()
+    _name_tables({"extract": export_masked(options.output_root, songplays, secret, options.min_listeners, options.mode)})
 
 
 def _compact(spark: SparkSession, options: Namespace) -> None:
@@ -104,14 +146,14 @@ def _quarantine(spark: SparkSession, options: Namespace) -> None:
         "catalog": archive_files(spark, options.input_root, [json_feed.catalog_glob(options.catalog_prefix)]),
         "log": archive_files(spark, options.input_root, json_feed.log_globs(options.months)),
     }
-    quarantine = quarantine_lines(archives, options.output_root, options.mode)
-    _deliver(quarantine.read().groupBy("source", "reason").count().orderBy("source", "reason"), options)
+    bad_lines = quarantine.quarantine_lines(archives, options.output_root, options.mode)
+    _deliver(bad_lines.read().groupBy("source", "reason").count().orderBy("source", "reason"), options)
 
 
 def _stream(spark: SparkSession, options: Namespace) -> None:
     """Keep a table current from arriving log files. Run it again to resume where it stopped."""
     log = json_feed.stream_log(spark, options.input_root)
-    table = StoredTable(spark, options.output_root, _STREAMED[options.table])
+    table = open_table(spark, options.output_root, _STREAMED[options.table])
     match options.table:
         case "plays":
             stream = appends.ingest_plays(log, table, options.zone, options.interval)
@@ -130,8 +172,11 @@ def _stream(spark: SparkSession, options: Namespace) -> None:
 
 
 def _sql(spark: SparkSession, options: Namespace) -> None:
-    """Run SQL over the stored tables, by their names."""
-    tables = load.open_tables(spark, options.output_root, options.tables)
+    """Run SQL over the stored tables, or those of the live version, by their names."""
+    versions = VersionedStar(spark, options.output_root)
+    star_tables = versions.tables() if versions.live_version() else load.open_tables(spark, options.output_root)
+    tables = {name: star_tables[name] for name in options.tables}
+    tables |= {name: open_table(spark, options.output_root, layout) for name, layout in _LAYERED.items()}
     stored = {name: table.read() for name, table in tables.items() if table.exists()}
     _deliver(run_sql(spark, options.statement, stored), options)
 
@@ -153,6 +198,11 @@ def _songplays(spark: SparkSession, options: Namespace) -> StoredTable:
     return table
 
 
+def _name_tables(tables: load.Tables) -> None:
+    for name, table in tables.items():
+        print(f"{name}: {table.path}")
+
+
 def _deliver(rows: DataFrame, options: Namespace) -> None:
     if options.save:
         rows.write.parquet(options.save)
@@ -178,6 +228,24 @@ _STREAMED = {
     "stretches": listeners.STRETCHES,
     "trending": counts.TRENDING_SONGS,
 }
+_LAYERED = {"current_users": upserts.CURRENT_USERS.layout, "level_history": PERIODS, "listeners": listeners.LISTENERS}
+# Tables with personal data that an erasure leaves: streams own theirs, and the others are rebuilt whole.
+_NOT_ERASED = (
+    appends.PLAYS,
+    appends.UNIQUE_EVENTS,
+    listeners.LISTENERS,
+    listeners.STRETCHES,
+    counts.HOURLY_TALLIES,
+    counts.TOO_LATE_PLAYS,
+    late_songs.WAITING,
+    late_songs.RECOVERED,
+    quarantine.QUARANTINE,
+    quarantine.RECORDS["log"],
+    screening.CLEAN_PLAYS,
+    screening.INCOMPLETE_PLAYS,
+    SONGPLAYS_WIDE,
+    SAMPLED_LOG,
+)
 
 _MODE = {"dest": "mode", "action": "store_const", "default": "error"}
 _ARGUMENTS = {
@@ -188,6 +256,10 @@ _ARGUMENTS = {
     "name": {"choices": named_queries(), "metavar": "name", "help": "see the list command"},
     "statement": {"help": "Spark SQL"},
     "table": {"choices": _STREAMED},
+    "version": {"type": int},
+    "secret_file": {"type": Path, "help": "file whose content is the key of the pseudonyms"},
+    "--allowed-loss": {"type": float, "default": 0.01, "help": "share of a table's rows (default: %(default)s)"},
+    "--min-listeners": {"type": int, "default": 5, "help": "needed to name a place (default: %(default)s)"},
     "--catalog-prefix": {"default": "", "metavar": "A/B", "help": "catalog folders to read (default: all)"},
     "--months": {"type": month, "nargs": "+", "metavar": "YYYY-MM", "help": "log folders to read (default: all)"},
     "--loaded": {"type": month, "nargs": "+", "metavar": "YYYY-MM", "required": True, "help": "months loaded so far"},
@@ -215,11 +287,16 @@ def _parser() -> ArgumentParser:
 
     roots, matching, result = ("input_root", "output_root"), ("--catalog-prefix", "--zone"), ("--save", "--show")
     add("load", _load, *roots, *matching, "--months", "--tables", "--overwrite", "--resume")
+    add("load-new", _load_new, *roots, *matching)
+    add("publish", _publish, *roots, *matching, "--months", "--allowed-loss", *result)
+    add("go-back", _go_back, "output_root", "version")
     add("append", _append, *roots, "month", "--loaded", *matching)
     add("merge", _merge, *roots, "--months", "--zone")
     add("stale-months", _stale_months, *roots, *matching, *result)
     add("reload-month", _reload_month, *roots, "month", *matching)
     add("erase", _erase, *roots, "--months")
+    add("redact", _redact, *roots, *result)
+    add("export", _export, "output_root", "secret_file", "--min-listeners", "--overwrite")
     add("compact", _compact, "output_root", "--file-mb", "--overwrite", *result)
     add("quarantine", _quarantine, *roots, "--catalog-prefix", "--months", "--overwrite", *result)
     add("stream", _stream, "table", *roots, *matching, "--interval")

@@ -1,16 +1,22 @@
-"""Removing the personal data of closed accounts from the star schema."""
+"""Removing the personal data of closed accounts from the stored tables, for good."""
 
-from pyspark.sql import DataFrame
+from functools import partial
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from playmart.maintenance.level_history import PERIODS, SIGHTINGS
+from playmart.maintenance.suppression import SuppressionList
+from playmart.maintenance.upserts import CURRENT_USERS
 from playmart.operators.concurrency import run_together
-from playmart.operators.joins import skew_join
-from playmart.operators.skew import is_small
+from playmart.plans import star
 from playmart.plans.events import is_closing
+from playmart.sources.layers import LayeredTable, open_table
 from playmart.sources.tables import StoredTable
-from playmart.sources.workspace import materialize, temporary_steps
+from playmart.sources.workspace import temporary_steps
 
-PERSONAL_FACT_COLUMNS = ("user_id", "session_id", "location", "user_agent")
+# The tables of the loads and merges whose rows describe an account.
+_ACCOUNT_TABLES = (star.USERS, CURRENT_USERS.layout, PERIODS, SIGHTINGS)
 
 
 def closed_accounts(log: DataFrame) -> DataFrame:
@@ -18,26 +24,30 @@ def closed_accounts(log: DataFrame) -> DataFrame:
     return log.where(is_closing()).select(F.col("userid").alias("user_id"))
 
 
+def erase_accounts(output_root: str, accounts: DataFrame) -> None:
+    """Put each `user_id` on the root's suppression list, which later jobs heed, and erase what is stored of it."""
+    SuppressionList(accounts.sparkSession, output_root).add(accounts)
+    erase_listed(accounts.sparkSession, output_root)
+
+
 @temporary_steps()
-def erase_accounts(users: StoredTable, songplays: StoredTable, accounts: DataFrame) -> None:
-    """Delete the accounts from `users`, and blank the personal columns of their facts.
+def erase_listed(spark: SparkSession, output_root: str) -> None:
+    """Blank the facts of the listed accounts, and delete the accounts from the users and the level history.
 
     The facts themselves stay, so play counts do not change. Every file that held an erased value is
-    replaced; months in which the accounts played nothing are not touched.
+    replaced; months in which the accounts did nothing are not touched.
     """
-    accounts = materialize(accounts.select("user_id").distinct())
-    run_together(users.spark, lambda: _delete_users(users, accounts), lambda: _blank_facts(songplays, accounts))
-
-
-def _delete_users(users: StoredTable, accounts: DataFrame) -> None:
-    users.recover()
-    users.revise(skew_join(users.read(), accounts, ["user_id"], "left_anti"))
-
-
-def _blank_facts(songplays: StoredTable, accounts: DataFrame) -> None:
-    songplays.recover()
-    folders = songplays.layout.folders_of(skew_join(songplays.read(), accounts, ["user_id"], "left_semi"))
-    marked = skew_join(songplays.read(folders), accounts.withColumn("closed", F.lit(True)), ["user_id"], "left")
-    blanked = {name: F.when(F.col("closed").isNull(), F.col(name)) for name in PERSONAL_FACT_COLUMNS}
-    # Few accounts are broadcast, which leaves the facts in their folders' order.
-    songplays.revise(marked.withColumns(blanked), folders, clustered=is_small(accounts))
+    erased = SuppressionList(spark, output_root)
+    if erased.exists():
+        tables = (open_table(spark, output_root, layout) for layout in (star.SONGPLAYS, *_ACCOUNT_TABLES))
+        run_together(spark, *(partial(_erase, table, erased) for table in tables if table.exists()))
+
+
+def _erase(table: StoredTable | LayeredTable, erased: SuppressionList) -> None:
+    if isinstance(table, LayeredTable):
+        table.write(erased.unlisted(table.read()), "overwrite")
+        return
+    table.recover()
+    folders = table.layout.folders_of(erased.listed(table.read())) if table.layout.partition_by else None
+    cleaned = erased.blank if table.layout is star.SONGPLAYS else erased.unlisted
+    table.revise(cleaned(table.read(folders)), folders)

@@ -1,4 +1,7 @@
-"""Adding to and reloading the stored fact table without disturbing the ids it has handed out."""
+"""Adding to and reloading the stored fact table without disturbing the ids it has handed out.
+
+Once accounts have been erased, every fact of theirs that these jobs derive is blanked too.
+"""
 
 from datetime import date
 from functools import reduce
@@ -9,6 +12,7 @@ from pyspark.sql import functions as F
 
 from playmart.functions import clock
 from playmart.maintenance.ledger import Append, Ledger
+from playmart.maintenance.suppression import SuppressionList
 from playmart.operators.joins import skew_join
 from playmart.operators.rowsets import tagged_union
 from playmart.plans import star
@@ -52,7 +56,7 @@ def append_plays(table: StoredTable, name: str, plays: DataFrame, catalog: DataF
     if ledger.is_done(name, part):
         return
     table.recover()
-    facts = star.songplays(plays, catalog)
+    facts = _as_stored(table, star.songplays(plays, catalog))
     count, earlier = facts.count(), ledger.appends.get(name)
     if earlier and (earlier.part, earlier.count) == (part, count):
         missing = _shift_ids(facts, earlier.offset).join(_landed_ids(table, earlier), "songplay_id", "left_anti")
@@ -86,19 +90,19 @@ def reload_month(
     edges = table.spark.range(1).select(F.explode(F.array(first, last)).alias("start_time"))
     folders = table.layout.folders_of(edges.withColumns(clock.year_and_month(F.col("start_time"))))
     neighbours = table.read(folders).where(~in_month)
-    renumbered = _shift_ids(facts, Ledger(table).reserve(facts.count()))
+    renumbered = _shift_ids(_as_stored(table, facts), Ledger(table).reserve(facts.count()))
     table.revise(neighbours.unionByName(renumbered), folders, clustered=True)
 
 
-def stale_months(songplays: DataFrame, log: DataFrame, catalog: DataFrame, zone: str = clock.DEFAULT_ZONE) -> DataFrame:
+def stale_months(table: StoredTable, log: DataFrame, catalog: DataFrame, zone: str = clock.DEFAULT_ZONE) -> DataFrame:
     """What `reload_month` would change in each UTC month, without changing it.
 
     `due_facts` follow from the log with each event counted once. Late events and new catalog records
     show as `missing_facts`, and events that were loaded twice as `surplus_facts`.
     """
-    due = star.facts(_stored_plays(distinct_events(log), zone), catalog)
+    due = _as_stored(table, star.facts(_stored_plays(distinct_events(log), zone), catalog))
     copies = (
-        tagged_union({"stored": songplays.select(*due.columns), "due": due}, "side")
+        tagged_union({"stored": table.read().select(*due.columns), "due": due}, "side")
         .groupBy(*due.columns)
         .agg(*(F.count_if(F.col("side") == side).alias(side) for side in ("stored", "due")))
     )
@@ -116,6 +120,10 @@ def stale_months(songplays: DataFrame, log: DataFrame, catalog: DataFrame, zone:
     )
 
 
+def _as_stored(table: StoredTable, facts: DataFrame) -> DataFrame:
+    return SuppressionList(table.spark, table.root).blank(facts)
+
+
 def _stored_plays(events: DataFrame, zone: str) -> DataFrame:
     """The catalog join reads its plays more than once, and these events took a shuffle to find."""
     return materialize(plays_of(events, zone).select(*star.PLAY_COLUMNS))

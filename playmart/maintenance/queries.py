@@ -6,17 +6,36 @@ Each stores the landed history in a fresh work folder, and then applies the next
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playmart.maintenance import compaction, erasure, facts, upserts
+from playmart.maintenance import compaction, erasure, facts, new_files, redaction, upserts
 from playmart.maintenance.late_songs import LateSongs
 from playmart.maintenance.level_history import LevelHistory
 from playmart.plans import load
 from playmart.plans.events import plays_of
-from playmart.plans.landed import landed_catalog, landed_log, landed_plays, loaded_table, loaded_tables
-from playmart.sources.landing import read_landed
+from playmart.plans.landed import (
+    all_landed_events,
+    landed_catalog,
+    landed_log,
+    landed_plays,
+    loaded_table,
+    loaded_tables,
+)
+from playmart.sources.landing import read_landed, restore_feeds
+from playmart.sources.line_archive import archive_files, events_by_line, restore_files
 from playmart.sources.tables import StoredTable
-from playmart.sources.workspace import fresh_folder
+from playmart.sources.workspace import fresh_folder, work_folder
 
 RELOADED_MONTH = (2019, 3)
+FIRST_NIGHT_ENDS_AT = "log_data/2018/11/2018-11-16"
+
+
+def load_new_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the nightly load twice, each time on the log files that have arrived since, and keep a ledger of them."""
+    input_root, output_root = restore_feeds(spark, data_dir, "catalog_lines"), fresh_folder(spark, "star")
+    lines, came_first = read_landed(spark, data_dir, "log_lines"), F.col("file_path") < FIRST_NIGHT_ENDS_AT
+    for arrived in (came_first, ~came_first):
+        restore_files(lines.where(arrived), input_root)
+        tables = new_files.load_new_files(spark, input_root, output_root)
+    return load.read_tables(tables)
 
 
 def append_songplays(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,14 +54,14 @@ def append_songplays(spark: SparkSession, data_dir: str) -> DataFrame:
 def find_stale_months(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare the stored facts with all events received, to see which UTC months need a reload."""
     table = loaded_table(spark, data_dir, "songplays")
-    return facts.stale_months(table.read(), _all_events(spark, data_dir), landed_catalog(spark, data_dir))
+    return facts.stale_months(table, all_landed_events(spark, data_dir), landed_catalog(spark, data_dir))
 
 
 def reload_log_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reload one UTC month of the fact table from all events received, each counted once."""
     table = loaded_table(spark, data_dir, "songplays")
     catalog = landed_catalog(spark, data_dir)
-    facts.reload_month(table, _all_events(spark, data_dir), catalog, *RELOADED_MONTH)
+    facts.reload_month(table, all_landed_events(spark, data_dir), catalog, *RELOADED_MONTH)
     return table.read()
 
 
@@ -102,10 +121,14 @@ def compact_songs_table(spark: SparkSession, data_dir: str) -> DataFrame:
 def erase_closed_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Erase the personal data of closed accounts from users and songplays, keeping play counts."""
     tables = loaded_tables(spark, data_dir, "users", "songplays")
-    accounts = erasure.closed_accounts(_all_events(spark, data_dir))
-    erasure.erase_accounts(tables["users"], tables["songplays"], accounts)
+    accounts = erasure.closed_accounts(all_landed_events(spark, data_dir))
+    erasure.erase_accounts(tables["users"].root, accounts)
     return load.read_tables(tables)
 
 
-def _all_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    return landed_log(spark, data_dir).union(read_landed(spark, data_dir, "activity_batch"))
+def redact_raw_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Remove the personal data of closed accounts from the JSON log files, and read them again."""
+    input_root = work_folder(spark, "feed")
+    restore_files(read_landed(spark, data_dir, "log_lines"), input_root)
+    redaction.redact_log(spark, input_root, fresh_folder(spark, "redaction"))
+    return events_by_line(archive_files(spark, input_root, [redaction.LOG_FILES]))

@@ -6,7 +6,8 @@ import pytest
 
 from playmart.cli import main
 from playmart.registry import named_queries
-from tests.comparing import assert_meets_definition, assert_same_rows, folders_in
+from tests.comparing import assert_meets_definition, assert_same_rows, data_files, folders_in
+from tests.interrupting import run_interrupted
 from tests.made_up import at, event_json, record_json, write_lines
 
 pytestmark = pytest.mark.usefixtures("spark")
@@ -44,12 +45,50 @@ def test_life_of_a_star_schema(spark, roots, tmp_path):
     assert_same_rows(result("compact", roots[1]), [(2001, 1, 1, 1, 1, 1)])
 
 
-def test_merging_starts_its_tables_and_then_extends_them(spark, roots):
+def test_merging_starts_its_tables_and_then_extends_them(spark, roots, tmp_path):
     for month in ("2018-11", "2018-12"):
         main(["merge", *roots, "--months", month])
-    for table, column in (("current_users", "user_id"), ("level_history", "user_id"), ("start_times", "month")):
-        values = [row[column] for row in spark.read.parquet(f"{roots[1]}/{table}.parquet").collect()]
-        assert sorted(values) == ([11, 12] if column == "month" else ["1", "2"])
+    statement = "SELECT user_id FROM current_users UNION ALL SELECT user_id FROM level_history"
+    main(["sql", roots[1], statement, "--save", str(tmp_path / "accounts")])
+    assert_same_rows(spark.read.parquet(str(tmp_path / "accounts")), [("1",), ("2",)] * 2)
+    assert_same_rows(spark.read.parquet(f"{roots[1]}/start_times.parquet").select("month"), [(11,), (12,)])
+
+
+def test_appending_a_month_again_takes_the_files_that_came_since(spark, roots):
+    def append(month="2018-12"):
+        main(["append", *roots, month, "--loaded", "2018-11"])
+        return spark.read.parquet(f"{roots[1]}/songplays.parquet").where("songplay_id > 2").select("songplay_id", "user_id")
+
+    main(["load", *roots, "--months", "2018-11", "--tables", "songplays"])
+    assert_same_rows(append(), [(3, "2")])
+    next_day, resent = Path(roots[0], "log_data/2018/12/b.json"), event_json(userid="2", ts=at("2018-12-05 12:00"))
+    write_lines(next_day, resent, event_json(userid="3"))
+    assert run_interrupted(append, after_writes=3)
+    write_lines(next_day.with_name("c.json"), event_json(userid="3"), event_json(userid="4"))
+    assert_same_rows(append(), [(3, "2"), (4, "3"), (5, "4")])
+
+    files = data_files(roots[1])
+    append()
+    assert data_files(roots[1]) == files
+    write_lines(next_day, resent)
+    for month, reason in (("2018-12", "Changed since"), ("2018-11", "loaded whole")):
+        with pytest.raises(ValueError, match=reason):
+            append(month)
+
+
+def test_nightly_loads_exports_and_a_full_load_after_an_erasure(spark, roots, tmp_path, capsys):
+    # The secret is made up for the test.
+    (tmp_path / "secret").write_text("not a real secret")
+    main(["load-new", *roots])
+    main(["export", roots[1], str(tmp_path / "secret"), "--min-listeners", "2"])
+    assert_same_rows(spark.read.parquet(f"{roots[1]}/masked_songplays.parquet").select("place"), [("Town",)] * 4)
+    main(["stream", "plays", *roots])
+    main(["erase", *roots])
+    assert f"not erased: {roots[1]}/plays.parquet" in capsys.readouterr().out
+    main(["load", *roots, "--tables", "songplays", "--overwrite"])
+    assert_same_rows(spark.read.parquet(f"{roots[1]}/songplays.parquet").select("user_id"), [*[("1",)] * 3, (None,)])
+    with pytest.raises(SystemExit, match="Another load"):
+        main(["load-new", *roots])
 
 
 def test_quarantine_names_file_and_line(spark, roots, capsys):

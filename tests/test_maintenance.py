@@ -14,6 +14,7 @@ from playmart.maintenance.late_songs import LateSongs
 from playmart.maintenance.level_history import LevelHistory
 from playmart.plans import load, star
 from playmart.plans.events import plays_of
+from playmart.sources.layers import LayeredTable
 from playmart.sources.tables import StoredTable
 from tests.comparing import assert_same_rows, data_files, defined_rows, duck
 from tests.interrupting import Interruption, run_interrupted, run_with_failures
@@ -86,7 +87,7 @@ def test_reloading_keeps_the_neighbours_in_shared_folders(spark, stored_facts, c
     log = log_of(spark, [JANUARY, *events, events[1], MARCH])
 
     def staleness():
-        return facts.stale_months(table.read(), log, catalog).select("month", "missing_facts", "surplus_facts")
+        return facts.stale_months(table, log, catalog).select("month", "missing_facts", "surplus_facts")
 
     assert_same_rows(staleness(), [(1, 0, 0), (2, 0, 0), (3, 1, 1), (4, 0, 0)])
     run_with_failures(lambda: facts.reload_month(table, log, catalog, 2019, 3))
@@ -128,7 +129,7 @@ def test_a_late_play_never_replaces_a_newer_one_and_merging_again_changes_nothin
     expected = [("1", "free", "unchanged"), ("2", None, "updated"), ("3", "paid", "inserted")]
     assert_same_rows(first.select("user_id", "level", "outcome"), expected)
     assert {row.outcome for row in again.collect()} == {"unchanged"}
-    assert_same_rows(StoredTable(spark, tmp_path, upserts.CURRENT_USERS.layout).read(), first.drop("outcome"))
+    assert_same_rows(LayeredTable(spark, tmp_path, upserts.CURRENT_USERS.layout).read(), first.drop("outcome"))
 
 
 def test_catalog_deliveries_may_be_merged_out_of_order(spark, tmp_path, catalog):
@@ -139,6 +140,29 @@ def test_catalog_deliveries_may_be_merged_out_of_order(spark, tmp_path, catalog)
     assert_same_rows(merged.select("title", "outcome"), [("Newest", "unchanged")])
 
 
+def test_a_delivery_writes_only_the_accounts_that_it_changes(spark, tmp_path):
+    def written_by(job):
+        before = data_files(tmp_path)
+        job()
+        assert before.items() <= data_files(tmp_path).items()
+        tables = ((file, pq.ParquetFile(tmp_path / file).read()) for file in data_files(tmp_path).keys() - before)
+        return Counter((file.split(".")[0], user) for file, rows in tables for user in rows["user_id"].to_pylist())
+
+    log = log_of(spark, [event(userid=str(number)) for number in range(50)])
+    delivery = log_of(spark, [event(userid="1"), {**MARCH, "userid": "2"}, event(userid="3", ts=7, level="paid")])
+    history = LevelHistory(spark, tmp_path)
+    history.store(log)
+    upserts.CURRENT_USERS.store(tmp_path, upserts.user_versions(plays_of(log)))
+    versions = upserts.user_versions(plays_of(delivery))
+    assert written_by(lambda: upserts.CURRENT_USERS.merge(tmp_path, versions)) == {("current_users", "2"): 1}
+
+    # The stored month is corrupted on purpose: a time near 0 must not make the merge read it.
+    for file in data_files(history.sightings.path):
+        Path(history.sightings.path, file).write_bytes(b"unreadable")
+    written = written_by(lambda: history.merge(delivery.where("userid != '1'")))
+    assert written == {("level_history", "3"): 2, ("level_sightings", "2"): 1, ("level_sightings", "3"): 1}
+
+
 def test_start_times_are_added_once(spark, tmp_path):
     table = StoredTable(spark, tmp_path, upserts.START_TIMES)
     upserts.store_start_times(table, plays_of(log_of(spark, [JANUARY, JANUARY])))
@@ -165,11 +189,14 @@ def test_late_events_split_periods_across_several_deliveries(spark, tmp_path):
 def test_no_file_keeps_an_erased_value(spark, tmp_path, catalog):
     leaver = {"userid": "gone", "lastname": "gone", "location": "gone", "useragent": "gone"}
     log = log_of(spark, [JANUARY, MARCH, {**MARCH, **leaver}, event(userid="gone", page="CloseAccount", ts=None)])
-    users, songplays = load.store_tables(spark, tmp_path, ["users", "songplays"], catalog=catalog, log=log).values()
+    songplays = load.store_tables(spark, tmp_path, ["users", "songplays"], catalog=catalog, log=log)["songplays"]
+    for delivery in (log, log.withColumns({"ts": F.col("ts") + 1, "level": F.lit("paid")})):
+        upserts.CURRENT_USERS.merge(tmp_path, upserts.user_versions(plays_of(delivery)))
+        LevelHistory(spark, tmp_path).merge(delivery)
     january = data_files(Path(songplays.path, "year=2019/month=1"))
 
     def erase():
-        erasure.erase_accounts(users, songplays, erasure.closed_accounts(log))
+        erasure.erase_accounts(tmp_path, erasure.closed_accounts(log))
 
     assert run_interrupted(erase, after_writes=2)
     erase()
@@ -178,6 +205,16 @@ def test_no_file_keeps_an_erased_value(spark, tmp_path, catalog):
     assert data_files(Path(songplays.path, "year=2019/month=1")) == january
 
 
+def test_an_erasure_makes_no_month_stale_and_outlasts_reloads_and_appends(spark, stored_facts, catalog):
+    leaver = {**MARCH, "userid": "gone"}
+    table, log = stored_facts(MARCH, leaver), log_of(spark, [MARCH, leaver, event(userid="gone", page="CloseAccount")])
+    erasure.erase_accounts(table.root, erasure.closed_accounts(log))
+    assert_same_rows(facts.stale_months(table, log, catalog), [(2019, 3, 2, 2, 0, 0)])
+    facts.reload_month(table, log, catalog, 2019, 3)
+    facts.append_delivery(table, "late", log_of(spark, [{**JANUARY, "userid": "gone"}]), log, catalog)
+    assert_same_rows(table.read().select("month", "user_id", "location"), [(3, "1", "Town"), (3, None, None), (1, None, None)])
+
+
 @pytest.mark.parametrize("kind", ["typical", "odd", "empty"])
 def test_compaction_report(spark, request, kind):
     landing = request.getfixturevalue(f"{kind}_landing")
