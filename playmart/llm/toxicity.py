@@ -4,8 +4,9 @@ Abuse often names the people it attacks, so a plain classifier learns to flag ev
 each labelled sentence that names a group is paired with the same sentence about other groups, and any
 difference in their scores is penalized (counterfactual logit pairing; Garg et al., AIES 2019).
 
-The features are a text's distinct words and their first three to six letters, which carry over to other
-inflections. No weight is negative, so abuse cannot be hidden in any amount of harmless text.
+The features are a text's distinct words and their first three to seven letters, which carry over to other
+inflections, and whether any of these recurs within a passage. No weight is negative, so abuse cannot be
+hidden in any amount of harmless text.
 """
 
 from collections.abc import Iterator, Sequence
@@ -18,13 +19,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playmart.llm import paired_logistic
-from playmart.llm.arrays import owners
+from playmart.llm.arrays import owners, scramble
 from playmart.llm.identity_swaps import IDENTITY_TERMS, IdentitySwaps
 from playmart.llm.tasks import map_texts
 from playmart.llm.training import MAX_BYTES, MAX_ROWS, Indicators, labelled_sample, logistic
 from playmart.llm.words import SpanHasher, Words
 
-_STEM_LENGTHS = (3, 4, 5, 6)
+_STEM_LENGTHS = range(3, 8)
+_PASSAGE_WORDS = 500
 _FEATURE_BITS = 31
 _SENTENCE_END = r"[.!?\n]+"
 _CHANGES = pa.list_(pa.struct({"lost": pa.list_(pa.int32()), "gained": pa.list_(pa.int32()), "share": pa.float64()}))
@@ -81,15 +83,25 @@ def drop_toxic(documents: DataFrame, model: ToxicityModel, threshold: float = 0.
 
 def _features(texts: pa.StringArray) -> Indicators:
     words = Words.of(texts)
-    hash_spans, text_of_word, lengths = SpanHasher(words.codes), owners(words.bounds), words.ends - words.starts
+    stem, word = _stems(words)
+    text = owners(words.bounds)[word]
+    recurs = np.flatnonzero((stem[1:] == stem[:-1]) & (text[1:] == text[:-1]) & (np.diff(word) <= _PASSAGE_WORDS))
+    rows, hashes = np.concatenate([text, text[recurs]]), np.concatenate([stem, scramble(stem[recurs])])
+    return Indicators.of(rows, hashes, len(texts), _FEATURE_BITS)
+
+
+def _stems(words: Words) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes of all words and of their beginnings, with the number of the word, sorted by both."""
+    hash_spans, lengths = SpanHasher(words.codes), words.ends - words.starts
     # The complement sets a whole word apart from the same letters at the start of a longer one.
-    rows, hashes = [text_of_word], [~hash_spans(words.starts, words.ends)]
+    numbers, hashes = [np.arange(len(lengths))], [~hash_spans(words.starts, words.ends)]
     for length in _STEM_LENGTHS:
-        long_enough = np.flatnonzero(lengths >= length)
-        starts = words.starts[long_enough]
-        rows.append(text_of_word[long_enough])
+        numbers.append(np.flatnonzero(lengths >= length))
+        starts = words.starts[numbers[-1]]
         hashes.append(hash_spans(starts, starts + length))
-    return Indicators.of(np.concatenate(rows), np.concatenate(hashes), len(texts), _FEATURE_BITS)
+    low_half = np.uint64((1 << 32) - 1)
+    packed = np.sort(np.concatenate(hashes) & ~low_half | np.concatenate(numbers).view(np.uint64))
+    return packed & ~low_half, (packed & low_half).view(np.int64)
 
 
 def _renumbered(matrix: Indicators, features: np.ndarray) -> Indicators:
@@ -103,8 +115,6 @@ def _changes_by_swaps(sample: DataFrame, swaps: IdentitySwaps) -> pa.Table:
     """The distinct sets of features that swaps make sentences lose and gain, and for how many `sentences`."""
 
     def changes(sentence: str) -> Iterator[tuple[np.ndarray, np.ndarray, float]]:
-        # A word counts once, so even a text without any full stop makes short counterfactuals.
-        sentence = " ".join(dict.fromkeys(sentence.split(" ")))
         if others := list(swaps.counterfactuals(sentence)):
             before = _features(pa.array([sentence])).columns
             for other in others:
@@ -112,8 +122,15 @@ def _changes_by_swaps(sample: DataFrame, swaps: IdentitySwaps) -> pa.Table:
                 yield np.setdiff1d(before, after, True), np.setdiff1d(after, before, True), 1 / len(others)
 
     def changes_of_all(sentences: pa.StringArray) -> pa.ListArray:
-        return pa.array([list(changes(sentence)) for sentence in Words.of(sentences).joined()], _CHANGES)
+        passages = map(_passages, Words.of(sentences).joined())
+        return pa.array([[change for part in parts for change in changes(part)] for parts in passages], _CHANGES)
 
     sentences = sample.select(F.explode(F.split("text", _SENTENCE_END)).alias("text"))
     found = map_texts(changes_of_all, "array<struct<lost: array<int>, gained: array<int>, share: double>>")
     return sentences.select(F.inline(found)).groupBy("lost", "gained").agg(F.sum("share").alias("sentences")).toArrow()
+
+
+def _passages(sentence: str) -> Iterator[str]:
+    """A text without any full stop is one long sentence, which would be costly to repeat for every swap."""
+    words = sentence.split(" ")
+    return (" ".join(words[start : start + _PASSAGE_WORDS]) for start in range(0, len(words), _PASSAGE_WORDS))
