@@ -43,7 +43,7 @@ class QualityModel:
 def fit_quality(
     documents: DataFrame,
     labels: DataFrame,
-    cost: float = 0.05,
+    cost: float = 0.02,
     min_evidence: float = 20.0,
     max_rows: int = MAX_ROWS,
     max_bytes: int = MAX_BYTES,
