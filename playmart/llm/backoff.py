@@ -23,8 +23,9 @@ from pyspark.sql import functions as F
 
 from playmart.llm import varints
 from playmart.llm.arrays import offsets_of, owners, run_offsets
-from playmart.llm.tasks import MEGABYTE, ship_package, text_blocks, text_or_empty
+from playmart.llm.tasks import MEGABYTE, text_blocks, text_or_empty
 from playmart.llm.words import Words, ngram_hashes, word_hashes
+from playmart.sources.task_side import ship_package
 from playmart.sources.workspace import shuffle_tasks
 
 # A partition holds about a million n-grams and tells them apart by this many bits of their hashes. So one

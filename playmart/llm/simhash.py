@@ -18,11 +18,12 @@ from xxhash import xxh64_intdigest
 
 from playmart.llm.arrays import run_offsets
 from playmart.llm.bit_slices import bits_of, close_pairs, from_bits
-from playmart.llm.tasks import map_texts, ship_package
+from playmart.llm.tasks import map_texts
 from playmart.llm.verdicts import row_key, with_verdicts
 from playmart.operators.components import connected_components
 from playmart.operators.joins import skew_join
 from playmart.operators.ranking import first_per_group
+from playmart.sources.task_side import ship_package
 from playmart.sources.workspace import materialize, materialize_and_measure, shuffle_tasks
 
 _SEED = 42
@@ -63,7 +64,7 @@ def drop_near_duplicates(documents: DataFrame, shingle_words: int = 3, radius: i
 def link_fingerprints(fingerprints: DataFrame, radius: int = 2, max_bucket: int = 4096) -> DataFrame:
     """Links (`source`, `target`) that connect the distinct values of `fingerprint` as all close pairs would.
 
-    Each bucket gives a spanning forest rather than its pairs, so there are a few links per value at most.
+    A bucket links each value to one leader of those it is connected with, so there are few links per value.
     """
     if not 0 <= radius <= _MAX_RADIUS:
         raise ValueError(f"The radius must be from 0 to {_MAX_RADIUS} bits")

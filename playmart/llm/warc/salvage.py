@@ -15,10 +15,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from playmart.llm.tasks import MEGABYTE, ship_package
+from playmart.llm.tasks import MEGABYTE
 from playmart.llm.warc.records import VERSION_LINE, Damaged, Record, digest_in_hex, parse_record
-from playmart.llm.warc.storage import FileWindow, locate
+from playmart.llm.warc.storage import FileWindow
 from playmart.sources.files import escape_glob
+from playmart.sources.task_side import locate, ship_package
 
 MAX_RECORD_BYTES = 1024 * MEGABYTE
 

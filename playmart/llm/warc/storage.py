@@ -1,9 +1,8 @@
-"""Reaching archive files from inside a task, so that none has to fit into memory."""
+"""Reading an archive file piece by piece, so that it need not fit into memory."""
 
 import re
 
 from pyarrow import NativeFile
-from pyarrow.fs import FileSystem
 
 from playmart.llm.tasks import MEGABYTE
 
@@ -12,11 +11,6 @@ _SEARCH_STEP = 1 << 16
 _LONGEST_MARK = 16
 
 
-def locate(uri: str) -> tuple[FileSystem, str]:
-    """Arrow's file system and path for a URI as Hadoop writes it."""
-    return FileSystem.from_uri(re.sub("^s3[an]:", "s3:", uri))
-
-
 class FileWindow:
     """Random access to a file, of which a few megabytes around the last read are kept."""
 

@@ -12,11 +12,11 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playmart.llm.tasks import MEGABYTE, ship_package, text_or_empty
+from playmart.llm.tasks import MEGABYTE, text_or_empty
 from playmart.llm.warc.records import format_record, labelled_sha1
-from playmart.llm.warc.storage import locate
 from playmart.operators.joins import skew_join
 from playmart.sources.files import Location
+from playmart.sources.task_side import locate, ship_package
 from playmart.sources.workspace import materialize
 
 # The standard's name for a revisit whose payload equals that of an earlier record.
@@ -44,8 +44,7 @@ def write_archives(
     if target.exists():
         raise FileExistsError(folder)
     ship_package(pages.sparkSession)
-    target.file_system.mkdirs(target.path)
-    uri = target.file_system.resolvePath(target.path).toUri().toASCIIString()
+    uri = target.make_folder().resolved_uri()
     date = (captured_at or datetime.now()).astimezone(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
