@@ -27,10 +27,11 @@ def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 def remove_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Leave each long line that five documents or more share in the last of them, and bring `n_chars` up to date."""
-    cleaned = dedup_lines(docs, keep="last").select("document.*")
-    if "n_chars" not in docs.columns:
-        return cleaned
-    return cleaned.withColumn("n_chars", F.length("text").cast("long"))
+    document = F.col("document")
+    if "n_chars" in docs.columns:
+        length = F.length("document.text").cast(docs.schema["n_chars"].dataType)
+        document = F.when(F.col("n_dropped") > 0, document.withField("n_chars", length)).otherwise(document)
+    return dedup_lines(docs, keep="last").select(document.alias("document")).select("document.*")
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
