@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from playmart.llm.arrays import from_lists, run_offsets
 
-# A matrix product rounds differently from place to place. Whatever it puts this close to a winner is
+# A matrix product's rounding differs from place to place. Whatever it puts this close to a winner is
 # scored again in a fixed order of operations, so that equal vectors tie.
 _ROUNDING = 1e-12
 _CELLS_AT_ONCE = 1 << 20

@@ -31,7 +31,9 @@ class Pairs:
     strength: np.ndarray
 
 
-def fit(features: Indicators, labels: np.ndarray, pairs: Pairs, n_columns: int, sparsity: float) -> tuple[np.ndarray, float]:
+def fit(
+    features: Indicators, labels: np.ndarray, pairs: Pairs, n_columns: int, sparsity: float
+) -> tuple[np.ndarray, float]:
     """A weight for each column, and the intercept."""
     problem = _Problem(features, labels, pairs, n_columns, sparsity)
     working = np.empty(0, np.int64)

@@ -46,7 +46,7 @@ class PieceIndex:
         self._automaton.make_automaton()
 
     def search(self, texts: list[str]) -> list[dict[int, tuple[int, str]]]:
-        """For each text, the items that it holds by their number, with the distance and the passage of the best copy."""
+        """For each text, the items that it holds by their number, with the best copy's distance and passage."""
         joined = "\n".join(texts)
         offsets = offsets_of([len(text) + 1 for text in texts])
         alignments: dict[tuple[int, int], set[int]] = {}

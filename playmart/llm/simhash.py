@@ -102,7 +102,8 @@ def _grouped(documents: DataFrame, shingle_words: int, radius: int) -> tuple[Dat
     fingerprint = map_texts(lambda texts: fingerprints_of(texts, shingle_words), "long")
     fingerprints = materialize(documents.select(row_key(), fingerprint.alias("fingerprint")))
     ids_first = F.struct(F.isnull("row_key.doc_id").alias("unnamed"), "row_key")
-    distinct = materialize(fingerprints.groupBy("fingerprint").agg(F.min(ids_first).alias("first"), F.count("*").alias("rows")))
+    copies = fingerprints.groupBy("fingerprint")
+    distinct = materialize(copies.agg(F.min(ids_first).alias("first"), F.count("*").alias("rows")))
 
     roots = connected_components(link_fingerprints(distinct.select("fingerprint"), radius)).toDF("fingerprint", "root")
     rooted = distinct.join(roots, "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint"))

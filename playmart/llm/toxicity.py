@@ -116,9 +116,9 @@ def _changes_by_swaps(sample: DataFrame, swaps: IdentitySwaps) -> pa.Table:
 
     def changes(sentence: str) -> Iterator[tuple[np.ndarray, np.ndarray, float]]:
         if others := list(swaps.counterfactuals(sentence)):
-            before = _features(pa.array([sentence])).columns
-            for other in others:
-                after = _features(pa.array([other])).columns
+            versions = _features(pa.array([sentence, *others]))
+            before, *swapped = map(versions.row, range(len(versions)))
+            for after in swapped:
                 yield np.setdiff1d(before, after, True), np.setdiff1d(after, before, True), 1 / len(others)
 
     def changes_of_all(sentences: pa.StringArray) -> pa.ListArray:

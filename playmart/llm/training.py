@@ -111,6 +111,6 @@ def labelled_sample(documents: DataFrame, labels: DataFrame, max_rows: int, max_
         chosen.append(drawn.filter(np.cumsum(drawn["size"].to_numpy()) <= max_bytes // 2).drop_columns("size"))
         log_shares.append(log((len(chosen[-1]) + 1) / (totals[str(label)] + 1)))
 
-    lots = F.broadcast(documents.sparkSession.createDataFrame(pa.concat_tables(chosen).to_pandas(), "lot long, label int"))
-    rows = documents.select(row_key(), "text").join(lots, F.xxhash64("row_key") == F.col("lot"))
+    lots = documents.sparkSession.createDataFrame(pa.concat_tables(chosen), "lot long, label int")
+    rows = documents.select(row_key(), "text").join(F.broadcast(lots), F.xxhash64("row_key") == F.col("lot"))
     return LabelledSample(materialize(rows.drop("lot").distinct()), log_shares[0] - log_shares[1])

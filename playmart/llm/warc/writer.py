@@ -95,8 +95,8 @@ def _record(page: dict, date: str) -> bytes:
     }
     if not page["refers_to"]:
         return format_record(headers, http_head.encode() + payload)
-    reference = {"WARC-Profile": _IDENTICAL_PAYLOAD, "WARC-Refers-To": page["refers_to"]}
-    return format_record(headers | reference, http_head.encode())
+    original = {"WARC-Profile": _IDENTICAL_PAYLOAD, "WARC-Refers-To": page["refers_to"]}
+    return format_record(headers | original, http_head.encode())
 
 
 def _write_files(members: Iterator[bytes], uri: str, file_bytes: int) -> int:

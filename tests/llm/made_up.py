@@ -52,7 +52,7 @@ def documents(spark: SparkSession, rows: Iterable[tuple[int | None, str | None]]
 
 
 def labels(spark: SparkSession, values: Iterable[int]) -> DataFrame:
-    return spark.createDataFrame([(number, int(value)) for number, value in enumerate(values)], "doc_id long, label int")
+    return spark.createDataFrame(list(enumerate(map(int, values))), "doc_id long, label int")
 
 
 def write_corpus(folder: Path, **rows: Sequence[tuple]) -> str:
@@ -72,10 +72,10 @@ def odd_corpus() -> dict[str, list[tuple]]:
     vectors += [[chance.gauss(0, 1), chance.gauss(0, 1)] for _ in range(120)]
     htmls = [None, None, "", page, page, page, page[1:], page[1:], "WARC/1.1\r\n\r\n"]
     return {
-        "documents": [(number, text, None, "made up", text and len(text) or 0) for number, text in enumerate(texts)],
-        "labels": [(n, n % 2 if text else None, int(INSULTS[0] in text) if text else None) for n, text in enumerate(texts)],
+        "documents": [(number, text, None, "made up", len(text or "")) for number, text in enumerate(texts)],
+        "labels": [(n, n % 2, int(INSULTS[0] in text)) if text else (n, None, None) for n, text in enumerate(texts)],
         "benchmark": [(0, item), (1, None), (2, "")],
-        "pages": [(number, [None, "http://example.org/a b\r\né"][number % 2], html) for number, html in enumerate(htmls)],
+        "pages": [(n, [None, "http://example.org/a b\r\né"][n % 2], html) for n, html in enumerate(htmls)],
         "embeddings": list(enumerate(vectors)),
     }
 

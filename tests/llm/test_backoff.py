@@ -53,7 +53,7 @@ def odd_rows(seed: int) -> list[tuple]:
 def test_each_document_is_scored_by_all_the_others(spark, order):
     distinct = {(doc_id, words_of(text)) for doc_id, text in odd_rows(1)}
     counts = ngram_counts([words for _, words in distinct], order)
-    expected = [(doc_id, *brute_force(words, counts, ngram_counts([words], order), order)) for doc_id, words in distinct]
+    expected = [(doc_id, *brute_force(own, counts, ngram_counts([own], order), order)) for doc_id, own in distinct]
     assert_same_rows(backoff_scores(made_up.documents(spark, odd_rows(1)), order=order, block_bytes=9000), expected)
 
 

@@ -4,6 +4,7 @@ import hashlib
 import json
 import random
 import sys
+from unittest.mock import patch
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -58,7 +59,7 @@ def test_tricky_texts(library, vocabulary, texts):
 
 def test_characters_from_all_of_unicode(library, vocabulary):
     characters = [chr(code) for code in range(0, sys.maxunicode, 61) if not 0xD800 <= code < 0xE000]
-    assert_like_the_library(library, vocabulary, [f"a{character}'s 1{character}  {character}" for character in characters])
+    assert_like_the_library(library, vocabulary, [f"a{each}'s 1{each}  {each}" for each in characters])
 
 
 def test_huge_pre_tokens_and_special_strings_across_texts(library, vocabulary):
@@ -80,11 +81,11 @@ def test_a_vocabulary_string_that_merges_otherwise_gets_no_shortcut(tmp_path):
     assert counter.count(pa.array(["abc", "ab"])).to_pylist() == [len(tokenizer.encode("abc")), 1] == [2, 1]
 
 
-def test_whole_tokens_are_not_merged(monkeypatch):
-    counter, merge, merged = token_counter(default_tokenizer()), counts.merge, []
-    monkeypatch.setattr(counts, "merge", lambda pieces, *rest: merged.extend(pieces.to_pylist()) or merge(pieces, *rest))
-    counter.count(pa.array(["the house of zxqv<|endoftext|>"]))
-    assert merged == [b" zxqv"]
+def test_whole_tokens_are_not_merged():
+    counter = token_counter(default_tokenizer())
+    with patch.object(counts, "merge", wraps=counts.merge) as merge:
+        counter.count(pa.array(["the house of zxqv<|endoftext|>"]))
+    assert [call.args[0].to_pylist() for call in merge.call_args_list] == [[b" zxqv"]]
 
 
 def test_other_kinds_of_tokenizer_are_refused(tmp_path):
@@ -100,7 +101,7 @@ def test_other_kinds_of_tokenizer_are_refused(tmp_path):
 def test_odd_rows_without_a_shuffle(spark, library):
     rows = [*enumerate(made_up.ODD_TEXTS), (None, "no id"), (1, "twice"), (1, "twice"), (2, "very long " * 800_000)]
     documents, path = made_up.documents(spark, rows), default_tokenizer()
-    expected = [(doc_id, text or "", ids) for (doc_id, text), ids in zip(rows, library_ids(library, [t for _, t in rows]))]
+    expected = [(doc_id, text or "", *library_ids(library, [text])) for doc_id, text in rows]
     encoded, counted = encode(documents, path), count_tokens(documents, path)
     assert_same_rows(encoded, [(doc_id, ids) for doc_id, _, ids in expected])
     assert_same_rows(decode(encoded, path), [(doc_id, text) for doc_id, text, _ in expected])

@@ -19,6 +19,10 @@ from tests.comparing import assert_same_rows, plan_of
 from tests.llm import made_up
 
 
+def is_held_out(doc_id: int) -> bool:
+    return zlib.crc32(str(doc_id).encode()) % 5 == 0
+
+
 def indicators(matrix: np.ndarray) -> Indicators:
     rows, columns = np.nonzero(matrix)
     return Indicators(columns, np.searchsorted(rows, np.arange(len(matrix) + 1)))
@@ -41,12 +45,14 @@ def biased_examples(chance: random.Random) -> list[tuple[str, int]]:
     return examples
 
 
-@pytest.mark.parametrize("query, label, threshold", [("toxicity_scores", "toxic", 0.5), ("quality_scores", "quality", 0.3)])
+@pytest.mark.parametrize(
+    "query, label, threshold", [("toxicity_scores", "toxic", 0.5), ("quality_scores", "quality", 0.3)]
+)
 def test_held_out_accuracy_in_both_classes(spark, large_corpus, query, label, threshold):
     scores = getattr(queries, query)(spark, large_corpus).toPandas()
     assert scores.doc_id.is_unique and len(scores) == read_table(spark, large_corpus, "documents").count()
     assert scores.score.between(0, 1).all() and (scores.predicted == (scores.score >= threshold)).all()
-    assert scores.held_out.tolist() == [zlib.crc32(str(doc_id).encode()) % 5 == 0 for doc_id in scores.doc_id]
+    assert scores.held_out.tolist() == [is_held_out(doc_id) for doc_id in scores.doc_id]
     held_out = scores[scores.held_out].merge(read_table(spark, large_corpus, "labels").toPandas())
     is_right = held_out.predicted == held_out[label]
     assert is_right.mean() >= 0.98 and is_right.groupby(held_out[label]).mean().min() >= 0.87
@@ -55,7 +61,7 @@ def test_held_out_accuracy_in_both_classes(spark, large_corpus, query, label, th
 @pytest.mark.parametrize("query", [queries.toxicity_scores, queries.quality_scores])
 def test_held_out_labels_change_no_score(spark, odd_corpus, tmp_path, query):
     tables = made_up.odd_corpus()
-    tables["labels"] = [row if zlib.crc32(str(row[0]).encode()) % 5 else (row[0], 1, 1) for row in tables["labels"][::-1]]
+    tables["labels"] = [(row[0], 1, 1) if is_held_out(row[0]) else row for row in tables["labels"][::-1]]
     assert_same_rows(query(spark, made_up.write_corpus(tmp_path, **tables)), query(spark, odd_corpus))
 
 

@@ -1,5 +1,7 @@
 """The neighbour search finds what brute force finds, while probing few of its balanced lists."""
 
+from itertools import product
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -31,7 +33,7 @@ def recall_of(found: DataFrame, vectors: np.ndarray) -> float:
     """Also checks that every fiftieth vector has five neighbours, in order and with their exact cosines."""
     vectors, rows = vectors.astype(float), found.toPandas().sort_values(["query_id", "rank"])
     norms, hits = np.linalg.norm(vectors, axis=1), []
-    assert rows[["query_id", "rank"]].values.tolist() == [[q, rank] for q in range(0, len(vectors), 50) for rank in range(1, 6)]
+    assert list(zip(rows.query_id, rows["rank"])) == list(product(range(0, len(vectors), 50), range(1, 6)))
     for query, answers in rows.groupby("query_id"):
         cosines = (vectors * vectors[query]).sum(axis=1) / (norms * norms[query])
         cosines[query] = -np.inf

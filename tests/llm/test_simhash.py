@@ -40,7 +40,8 @@ def brute_force(rows: list[tuple]) -> list[tuple]:
     prints = [(doc_id, fingerprint_of(text)) for doc_id, text in rows]
     values = {value for _, value in prints}
     root = smallest_reachable(values, all_close_pairs(values, 2))
-    names = {root[value]: doc_id for doc_id, value in sorted((row for row in prints if row[0] is not None), reverse=True)}
+    named = [row for row in prints if row[0] is not None]
+    names = {root[value]: doc_id for doc_id, value in sorted(named, reverse=True)}
     return [(doc_id, value, names.get(root[value])) for doc_id, value in prints]
 
 
@@ -57,9 +58,10 @@ def odd_rows() -> list[tuple]:
     chance = random.Random(5)
     base, alone = made_up.prose(chance, 400), made_up.prose(chance, 50)
     texts = [*made_up.ODD_TEXTS, "TWO\twords", *[base] * 30, "a very long text " * 20_000]
-    texts += [made_up.with_word(chance, base, "edit") for _ in range(60)] + [made_up.prose(chance, 40) for _ in range(20)]
+    texts += [made_up.with_word(chance, base, "edit") for _ in range(60)]
+    texts += [made_up.prose(chance, 40) for _ in range(20)]
     rows = list(zip(chance.sample(range(-20, 500), len(texts)), texts))
-    return [*rows, *[(600, alone)] * 3, (600, "another text"), (None, base), (None, "no id at all"), (None, "NO id at all")]
+    return [*rows, *[(600, alone)] * 3, (600, "another text"), (None, base), (None, "no id"), (None, "NO id")]
 
 
 @pytest.mark.parametrize("radius", [0, 1, 2, 3, 4, 7, 8])
@@ -74,7 +76,7 @@ def test_bit_sliced_comparison_finds_exactly_the_close_pairs_of_each_bucket(radi
 def test_splitting_crowded_buckets_loses_no_link(spark, radius, max_bucket):
     values = set(clustered_values(random.Random(7), 900))
     rows = spark.createDataFrame(pa.table({"fingerprint": np.array(list(values), np.uint64).view(np.int64)}))
-    links = [(source % 2**64, target % 2**64) for source, target in link_fingerprints(rows, radius, max_bucket).collect()]
+    links = [[end % 2**64 for end in link] for link in link_fingerprints(rows, radius, max_bucket).collect()]
     assert smallest_reachable(values, links) == smallest_reachable(values, all_close_pairs(values, radius))
 
 
@@ -94,6 +96,7 @@ def test_one_row_of_each_group_stays(spark):
 
 def test_query_on_a_whole_table(spark, typical_corpus):
     table = pq.read_table(f"{typical_corpus}/documents.parquet").to_pydict()
-    expected = [(doc_id, f"{value:016x}", group) for doc_id, value, group in brute_force(zip(table["doc_id"], table["text"]))]
+    rows = zip(table["doc_id"], table["text"])
+    expected = [(doc_id, f"{value:016x}", group) for doc_id, value, group in brute_force(rows)]
     assert len({group for *_, group in expected}) < len({value for _, value, _ in expected}) < len(expected)
     assert_same_rows(queries.simhash_groups(spark, typical_corpus), expected)

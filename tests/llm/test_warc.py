@@ -83,9 +83,11 @@ def test_unusual_files():
 def test_odd_pages_come_back_with_one_copy_of_each_large_payload(spark, tmp_path, no_broadcasts):
     hot, small, huge = "é" * 500, "x" * 999, "long page " * 900_000
     rows = [(number, "http://example.org/", hot) for number in range(-1, 90)]
-    rows += [(89, None, hot), (None, "", hot), (100, "a b\r\nX: é", None), (101, "", small), (102, "", small), (103, "", huge)]
+    rows += [(89, None, hot), (None, "", hot), (100, "a b\r\nX: é", None)]
+    rows += [(101, "", small), (102, "", small), (103, "", huge)]
     pages, folder = made_up.with_clashing_columns(spark.createDataFrame(rows, PAGES)), str(tmp_path / "my [crawl] é%20")
-    assert write_archives(pages, folder, captured_at=datetime(2020, 1, 2, tzinfo=timezone.utc), file_bytes=2000) == len(rows)
+    captured_at = datetime(2020, 1, 2, tzinfo=timezone.utc)
+    assert write_archives(pages, folder, captured_at=captured_at, file_bytes=2000) == len(rows)
 
     found = read_archives(spark, folder)
     expected = []
@@ -93,8 +95,8 @@ def test_odd_pages_come_back_with_one_copy_of_each_large_payload(spark, tmp_path
         payload, revisits = (html or "").encode(), html == hot and page_id != 89
         stored = ("revisit", 89, b"") if revisits else ("response", None, payload)
         expected.append((page_id, hashlib.sha1(payload).hexdigest(), *stored))
-    read_back = found.select(page_id_of("record_id"), "payload_digest", "record_type", page_id_of("refers_to"), "payload")
-    assert_same_rows(read_back, expected)
+    columns = page_id_of("record_id"), "payload_digest", "record_type", page_id_of("refers_to"), "payload"
+    assert_same_rows(found.select(*columns), expected)
     headers = found.where(page_id_of("record_id") == 100).first().headers
     assert (headers["warc-target-uri"], headers["warc-date"]) == ("a%20b%0D%0AX:%20%C3%A9", "2020-01-02T00:00:00Z")
     assert found.select("refers_to").dropna().subtract(found.select("record_id")).isEmpty()
