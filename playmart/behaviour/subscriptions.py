@@ -62,7 +62,8 @@ def _subscription_ages(periods: DataFrame, log: DataFrame) -> DataFrame:
     closings = events.where(is_closing()).select("user_id", "ts", F.col("ts").alias("closing")).distinct()
     timeline = materialize(union_all(upgrades.select("user_id", "ts", "valid_to"), closings))
     day, closed_at = clock.floor_to(F.col("ts"), clock.DAY_MS), following(F.col("closing"))
-    started = with_running(timeline, ["user_id"], ["ts", "closing"], day, closed_at=closed_at).where(F.isnull("closing"))
+    walked = with_running(timeline, ["user_id"], ["ts", "closing"], day, closed_at=closed_at)
+    started = walked.where(F.isnull("closing"))
 
     last_seen = events.groupBy("user_id").agg(F.max("ts").alias("last_seen"))
     end = F.least("valid_to", "closed_at")

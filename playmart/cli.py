@@ -130,7 +130,8 @@ def _redact(spark: SparkSession, options: Namespace) -> None:
 def _export(spark: SparkSession, options: Namespace) -> None:
     """Store an extract of the facts with pseudonyms for the accounts, and without places that few of them share."""
     secret, songplays = options.secret_file.read_bytes(), _songplays(spark, options).read()
-    _name_tables({"extract": export_masked(options.output_root, songplays, secret, options.min_listeners, options.mode)})
+    extract = export_masked(options.output_root, songplays, secret, options.min_listeners, options.mode)
+    _name_tables({"extract": extract})
 
 
 def _compact(spark: SparkSession, options: Namespace) -> None:

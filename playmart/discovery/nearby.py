@@ -26,8 +26,8 @@ def nearby_artists(artists: DataFrame, size: int = 10) -> DataFrame:
     homes = materialize(artists.dropna(subset=["latitude", "longitude"]).select("artist_id", spot.alias("spot")))
     # A list is made per spot, one longer since an artist is in that of its own. No more from one spot can be in any.
     wanted = size + 1
-    rivals = top_per_group(homes, ["spot"], ["artist_id"], wanted).drop("position")
-    numbered = number_rows(rivals.withColumn("curve", _place_on_curve("spot")), ["curve", "spot", "artist_id"], "number")
+    rivals = top_per_group(homes, ["spot"], ["artist_id"], wanted).withColumn("curve", _place_on_curve("spot"))
+    numbered = number_rows(rivals, ["curve", "spot", "artist_id"], "number")
 
     balls, found = materialize_and_measure(_balls(numbered, wanted), widths=F.collect_set("width"))
     others = numbered.select(F.col("artist_id").alias("other_artist_id"), F.col("spot").alias("other_spot"))
@@ -40,7 +40,8 @@ def nearby_artists(artists: DataFrame, size: int = 10) -> DataFrame:
     pairs = skew_join(materialize(filed), materialize(balls), ["width", "cell0", "cell1", "cell2"])
     lists = materialize(top_per_group(pairs.select("spot", "other_artist_id", _metres()), ["spot"], _ORDER, wanted))
     listed = skew_join(homes, lists, ["spot"], partners=wanted).where(F.col("artist_id") != F.col("other_artist_id"))
-    return top_per_group(listed, ["artist_id"], _ORDER, size).select("artist_id", "position", "other_artist_id", "metres")
+    nearest = top_per_group(listed, ["artist_id"], _ORDER, size)
+    return nearest.select("artist_id", "position", "other_artist_id", "metres")
 
 
 def _balls(numbered: DataFrame, wanted: int) -> DataFrame:

@@ -65,7 +65,12 @@ def load_new_files(
 
 
 def append_month(
-    table: StoredTable, input_root: str, month: Month, loaded: Sequence[Month], catalog: DataFrame, zone: str = DEFAULT_ZONE
+    table: StoredTable,
+    input_root: str,
+    month: Month,
+    loaded: Sequence[Month],
+    catalog: DataFrame,
+    zone: str = DEFAULT_ZONE,
 ) -> None:
     """Append the facts of those log files of a month that no earlier call took.
 

@@ -5,7 +5,7 @@ import re
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playmart.functions.values import is_filled
@@ -47,8 +47,9 @@ def redact_log(spark: SparkSession, input_root: str, output_root: str) -> DataFr
     changes = materialize(closed.listed(objects).groupBy(*line).agg(F.collect_list("place").alias("places")))
     affected = skew_join(lines, materialize(changes.select("file_path").distinct()), ["file_path"], "left_semi")
     marked = affected.join(changes, line, "left")
-    redacted = F.arrow_udf(_redact_lines, "binary")(F.when(F.isnotnull("places"), F.col("line_text").cast("binary")), "places")
-    restore_files(marked.withColumn("line_text", F.coalesce(redacted.cast("string"), "line_text")), input_root)
+    chosen = F.when(F.isnotnull("places"), F.col("line_text").cast("binary"))
+    redacted = F.arrow_udf(_redact_lines, "binary")(chosen, "places").cast("string")
+    restore_files(marked.withColumn("line_text", F.coalesce(redacted, "line_text")), input_root)
 
     unchecked = StoredTable(spark, output_root, UNCHECKED_LINES)
     unchecked.write(objects.where("is_unparsable").select(*line).distinct(), "overwrite")
@@ -57,7 +58,8 @@ def redact_log(spark: SparkSession, input_root: str, output_root: str) -> DataFr
 
 def _objects(lines: DataFrame) -> DataFrame:
     """Each object with its `place` in its line and its `user_id`, and a row for each line that `is_unparsable`."""
-    listed = F.when(F.col("line_text").rlike(r"^\s*\["), F.col("line_text")).otherwise(F.format_string("[%s]", "line_text"))
+    text = F.col("line_text")
+    listed = F.when(text.rlike(r"^\s*\["), text).otherwise(F.concat(F.lit("["), text, F.lit("]")))
     parsed = F.from_json(listed, "array<map<string, string>>", _STANDARD_JSON)
     members = F.col("members")
     in_any_case = F.get(F.map_values(F.map_filter(members, lambda key, _: F.lower(key) == "userid")), 0)
@@ -74,7 +76,8 @@ def _objects(lines: DataFrame) -> DataFrame:
 def _redact_lines(lines: pa.Array, places: pa.Array) -> pa.Array:
     """Lines travel as bytes, so that even those that are not UTF-8 change nowhere else."""
     pairs = zip(lines.to_pylist(), places.to_pylist())
-    return pa.array([line and _redact(line.decode("latin-1"), chosen).encode("latin-1") for line, chosen in pairs], pa.binary())
+    texts = (line and _redact(line.decode("latin-1"), chosen) for line, chosen in pairs)
+    return pa.array([text and text.encode("latin-1") for text in texts], pa.binary())
 
 
 def _redact(line: str, places: list[int]) -> str:

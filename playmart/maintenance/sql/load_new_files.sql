@@ -8,7 +8,8 @@ SELECT * FROM {{activity_tables}} WHERE table_name <> 'songplays'
 UNION ALL BY NAME
 SELECT 'songplays' AS table_name, * FROM first_facts
 UNION ALL BY NAME
-SELECT 'songplays' AS table_name, * REPLACE (songplay_id + (SELECT count(*) FROM first_facts) AS songplay_id) FROM later_facts
+SELECT 'songplays' AS table_name, * REPLACE (songplay_id + (SELECT count(*) FROM first_facts) AS songplay_id)
+FROM later_facts
 UNION ALL BY NAME
 SELECT 'ledger' AS table_name, file_path, run, count(line_no) AS records
 FROM (SELECT DISTINCT file_path, run FROM all_lines WHERE regexp_full_match(file_path, 'log_data(/[^/]+){3}\.json'))

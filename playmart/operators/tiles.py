@@ -39,8 +39,8 @@ def top_jaccard(memberships: DataFrame, items: DataFrame, size: int, min_shared:
     parts = rows.parts(memberships, "row"), columns.parts(memberships, "column")
     tiles = skew_join(*parts, ["basket"], partners=columns.blocks).drop("basket").groupBy("row_block", "column_block")
     found = materialize(tiles.applyInArrow(search, "row long, column long, similarity double"))
-    named = add_lookups(found, (rows.names.toDF("row", "item"), ["row"]), (columns.names.toDF("column", "other"), ["column"]))
-    others = named.where(F.col("item") != F.col("other"))
+    names = (rows.names.toDF("row", "item"), ["row"]), (columns.names.toDF("column", "other"), ["column"])
+    others = add_lookups(found, *names).where(F.col("item") != F.col("other"))
     return top_per_group(others, ["item"], [F.desc("similarity"), "other"], size).select("item", "other")
 
 

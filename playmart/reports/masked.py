@@ -1,4 +1,4 @@
-"""An extract of the facts for outside analysts: pseudonyms instead of accounts, and no place that few listeners share."""
+"""An extract of the facts for outside analysts, with pseudonyms and without places that few listeners share."""
 
 import hmac
 
@@ -6,6 +6,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from playmart.functions.values import is_filled
 from playmart.operators.joins import skew_join
 from playmart.sources.tables import Layout, StoredTable
 from playmart.sources.workspace import materialize, temporary_steps
@@ -41,8 +42,8 @@ def export_masked(
     masked = placed.withColumns({"listener_token": _token(secret), "play_date": F.col("start_time").cast("date")})
     extract = materialize(masked.select(*MASKED_SONGPLAYS.columns))
 
-    audiences = extract.dropna(subset="place").groupBy("place", "place_kind").agg(F.count_distinct("listener_token").alias("size"))
-    if not audiences.where(F.col("size") < min_listeners).isEmpty():
+    audiences = extract.dropna(subset="place").groupBy("place", "place_kind")
+    if not audiences.agg((F.count_distinct("listener_token") < min_listeners).alias("few")).where("few").isEmpty():
         raise RuntimeError(f"The extract names a place with fewer than {min_listeners} listeners")
     table = StoredTable(facts.sparkSession, output_root, MASKED_SONGPLAYS)
     table.write(extract, mode)
@@ -53,8 +54,8 @@ def _places(facts: DataFrame, min_listeners: int) -> DataFrame:
     """The `place` and `place_kind` of each `location` that need not be hidden."""
 
     def shared(residents: DataFrame, column: str) -> DataFrame:
-        listeners = residents.groupBy(column).agg(F.count_distinct("user_id").alias("listeners"))
-        return materialize(listeners.where((F.col("listeners") >= min_listeners) & (F.col(column) != "")).select(column))
+        counted = residents.where(is_filled(column)).groupBy(column).agg(F.count_distinct("user_id").alias("listeners"))
+        return materialize(counted.where(F.col("listeners") >= min_listeners).select(column))
 
     region = F.trim(F.regexp_extract("location", r",([^,]*)\z", 1)).alias("region")
     residents = facts.select("location", F.nullif("user_id", F.lit("")).alias("user_id")).distinct()

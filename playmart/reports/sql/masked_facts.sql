@@ -8,7 +8,8 @@ in_towns AS (
     FROM facts
 ),
 in_regions AS (
-    SELECT *, region <> '' AND count(DISTINCT account) OVER (PARTITION BY is_town, region) >= 5 AS is_region FROM in_towns
+    SELECT *, region <> '' AND count(DISTINCT account) OVER (PARTITION BY is_town, region) >= 5 AS is_region
+    FROM in_towns
 )
 SELECT account, start_time::DATE AS play_date, level, song_id, artist_id,
        CASE WHEN is_town THEN location WHEN is_region THEN region END AS place,

@@ -109,8 +109,9 @@ def _write_files(lines: DataFrame, root: str) -> None:
     path = F.col("file_path")
     refusal = F.raise_error(F.concat(F.lit("Archived path leaves the input root: "), path))
     checked = lines.withColumn("file_path", F.when(~path.rlike(_LEAVES_ROOT), path).otherwise(refusal))
-    in_order = checked.sortWithinPartitions("file_path", "line_no").select("file_path", F.col("line_text").cast("binary"))
-    in_order.mapInArrow(write, "file_path string").write.format("noop").mode("append").save()
+    in_order = checked.sortWithinPartitions("file_path", "line_no")
+    as_bytes = in_order.select("file_path", F.col("line_text").cast("binary"))
+    as_bytes.mapInArrow(write, "file_path string").write.format("noop").mode("append").save()
 
 
 def _pieces_of_files(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, bytes]]:

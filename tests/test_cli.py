@@ -57,7 +57,8 @@ def test_merging_starts_its_tables_and_then_extends_them(spark, roots, tmp_path)
 def test_appending_a_month_again_takes_the_files_that_came_since(spark, roots):
     def append(month="2018-12"):
         main(["append", *roots, month, "--loaded", "2018-11"])
-        return spark.read.parquet(f"{roots[1]}/songplays.parquet").where("songplay_id > 2").select("songplay_id", "user_id")
+        facts = spark.read.parquet(f"{roots[1]}/songplays.parquet")
+        return facts.where("songplay_id > 2").select("songplay_id", "user_id")
 
     main(["load", *roots, "--months", "2018-11", "--tables", "songplays"])
     assert_same_rows(append(), [(3, "2")])

@@ -88,7 +88,7 @@ def test_nearby_artists_in_crowds_at_the_poles_and_across_the_date_line(spark, l
         lambda: (draw.choice([0.0, -0.0]), 0.0),
     ]
     homes = [draw.choice(places)() for _ in range(count)]
-    catalog = [record(artist_id=str(n), artist_latitude=home[0], artist_longitude=home[1]) for n, home in enumerate(homes)]
+    catalog = [record(artist_id=str(n), artist_latitude=y, artist_longitude=x) for n, (y, x) in enumerate(homes)]
     landing = write_landing(tmp_path, song_catalog=catalog)
     assert_meets_definition(queries.nearby_artists(spark, landing), landing, "nearby_artists")
 
@@ -116,9 +116,11 @@ def test_pagerank_with_artists_that_only_start_or_only_end_sessions(spark, large
 
 
 def test_stored_steps_do_not_pile_up_with_the_iterations(spark):
+    edges = spark.createDataFrame([(1, 2, 1), (2, 3, 1)], "source int, target int, weight int")
+
     def folders_left(iterations):
         before = len(list(Path(shared_root(spark)).iterdir()))
-        pagerank(spark.createDataFrame([(1, 2, 1), (2, 3, 1)], "source int, target int, weight int"), iterations).collect()
+        pagerank(edges, iterations).collect()
         return len(list(Path(shared_root(spark)).iterdir())) - before
 
     assert folders_left(1) == folders_left(5)

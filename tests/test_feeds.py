@@ -39,7 +39,7 @@ def test_quoted_non_numbers_are_null_in_batches_and_streams_and_match_nothing(sp
     write_lines(tmp_path / "song_data/A/A/A/a.json", *(record_json(duration=x, artist_latitude=x) for x in texts))
     write_lines(tmp_path / "log_data/2018/11/a.json", *(event_json(length=x, registration=x) for x in texts))
     stream = json_feed.stream_log(spark, tmp_path).writeStream.format("memory").queryName("streamed_log")
-    stream.option("checkpointLocation", str(tmp_path / "progress")).trigger(availableNow=True).start().awaitTermination()
+    stream.trigger(availableNow=True).start(checkpointLocation=str(tmp_path / "progress")).awaitTermination()
 
     expected = [("Tune", None, None)] * 3
     assert_same_rows(json_feed.read_catalog(spark, tmp_path).select("title", "duration", "artist_latitude"), expected)
@@ -107,7 +107,7 @@ def test_restoring_keeps_leftover_files_apart(spark):
 
 
 def test_selected_files_return_under_their_own_names(spark, tmp_path):
-    paths = ["log_data/2018/11/é 1%.json", "log_data/2018/11/a.json.tmp", "log_data/2018/11/b/a.json", "log_data/2018/12/a.json"]
+    paths = [f"log_data/2018/{name}" for name in ("11/é 1%.json", "11/a.json.tmp", "11/b/a.json", "12/a.json")]
     archive = archive_of(spark, [(path, line) for line in ("first", "", "Été") for path in paths])
     restore_files(archive.where(is_selected_by(json_feed.log_globs([(2018, 11)]))), tmp_path / "my feed")
     files = {file: file.read_text(encoding="utf-8") for file in tmp_path.rglob("*") if file.is_file()}

@@ -212,7 +212,8 @@ def test_an_erasure_makes_no_month_stale_and_outlasts_reloads_and_appends(spark,
     assert_same_rows(facts.stale_months(table, log, catalog), [(2019, 3, 2, 2, 0, 0)])
     facts.reload_month(table, log, catalog, 2019, 3)
     facts.append_delivery(table, "late", log_of(spark, [{**JANUARY, "userid": "gone"}]), log, catalog)
-    assert_same_rows(table.read().select("month", "user_id", "location"), [(3, "1", "Town"), (3, None, None), (1, None, None)])
+    stored = table.read().select("month", "user_id", "location")
+    assert_same_rows(stored, [(3, "1", "Town"), (3, None, None), (1, None, None)])
 
 
 @pytest.mark.parametrize("kind", ["typical", "odd", "empty"])

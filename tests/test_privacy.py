@@ -15,8 +15,8 @@ from tests.made_up import event, event_json, record, write_landing, write_lines
 BEFORE_AND_AFTER = [
     ('{"userId": "7", "page": "CloseAccount"}', '{"userId": "", "page": "CloseAccount"}'),
     (
-        '{"FIRSTNAME" : "Zoë \\"}", "userId":7, "lastName": null, "length": 1.50, "x": {"gender": "é"}, "location": [1]}',
-        '{"FIRSTNAME" : "", "userId":"", "lastName": null, "length": 1.50, "x": {"gender": "é"}, "location": null}',
+        '{"FIRSTNAME" : "Zoë \\"}", "userId":7, "lastName": null, "ts": 1.50, "x": {"gender": "é"}, "location": [1]}',
+        '{"FIRSTNAME" : "", "userId":"", "lastName": null, "ts": 1.50, "x": {"gender": "é"}, "location": null}',
     ),
     (
         '[{"userId": "8", "gender": "{"}, {}, {"UserID": "7", "s\\u0065ssionId": "3"}]',
@@ -55,8 +55,10 @@ def test_the_extract_has_keyed_pseudonyms_and_only_places_that_enough_listeners_
     facts = star.facts(landed_plays(spark, landing), landed_catalog(spark, landing))
     extract = export_masked(tmp_path / "out", facts, b"secret").read()
 
-    expected = defined_rows(landing, "masked_facts")
-    assert_same_rows(extract, [(who and hmac.digest(b"secret", who.encode(), "sha256").hex(), *rest) for who, *rest in expected])
+    def token(account):
+        return account and hmac.digest(b"secret", account.encode(), "sha256").hex()
+
+    assert_same_rows(extract, [(token(account), *rest) for account, *rest in defined_rows(landing, "masked_facts")])
     assert_same_rows(extract.groupBy("place").count(), [("Big, North", 5), ("South", 5), (None, 13)])
 
 
