@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playmart.llm.arrays import as_lists, from_lists, offsets_of, owners, portions, run_offsets
+from playmart.llm.arrays import as_lists, from_lists, owners, portions, run_offsets
 from playmart.llm.tasks import MEGABYTE, text_or_empty
 from playmart.llm.verdicts import row_key
 from playmart.sources.workspace import materialize, materialize_and_measure
@@ -100,14 +100,16 @@ def labelled_sample(documents: DataFrame, labels: DataFrame, max_rows: int, max_
     """
     known = labels.where(F.col("label").cast("double").isin(0, 1))
     known = known.groupBy("doc_id").agg(F.max(F.col("label").cast("int")).alias("label"))
-    sizes = documents.select("doc_id", row_key(), F.octet_length(text_or_empty()).alias("size")).distinct()
-    labelled = sizes.join(known, "doc_id").select(F.xxhash64("row_key").alias("lot"), "label", "size")
+    sizes = documents.select("doc_id", row_key(), F.octet_length(text_or_empty()).alias("size"))
+    labelled = sizes.join(known, "doc_id").select(F.xxhash64("row_key").alias("lot"), "label", "size").distinct()
     labelled, totals = materialize_and_measure(labelled, **{str(n): F.count_if(F.col("label") == n) for n in (0, 1)})
 
     chosen, log_shares = [], []
     for label in (0, 1):
         fitting = labelled.where((F.col("label") == label) & (F.col("size") <= max_bytes // 2))
-        drawn = fitting.orderBy("lot").limit(max_rows // 2).toArrow()
+        # Far more lots than are needed lie below this bar, and the rest need not meet in one task.
+        bar = (2 * (max_rows + 100) / max(totals[str(label)], 1) - 1) * 2.0**63
+        drawn = fitting.where(F.col("lot") <= bar).orderBy("lot").limit(max_rows // 2).toArrow()
         chosen.append(drawn.filter(np.cumsum(drawn["size"].to_numpy()) <= max_bytes // 2).drop_columns("size"))
         log_shares.append(log((len(chosen[-1]) + 1) / (totals[str(label)] + 1)))
 
