@@ -1,9 +1,9 @@
 """An extract of the facts for outside analysts, with pseudonyms and without places that few listeners share."""
 
-import hmac
+import hashlib
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playmart.functions.values import is_filled
@@ -39,7 +39,8 @@ def export_masked(
         raise ValueError("Without a secret, anybody could work out the tokens")
     facts = materialize(facts.select("user_id", "start_time", "level", "song_id", "artist_id", "location"))
     placed = skew_join(facts, _places(facts, min_listeners), ["location"], "left").fillna({"place_kind": "hidden"})
-    masked = placed.withColumns({"listener_token": _token(secret), "play_date": F.col("start_time").cast("date")})
+    token, day = _token(facts.sparkSession, secret), F.col("start_time").cast("date")
+    masked = placed.withColumns({"listener_token": token, "play_date": day})
     extract = materialize(masked.select(*MASKED_SONGPLAYS.columns))
 
     audiences = extract.dropna(subset="place").groupBy("place", "place_kind")
@@ -67,13 +68,11 @@ def _places(facts: DataFrame, min_listeners: int) -> DataFrame:
     return materialize(named.union(regions.select("location", "region", F.lit("region"))))
 
 
-def _token(secret: bytes) -> Column:
-    """As a literal, the secret would show in query plans and event logs."""
-
-    @F.arrow_udf("string")
-    def sign(accounts: pa.Array) -> pa.Array:
-        coded = accounts.dictionary_encode()
-        tokens = [hmac.digest(secret, account, "sha256").hex() for account in coded.dictionary.to_pylist()]
-        return pa.array(tokens, pa.string()).take(coded.indices)
-
-    return sign(F.nullif("user_id", F.lit("")).cast("binary"))
+def _token(spark: SparkSession, secret: bytes) -> Column:
+    """The account's HMAC-SHA-256 (RFC 2104). The key comes from a table, since plans and logs show literals."""
+    digest = hashlib.sha256(secret)
+    key = (secret if len(secret) <= digest.block_size else digest.digest()).ljust(digest.block_size, b"\0")
+    pads = (pa.table({"pad": [bytes(byte ^ mask for byte in key)]}) for mask in (0x36, 0x5C))
+    inner, outer = (spark.createDataFrame(pad).scalar() for pad in pads)
+    account = F.nullif("user_id", F.lit("")).cast("binary")
+    return F.sha2(F.concat(outer, F.unhex(F.sha2(F.concat(inner, account), 256))), 256)
