@@ -39,8 +39,6 @@ _RECIPES = {
     "time": (star.time, ("plays",)),
     "songplays": (star.songplays, ("plays", "catalog")),
 }
-# Facts are sorted, and the log comes roughly by time. A task thus holds few months, and needs no shuffle to write.
-_IN_TIME_ORDER = ("time", "songplays")
 
 
 @temporary_steps()
@@ -169,6 +167,7 @@ def _write(spark: SparkSession, tables: Tables, mode: str, inputs: Mapping[str,
     def write(name: str) -> None:
         build, sources = _RECIPES[name]
         rows = build(*(inputs[source] for source in sources))
-        tables[name].write(rows, "error" if mode == "error" else "overwrite", clustered=name in _IN_TIME_ORDER)
+        # Facts are sorted by time, so a task holds few months and needs no shuffle to write them.
+        tables[name].write(rows, "error" if mode == "error" else "overwrite", clustered=name == "songplays")
 
     run_together(spark, *(partial(write, name) for name in tables))
