@@ -50,4 +50,4 @@ def _erase(table: StoredTable | LayeredTable, erased: SuppressionList) -> None:
     table.recover()
     folders = table.layout.folders_of(erased.listed(table.read())) if table.layout.partition_by else None
     cleaned = erased.blank if table.layout is star.SONGPLAYS else erased.unlisted
-    table.revise(cleaned(table.read(folders)), folders)
+    table.revise(cleaned(table.read(folders)), folders, clustered=erased.is_small())

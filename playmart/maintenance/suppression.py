@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playmart.operators.joins import skew_join
+from playmart.operators.skew import is_small
 from playmart.sources.tables import Layout, StoredTable
 
 PERSONAL_FACT_COLUMNS = ("user_id", "session_id", "location", "user_agent")
@@ -18,6 +19,10 @@ class SuppressionList:
     def exists(self) -> bool:
         return self._table.exists()
 
+    def is_small(self) -> bool:
+        """Whether it is broadcast, so that the rows that are compared with it stay in their order."""
+        return is_small(self._table.read_or_empty())
+
     def add(self, accounts: DataFrame) -> None:
         """List each `user_id` that is not listed yet."""
         self._table.write(accounts.select(_digest("user_id")).subtract(self._table.read_or_empty()), "append")
