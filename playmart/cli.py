@@ -229,7 +229,12 @@ _STREAMED = {
     "stretches": listeners.STRETCHES,
     "trending": counts.TRENDING_SONGS,
 }
-_LAYERED = {"current_users": upserts.CURRENT_USERS.layout, "level_history": PERIODS, "listeners": listeners.LISTENERS}
+_LAYERED = {
+    "current_users": upserts.CURRENT_USERS.layout,
+    "current_songs": upserts.CURRENT_SONGS.layout,
+    "level_history": PERIODS,
+    "listeners": listeners.LISTENERS,
+}
 # Tables with personal data that an erasure leaves: streams own theirs, and the others are rebuilt whole.
 _NOT_ERASED = (
     appends.PLAYS,
