@@ -71,16 +71,18 @@ def link_fingerprints(fingerprints: DataFrame, radius: int = 2, max_bucket: int
     ship_package(fingerprints.sparkSession)
     # A bucket above this size leaves enough bits free to be split.
     limit = max(max_bucket, 1 << (radius + 2))
-    members, count = fingerprints.withColumn("masks", F.lit(_finer_masks(0, radius))), fingerprints.count()
-    links = []
+    masks = F.lit(_finer_masks(0, radius)).cast("array<long>")
+    masked, count = fingerprints.select("fingerprint", F.explode(masks).alias("mask")), fingerprints.count()
+    links, bucket = [], ["mask", "key"]
     while count or not links:
-        masked = members.select("fingerprint", F.explode(F.col("masks").cast("array<long>")).alias("mask"))
-        rows, bucket = masked.withColumn("key", F.col("fingerprint").bitwiseAND(F.col("mask"))), ["mask", "key"]
+        rows = masked.withColumn("key", F.col("fingerprint").bitwiseAND(F.col("mask")))
         sizes = rows.groupBy(*bucket).count().where(F.col("count") > limit)
         crowded, measured = materialize_and_measure(sizes, members=F.sum("count"))
         if measured["members"]:
             finer = materialize(crowded.select(*bucket, _finer_masks_of("mask", radius).alias("masks")))
-            members = materialize(skew_join(rows, finer, bucket).select("fingerprint", "masks"))
+            # Different buckets can be split into the same finer one, which must hold each value once.
+            members = skew_join(rows, finer, bucket).select("fingerprint", F.explode("masks").alias("mask"))
+            masked = materialize(members.distinct())
             rows = skew_join(rows, crowded, bucket, "left_anti")
         links.append(_links_within_buckets(rows, count * comb(radius + 2, 2), radius))
         count = measured["members"]
