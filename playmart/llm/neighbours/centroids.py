@@ -7,6 +7,7 @@ import numpy as np
 
 _SPLIT_ITERATIONS = 6
 _DEGREE = 20
+_CANDIDATES = 64
 # A link is left out if an earlier neighbour is this much nearer to its target.
 _DETOUR = 1.2
 # Links to the centroids that many places on in the tree's order, so that each can be reached from every other.
@@ -36,7 +37,9 @@ class CentroidGraph:
     def __init__(self, centroids: np.ndarray):
         count = len(centroids)
         self.centroids = centroids
-        self._links = np.hstack([_diverse_neighbours(centroids), (np.arange(count)[:, None] + _SKIPS) % count])
+        step = max(_VALUES_AT_ONCE // (count + 2 * _CANDIDATES * centroids.shape[1]), 1)
+        near = [_diverse_neighbours(centroids, own) for own in np.split(np.arange(count), range(step, count, step))]
+        self._links = np.hstack([np.vstack(near), (np.arange(count)[:, None] + _SKIPS) % count])
         self._entry_points = np.arange(_ENTRY_POINTS) * count // _ENTRY_POINTS
 
     def __len__(self) -> int:
@@ -94,14 +97,18 @@ def _distances(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return np.maximum(1 - np.einsum("ij,ij->i", left, right), _LEAST_DISTANCE)
 
 
-def _diverse_neighbours(centroids: np.ndarray) -> np.ndarray:
-    """Each centroid takes its nearest, strikes out all that lie behind that one, and takes the nearest that is left."""
-    between = np.maximum(1 - centroids @ centroids.T, 0)
-    links = np.empty((len(centroids), _DEGREE), np.int64)
-    for number, own in enumerate(between):
-        left = own.copy()
-        left[number] = np.inf
-        for place in range(_DEGREE):
-            links[number, place] = taken = left.argmin()
-            left[_DETOUR * between[taken] < own] = left[taken] = np.inf
-    return links
+def _diverse_neighbours(centroids: np.ndarray, own: np.ndarray) -> np.ndarray:
+    """Each of some centroids takes its nearest candidate, strikes out all that lie behind that one, and repeats.
+
+    The candidates are its nearest centroids, and as many from all over for the links that leave a dense cluster.
+    """
+    count, distances = len(centroids), 1 - centroids[own] @ centroids.T
+    near = np.argpartition(distances, min(_CANDIDATES, count - 1), axis=1)[:, :_CANDIDATES]
+    candidates = np.hstack([near, (own[:, None] + np.arange(_CANDIDATES) * count // _CANDIDATES) % count])
+    direct, vectors = np.take_along_axis(distances, candidates, axis=1), centroids[candidates]
+    left, links = np.where(candidates == own[:, None], np.inf, direct), []
+    for _ in range(_DEGREE):
+        links.append(np.take_along_axis(candidates, left.argmin(axis=1, keepdims=True), axis=1))
+        from_link = 1 - np.einsum("ijk,ik->ij", vectors, centroids[links[-1][:, 0]])
+        left[(_DETOUR * from_link < direct) | (candidates == links[-1])] = np.inf
+    return np.hstack(links)

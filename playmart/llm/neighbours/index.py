@@ -17,6 +17,8 @@ from playmart.llm.tasks import MEGABYTE
 from playmart.sources.task_side import ship_package
 from playmart.sources.workspace import materialize
 
+_SAMPLED_PER_LIST = 32
+
 
 @dataclass(frozen=True)
 class PostingIndex:
@@ -41,10 +43,10 @@ class PostingIndex:
 def build_index(
     embeddings: DataFrame,
     list_length: int = 64,
-    max_lists: int = 4096,
+    max_lists: int = 32_768,
     closure_ratio: float = 1.15,
     max_replicas: int = 3,
-    sample_bytes: int = 32 * MEGABYTE,
+    sample_bytes: int = 128 * MEGABYTE,
 ) -> PostingIndex:
     """Index every usable row of `vec_id` and `embedding`.
 
@@ -56,10 +58,12 @@ def build_index(
     spark, vectors = embeddings.sparkSession, usable_vectors(embeddings)
     ship_package(spark)
     count, dimensions = vectors.agg(F.count("*"), F.coalesce(F.max(F.size("embedding")), F.lit(1))).first()
-    sample = Vectors.of(sample_of(vectors, count, max(sample_bytes // (8 * dimensions), 1)), dimensions)
+    wanted = min(max(ceil(count / list_length), 1), max_lists)
+    sample_size = min(_SAMPLED_PER_LIST * wanted, max(sample_bytes // (8 * dimensions), 1))
+    sample = Vectors.of(sample_of(vectors, count, sample_size), dimensions)
     # Copies would draw centroids that nothing tells apart. An empty table gets one empty list.
     directions = np.unique(sample.directions(), axis=0) if count else np.ones((1, 1), np.float32)
-    n_lists = min(max(ceil(count / list_length), 1), max_lists, len(directions))
+    n_lists = min(wanted, len(directions))
     graph = spark.sparkContext.broadcast(CentroidGraph(balanced_centroids(directions, n_lists)))
 
     def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
