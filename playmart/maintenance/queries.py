@@ -22,12 +22,13 @@ from playmart.plans.landed import (
 from playmart.sources.landing import read_landed, restore_feeds
 from playmart.sources.line_archive import archive_files, events_by_line, restore_files
 from playmart.sources.tables import StoredTable
-from playmart.sources.workspace import fresh_folder, work_folder
+from playmart.sources.workspace import fresh_folder, temporary_steps, work_folder
 
 RELOADED_MONTH = (2019, 3)
 FIRST_NIGHT_ENDS_AT = "log_data/2018/11/2018-11-16"
 
 
+@temporary_steps()
 def load_new_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the nightly load twice, each time on the log files that have arrived since, and keep a ledger of them."""
     input_root, output_root = restore_feeds(spark, data_dir, "catalog_lines"), fresh_folder(spark, "star")

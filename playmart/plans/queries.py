@@ -9,7 +9,7 @@ from playmart.plans.landed import landed_catalog, landed_log, loaded_table
 from playmart.plans.versions import VersionedStar
 from playmart.sources import json_feed
 from playmart.sources.landing import read_landed, restore_feeds
-from playmart.sources.workspace import fresh_folder
+from playmart.sources.workspace import fresh_folder, temporary_steps
 
 # The part of the feeds that the standard load covers.
 CATALOG_PREFIX = "A/A"
@@ -26,6 +26,7 @@ FACTS_BY_ARTIST_AND_LEVEL = """
 """
 
 
+@temporary_steps()
 def load_star_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load all five tables from one catalog prefix and one month of JSON log files."""
     selection = [json_feed.catalog_glob(CATALOG_PREFIX), *json_feed.log_globs([MONTH])]
@@ -39,12 +40,14 @@ def load_star_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     return load.read_tables(tables)
 
 
+@temporary_steps()
 def load_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load songs and artists from all JSON catalog files."""
     input_root = restore_feeds(spark, data_dir, "catalog_lines")
     return load.read_tables(load.load_catalog(spark, input_root, fresh_folder(spark, "star")))
 
 
+@temporary_steps()
 def load_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Backfill users, time and songplays from all JSON log files."""
     input_root = restore_feeds(spark, data_dir, "catalog_lines", "log_lines")

@@ -9,10 +9,11 @@ from playmart.sources import json_feed
 from playmart.sources.landing import restore_feeds, stream_landed
 from playmart.sources.layers import LayeredTable, open_table
 from playmart.sources.tables import Layout, StoredTable
-from playmart.sources.workspace import fresh_folder
+from playmart.sources.workspace import fresh_folder, temporary_steps
 from playmart.streaming import appends, counts, listeners
 
 
+@temporary_steps()
 def stream_log_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pick up JSON log files as they land, and append their clean plays to a table by month."""
     table = _fresh_table(spark, appends.PLAYS)
