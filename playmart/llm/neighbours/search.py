@@ -24,8 +24,11 @@ from playmart.operators.ranking import top_per_group
 from playmart.sources.workspace import shuffle_tasks
 
 _SHARD_BYTES = 32 * MEGABYTE
+# A query costs one copy of itself and `k` answers per shard, which would outweigh the search of a smaller one.
+_MIN_SHARD_POSTINGS = 1024
 _QUERIES_AT_ONCE = 256
 _VALUES_AT_ONCE = 1 << 21
+_FOUND = "query_id long, vec_id long, score double"
 
 
 def nearest_neighbours(
@@ -41,12 +44,12 @@ def nearest_neighbours(
     queries = usable_vectors(queries)
     probing = probing or tune_probing(index, queries, k)
     postings, dimensions = int(index.list_lengths.sum()), index.dimensions
-    even_share = ceil(postings / (2 * shuffle_tasks(queries.sparkSession)))
+    even_share = max(ceil(postings / shuffle_tasks(queries.sparkSession)), _MIN_SHARD_POSTINGS)
     shards = _Shards(offsets_of(index.list_lengths), max(min(even_share, _SHARD_BYTES // (8 * dimensions)), 1))
 
     rows = _postings(index, shards, k).unionByName(_probes(index, queries, probing, shards, k))
     arranged = rows.repartition("shard").sortWithinPartitions("shard", "is_query")
-    found = arranged.mapInArrow(lambda batches: _scan(batches, dimensions, k), "query_id long, vec_id long, score double")
+    found = arranged.mapInArrow(lambda batches: _scan(batches, dimensions, k), _FOUND)
     distinct = found.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
     ranked = top_per_group(distinct, ["query_id"], [F.desc("score"), "vec_id"], k)
     return ranked.select("query_id", F.col("position").alias("rank"), "vec_id", "score")
@@ -91,8 +94,8 @@ def _probes(index: PostingIndex, queries: DataFrame, probing: Probing, shards: _
             row, lists = probing.lists(Vectors.of(batch, dimensions), graph.value, lengths, enough)
             first, spans = shards.spanned_by(lists)
             for part in portions(spans, max(_VALUES_AT_ONCE // dimensions, 1)):
-                copies = spans[part]
-                yield _addressed(batch, row[part].repeat(copies), ranges(first[part], copies), lists[part].repeat(copies))
+                shard = ranges(first[part], spans[part])
+                yield _addressed(batch, row[part].repeat(spans[part]), shard, lists[part].repeat(spans[part]))
 
     return queries.mapInArrow(route, _addressed_columns(queries)).withColumn("is_query", F.lit(True))
 
