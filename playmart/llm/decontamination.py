@@ -53,8 +53,9 @@ def drop_leaks(
 def _leaks(documents: DataFrame, key: Column, benchmark: DataFrame, error_rate: float, block_chars: int) -> DataFrame:
     if not 0 <= error_rate <= 0.5:
         raise ValueError("The error rate must be from 0 to 0.5")
-    blocks = _item_blocks(benchmark, block_chars)
-    return reduce(DataFrame.union, (documents.select(key, F.inline(_matches(items, error_rate))) for items in blocks))
+    keyed, blocks = documents.select(key, "text"), _item_blocks(benchmark, block_chars)
+    found = (keyed.select(keyed.columns[0], F.inline(_matches(items, error_rate))) for items in blocks)
+    return reduce(DataFrame.union, found)
 
 
 def _item_blocks(benchmark: DataFrame, block_chars: int) -> Iterator[Broadcast]:

@@ -59,11 +59,13 @@ def dedup_lines(
 
 def _suspected_repeats(documents: DataFrame, min_chars: int, max_broadcast_bytes: int) -> DataFrame:
     """The `row_key`, `position` and `key` of the long lines that the filters may have seen twice."""
-    lines = documents.select(row_key(), _long_lines(min_chars, ["position", "hash"]))
+    # Beside the exploded lines, the key would be worked out from the whole text again for each of them.
+    keyed = documents.select(row_key(), "text")
+    lines = keyed.select("row_key", _long_lines(min_chars, ["position", "hash"]))
     hashes, measured = materialize_and_measure(lines, lines=F.count("*"))
     twice_seen = TwiceSeen(hashes, measured["lines"])
     if twice_seen.size_in_bytes <= max_broadcast_bytes:
-        return documents.select(row_key(), _long_lines(min_chars, ["position", "key"], twice_seen.broadcast()))
+        return keyed.select("row_key", _long_lines(min_chars, ["position", "key"], twice_seen.broadcast()))
 
     # The filter cannot go to the texts, so the hashes go to the filter, and its answers to the texts.
     answers = _positions_by_row(twice_seen.suspects(hashes))

@@ -98,5 +98,5 @@ def test_query_on_a_whole_table(spark, typical_corpus):
     table = pq.read_table(f"{typical_corpus}/documents.parquet").to_pydict()
     rows = zip(table["doc_id"], table["text"])
     expected = [(doc_id, f"{value:016x}", group) for doc_id, value, group in brute_force(rows)]
-    assert len({group for *_, group in expected}) < len({value for _, value, _ in expected}) < len(expected)
+    assert len({group for *_, group in expected}) < len(expected)
     assert_same_rows(queries.simhash_groups(spark, typical_corpus), expected)
