@@ -120,7 +120,9 @@ def _extend(tables: load.Tables, plays: DataFrame, catalog: DataFrame, run: int)
 
 def _add_users(table: StoredTable, users: DataFrame) -> None:
     delivered = materialize(SuppressionList(table.spark, table.root).unlisted(users))
-    table.write(delivered.subtract(table.read_or_empty().join(delivered, "user_id", "left_semi")), "append")
+    if table.exists():
+        delivered = delivered.subtract(table.read().join(delivered, "user_id", "left_semi"))
+    table.write(delivered, "append")
 
 
 def _append_once(table: StoredTable, rows: DataFrame, run: int) -> None:

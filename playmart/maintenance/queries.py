@@ -3,7 +3,7 @@
 Each stores the landed history in a fresh work folder, and then applies the next delivery to it.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from playmart.maintenance import compaction, erasure, facts, new_files, redaction, upserts
@@ -129,7 +129,12 @@ def erase_closed_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def redact_raw_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Remove the personal data of closed accounts from the JSON log files, and read them again."""
-    input_root = work_folder(spark, "feed")
-    restore_files(read_landed(spark, data_dir, "log_lines"), input_root)
+    input_root, lines = work_folder(spark, "feed"), read_landed(spark, data_dir, "log_lines")
+    if lines.isEmpty():
+        return events_by_line(lines)
+    restore_files(lines, input_root)
     redaction.redact_log(spark, input_root, fresh_folder(spark, "redaction"))
-    return events_by_line(archive_files(spark, input_root, [redaction.LOG_FILES]))
+    read_back = archive_files(spark, input_root, [redaction.LOG_FILES]).withColumnRenamed("line_no", "place")
+    # An archive's line numbers may have gaps, which a file cannot keep.
+    place = F.row_number().over(Window.partitionBy("file_path").orderBy("line_no")).alias("place")
+    return events_by_line(read_back.join(lines.select("file_path", place, "line_no"), ["file_path", "place"]))

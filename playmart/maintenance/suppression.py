@@ -25,7 +25,7 @@ class SuppressionList:
 
     def add(self, accounts: DataFrame) -> None:
         """List each `user_id` that is not listed yet."""
-        self._table.write(accounts.select(_digest("user_id")).subtract(self._table.read_or_empty()), "append")
+        self._table.write(self.unlisted(accounts).select(_digest("user_id")).distinct(), "append")
 
     def listed(self, rows: DataFrame, column: str = "user_id") -> DataFrame:
         return self._join(rows, column, "left_semi")
