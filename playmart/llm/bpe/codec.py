@@ -20,7 +20,7 @@ from playmart.llm.tasks import MEGABYTE, map_texts
 from playmart.sources.task_side import ship_package
 
 # Each active rank costs a few array operations per block, so blocks are as large as a small executor allows.
-BLOCK_BYTES = 6 * MEGABYTE
+BLOCK_BYTES = 3 * MEGABYTE
 _BLOCK_TOKENS = 1 << 20
 
 

@@ -35,6 +35,8 @@ def map_texts(
     def in_blocks(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
             yield from map(compute, text_blocks(texts, block_bytes))
+            # Workers outlive their tasks, and Arrow would keep what it has freed from the next one's NumPy.
+            pa.default_memory_pool().release_unused()
 
     return in_blocks(text_or_empty(text))
 
