@@ -46,21 +46,21 @@ def load_new_files(
     if was_replaced or (not note.exists() and any(table.exists() for table in tables.values())):
         raise FileExistsError(f"Another load has written the tables in {output_root}, so their files are not known")
 
+    @temporary_steps()
     def take(run: int, pending: list[str]) -> None:
+        log = json_feed.read_log_files(spark, input_root, pending)
+        catalog = json_feed.read_catalog(spark, input_root, catalog_prefix)
+        log, catalog = run_together(spark, partial(materialize, log), partial(materialize, catalog))
         note.write_note(run=run, pending=pending)
-        if pending or not ledger.exists():
-            log = json_feed.read_log_files(spark, input_root, pending)
-            catalog = json_feed.read_catalog(spark, input_root, catalog_prefix)
-            with temporary_steps():
-                log, catalog = run_together(spark, partial(materialize, log), partial(materialize, catalog))
-                _extend(tables, plays_of(log, zone), catalog, run)
-                _append_once(ledger, _records_per_file(log, pending).withColumn("run", F.lit(run)), run)
+        _extend(tables, plays_of(log, zone), catalog, run)
+        _append_once(ledger, _records_per_file(log, pending).withColumn("run", F.lit(run)), run)
         note.write_note(run=run)
 
     if latest["pending"]:
         take(**latest)
     taken = ledger.read_or_empty().select("file_path").toArrow()["file_path"].to_pylist()
-    take(latest["run"] + 1, sorted(json_feed.log_files(spark, input_root).keys() - taken))
+    if (arrived := sorted(json_feed.log_files(spark, input_root).keys() - taken)) or not ledger.exists():
+        take(latest["run"] + 1, arrived)
     return tables | {"ledger": ledger}
 
 
@@ -75,7 +75,7 @@ def append_month(
     """Append the facts of those log files of a month that no earlier call took.
 
     An event is left out if the files taken before hold it, or those of the `loaded` months. Where it cannot
-    be told which events are new, that is an error, and `reload_month` is the way to catch up.
+    be told which events are new, as in a file that has grown, that is an error; `reload_month` then catches up.
     """
     spark, note = table.spark, _files_note(table, month)
     state = {"taken": {}, "pending": {}} | note.read_note()
@@ -83,8 +83,6 @@ def append_month(
     known = state["taken"] | state["pending"]
     if month in loaded and not known:
         raise ValueError(f"The month {month} was loaded whole, and its files at that time are not known")
-    if changed := [path for path, size in known.items() if sizes.get(path, size) != size]:
-        raise ValueError(f"Changed since they were appended: {', '.join(changed)}")
 
     taken = state["taken"]
     for files in filter(None, (state["pending"], {path: sizes[path] for path in sizes.keys() - known})):
@@ -94,6 +92,9 @@ def append_month(
         append_delivery(table, "{}-{:02d}-{}".format(*month, len(taken)), delivery, history, catalog, zone)
         taken = taken | files
         note.write_note(taken=taken)
+    if grown := {path: size for path, size in sizes.items() if size > taken[path]}:
+        note.write_note(taken=taken | grown)
+        raise ValueError(f"Grown since they were appended, so reload the stale months: {', '.join(grown)}")
 
 
 def _files_note(table: StoredTable, month: Month) -> Location:

@@ -71,8 +71,8 @@ def test_appending_a_month_again_takes_the_files_that_came_since(spark, roots):
     files = data_files(roots[1])
     append()
     assert data_files(roots[1]) == files
-    write_lines(next_day, resent)
-    for month, reason in (("2018-12", "Changed since"), ("2018-11", "loaded whole")):
+    write_lines(next_day, resent, resent, resent)
+    for month, reason in (("2018-12", "Grown since"), ("2018-11", "loaded whole")):
         with pytest.raises(ValueError, match=reason):
             append(month)
 
