@@ -6,4 +6,5 @@ starting it again resumes where it stopped, without losing or doubling rows.
 
 Events arrive up to weeks late and must still count, which rules out watermarks. State that grows with
 time therefore lives in weekly folders, of which a micro-batch opens only those it has events for.
+Listeners and tallies are layered tables, to which it adds only the rows that it changes.
 """

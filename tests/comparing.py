@@ -49,7 +49,7 @@ def plan_of(rows: DataFrame) -> str:
 
 
 def assert_plan_scales(rows: DataFrame) -> None:
-    """No join of everything with everything, no Python in the tasks, and no sort in a single task."""
+    """No join of everything with everything, no scalar or pandas UDF, and no sort in a single task."""
     found = re.search(_UNSCALABLE, plan_of(rows))
     assert not found, found[0]
 
