@@ -35,6 +35,10 @@ class Record:
         head, _, payload = self.block.partition(_BLANK_LINE)
         return head, payload
 
+    def has_block_digest(self) -> bool:
+        """Whether it has one that is understood, and that `parse_record` has therefore checked."""
+        return digest_in_hex(self.headers.get("warc-block-digest", ""))[0] is not None
+
 
 def labelled_sha1(data: bytes) -> str:
     return f"sha1:{base64.b32encode(hashlib.sha1(data).digest()).decode()}"

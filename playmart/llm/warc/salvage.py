@@ -3,11 +3,13 @@
 Every gzip member and every record is checked. After a failure the reader searches for the next gzip
 signature or version line at which all checks pass, and goes on from there. The bytes in between are
 reported as a gap, so every byte of a file belongs to either a record or a gap.
+
+A member may hold many records, or a whole file. Its content is searched for version lines in the same way,
+so a member that is reported as a gap still gives up those of its records that are whole.
 """
 
 import re
-import zlib
-from collections.abc import Iterator
+from collections.abc import Generator, Iterator
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -17,7 +19,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from playmart.llm.tasks import MEGABYTE
 from playmart.llm.warc.records import VERSION_LINE, Damaged, Record, digest_in_hex, parse_record
-from playmart.llm.warc.storage import FileWindow
+from playmart.llm.warc.storage import FileWindow, Member
 from playmart.sources.files import escape_glob
 from playmart.sources.task_side import locate, ship_package
 
@@ -25,7 +27,6 @@ MAX_RECORD_BYTES = 1024 * MEGABYTE
 
 _GZIP_SIGNATURE = b"\x1f\x8b\x08"
 _POSSIBLE_START = re.compile(re.escape(_GZIP_SIGNATURE) + b"|" + VERSION_LINE.pattern)
-_INFLATE_STEP = 1 << 13
 _BATCH_BYTES = 4 * MEGABYTE
 _BYTES_PER_ROW = 2048
 _ENTRIES = pa.schema(
@@ -60,8 +61,9 @@ def read_archives(spark: SparkSession, folder: str, max_record_bytes: int = MAX_
 
     All rows have the `file`, and their `offset` and `length` in it. A gap has its `damage` and nothing
     more. A record has its `headers`, the usual ones also as columns with the `payload_digest` in hex, its
-    `payload`, and the `http_head` if it has one. Records in one gzip member share its offset and length.
-    A record or member above `max_record_bytes` would not fit into a row, and is a gap that is "too large".
+    `payload`, and the `http_head` if it has one. The records of a gzip member have its offset. Its length
+    goes to the last of them, or to a gap if anything in it is damaged, and the others have the length 0.
+    A record above `max_record_bytes` would not fit into a row, and is a gap that is "too large".
     An empty file or folder has no rows. Each file is streamed by one task.
     """
     ship_package(spark)
@@ -87,50 +89,66 @@ def salvage_archives(spark: SparkSession, folder: str, target: str) -> tuple[Dat
 
 
 def scan(file: FileWindow, max_record_bytes: int = MAX_RECORD_BYTES) -> Iterator[Entry]:
-    """The records and gaps of one file, in order."""
-    offset, sound_until, damage = 0, 0, None
-    while offset < file.size:
-        try:
-            records, end = _records_at(file, offset, max_record_bytes)
-        except Damaged as failure:
-            damage = damage or str(failure)
-            offset = file.find(_POSSIBLE_START, offset + 1)
+    """The records and gaps of one file, in order. Failures that follow each other are one gap."""
+    gap = None
+    for entry in _attempts(file, max_record_bytes):
+        if entry.damage:
+            gap = gap._replace(length=gap.length + entry.length) if gap else entry
             continue
-        if damage:
-            yield Entry(sound_until, offset - sound_until, damage=damage)
-        yield from (Entry(offset, end - offset, record) for record in records)
-        offset, sound_until, damage = end, end, None
-    if damage:
-        yield Entry(sound_until, file.size - sound_until, damage=damage)
+        if gap:
+            yield gap
+        gap = None
+        yield entry
+    if gap:
+        yield gap
 
 
-def _records_at(file: FileWindow, offset: int, max_bytes: int) -> tuple[list[Record], int]:
-    """The plain record at this offset or those of the gzip member there, and the offset of what follows."""
-    if file.read(offset, len(_GZIP_SIGNATURE)) != _GZIP_SIGNATURE:
+def _attempts(file: FileWindow, max_bytes: int) -> Iterator[Entry]:
+    offset, salvaged = 0, {}
+    while offset < file.size:
+        if file.read(offset, len(_GZIP_SIGNATURE)) == _GZIP_SIGNATURE:
+            entry = yield from _member_at(file, offset, max_bytes, salvaged)
+        else:
+            entry = _plain_at(file, offset, max_bytes, _POSSIBLE_START)
+            # Gzip stores some content as it is, where the search through a broken member finds it once more.
+            if salvaged and entry.record and offset < salvaged.get(hash(entry.record.block), 0):
+                entry = Entry(offset, entry.length, damage="corrupt member")
+        yield entry
+        offset += entry.length
+
+
+def _plain_at(file: FileWindow, offset: int, max_bytes: int, possible_start: re.Pattern[bytes]) -> Entry:
+    """The record at this offset, or else the gap up to the next possible start."""
+    try:
         record, end = parse_record(file.read, offset, max_bytes)
-        return [record], end
-    content, end = _inflate(file, offset, max_bytes)
-    records, parsed = [], 0
-    while parsed < len(content) or not records:
-        record, parsed = parse_record(lambda start, length: content[start : start + length], parsed, max_bytes)
-        records.append(record)
-    return records, end
-
-
-def _inflate(file: FileWindow, offset: int, max_bytes: int) -> tuple[bytes, int]:
-    """The content of a gzip member whose checksum and length are right, and where the member ends."""
-    member, content = zlib.decompressobj(16 + zlib.MAX_WBITS), bytearray()
-    while not member.eof:
-        if not (piece := file.read(offset, _INFLATE_STEP)):
-            raise Damaged("truncated member")
-        try:
-            content += member.decompress(piece)
-        except zlib.error as error:
-            raise Damaged("corrupt member") from error
-        if len(content) > max_bytes:
-            raise Damaged("too large")
-        offset += len(piece)
-    return bytes(content), offset - len(member.unused_data)
+    except Damaged as failure:
+        return Entry(offset, file.find(possible_start, offset + 1) - offset, damage=str(failure))
+    return Entry(offset, end - offset, record)
+
+
+def _member_at(
+    file: FileWindow, offset: int, max_bytes: int, salvaged: dict[int, int]
+) -> Generator[Entry, None, Entry]:
+    """Yield a member's records of length 0, and return the entry that accounts for its bytes.
+
+    If the member's checksum does not vouch for a record, its own digest must. `salvaged` then notes,
+    by the hash of the block, how far into the file the member reached.
+    """
+    member = Member(file, offset)
+    content, parsed, damage = FileWindow(member), 0, member.damage
+    while parsed < content.size:
+        inner = _plain_at(content, parsed, max_bytes, VERSION_LINE)
+        parsed, damage = parsed + inner.length, damage or inner.damage
+        if parsed == content.size and not damage:
+            return Entry(offset, member.end - offset, inner.record)
+        if inner.record and not member.damage:
+            yield Entry(offset, 0, inner.record)
+        # No digest covers the headers, and where a record is the whole content, they are what the checksum doubts.
+        elif inner.record and inner.record.has_block_digest() and inner.length < content.size:
+            salvaged[hash(inner.record.block)] = member.end
+            yield Entry(offset, 0, inner.record)
+    end = file.find(_POSSIBLE_START, offset + 1) if member.damage else member.end
+    return Entry(offset, end - offset, damage=damage or "no version line")
 
 
 def _read_file(uri: str, max_record_bytes: int) -> Iterator[pa.RecordBatch]:

@@ -1,20 +1,27 @@
-"""Reading an archive file piece by piece, so that it need not fit into memory."""
+"""Reading an archive file, or a gzip member of it, piece by piece, so that neither need fit into memory."""
 
 import re
+import zlib
+from bisect import bisect_right
+from collections.abc import Iterator
 
 from pyarrow import NativeFile
 
 from playmart.llm.tasks import MEGABYTE
+from playmart.llm.warc.records import Damaged
 
 _READ_AHEAD = 4 * MEGABYTE
 _SEARCH_STEP = 1 << 16
 _LONGEST_MARK = 16
+_INFLATE_STEP = 1 << 13
+# The decompressor's state, of about 40 KB, is kept once for so much content.
+_SECTION_BYTES = 16 * MEGABYTE
 
 
 class FileWindow:
     """Random access to a file, of which a few megabytes around the last read are kept."""
 
-    def __init__(self, file: NativeFile):
+    def __init__(self, file: "NativeFile | Member"):
         self.size = file.size()
         self._file, self._start, self._bytes = file, 0, b""
 
@@ -33,3 +40,59 @@ class FileWindow:
             if found := mark.search(self.read(offset, _SEARCH_STEP + _LONGEST_MARK)):
                 return offset + found.start()
         return self.size
+
+
+class Member:
+    """As much as can be inflated of the gzip member at an offset, to be read like a file.
+
+    A first pass finds its `damage`, or else its `end` in the file. Only one section of the content is held
+    at a time, and any other is inflated again from the state that the first pass had at its start.
+    """
+
+    def __init__(self, file: FileWindow, offset: int):
+        self._file, self._offset, self._inflater = file, offset, zlib.decompressobj(16 + zlib.MAX_WBITS)
+        self._starts, self._states = [0], [(offset, self._inflater.copy())]
+        self.damage: str | None = None
+        section = bytearray()
+        try:
+            for piece in self._inflated():
+                section += piece
+                if len(section) >= _SECTION_BYTES:
+                    self._starts.append(self._starts[-1] + len(section))
+                    self._states.append((self._offset, self._inflater.copy()))
+                    section.clear()
+        except Damaged as failure:
+            self.damage = str(failure)
+        self.end = self._offset - len(self._inflater.unused_data)
+        self._starts.append(self._starts[-1] + len(section))
+        self._held, self._content = len(self._states) - 1, section
+
+    def size(self) -> int:
+        return self._starts[-1]
+
+    def read_at(self, length: int, offset: int) -> bytes:
+        parts, end = [], min(offset + length, self.size())
+        while offset < end:
+            number = bisect_right(self._starts, offset) - 1
+            parts.append(self._section(number)[offset - self._starts[number] : end - self._starts[number]])
+            offset += len(parts[-1])
+        return b"".join(parts)
+
+    def _section(self, number: int) -> memoryview:
+        if number != self._held:
+            self._offset, state = self._states[number]
+            self._inflater, self._held, self._content = state.copy(), number, bytearray()
+            pieces = self._inflated()
+            while len(self._content) < self._starts[number + 1] - self._starts[number]:
+                self._content += next(pieces)
+        return memoryview(self._content)
+
+    def _inflated(self) -> Iterator[bytes]:
+        while not self._inflater.eof:
+            if not (piece := self._file.read(self._offset, _INFLATE_STEP)):
+                raise Damaged("truncated member")
+            self._offset += len(piece)
+            try:
+                yield self._inflater.decompress(piece)
+            except zlib.error as error:
+                raise Damaged("corrupt member") from error

@@ -13,6 +13,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from playmart.llm.warc import storage
 from playmart.llm.warc.records import format_record
 from playmart.llm.warc.salvage import Entry, read_archives, salvage_archives, scan
 from playmart.llm.warc.storage import FileWindow
@@ -76,10 +77,52 @@ def test_unusual_files():
     assert outcome(record(nested)) == [nested]
     assert outcome(gzip.compress(record(b"") + record(b"second"))) == [b"", b"second"]
     assert outcome(gzip.compress(record(b"abc"))[:-1]) == ["truncated member"]
-    assert outcome(gzip.compress(bytes(10**7)) + record(b"next"), max_record_bytes=1000) == ["too large", b"next"]
+    assert outcome(gzip.compress(b"") + record(b"next")) == ["no version line", b"next"]
+    for content, damage in ((record(bytes(10**7)), "too large"), (bytes(10**7), "no version line")):
+        assert outcome(gzip.compress(content) + record(b"next"), max_record_bytes=1000) == [damage, b"next"]
     assert outcome(bytes(9 * 2**20 - 4) + record(b"far away")) == ["no version line", b"far away"]
 
 
+@pytest.fixture
+def many_blocks(monkeypatch) -> list[bytes]:
+    """Enough for a member of many sections, of which the reader can hold only one."""
+    monkeypatch.setattr(storage, "_SECTION_BYTES", 30_000)
+    monkeypatch.setattr(storage, "_READ_AHEAD", 5000)
+    return [made_up.prose(random.Random(number), 300).encode() for number in range(200)]
+
+
+def test_a_file_that_is_one_member_may_be_larger_than_any_record(many_blocks):
+    whole = gzip.compress(b"".join(map(record, many_blocks)))
+    assert outcome(whole, max_record_bytes=5000) == many_blocks
+    assert sum(entry.length for entry in entries_of(whole)) == len(whole)
+
+
+def test_a_bad_record_spares_the_others_of_its_member(many_blocks):
+    parts = list(map(record, many_blocks))
+    parts[7] = parts[7].replace(b"Content-Length: ", b"Content-Length: 20")
+    damaged = gzip.compress(b"".join(parts)) + record(b"after")
+    assert outcome(damaged) == [*many_blocks[:7], *many_blocks[8:], "wrong length", b"after"]
+    assert sum(entry.length for entry in entries_of(damaged)) == len(damaged)
+
+
+@pytest.mark.parametrize("level", [0, 6])
+@pytest.mark.parametrize("followed", [False, True])
+def test_a_member_that_breaks_off_gives_its_earlier_records_once(many_blocks, level, followed):
+    whole = gzip.compress(b"".join(map(record, many_blocks)), level, mtime=0)
+    damaged = whole[: len(whole) // 2] + followed * gzip.compress(record(b"after"), mtime=0)
+    entries = entries_of(damaged)
+    blocks = [entry.record.block for entry in entries if entry.record]
+    assert len(blocks) >= 85 and blocks == many_blocks[: len(blocks) - followed] + followed * [b"after"]
+    assert [entry[:2] for entry in entries if entry.damage] == [(0, len(whole) // 2)]
+
+
+def test_without_its_members_checksum_a_record_needs_a_digest():
+    undigested = record(b"unproven").replace(b"WARC-Block-Digest", b"Remark")
+    whole = gzip.compress(record(b"proven") + undigested)
+    assert outcome(whole) == [b"proven", b"unproven"]
+    assert outcome(whole[:-8]) == [b"proven", "truncated member"]
+
+
 def test_odd_pages_come_back_with_one_copy_of_each_large_payload(spark, tmp_path, no_broadcasts):
     hot, small, huge = "é" * 500, "x" * 999, "long page " * 900_000
     rows = [(number, "http://example.org/", hot) for number in range(-1, 90)]
