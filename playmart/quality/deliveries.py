@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from playmart import schemas
 from playmart.functions import clock
 from playmart.plans import events
-from playmart.plans.catalog_match import weighted_matches
+from playmart.plans.catalog_match import RECORDING, recordings
 
 
 def profile_fields(log: DataFrame) -> DataFrame:
@@ -46,11 +46,23 @@ def reconcile_days(log: DataFrame, catalog: DataFrame) -> DataFrame:
     Always `facts = plays - unmatched_plays + surplus_facts`. Of equal events, the one delivered first
     is the original and the rest are `repeated_rows`.
     """
-    received = log.groupBy("file_date").agg(
-        F.count("*").alias("log_rows"),
-        F.count_if(F.col("ts") < F.unix_date("file_date").cast("bigint") * clock.DAY_MS).alias("late_rows"),
-        F.count_if(events.on_play_page() & ~events.is_complete()).alias("incomplete_rows"),
-        F.count_if(events.is_play()).alias("plays"),
+    counts = {
+        "log_rows": F.count("*"),
+        "late_rows": F.count_if(F.col("ts") < F.unix_date("file_date").cast("bigint") * clock.DAY_MS),
+        "incomplete_rows": F.count_if(events.on_play_page() & ~events.is_complete()),
+        "plays": F.count_if(events.is_play()),
+    }
+    # Both sides are counted before they meet, so even a hit song brings only one row a day to the join.
+    by_recording = log.groupBy("file_date", *RECORDING).agg(*(count.alias(name) for name, count in counts.items()))
+    listed = recordings(catalog).groupBy(*RECORDING).agg(F.count("*").alias("copies"))
+    received = (
+        by_recording.join(listed, list(RECORDING), "left")
+        .groupBy("file_date")
+        .agg(
+            *(F.sum(name).alias(name) for name in counts),
+            F.sum(F.when(F.isnotnull("copies"), F.col("plays"))).alias("matched_plays"),
+            F.sum(F.col("plays") * F.col("copies")).alias("facts"),
+        )
     )
     originals = (
         log.groupBy(events.event_digest())
@@ -58,12 +70,7 @@ def reconcile_days(log: DataFrame, catalog: DataFrame) -> DataFrame:
         .groupBy("file_date")
         .agg(F.count("*").alias("originals"))
     )
-    resolved = (
-        weighted_matches(events.plays_of(log), catalog)
-        .groupBy("file_date")
-        .agg(F.count("*").alias("matched_plays"), F.sum("facts").alias("facts"))
-    )
-    days = received.join(originals, "file_date", "left").join(resolved, "file_date", "left").fillna(0)
+    days = received.join(originals, "file_date", "left").fillna(0)
     return days.select(
         "file_date",
         "log_rows",
