@@ -107,8 +107,8 @@ def _stale_months(spark: SparkSession, options: Namespace) -> None:
 
 def _reload_month(spark: SparkSession, options: Namespace) -> None:
     """Rebuild the facts of one UTC month from all log files, counting repeated events once."""
-    log = json_feed.read_log(spark, options.input_root)
-    facts.reload_month(_songplays(spark, options), log, _catalog(spark, options), *options.month, options.zone)
+    table, catalog = _songplays(spark, options), _catalog(spark, options)
+    new_files.reload_from_files(table, options.input_root, options.month, catalog, options.zone)
 
 
 def _erase(spark: SparkSession, options: Namespace) -> None:

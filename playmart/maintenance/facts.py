@@ -78,9 +78,7 @@ def reload_month(
     they hold of the neighbouring months keep their ids. Reloaded facts get ids never used before.
     """
     table.recover()
-    begin = clock.midnight_ms(date(year, month, 1))
-    end = clock.midnight_ms(date(year + month // 12, month % 12 + 1, 1))
-    first, last = (clock.local_time(F.lit(ts), zone) for ts in (begin, end - 1000))
+    (begin, end), (first, last) = _utc_span(year, month), local_span(year, month, zone)
     # Stored facts know only their local time. Choosing old and new rows by this one test means that
     # none is lost or doubled, even in a zone that changes its clocks at the month's edge.
     in_month = F.col("start_time").between(first, last)
@@ -94,6 +92,12 @@ def reload_month(
     table.revise(neighbours.unionByName(renumbered), folders, clustered=True)
 
 
+def local_span(year: int, month: int, zone: str) -> tuple[Column, Column]:
+    """The first and the last `start_time` of a UTC month."""
+    begin, end = _utc_span(year, month)
+    return clock.local_time(F.lit(begin), zone), clock.local_time(F.lit(end - 1000), zone)
+
+
 def stale_months(table: StoredTable, log: DataFrame, catalog: DataFrame, zone: str = clock.DEFAULT_ZONE) -> DataFrame:
     """What `reload_month` would change in each UTC month, without changing it.
 
@@ -120,6 +124,10 @@ def stale_months(table: StoredTable, log: DataFrame, catalog: DataFrame, zone: s
     )
 
 
+def _utc_span(year: int, month: int) -> tuple[int, int]:
+    return clock.midnight_ms(date(year, month, 1)), clock.midnight_ms(date(year + month // 12, month % 12 + 1, 1))
+
+
 def _as_stored(table: StoredTable, facts: DataFrame) -> DataFrame:
     return SuppressionList(table.spark, table.root).blank(facts)
 

@@ -11,8 +11,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playmart.functions.clock import DEFAULT_ZONE
-from playmart.maintenance.facts import append_delivery, append_plays
+from playmart.functions.clock import DEFAULT_ZONE, local_time
+from playmart.maintenance.facts import append_delivery, append_plays, local_span, reload_month
 from playmart.maintenance.ledger import Ledger
 from playmart.maintenance.suppression import SuppressionList
 from playmart.operators.concurrency import run_together
@@ -74,8 +74,9 @@ def append_month(
 ) -> None:
     """Append the facts of those log files of a month that no earlier call took.
 
-    An event is left out if the files taken before hold it, or those of the `loaded` months. Where it cannot
-    be told which events are new, as in a file that has grown, that is an error; `reload_month` then catches up.
+    An event is left out if the files taken before hold it, or those of the `loaded` months, or if
+    `reload_from_files` has stored it. Where it cannot be told which events are new, as in a file that has
+    grown, that is an error; a reload then catches up.
     """
     spark, note = table.spark, _files_note(table, month)
     state = {"taken": {}, "pending": {}} | note.read_note()
@@ -84,17 +85,32 @@ def append_month(
     if month in loaded and not known:
         raise ValueError(f"The month {month} was loaded whole, and its files at that time are not known")
 
-    taken = state["taken"]
-    for files in filter(None, (state["pending"], {path: sizes[path] for path in sizes.keys() - known})):
+    taken, reloads = state["taken"], _reloads_note(table).read_note()
+    # A file that a reload has read counts with the size it had then, so that any growth since is reported.
+    arrived = {
+        path: min(seen.get(path, sizes[path]) for seen in (sizes, *reloads.values())) for path in sizes.keys() - known
+    }
+    for files in filter(None, (state["pending"], arrived)):
         note.write_note(taken=taken, pending=files)
         delivery = json_feed.read_log_files(spark, input_root, files)
-        history = union_all(*(_events_loaded(table, input_root, each) for each in {*loaded, month}))
+        history = _events_stored(table, input_root, {*loaded, month}, zone)
         append_delivery(table, "{}-{:02d}-{}".format(*month, len(taken)), delivery, history, catalog, zone)
         taken = taken | files
         note.write_note(taken=taken)
     if grown := {path: size for path, size in sizes.items() if size > taken[path]}:
         note.write_note(taken=taken | grown)
-        raise ValueError(f"Grown since they were appended, so reload the stale months: {', '.join(grown)}")
+        raise ValueError(f"Grown since they were read, so reload the stale months: {', '.join(grown)}")
+
+
+def reload_from_files(
+    table: StoredTable, input_root: str, month: Month, catalog: DataFrame, zone: str = DEFAULT_ZONE
+) -> None:
+    """`reload_month` from all log files. They are noted, so that `append_month` does not add the same events again."""
+    if unfinished := [name for name, append in Ledger(table).appends.items() if not append.done]:
+        raise ValueError(f"Finish the interrupted append before a reload: {', '.join(unfinished)}")
+    sizes, note = _required_files(table.spark, input_root), _reloads_note(table)
+    reload_month(table, json_feed.read_log_files(table.spark, input_root, sizes), catalog, *month, zone)
+    note.write_note(**note.read_note() | {"{}-{:02d}".format(*month): sizes})
 
 
 def _files_note(table: StoredTable, month: Month) -> Location:
@@ -102,12 +118,34 @@ def _files_note(table: StoredTable, month: Month) -> Location:
     return Location(table.spark, table.path, "_files-{}-{:02d}".format(*month))
 
 
-def _events_loaded(table: StoredTable, input_root: str, month: Month) -> DataFrame:
+def _reloads_note(table: StoredTable) -> Location:
+    """For each reloaded UTC month, the sizes of the files that it was last built from."""
+    return Location(table.spark, table.path, "_reloads")
+
+
+def _required_files(spark: SparkSession, input_root: str, months: Sequence[Month] | None = None) -> dict[str, int]:
+    if sizes := json_feed.log_files(spark, input_root, months):
+        return sizes
+    raise FileNotFoundError(f"Nothing in {input_root} matches {', '.join(json_feed.log_globs(months))}")
+
+
+def _events_stored(table: StoredTable, input_root: str, months: set[Month], zone: str) -> DataFrame:
+    """All events of the files loaded from these months' folders, and those that reloads took from other files."""
+    whole = set().union(*(_files_loaded(table, input_root, month) for month in months))
+    others = json_feed.log_files(table.spark, input_root).keys() - whole
+    parts = [json_feed.read_log_files(table.spark, input_root, whole)]
+    for month, sizes in _reloads_note(table).read_note().items():
+        if paths := others & sizes.keys():
+            in_month = local_time(F.col("ts"), zone).between(*local_span(*map(int, month.split("-")), zone))
+            parts.append(json_feed.read_log_files(table.spark, input_root, paths).where(in_month))
+    return union_all(*parts)
+
+
+def _files_loaded(table: StoredTable, input_root: str, month: Month) -> set[str]:
     """Of a month that was appended, the files taken that are still there; of any other, all."""
     if (taken := _files_note(table, month).read_note().get("taken")) is None:
-        return json_feed.read_log(table.spark, input_root, [month])
-    present = taken.keys() & json_feed.log_files(table.spark, input_root, [month])
-    return json_feed.read_log_files(table.spark, input_root, present)
+        return set(_required_files(table.spark, input_root, [month]))
+    return taken.keys() & json_feed.log_files(table.spark, input_root, [month])
 
 
 def _extend(tables: load.Tables, plays: DataFrame, catalog: DataFrame, run: int) -> None:

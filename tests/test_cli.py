@@ -77,6 +77,33 @@ def test_appending_a_month_again_takes_the_files_that_came_since(spark, roots):
             append(month)
 
 
+def test_an_append_leaves_out_what_a_reload_has_stored(spark, roots):
+    def listeners():
+        return spark.read.parquet(f"{roots[1]}/songplays.parquet").select("month", "user_id")
+
+    late = Path(roots[0], "log_data/2018/12/b.json")
+    write_lines(late, event_json(userid="3"))
+    main(["load", *roots, "--months", "2018-11", "--tables", "songplays"])
+    main(["reload-month", *roots, "2018-11"])
+    assert_same_rows(listeners(), [(11, "1"), (11, "3")])
+    write_lines(late.with_name("c.json"), event_json(userid="3"), event_json(userid="4"))
+    main(["append", *roots, "2018-12", "--loaded", "2018-11"])
+    assert_same_rows(listeners(), [(11, "1"), (11, "3"), (11, "4"), (12, "2")])
+
+
+def test_reloads_and_appends_say_when_they_cannot_tell_what_is_new(roots):
+    append, reload = ["append", *roots, "2018-12", "--loaded", "2018-11"], ["reload-month", *roots, "2018-11"]
+    late = Path(roots[0], "log_data/2018/12/b.json")
+    write_lines(late, event_json(userid="3"))
+    main(["load", *roots, "--months", "2018-11", "--tables", "songplays"])
+    main(reload)
+    write_lines(late, event_json(userid="3"), event_json(userid="4"))
+    assert run_interrupted(lambda: main(append), after_writes=3)
+    for command, reason in ((reload, "interrupted append"), (append, "Grown since")):
+        with pytest.raises(ValueError, match=reason):
+            main(command)
+
+
 def test_nightly_loads_exports_and_a_full_load_after_an_erasure(spark, roots, tmp_path, capsys):
     # The secret is made up for the test.
     (tmp_path / "secret").write_text("not a real secret")
