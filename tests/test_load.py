@@ -9,9 +9,11 @@ import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
+from playmart.operators.rowsets import run_sql
 from playmart.plans import load, star
 from playmart.plans.events import event_digest, plays_of
 from playmart.plans.landed import landed_catalog, landed_log, landed_plays
+from playmart.plans.queries import FACTS_BY_ARTIST_AND_LEVEL
 from playmart.sources import json_feed
 from playmart.sources.workspace import shared_root
 from tests.comparing import assert_meets_definition, assert_same_rows, data_files, folders_in, plan_of
@@ -151,3 +153,14 @@ def test_filters_and_column_choice_reach_the_scan(spark, feeds, odd_landing, sou
     pushed, read = plan_of(star.time(plays_of(log))).lower().partition("pushedfilters:")[2].split("readschema:")
     assert "equalto(page,nextsong)" in pushed and "isnotnull(lastname)" in pushed
     assert read.strip() == "struct<firstname:string,lastname:string,page:string,song:string,ts:bigint,userid:string>"
+
+
+def test_sql_splits_the_listeners_of_a_hit_song(spark, large_tables, configure):
+    configure("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "1k")
+    configure("spark.sql.adaptive.advisoryPartitionSizeInBytes", "1k")
+    hit = [event(userid=str(number)) for number in range(20_000)]
+    log = log_of(spark, [*hit, *(event(song=str(number)) for number in range(50))])
+    tables = {"plays": plays_of(log), "song_data": catalog_of(spark, [record()] * 2)}
+    result = run_sql(spark, FACTS_BY_ARTIST_AND_LEVEL, tables)
+    assert_same_rows(result, [("A1", "free", 40_000, 20_000)])
+    assert "skew=true" in plan_of(result)
