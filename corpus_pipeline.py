@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playmart.llm.bpe.codec import round_trip
+from playmart.llm.cli import main
 from playmart.llm.corpus import default_tokenizer, read_table, training_labels
 from playmart.llm.decontamination import drop_leaks
 from playmart.llm.line_dedup import dedup_lines
@@ -70,3 +71,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         with progress.step():
             docs = progress.carry(stage(spark, docs, sf_dir))
     return docs
+
+
+if __name__ == "__main__":
+    main(job=run)
