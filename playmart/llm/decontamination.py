@@ -5,7 +5,7 @@ between them. So case, punctuation and line breaks cost nothing. A document leak
 of it is within `error_rate` edits per character of the whole item; `pigeonhole` finds every such stretch.
 
 The items are broadcast in blocks of bounded size, with one pass over the documents for each block. The
-documents are never shuffled.
+search shuffles no documents.
 """
 
 from collections.abc import Iterator
@@ -39,23 +39,34 @@ def find_leaks(
     short, so leave out those that ordinary prose would contain. A repeated item counts once, a repeated
     document gets its rows again, and null ids pass through.
     """
-    return _leaks(documents, F.col("doc_id"), benchmark, error_rate, block_chars)
+    return _leaks(documents, F.col("doc_id"), _searches(benchmark, error_rate, block_chars))
 
 
 def drop_leaks(
     documents: DataFrame, benchmark: DataFrame, error_rate: float = 0.1, block_chars: int = BLOCK_CHARS
 ) -> DataFrame:
-    """The rows in which `find_leaks` finds nothing, with all their columns."""
-    leaking = _leaks(documents, row_key(), benchmark, error_rate, block_chars).groupBy("row_key").count()
+    """The rows in which `find_leaks` finds nothing, with all their columns.
+
+    With one block of items this is a plain filter. A task holds the index of only one block, so the findings
+    of several are gathered first, and then joined to the documents.
+    """
+    searches = _searches(benchmark, error_rate, block_chars)
+    if len(searches) == 1:
+        return documents.where(F.coalesce(F.array_size(searches[0]), F.lit(0)) == 0)
+    leaking = _leaks(documents, row_key(), searches).groupBy("row_key").count()
     return with_verdicts(documents, leaking).where(F.isnull("count")).select("document.*")
 
 
-def _leaks(documents: DataFrame, key: Column, benchmark: DataFrame, error_rate: float, block_chars: int) -> DataFrame:
+def _searches(benchmark: DataFrame, error_rate: float, block_chars: int) -> list[Column]:
+    """For each block of items, the list of its matches in `text`."""
     if not 0 <= error_rate <= 0.5:
         raise ValueError("The error rate must be from 0 to 0.5")
-    keyed, blocks = documents.select(key, "text"), _item_blocks(benchmark, block_chars)
-    found = (keyed.select(keyed.columns[0], F.inline(_matches(items, error_rate))) for items in blocks)
-    return reduce(DataFrame.union, found)
+    return [_matches(items, error_rate) for items in _item_blocks(benchmark, block_chars)]
+
+
+def _leaks(documents: DataFrame, key: Column, searches: list[Column]) -> DataFrame:
+    keyed = documents.select(key, "text")
+    return reduce(DataFrame.union, (keyed.select(keyed.columns[0], F.inline(matches)) for matches in searches))
 
 
 def _item_blocks(benchmark: DataFrame, block_chars: int) -> Iterator[Broadcast]:
