@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from playmart.functions.clock import DEFAULT_ZONE
 from playmart.maintenance import compaction, erasure, facts, late_songs, new_files, redaction, upserts
 from playmart.maintenance.level_history import PERIODS, LevelHistory
+from playmart.maintenance.retention import DAILY_TOTALS, Retention
 from playmart.maintenance.suppression import SuppressionList
 from playmart.operators.rowsets import run_sql
 from playmart.plans import load, star
@@ -122,6 +123,12 @@ def _erase(spark: SparkSession, options: Namespace) -> None:
         print("not erased: the published versions")
 
 
+def _expire(spark: SparkSession, options: Namespace) -> None:
+    """Count the facts before a local month into daily totals, and list the folders that you may now delete."""
+    for folder in Retention(spark, _songplays(spark, options).root).close_before(options.month):
+        print(folder.uri)
+
+
 def _redact(spark: SparkSession, options: Namespace) -> None:
     """Remove the personal data of closed accounts from the log files, and list the lines that cannot be checked."""
     _deliver(redaction.redact_log(spark, options.input_root, options.output_root), options)
@@ -178,6 +185,7 @@ def _sql(spark: SparkSession, options: Namespace) -> None:
     star_tables = versions.tables() if versions.live_version() else load.open_tables(spark, options.output_root)
     tables = {name: star_tables[name] for name in options.tables}
     tables |= {name: open_table(spark, options.output_root, layout) for name, layout in _LAYERED.items()}
+    tables["daily_totals"] = StoredTable(spark, options.output_root, DAILY_TOTALS)
     stored = {name: table.read() for name, table in tables.items() if table.exists()}
     _deliver(run_sql(spark, options.statement, stored), options)
 
@@ -301,6 +309,7 @@ def _parser() -> ArgumentParser:
     add("stale-months", _stale_months, *roots, *matching, *result)
     add("reload-month", _reload_month, *roots, "month", *matching)
     add("erase", _erase, *roots, "--months")
+    add("expire", _expire, "output_root", "month")
     add("redact", _redact, *roots, *result)
     add("export", _export, "output_root", "secret_file", "--min-listeners", "--overwrite")
     add("compact", _compact, "output_root", "--file-mb", "--overwrite", *result)

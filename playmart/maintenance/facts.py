@@ -1,6 +1,7 @@
 """Adding to and reloading the stored fact table without disturbing the ids it has handed out.
 
-Once accounts have been erased, every fact of theirs that these jobs derive is blanked too.
+Once accounts have been erased, every fact of theirs that these jobs derive is blanked too. Months that
+the retention period has closed are neither reloaded nor reported as stale.
 """
 
 from datetime import date
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 
 from playmart.functions import clock
 from playmart.maintenance.ledger import Append, Ledger
+from playmart.maintenance.retention import Retention
 from playmart.maintenance.suppression import SuppressionList
 from playmart.operators.joins import skew_join
 from playmart.operators.rowsets import tagged_union
@@ -81,7 +83,7 @@ def reload_month(
     (begin, end), (first, last) = _utc_span(year, month), local_span(year, month, zone)
     # Stored facts know only their local time. Choosing old and new rows by this one test means that
     # none is lost or doubled, even in a zone that changes its clocks at the month's edge.
-    in_month = F.col("start_time").between(first, last)
+    in_month = F.col("start_time").between(first, last) & _is_retained(table)
     nearby = log.where(F.col("ts").between(begin - clock.DAY_MS, end + clock.DAY_MS))
     facts = star.songplays(_stored_plays(distinct_events(nearby), zone).where(in_month), catalog)
 
@@ -107,6 +109,7 @@ def stale_months(table: StoredTable, log: DataFrame, catalog: DataFrame, zone: s
     due = _as_stored(table, star.facts(_stored_plays(distinct_events(log), zone), catalog))
     copies = (
         tagged_union({"stored": table.read().select(*due.columns), "due": due}, "side")
+        .where(_is_retained(table))
         .groupBy(*due.columns)
         .agg(*(F.count_if(F.col("side") == side).alias(side) for side in ("stored", "due")))
     )
@@ -128,6 +131,10 @@ def _utc_span(year: int, month: int) -> tuple[int, int]:
     return clock.midnight_ms(date(year, month, 1)), clock.midnight_ms(date(year + month // 12, month % 12 + 1, 1))
 
 
+def _is_retained(table: StoredTable) -> Column:
+    return ~Retention(table.spark, table.root).is_closed()
+
+
 def _as_stored(table: StoredTable, facts: DataFrame) -> DataFrame:
     return SuppressionList(table.spark, table.root).blank(facts)
 

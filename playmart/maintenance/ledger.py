@@ -32,6 +32,10 @@ class Ledger:
         latest = self.appends.get(name)
         return latest is not None and (latest.part > part or (latest.part == part and latest.done))
 
+    def require_finished(self, job: str) -> None:
+        if unfinished := [name for name, append in self.appends.items() if not append.done]:
+            raise ValueError(f"Finish the interrupted append before {job}: {', '.join(unfinished)}")
+
     def reserve(self, count: int) -> int:
         """Set `count` unused ids aside, and return the id before the first of them."""
         offset = self._advance(count)

@@ -106,8 +106,7 @@ def reload_from_files(
     table: StoredTable, input_root: str, month: Month, catalog: DataFrame, zone: str = DEFAULT_ZONE
 ) -> None:
     """`reload_month` from all log files. They are noted, so that `append_month` does not add the same events again."""
-    if unfinished := [name for name, append in Ledger(table).appends.items() if not append.done]:
-        raise ValueError(f"Finish the interrupted append before a reload: {', '.join(unfinished)}")
+    Ledger(table).require_finished("a reload")
     sizes, note = _required_files(table.spark, input_root), _reloads_note(table)
     reload_month(table, json_feed.read_log_files(table.spark, input_root, sizes), catalog, *month, zone)
     note.write_note(**note.read_note() | {"{}-{:02d}".format(*month): sizes})

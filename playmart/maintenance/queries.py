@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 from playmart.maintenance import compaction, erasure, facts, new_files, redaction, upserts
 from playmart.maintenance.late_songs import LateSongs
 from playmart.maintenance.level_history import LevelHistory
+from playmart.maintenance.retention import Retention
+from playmart.operators.rowsets import tagged_union
 from playmart.plans import load
 from playmart.plans.events import plays_of
 from playmart.plans.landed import (
@@ -25,6 +27,7 @@ from playmart.sources.tables import StoredTable
 from playmart.sources.workspace import fresh_folder, temporary_steps, work_folder
 
 RELOADED_MONTH = (2019, 3)
+FIRST_KEPT_MONTHS = ((2018, 12), (2019, 1))
 FIRST_NIGHT_ENDS_AT = "log_data/2018/11/2018-11-16"
 
 
@@ -127,6 +130,18 @@ def erase_closed_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     return load.read_tables(tables)
 
 
+def expire_old_songplays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replace the old months of songplays and time with daily totals that name no listener, in two monthly runs."""
+    tables = loaded_tables(spark, data_dir, "songplays", "time")
+    retention = Retention(spark, tables["songplays"].root)
+    for first_kept in FIRST_KEPT_MONTHS:
+        # The tables were written just above, into a fresh folder, so their months are this call's to remove.
+        for folder in retention.close_before(first_kept):
+            folder.file_system.delete(folder.path, True)
+    stored = {"songplays": tables["songplays"], "time": tables["time"], "daily_totals": retention.totals}
+    return tagged_union({name: table.read_or_empty() for name, table in stored.items()}, "table_name")
+
+
 def redact_raw_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Remove the personal data of closed accounts from the JSON log files, and read them again."""
     input_root, lines = work_folder(spark, "feed"), read_landed(spark, data_dir, "log_lines")
