@@ -9,11 +9,15 @@ The model is as large as the corpus, so it is never gathered. The plan is relati
 
 A shuffle row for every n-gram would be some twenty times the size of the text. So a row holds all that one
 block sends to one partition, as packed columns. A frequent n-gram appears once per block, and no key is hot.
+
+From some 400 GB on there are so many partitions that such a row would hold only a few n-grams. They then travel
+in two hops. A block sends one row to each region of neighbouring partitions, where a relay sums the rows of many
+blocks and passes them on as a block of its own. Each hop fans out by the square root of the partitions.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from math import ceil
+from math import ceil, sqrt
 
 import numpy as np
 import pyarrow as pa
@@ -42,6 +46,7 @@ def backoff_scores(
     order: int = 3,
     discount: float = 0.4,
     block_bytes: int = 6 * MEGABYTE,
+    max_fan_out: int = 100_000,
 ) -> DataFrame:
     """Per document: `doc_id`, `n_words`, `n_backoffs`, the `log10_score` of all its words, and its `perplexity`.
 
@@ -55,6 +60,8 @@ def backoff_scores(
 
     A text without words, or a null one, has the score 0 and no perplexity. Rows that are equal in id and
     words count as one, and get one row; a null id is an id like any other.
+
+    Beyond `max_fan_out` partitions, the n-grams go through relays. That changes no score.
     """
     if order < 1 or discount <= 0:
         raise ValueError("The order and the discount must be positive")
@@ -62,16 +69,14 @@ def backoff_scores(
     blocks, n_blocks = _in_blocks(documents, block_bytes)
     corpus_blocks, n_corpus_blocks = (None, 0) if corpus is None else _in_blocks(corpus, block_bytes)
     model = _Model(order, discount, ceil((n_blocks + n_corpus_blocks) * order / 2), counts_itself=corpus is None)
+    region_width = 1 if model.partitions <= max_fan_out else ceil(sqrt(model.partitions))
 
-    def exploded(rows: DataFrame, counted: bool, scored: bool) -> DataFrame:
-        ngrams = rows.groupBy("block").applyInArrow(lambda block: model.explode(block), _EXPLODED)
-        return ngrams.withColumns({"counted": F.lit(counted), "scored": F.lit(scored)})
-
-    ngrams = exploded(blocks, counted=model.counts_itself, scored=True)
+    route = _Route(blocks, model, region_width)
+    ngrams = route.to_partitions(counted=model.counts_itself, scored=True)
     if corpus is not None:
-        ngrams = ngrams.union(exploded(corpus_blocks, counted=True, scored=False))
+        ngrams = ngrams.union(_Route(corpus_blocks, model, region_width).to_partitions(counted=True, scored=False))
     joined = ngrams.groupBy("partition").applyInArrow(_join_count_table, _JOINED)
-    together = blocks.groupBy("block").cogroup(joined.groupBy("block"))
+    together = blocks.groupBy("block").cogroup(route.to_blocks(joined).groupBy("block"))
     columns = f"doc_id {blocks.schema['doc_id'].dataType.simpleString()}, {_SCORES}"
     scores = together.applyInArrow(lambda block, counts: model.sum_per_document(block, counts), columns)
     return scores.withColumn("perplexity", F.pow(F.lit(10.0), -F.try_divide("log10_score", "n_words")))
@@ -115,6 +120,56 @@ def _join_count_table(partition: pa.Table) -> pa.Table:
     return joined.filter(partition["scored"])
 
 
+def _packed(keys: np.ndarray, counts: np.ndarray, keys_per_row: int, block: pa.Scalar) -> pa.Table:
+    """Sorted keys with their counts, as one row for each range of keys that has any."""
+    partition, within = np.divmod(keys, np.uint64(keys_per_row))
+    rows = run_offsets(partition)
+    return pa.table(
+        {
+            "partition": partition[rows[:-1]].astype(np.int32),
+            "block": pa.repeat(block, len(rows) - 1),
+            "ngrams": varints.pack_ascending(within, rows),
+            "counts": varints.pack(counts, rows),
+        }
+    )
+
+
+class _Route:
+    """The way of some blocks' n-grams to their partitions and back. Regions one partition wide need no relays."""
+
+    def __init__(self, blocks: DataFrame, model: "_Model", region_width: int):
+        self._is_direct, self._keys_per_partition = region_width == 1, model.keys_per_partition
+        self._keys_per_region = keys_per_region = region_width * model.keys_per_partition
+        self._sent = blocks.groupBy("block").applyInArrow(lambda rows: model.explode(rows, keys_per_region), _EXPLODED)
+        if not self._is_direct:
+            # A relay serves as many blocks as there are regions, and so gets about the n-grams of one block.
+            first_block = F.col("block") - F.col("block") % ceil(model.partitions / region_width)
+            self._sent = self._sent.withColumn("relay", first_block + F.col("partition")).repartition("relay")
+
+    def to_partitions(self, counted: bool, scored: bool) -> DataFrame:
+        keys_per_region, keys_per_partition = self._keys_per_region, self._keys_per_partition
+
+        def pass_on(sent: pa.Table) -> pa.Table:
+            within, entry = np.unique(varints.unpack_ascending(sent["ngrams"].combine_chunks())[0], return_inverse=True)
+            counts = np.bincount(entry, varints.unpack(sent["counts"].combine_chunks())[0])
+            keys = within + np.uint64(sent["partition"][0].as_py() * keys_per_region)
+            return _packed(keys, counts, keys_per_partition, sent["relay"][0])
+
+        ngrams = self._sent if self._is_direct else self._sent.groupBy("relay").applyInArrow(pass_on, _EXPLODED)
+        return ngrams.withColumns({"counted": F.lit(counted), "scored": F.lit(scored)})
+
+    def to_blocks(self, joined: DataFrame) -> DataFrame:
+        def pass_back(sent: pa.Table, answers: pa.Table) -> pa.Table:
+            ngrams, offsets = varints.unpack_ascending(sent["ngrams"].combine_chunks())
+            totals, _ = varints.unpack(answers.sort_by("partition")["totals"].combine_chunks())
+            _, entry = np.unique(ngrams, return_inverse=True)
+            return sent.select(["block", "partition"]).append_column("totals", varints.pack(totals[entry], offsets))
+
+        if self._is_direct:
+            return joined
+        return self._sent.groupBy("relay").cogroup(joined.groupBy("block")).applyInArrow(pass_back, _JOINED)
+
+
 @dataclass(frozen=True)
 class _Model:
     """The steps that run on a block of documents."""
@@ -125,23 +180,12 @@ class _Model:
     counts_itself: bool
 
     @property
-    def _keys_per_partition(self) -> int:
+    def keys_per_partition(self) -> int:
         return min(1 << _KEY_BITS, ((1 << 64) - 1) // self.partitions)
 
-    def explode(self, block: pa.Table) -> pa.Table:
-        """The distinct n-grams of a block with their counts, as one row per partition."""
-        words, bounds = _words_of(_distinct(block))
-        keys, counts = self._counted(words, bounds)
-        partition, within = np.divmod(keys, np.uint64(self._keys_per_partition))
-        rows = run_offsets(partition)
-        return pa.table(
-            {
-                "partition": partition[rows[:-1]].astype(np.int32),
-                "block": pa.repeat(block["block"][0], len(rows) - 1),
-                "ngrams": varints.pack_ascending(within, rows),
-                "counts": varints.pack(counts, rows),
-            }
-        )
+    def explode(self, block: pa.Table, keys_per_row: int) -> pa.Table:
+        """The distinct n-grams of a block with their counts, as one row per partition or region."""
+        return _packed(*self._counted(*_words_of(_distinct(block))), keys_per_row, block["block"][0])
 
     def sum_per_document(self, block: pa.Table, joined: pa.Table) -> pa.Table:
         """The scores of a block's documents. The totals come back in the order in which `explode` sent the keys."""
@@ -176,7 +220,7 @@ class _Model:
     def _ngrams(self, words: np.ndarray, bounds: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """For each length, the words at which an n-gram ends, and the n-grams' keys. None has the key 0."""
         for at, hashes in ngram_hashes(words, bounds, self.order):
-            yield at, hashes % np.uint64(self.partitions * self._keys_per_partition - 1) + 1
+            yield at, hashes % np.uint64(self.partitions * self.keys_per_partition - 1) + 1
 
     def _counted(self, words: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The distinct keys in order, and their counts. The first, 0, is the empty n-gram: it counts all words."""

@@ -49,20 +49,28 @@ def odd_rows(seed: int) -> list[tuple]:
     return [*rows, *[rows[20]] * 5, (21, passage), (None, passage)]
 
 
-@pytest.mark.parametrize("order", [1, 3, 5])
-def test_each_document_is_scored_by_all_the_others(spark, order):
+@pytest.mark.parametrize("order, max_fan_out", [(1, 1000), (3, 1000), (5, 1000), (3, 1)])
+def test_each_document_is_scored_by_all_the_others(spark, order, max_fan_out):
     distinct = {(doc_id, words_of(text)) for doc_id, text in odd_rows(1)}
     counts = ngram_counts([words for _, words in distinct], order)
     expected = [(doc_id, *brute_force(own, counts, ngram_counts([own], order), order)) for doc_id, own in distinct]
-    assert_same_rows(backoff_scores(made_up.documents(spark, odd_rows(1)), order=order, block_bytes=9000), expected)
+    documents = made_up.documents(spark, odd_rows(1))
+    assert_same_rows(backoff_scores(documents, order=order, block_bytes=9000, max_fan_out=max_fan_out), expected)
 
 
 @pytest.mark.parametrize("corpus", [odd_rows(1)[:40], []], ids=["some", "empty"])
-def test_documents_can_be_scored_by_another_corpus(spark, corpus):
+@pytest.mark.parametrize("options", [{}, {"max_fan_out": 1, "block_bytes": 500}], ids=["direct", "relayed"])
+def test_documents_can_be_scored_by_another_corpus(spark, corpus, options):
     rows = odd_rows(1)[:12] + odd_rows(2)[12:20]
     counts = ngram_counts([words_of(text) for _, text in corpus], 3)
     expected = [(doc_id, *brute_force(words_of(text), counts, Counter(), 3)) for doc_id, text in rows]
-    assert_same_rows(backoff_scores(made_up.documents(spark, rows), made_up.documents(spark, corpus)), expected)
+    scores = backoff_scores(made_up.documents(spark, rows), made_up.documents(spark, corpus), **options)
+    assert_same_rows(scores, expected)
+
+
+def test_relays_when_the_keys_take_all_64_bits(spark):
+    documents = made_up.documents(spark, [(1, "a b c a b"), (2, "a b d"), (3, " " * 200_000)])
+    assert_same_rows(backoff_scores(documents, block_bytes=1), backoff_scores(documents))
 
 
 @settings(deadline=None, database=None)
