@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from playmart.llm import nbsvm
 from playmart.llm.arrays import owners, scramble
 from playmart.llm.tasks import map_texts
-from playmart.llm.training import MAX_BYTES, MAX_ROWS, Indicators, labelled_sample, logistic
+from playmart.llm.training import MAX_BYTES, MAX_ROWS, Indicators, labelled_sample, load_weights, logistic, save_weights
 from playmart.llm.words import SPACE, CharacterTable, Words, code_points, ngram_hashes
 
 _FEATURE_BITS = 21
@@ -31,6 +31,17 @@ class QualityModel:
     weights: np.ndarray
     intercept: float
 
+    @classmethod
+    def load(cls, path: str) -> "QualityModel":
+        features, stored, intercept = load_weights(path, "quality")
+        weights = np.zeros(1 << _FEATURE_BITS, np.float32)
+        weights[features] = stored
+        return cls(weights, intercept)
+
+    def save(self, path: str) -> None:
+        features = np.flatnonzero(self.weights)
+        save_weights(path, "quality", features, self.weights[features], self.intercept)
+
     def score(self, text: str | Column = "text") -> Column:
         """The probability that the whole text is good. A null or empty text scores by the intercept alone."""
         model = SparkSession.active().sparkContext.broadcast(self)

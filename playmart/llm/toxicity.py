@@ -22,7 +22,7 @@ from playmart.llm import paired_logistic
 from playmart.llm.arrays import owners, scramble
 from playmart.llm.identity_swaps import IDENTITY_TERMS, IdentitySwaps
 from playmart.llm.tasks import map_texts
-from playmart.llm.training import MAX_BYTES, MAX_ROWS, Indicators, labelled_sample, logistic
+from playmart.llm.training import MAX_BYTES, MAX_ROWS, Indicators, labelled_sample, load_weights, logistic, save_weights
 from playmart.llm.words import SpanHasher, Words
 
 _STEM_LENGTHS = range(3, 8)
@@ -40,6 +40,13 @@ class ToxicityModel:
     weights: np.ndarray
     intercept: float
 
+    @classmethod
+    def load(cls, path: str) -> "ToxicityModel":
+        return cls(*load_weights(path, "toxicity"))
+
+    def save(self, path: str) -> None:
+        save_weights(path, "toxicity", self.features, self.weights, self.intercept)
+
     def score(self, text: str | Column = "text") -> Column:
         """The probability that the whole text is toxic. A null or empty text gets the lowest that there is."""
         model = SparkSession.active().sparkContext.broadcast(self)

@@ -1,16 +1,17 @@
-"""What the text classifiers share: a bounded sample of labelled documents, and sparse rows of features."""
+"""What the text classifiers share: a bounded sample of labelled documents, sparse features, and stored weights."""
 
 from dataclasses import dataclass
 from math import log
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playmart.llm.arrays import as_lists, from_lists, owners, portions, run_offsets
 from playmart.llm.tasks import MEGABYTE, text_or_empty
 from playmart.llm.verdicts import row_key
+from playmart.sources.files import escape_glob
 from playmart.sources.workspace import materialize, materialize_and_measure
 
 MAX_ROWS = 20_000
@@ -116,3 +117,17 @@ def labelled_sample(documents: DataFrame, labels: DataFrame, max_rows: int, max_
     lots = documents.sparkSession.createDataFrame(pa.concat_tables(chosen), "lot long, label int")
     rows = documents.select(row_key(), "text").join(F.broadcast(lots), F.xxhash64("row_key") == F.col("lot"))
     return LabelledSample(materialize(rows.drop("lot").distinct()), log_shares[0] - log_shares[1])
+
+
+def save_weights(path: str, kind: str, features: np.ndarray, weights: np.ndarray, intercept: float) -> None:
+    """Store a linear model as a new Parquet table of one row. Its `kind` says how its features are made."""
+    row = pa.table({"kind": [kind], "features": [features], "weights": [weights], "intercept": [intercept]})
+    SparkSession.active().createDataFrame(row).write.parquet(path)
+
+
+def load_weights(path: str, kind: str) -> tuple[np.ndarray, np.ndarray, float]:
+    """The features, weights and intercept that `save_weights` has stored for a model of this kind."""
+    row = SparkSession.active().read.parquet(escape_glob(path)).limit(1).toArrow()
+    if "kind" not in row.column_names or row["kind"].to_pylist() != [kind]:
+        raise ValueError(f"{path} holds no {kind} model")
+    return row["features"][0].values.to_numpy(), row["weights"][0].values.to_numpy(), row["intercept"][0].as_py()

@@ -12,8 +12,8 @@ import pytest
 
 from playmart.llm import nbsvm, paired_logistic, queries
 from playmart.llm.corpus import read_table
-from playmart.llm.quality import fit_quality
-from playmart.llm.toxicity import drop_toxic, fit_toxicity
+from playmart.llm.quality import QualityModel, fit_quality
+from playmart.llm.toxicity import ToxicityModel, drop_toxic, fit_toxicity
 from playmart.llm.training import Indicators, labelled_sample, logistic
 from tests.comparing import assert_same_rows, plan_of
 from tests.llm import made_up
@@ -108,6 +108,22 @@ def test_one_class_alone_is_predicted_for_everything(spark, fit, label):
     assert (model.probabilities(pa.array(["", "something new"])) > 0.5).tolist() == [label, label]
 
 
+@pytest.mark.parametrize("fit, other_kind", [(fit_toxicity, QualityModel), (fit_quality, ToxicityModel)])
+def test_a_stored_model_scores_the_same(spark, tmp_path, fit, other_kind):
+    examples, path = biased_examples(random.Random(4)), str(tmp_path / "model [1]")
+    model, texts = fitted(spark, fit, examples), pa.array([text for text, _ in examples])
+    model.save(path)
+    assert np.ptp(model.probabilities(texts)) > 0.5
+    assert type(model).load(path).probabilities(texts).tolist() == model.probabilities(texts).tolist()
+    with pytest.raises(ValueError, match="holds no"):
+        other_kind.load(path)
+
+
+def test_a_model_without_weights_can_be_stored(spark, tmp_path):
+    ToxicityModel(np.empty(0, np.int32), np.empty(0), 0.0).save(str(tmp_path / "model"))
+    assert ToxicityModel.load(str(tmp_path / "model")).probabilities(pa.array(["any text"])).tolist() == [0.5]
+
+
 def test_the_sample_is_bounded_and_knows_how_it_skews_the_classes(spark):
     rows = [(number, "x" * (100 if number < 50 else 10)) for number in range(1000)]
     labels = [(number, int(number < 50)) for number in range(998)] + [(0, 0), (998, None), (999, 7), (None, 1)]
