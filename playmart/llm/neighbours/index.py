@@ -7,13 +7,14 @@ from math import ceil
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from playmart.llm.arrays import as_lists, offsets_of
+from playmart.llm.arrays import as_lists, from_lists, offsets_of
 from playmart.llm.neighbours.centroids import CentroidGraph, balanced_centroids
 from playmart.llm.neighbours.cosine import Vectors, usable_vectors
 from playmart.llm.tasks import MEGABYTE
+from playmart.sources.files import glob_below, join_path
 from playmart.sources.task_side import ship_package
 from playmart.sources.workspace import materialize
 
@@ -30,6 +31,24 @@ class PostingIndex:
     dimensions: int
     max_replicas: int
 
+    @classmethod
+    def load(cls, folder: str) -> "PostingIndex":
+        """Only the centroids are read now, and linked again; the vectors stay where they are."""
+        spark = SparkSession.active()
+        lists = spark.read.parquet(glob_below(folder, "lists.parquet")).toArrow().sort_by("list")
+        centroids = from_lists(lists["centroid"].combine_chunks())[0].reshape(len(lists), -1)
+        graph = spark.sparkContext.broadcast(CentroidGraph(centroids))
+        vectors = spark.read.parquet(glob_below(folder, "vectors.parquet"))
+        return cls(vectors, graph, lists["length"].to_numpy(), centroids.shape[1], lists["max_replicas"][0].as_py())
+
+    def save(self, folder: str) -> None:
+        """Store the index as two new Parquet tables. The lists come last, so one that has them is complete."""
+        self.vectors.write.parquet(join_path(folder, "vectors.parquet"))
+        centroids = list(self.graph.value.centroids)
+        lists = pa.table({"list": range(len(centroids)), "centroid": centroids, "length": self.list_lengths})
+        rows = self.vectors.sparkSession.createDataFrame(lists).withColumn("max_replicas", F.lit(self.max_replicas))
+        rows.write.parquet(join_path(folder, "lists.parquet"))
+
     def postings_for(self, vectors: int) -> int:
         """So many postings surely hold that many different vectors."""
         return vectors * self.max_replicas

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from playmart.llm import queries
 from playmart.llm.neighbours.centroids import CentroidGraph, balanced_centroids
 from playmart.llm.neighbours.cosine import Vectors
-from playmart.llm.neighbours.index import build_index
+from playmart.llm.neighbours.index import PostingIndex, build_index
 from playmart.llm.neighbours.probing import Probing, tune_probing
 from playmart.llm.neighbours.search import nearest_neighbours
 from tests.comparing import assert_same_rows
@@ -81,6 +81,14 @@ def test_the_narrowest_probing_still_fills_every_list_of_answers(spark):
     assert recall_of(found, vectors) > 0.5
 
 
+def test_a_stored_index_gives_the_same_answers(spark, tmp_path):
+    rows, folder = spark.createDataFrame(as_table(clustered(2000))), str(tmp_path / "index [1]")
+    index, asking, probing = build_index(rows), rows.where("vec_id % 50 = 0"), Probing(2, 1.5)
+    index.save(folder)
+    found = nearest_neighbours(PostingIndex.load(folder), asking, probing=probing)
+    assert_same_rows(found, nearest_neighbours(index, asking, probing=probing))
+
+
 def test_odd_vectors_ties_and_repeated_ids(spark):
     unusable = [None, [], [0.0, -0.0], [None, 1.0], [float("nan"), 1.0], [1.0, float("-inf")]]
     rows = [*enumerate(unusable, 10), (None, [1.0, 0.0]), (0, [1.0, 0.0]), (0, [1.0, 0.0]), (3, [1e300, 0.0])]
