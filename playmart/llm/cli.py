@@ -1,5 +1,7 @@
 """Run a job on a corpus folder, and store its whole result as a new Parquet table."""
 
+import inspect
+import logging
 from argparse import ArgumentParser
 from collections.abc import Sequence
 
@@ -15,12 +17,15 @@ from playmart.sources.workspace import temporary_steps
 def main(arguments: Sequence[str] | None = None, job: Query | None = None) -> None:
     """Run `job`, or else the corpus query that the first argument names. Its work tables are removed at the end."""
     options = _parser(job).parse_args(arguments)
+    logging.basicConfig(format="%(message)s")
+    logging.getLogger("playmart").setLevel(logging.INFO)
     spark = SparkSession.builder.config(map={"spark.ui.enabled": "false", **dict(options.conf)}).getOrCreate()
     # Most jobs do hours of work before their result is written, which is too late to find this out.
     if Location(spark, options.target).exists():
         raise SystemExit(f"Already there: {options.target}")
+    chosen = {name: getattr(options, name) for name in _defaults(options.job)}
     with temporary_steps():
-        options.job(spark, options.corpus).write.parquet(options.target)
+        options.job(spark, options.corpus, **chosen).write.parquet(options.target)
 
 
 def _parser(job: Query | None) -> ArgumentParser:
@@ -37,5 +42,13 @@ def _with_arguments(parser: ArgumentParser, job: Query) -> ArgumentParser:
     parser.set_defaults(job=job)
     parser.add_argument("corpus", help="folder or URI of the corpus tables")
     parser.add_argument("target", help="folder or URI of the result, which must not exist yet")
+    for name, default in _defaults(job).items():
+        parser.add_argument(f"--{name.replace('_', '-')}", type=type(default), default=default)
     parser.add_argument("--conf", type=setting, action="append", default=[], metavar="NAME=VALUE", help="Spark setting")
     return parser
+
+
+def _defaults(job: Query) -> dict[str, object]:
+    """A job's optional parameters, which are the options of its command."""
+    parameters = inspect.signature(job).parameters.values()
+    return {parameter.name: parameter.default for parameter in parameters if parameter.default is not parameter.empty}

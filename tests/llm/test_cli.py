@@ -20,6 +20,11 @@ def test_a_query_is_stored_whole_and_leaves_no_work_tables(spark, odd_corpus, tm
     assert_same_rows(spark.read.parquet(target), queries.line_dedup(spark, odd_corpus))
 
 
+def test_optional_parameters_are_options(spark, odd_corpus, tmp_path):
+    main([odd_corpus, str(tmp_path / "result"), "--n-rows", "3"], job=lambda spark, _, n_rows=1: spark.range(n_rows))
+    assert spark.read.parquet(str(tmp_path / "result")).count() == 3
+
+
 def test_a_job_does_not_start_if_its_target_exists(spark, odd_corpus, tmp_path):
     with pytest.raises(SystemExit, match="Already there"):
         main([odd_corpus, str(tmp_path)], job=lambda *_: pytest.fail("The job has started"))
