@@ -5,8 +5,6 @@ the last return documents with the columns they were given. What a stage does wi
 rows is stated by the operator that it calls.
 """
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,6 +14,7 @@ from playmart.llm.corpus import default_tokenizer, read_table, training_labels
 from playmart.llm.decontamination import drop_leaks
 from playmart.llm.line_dedup import dedup_lines
 from playmart.llm.simhash import drop_near_duplicates
+from playmart.llm.stages import Stage, run_resumably
 from playmart.llm.toxicity import drop_toxic, fit_toxicity
 from playmart.sources.workspace import Iteration
 
@@ -55,7 +54,7 @@ def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     )
 
 
-STAGES: list[tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]] = [
+STAGES: list[Stage] = [
     ("toxicity", remove_toxic),
     ("line_dedup", remove_shared_lines),
     ("simhash_near_dedup", remove_near_duplicates),
@@ -64,8 +63,13 @@ STAGES: list[tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]] =
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Run all stages on the folder's `documents`. Each result is stored as Parquet, and replaces the one before."""
+def run(spark: SparkSession, sf_dir: str, *, keep_in: str = "") -> DataFrame:
+    """Run all stages on the folder's `documents`. Each result is stored as Parquet, and replaces the one before.
+
+    If `keep_in` names a folder, all results stay there, and a second run skips the stages that are finished.
+    """
+    if keep_in:
+        return run_resumably(spark, STAGES, sf_dir, keep_in)
     docs, progress = read_table(spark, sf_dir, "documents"), Iteration()
     for _, stage in STAGES:
         with progress.step():
