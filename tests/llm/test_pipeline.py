@@ -3,12 +3,14 @@
 The documents are made up for the tests, the abusive ones included.
 """
 
+import json
 import random
 
 import pytest
 
 import corpus_pipeline
-from tests.comparing import assert_same_rows
+from tests.comparing import assert_same_rows, data_files
+from tests.interrupting import run_interrupted
 from tests.llm import made_up
 
 
@@ -47,5 +49,18 @@ def test_the_length_follows_the_text(spark, odd_corpus):
     assert len(changed) == 5 and all(row.n_chars == len(row.text) for row in changed)
 
 
+def test_a_stopped_run_goes_on_after_its_finished_stages(spark, odd_corpus, empty_corpus, tmp_path):
+    def run(corpus=odd_corpus):
+        return corpus_pipeline.run(spark, corpus, keep_in=str(tmp_path))
+
+    assert run_interrupted(run, after_writes=2)
+    files, tokens = data_files(tmp_path), run()
+    assert_same_rows(tokens, corpus_pipeline.run(spark, odd_corpus))
+    assert files.items() < data_files(tmp_path).items() and len(list(tmp_path.glob("*.parquet"))) == 5
+    assert json.loads((tmp_path / "_stages").read_text())["finished"][-1]["rows"] == tokens.count()
+    with pytest.raises(ValueError, match="another corpus"):
+        run(empty_corpus)
+
+
 def test_no_documents_give_no_tokens(spark, empty_corpus):
     assert corpus_pipeline.run(spark, empty_corpus).collect() == []
