@@ -7,6 +7,7 @@ builds its own, keeps the words it has touched, and no machine needs a whole fil
 """
 
 from collections.abc import Callable, Iterator
+from typing import Literal
 
 import numpy as np
 import pyarrow as pa
@@ -25,7 +26,7 @@ _FILTER_WORDS = "word long, once long, twice long"
 
 
 class TwiceSeen:
-    """The merged filter over the column `hash` of `rows`, of which there are `count`."""
+    """The merged filters over the column `hash` of `rows`, of which there are `count`."""
 
     def __init__(self, rows: DataFrame, count: int):
         ship_package(rows.sparkSession)
@@ -42,28 +43,30 @@ class TwiceSeen:
 
         shards = max(length // _WORDS_PER_SHARD, shuffle_tasks(rows.sparkSession))
         partial = rows.select("hash").mapInArrow(insert, _FILTER_WORDS).withColumn("shard", F.col("word") % shards)
-        merged = partial.groupBy("shard").applyInArrow(merge_shard, _FILTER_WORDS)
-        self._words = merged.where(F.col("twice") != 0).select("word", "twice")
+        self._merged = partial.groupBy("shard").applyInArrow(merge_shard, _FILTER_WORDS)
 
-    def broadcast(self) -> Callable[[np.ndarray], np.ndarray]:
-        """A test of hashes for use inside tasks. Check `size_in_bytes` first: every executor gets a copy."""
-        length, words = self._length, self._words.toArrow()
-        twice = np.zeros(length, np.int64)
-        twice[words["word"].to_numpy()] = words["twice"].to_numpy()
-        shared = self._words.sparkSession.sparkContext.broadcast(twice)
+    def broadcast(self, seen: Literal["once", "twice"] = "twice") -> Callable[[np.ndarray], np.ndarray]:
+        """One filter as a test of hashes inside tasks. Check `size_in_bytes` first: every executor gets a copy."""
+        length, words = self._length, self._words(seen).toArrow()
+        dense = np.zeros(length, np.int64)
+        dense[words["word"].to_numpy()] = words[seen].to_numpy()
+        shared = self._merged.sparkSession.sparkContext.broadcast(dense)
 
-        def may_repeat(hashes: np.ndarray) -> np.ndarray:
+        def may_hold(hashes: np.ndarray) -> np.ndarray:
             word, bits = _places(hashes, length)
             return shared.value[word] & bits == bits
 
-        return may_repeat
+        return may_hold
 
     def suspects(self, rows: DataFrame) -> DataFrame:
         """The rows whose `hash` may repeat, found by a join, for which the filter may have any size."""
         placed = rows.withColumn("place", self._place("hash")).select(*rows.columns, "place.*")
-        probed = skew_join(placed, materialize(self._words), ["word"])
+        probed = skew_join(placed, materialize(self._words("twice")), ["word"])
         return probed.where(F.col("twice").bitwiseAND(F.col("bits")) == F.col("bits")).select(*rows.columns)
 
+    def _words(self, seen: str) -> DataFrame:
+        return self._merged.where(F.col(seen) != 0).select("word", seen)
+
     def _place(self, column: str) -> Column:
         length = self._length
 

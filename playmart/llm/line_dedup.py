@@ -3,6 +3,10 @@
 Most lines occur once, and Bloom filters over their hashes (`bloom`) prove it. Only the suspected repeats
 are shuffled, to be counted by their exact text and to choose the document that keeps them. A false
 suspicion therefore costs a little time, and never a line.
+
+The filters grow with the corpus. Where they are too large to broadcast, the suspected hashes are counted, and
+only those that are frequent enough to be dropped go into a second, far smaller filter. If even that is too
+large, their positions are joined to the texts.
 """
 
 from collections.abc import Callable
@@ -44,7 +48,7 @@ def dedup_lines(
     """
     if min_documents < 2:
         raise ValueError("A line must occur in two documents at least to count as repeated")
-    suspects = materialize(_suspected_repeats(documents, min_chars, max_broadcast_bytes))
+    suspects = materialize(_suspected_repeats(documents, min_chars, min_documents, max_broadcast_bytes))
     drops = _confirmed_drops(suspects, min_documents, {"first": F.min, "last": F.max}[keep])
     marked = _with_lines(with_verdicts(documents, drops, 4 * F.size("positions"), max_broadcast_bytes))
 
@@ -57,8 +61,8 @@ def dedup_lines(
     )
 
 
-def _suspected_repeats(documents: DataFrame, min_chars: int, max_broadcast_bytes: int) -> DataFrame:
-    """The `row_key`, `position` and `key` of the long lines that the filters may have seen twice."""
+def _suspected_repeats(documents: DataFrame, min_chars: int, min_count: int, max_broadcast_bytes: int) -> DataFrame:
+    """The `row_key`, `position` and `key` of some long lines, among them all that occur `min_count` times."""
     # Beside the exploded lines, the key would be worked out from the whole text again for each of them.
     keyed = documents.select(row_key(), "text")
     lines = keyed.select("row_key", _long_lines(min_chars, ["position", "hash"]))
@@ -67,8 +71,13 @@ def _suspected_repeats(documents: DataFrame, min_chars: int, max_broadcast_bytes
     if twice_seen.size_in_bytes <= max_broadcast_bytes:
         return keyed.select("row_key", _long_lines(min_chars, ["position", "key"], twice_seen.broadcast()))
 
-    # The filter cannot go to the texts, so the hashes go to the filter, and its answers to the texts.
-    answers = _positions_by_row(twice_seen.suspects(hashes))
+    counts = twice_seen.suspects(hashes.select("hash")).groupBy("hash").count()
+    frequent, measured = materialize_and_measure(counts.where(F.col("count") >= min_count), hashes=F.count("*"))
+    narrow = TwiceSeen(frequent, measured["hashes"])
+    if narrow.size_in_bytes <= max_broadcast_bytes:
+        return keyed.select("row_key", _long_lines(min_chars, ["position", "key"], narrow.broadcast("once")))
+
+    answers = _positions_by_row(skew_join(hashes, frequent, ["hash"], "left_semi"))
     marked = _with_lines(with_verdicts(documents, answers, 4 * F.size("positions"), max_broadcast_bytes))
     suspected = F.transform("positions", lambda at: F.struct(at.alias("position"), F.get("lines", at).alias("line")))
     keys = map_texts(_keys, "string", "line").alias("key")

@@ -2,11 +2,12 @@
 
 import random
 from collections import defaultdict
+from unittest.mock import patch
 
 import numpy as np
 from pyspark.sql import functions as F
 
-from playmart.llm import bloom
+from playmart.llm import bloom, line_dedup
 from playmart.llm.line_dedup import dedup_lines
 from tests.comparing import assert_same_rows, plan_of
 from tests.llm import made_up
@@ -53,6 +54,12 @@ def test_texts_stay_in_place_while_the_filter_and_the_verdicts_are_small(spark):
     assert_same_rows(result, brute_force(odd_rows(), min))
 
 
+def test_texts_are_joined_once_where_only_the_filter_of_frequent_lines_can_be_broadcast(spark, no_broadcasts):
+    with patch.object(line_dedup, "with_verdicts", wraps=line_dedup.with_verdicts) as join:
+        assert_same_rows(cleaned(spark, odd_rows(), max_broadcast_bytes=1000), brute_force(odd_rows(), min))
+    assert join.call_count == 1
+
+
 def test_the_same_when_nothing_can_be_broadcast(spark, no_broadcasts):
     assert_same_rows(cleaned(spark, odd_rows(), keep="last", max_broadcast_bytes=0), brute_force(odd_rows(), max))
 
