@@ -5,7 +5,10 @@ All vectors here have unit length, and the distance between two is one minus the
 
 import numpy as np
 
-_SPLIT_ITERATIONS = 6
+from playmart.operators.clusters import balanced_centroids
+
+__all__ = ["CentroidGraph", "balanced_centroids"]
+
 _DEGREE = 20
 _CANDIDATES = 64
 # A link is left out if an earlier neighbour is this much nearer to its target.
@@ -18,19 +21,6 @@ _VALUES_AT_ONCE = 1 << 22
 _LEAST_DISTANCE = 1e-6
 
 
-def balanced_centroids(sample: np.ndarray, count: int) -> np.ndarray:
-    """The centroids of `count` clusters of equal size, by halving the sample again and again with 2-means."""
-    if count == 1:
-        mean = sample.mean(axis=0, keepdims=True)
-        return mean / length if (length := np.linalg.norm(mean)) > _LEAST_DISTANCE else sample[:1]
-    cut = len(sample) * (count // 2) // count
-    axis = sample[np.argmin(sample @ sample[0])] - sample[0]
-    for _ in range(_SPLIT_ITERATIONS):
-        near, far = np.split(sample[np.argpartition(sample @ axis, cut)], [cut])
-        axis = far.mean(axis=0) - near.mean(axis=0)
-    return np.vstack([balanced_centroids(near, count // 2), balanced_centroids(far, count - count // 2)])
-
-
 class CentroidGraph:
     """Centroids, each linked to near ones in different directions and to a few far ones."""
 
