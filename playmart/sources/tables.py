@@ -2,12 +2,15 @@
 
 from collections.abc import Iterable
 from dataclasses import dataclass
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playmart.schemas import Columns, ddl
 from playmart.sources.files import Location, escape_glob, join_path
+from playmart.sources.small_folders import FOLDER, write_small_folders
 from playmart.sources.workspace import scratch_folder, shuffle_tasks
 
 _NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
@@ -81,7 +84,9 @@ class StoredTable:
         if not paths:
             return self.no_rows()
         reader = self.spark.read.schema(ddl(self.layout.columns)).option("basePath", self.path)
-        return reader.parquet(*map(escape_glob, paths)).select(*self.layout.columns)
+        rows = reader.parquet(*map(escape_glob, paths)).select(*self.layout.columns)
+        # Spark would start a task for every few of the small files.
+        return rows.coalesce(shuffle_tasks(self.spark)) if self.layout.spread_by else rows
 
     def read_or_empty(self) -> DataFrame:
         return self.read() if self.exists() else self.no_rows()
@@ -161,8 +166,25 @@ class StoredTable:
         keys = self.layout.partition_by
         rows = rows.select(*self.layout.columns)
         if self.layout.spread_by and not clustered:
-            rows = rows.repartitionByRange(shuffle_tasks(self.spark), *keys, *self.layout.spread_by)
+            if mode != "append" and overwrite_scope == "static" and Location(self.spark, self.path).is_mounted():
+                rows, mode = self._begin_with_plain_folders(rows, mode), "append"
+            rows = self._spread(rows)
         elif keys and not clustered:
             rows = rows.hint("rebalance", *keys)
-        options = {"partitionOverwriteMode": overwrite_scope, "mapreduce.fileoutputcommitter.marksuccessfuljobs": True}
-        rows.write.options(**options).partitionBy(*keys).parquet(self.path, mode=mode)
+        self._write_files(rows, mode, overwrite_scope, completes=True)
+
+    def _begin_with_plain_folders(self, rows: DataFrame, mode: str) -> DataFrame:
+        """Start the table with the folders whose names need no escaping, and return the other rows."""
+        keys = self.layout.partition_by
+        is_plain = reduce(and_, (F.isnull(key) | F.col(key).cast("string").rlike(r"\A[\w-]+\z") for key in keys))
+        self._write_files(self.no_rows(), mode, "static", completes=False)
+        plain = self._spread(rows.where(is_plain)).withColumn(FOLDER, self.layout.folder_of_row())
+        write_small_folders(plain.drop(*keys), Location(self.spark, self.path))
+        return rows.where(~is_plain)
+
+    def _spread(self, rows: DataFrame) -> DataFrame:
+        return rows.repartitionByRange(shuffle_tasks(self.spark), *self.layout.partition_by, *self.layout.spread_by)
+
+    def _write_files(self, rows: DataFrame, mode: str, scope: str, completes: bool) -> None:
+        options = {"partitionOverwriteMode": scope, "mapreduce.fileoutputcommitter.marksuccessfuljobs": completes}
+        rows.write.options(**options).partitionBy(*self.layout.partition_by).parquet(self.path, mode=mode)

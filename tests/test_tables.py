@@ -12,8 +12,8 @@ from playmart.operators.concurrency import run_together
 from playmart.sources import workspace
 from playmart.sources.files import Location
 from playmart.sources.tables import Layout, StoredTable
-from tests.comparing import assert_same_rows, data_files
-from tests.interrupting import run_interrupted
+from tests.comparing import assert_same_rows, data_files, folders_in
+from tests.interrupting import Interruption, run_interrupted
 from tests.made_up import as_arrow
 
 COLUMNS = {"month": "int", "code": "string", "plays": "bigint"}
@@ -39,6 +39,33 @@ def test_folder_columns_read_back_with_their_type_and_place(spark, tmp_path):
     assert_same_rows(table.read(), [(1, "007", 1), (None, "A/2=%3", 2), (1, None, 3), (1, None, 4)])
 
 
+def test_many_small_folders_are_laid_out_as_by_spark_at_one_file_each(spark, tmp_path, configure):
+    configure("spark.sql.execution.arrow.maxRecordsPerBatch", 2)
+    odd = [(None, "a", 1), (-1, None, 2), (-1, "", 3), (1, "A/2=%3", 4), (1, "a b", 5), (1, "a\n", 6)]
+    rows = rows_of(spark, [(7, f"{number:03d}", number) for number in range(30)] * 5 + odd)
+    ordinary, spread = (
+        StoredTable(spark, tmp_path / "out [1]%20", Layout(name, COLUMNS, ("month", "code"), spread_by))
+        for name, spread_by in (("ordinary", ()), ("spread", ("plays",)))
+    )
+    ordinary.write(rows)
+    spread.write(rows_of(spark, ROWS))
+    with pytest.raises(AnalysisException, match="PATH_ALREADY_EXISTS"):
+        spread.write(rows)
+    spread.write(rows, "overwrite")
+
+    assert spread.is_complete() and folders_in(spread.path) == folders_in(ordinary.path)
+    assert_same_rows(spread.read(), ordinary.read())
+    assert len(list(Path(spread.path, "month=7").glob("*/*"))) == 30
+
+
+def test_small_folders_of_a_write_that_failed_are_not_seen(spark, tmp_path, monkeypatch):
+    table = StoredTable(spark, tmp_path, Layout("table.parquet", COLUMNS, ("month", "code"), ("plays",)))
+    monkeypatch.setattr(Location, "move_child", Mock(side_effect=Interruption))
+    with pytest.raises(Interruption):
+        table.write(rows_of(spark, ROWS))
+    assert not table.is_complete() and table.read().isEmpty()
+
+
 def test_a_table_without_rows_keeps_its_columns(spark, tmp_path):
     table = StoredTable(spark, tmp_path, BY_MONTH)
     table.write(table.no_rows())
