@@ -1,13 +1,17 @@
 """The nightly load of new files, and publishing whole versions of the star schema."""
 
+import random
+
 import pytest
 
 from playmart.cli import main
 from playmart.maintenance.new_files import load_new_files
+from playmart.plans.load import store_tables
 from playmart.plans.versions import VersionedStar
 from tests.comparing import assert_same_rows, data_files
 from tests.interrupting import run_interrupted
 from tests.made_up import catalog_of, event, event_json, log_of, record, record_json, write_lines
+from tests.measuring import shuffled
 
 
 def test_each_file_is_loaded_once_despite_failures_and_late_arrivals(spark, tmp_path):
@@ -49,3 +53,18 @@ def test_readers_see_only_whole_and_sound_versions_and_can_go_back(spark, tmp_pa
     assert [versions.tables(version)["songplays"].read().count() for version in (None, 2)] == [2, 3]
     with pytest.raises(FileNotFoundError, match="no version 3"):
         versions.go_back(3)
+
+
+def test_builds_are_compared_without_shuffling_their_texts(spark, tmp_path):
+    # The long user agents are made up, and random so that they cannot be compressed.
+    plays = [event(useragent=random.Random(number).randbytes(2000).hex()) for number in range(100)]
+    log = log_of(spark, [*plays, event(location="x", useragent=None)])
+    changed = log_of(spark, [*plays, plays[0], event(location=None, useragent="x")])
+    versions, catalog = VersionedStar(spark, tmp_path / "versions"), catalog_of(spark, [record()])
+    versions.publish(catalog, log)
+    with shuffled(spark) as to_build:
+        store_tables(spark, tmp_path / "plain", catalog=catalog, log=changed)
+    with shuffled(spark) as in_all:
+        report = versions.publish(catalog, changed)
+    assert report.where("table_name = 'songplays'").first()[1:] == (102, 2, 1, True, 2, 102)
+    assert in_all["bytes"] - to_build["bytes"] < 100_000
