@@ -11,20 +11,27 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from playmart import schemas
 from playmart.functions import clock
+from playmart.functions.values import fingerprint
 from playmart.maintenance.ledger import Append, Ledger
 from playmart.maintenance.retention import Retention
 from playmart.maintenance.suppression import SuppressionList
 from playmart.operators.joins import skew_join
-from playmart.operators.rowsets import tagged_union
+from playmart.operators.rowsets import project, tagged_union
 from playmart.plans import star
-from playmart.plans.events import distinct_events, event_digest, is_play, plays_of
+from playmart.plans.catalog_match import RECORDING, recordings
+from playmart.plans.events import FROM_LOG, distinct_events, event_digest, is_play, plays_of
 from playmart.sources.tables import StoredTable
 from playmart.sources.workspace import materialize, temporary_steps
 
 # A delivery that is spread over more months than this is compared with the whole history.
 _MAX_PRUNED_MONTHS = 48
 
+# What a fact takes from the catalog, and what it takes from its play besides the time.
+_SONG = ("song_id", "artist_id")
+_LISTENER = tuple(name for name in star.FACT_ORDER if name not in ("start_time", *_SONG))
+
 
 @temporary_steps()
 def append_delivery(
@@ -105,12 +112,13 @@ def stale_months(table: StoredTable, log: DataFrame, catalog: DataFrame, zone: s
 
     `due_facts` follow from the log with each event counted once. Late events and new catalog records
     show as `missing_facts`, and events that were loaded twice as `surplus_facts`.
+    Only counts are asked for, so events and facts are shuffled as their fingerprints.
     """
-    due = _as_stored(table, star.facts(_stored_plays(distinct_events(log), zone), catalog))
+    stored = table.read().select("start_time", _listener(), fingerprint(*_SONG).alias("song"))
     copies = (
-        tagged_union({"stored": table.read().select(*due.columns), "due": due}, "side")
+        tagged_union({"stored": stored, "due": _due_fingerprints(table, log, catalog, zone)}, "side")
         .where(_is_retained(table))
-        .groupBy(*due.columns)
+        .groupBy("start_time", fingerprint("listener", "song").alias("fact"))
         .agg(*(F.count_if(F.col("side") == side).alias(side) for side in ("stored", "due")))
     )
     utc_time = F.convert_timezone(F.lit(zone), F.lit("UTC"), "start_time")
@@ -127,6 +135,21 @@ def stale_months(table: StoredTable, log: DataFrame, catalog: DataFrame, zone: s
     )
 
 
+def _due_fingerprints(table: StoredTable, log: DataFrame, catalog: DataFrame, zone: str) -> DataFrame:
+    """The `start_time`, `listener` and `song` of each fact that the distinct events of the log give."""
+    recording = fingerprint(*RECORDING).alias("recording")
+    plays = plays_of(log, zone).select("*", fingerprint(*schemas.EVENT).alias("event"), recording)
+    named = project(plays, ["event", "recording", "start_time", *_LISTENER], FROM_LOG)
+    events = _as_stored(table, named).select("event", "recording", "start_time", _listener())
+    songs = recordings(catalog, *_SONG).select(recording, fingerprint(*_SONG).alias("song"))
+    once = events.distinct().drop("event")
+    return skew_join(once, songs, ["recording"], hot_lookup=True, source=plays).drop("recording")
+
+
+def _listener() -> Column:
+    return fingerprint(*(F.col(name).cast(star.SONGPLAYS.columns[name]) for name in _LISTENER)).alias("listener")
+
+
 def _utc_span(year: int, month: int) -> tuple[int, int]:
     return clock.midnight_ms(date(year, month, 1)), clock.midnight_ms(date(year + month // 12, month % 12 + 1, 1))
 

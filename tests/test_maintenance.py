@@ -1,5 +1,6 @@
 """Changing stored tables: what stays untouched, and what repeated and interrupted runs leave behind."""
 
+import random
 from collections import Counter
 from datetime import date
 from pathlib import Path
@@ -19,6 +20,7 @@ from playmart.sources.tables import StoredTable
 from tests.comparing import assert_same_rows, data_files, defined_rows, duck
 from tests.interrupting import Interruption, run_interrupted, run_with_failures
 from tests.made_up import at, catalog_of, event, log_of, record
+from tests.measuring import shuffled
 
 JANUARY, FEBRUARY, MARCH = (event(ts=at(f"2019-0{month}-15 12:00")) for month in (1, 2, 3))
 
@@ -79,6 +81,17 @@ def test_a_delivery_from_very_many_months_is_still_checked_for_repeats(spark, st
     assert_same_rows(ids_and_months(table), [(1, 1), (2, 3)])
 
 
+def test_stale_months_are_found_without_shuffling_the_texts(spark, stored_facts, catalog, large_tables):
+    # The long user agents are made up, and random so that they cannot be compressed.
+    plays = [MARCH | {"useragent": random.Random(number).randbytes(2000).hex()} for number in range(100)]
+    table = stored_facts(*plays, MARCH | {"location": "x", "useragent": None})
+    late = [MARCH | {"location": None, "useragent": "x"}, plays[0] | {"iteminsession": 999}]
+    with shuffled(spark) as moved:
+        report = facts.stale_months(table, log_of(spark, plays * 2 + late), catalog).collect()
+    assert_same_rows(report, [(2019, 3, 101, 102, 2, 1)])
+    assert moved["bytes"] < 100_000
+
+
 def test_reloading_keeps_the_neighbours_in_shared_folders(spark, stored_facts, catalog):
     edges = ["2019-02-28 23:59:59.999", "2019-03-01 00:00", "2019-03-31 23:59:59.999", "2019-04-01 00:00"]
     events = [event(ts=at(time), sessionid=number) for number, time in enumerate(edges, 10)]
