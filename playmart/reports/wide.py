@@ -1,9 +1,12 @@
 """The facts with their song, artist, listener and calendar attributes in one flat table."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playmart.functions import clock
+from playmart.operators.blocks import BLOCK, Blocks
 from playmart.operators.joins import add_lookups
 from playmart.operators.ranking import first_per_group
 from playmart.operators.rowsets import project
@@ -35,6 +38,7 @@ SONGPLAYS_WIDE = Layout(
     partition_by=BY_MONTH,
 )
 _FROM_DIMENSIONS = {"release_year": "year", "artist_name": "name", "artist_location": "location"}
+_FACTS_PER_BLOCK = 500_000
 
 
 def store_wide(
@@ -42,15 +46,17 @@ def store_wide(
 ) -> StoredTable:
     """Store the result of `widen` as `SONGPLAYS_WIDE`."""
     table = StoredTable(songplays.sparkSession, output_root, SONGPLAYS_WIDE)
-    # Small dimensions are broadcast, which leaves the facts in their order of time.
-    in_order = all(map(is_small, (songs, artists, users)))
-    table.write(widen(songplays, songs, artists, users), mode, clustered=in_order)
+    table.write(widen(songplays, songs, artists, users), mode, clustered=True)
     return table
 
 
 def widen(songplays: DataFrame, songs: DataFrame, artists: DataFrame, users: DataFrame) -> DataFrame:
-    """Exactly one row per fact. Where a key has several dimension rows, the smallest serves."""
-    wide = add_lookups(
+    """Exactly one row per fact. Where a key has several dimension rows, the smallest serves.
+
+    The facts stay in ranges of their ids, and so of time. If all dimensions are small, they are not moved at all.
+    """
+    join = add_lookups if all(map(is_small, (songs, artists, users))) else _add_lookups_in_blocks
+    wide = join(
         songplays,
         (_one_row_per(songs, "song_id", "title", "release_year"), ["song_id"]),
         (_one_row_per(artists, "artist_id", "artist_name", "artist_location"), ["artist_id"]),
@@ -59,6 +65,17 @@ def widen(songplays: DataFrame, songs: DataFrame, artists: DataFrame, users: Dat
     return wide.withColumns(clock.calendar_parts(F.col("start_time"))).select(*SONGPLAYS_WIDE.columns)
 
 
+def _add_lookups_in_blocks(songplays: DataFrame, *lookups: tuple[DataFrame, Sequence[str]]) -> DataFrame:
+    """`add_lookups` that shuffles the facts only once, before they are wide, into blocks of consecutive ids."""
+    count = songplays.count()
+    blocks = Blocks.holding(count, _FACTS_PER_BLOCK)
+    marked = blocks.mark(songplays, F.expr(f"songplay_id div {count // blocks.count + 1}"))
+    joined = blocks.deal(marked)
+    for lookup, on in lookups:
+        joined = blocks.join(joined, marked.select(BLOCK, *on).distinct(), lookup, on, "left")
+    return joined.drop(BLOCK)
+
+
 def _one_row_per(dimension: DataFrame, key: str, *attributes: str) -> DataFrame:
     candidates = project(dimension, [key, *attributes], _FROM_DIMENSIONS)
     return first_per_group(candidates, [key], [F.asc_nulls_last(name) for name in attributes])
