@@ -11,15 +11,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playmart.functions.values import unit_hash
-from playmart.operators.joins import add_lookups, repeated_join, skew_join, with_group_total
+from playmart.operators.blocks import BLOCK, Blocks
+from playmart.operators.joins import add_lookups, skew_join, with_group_total
 from playmart.operators.rowsets import project
-from playmart.sources.workspace import Iteration, materialize, materialize_and_measure
+from playmart.sources.workspace import Iteration, cached, materialize, materialize_and_measure
 
 # All nodes decide at once, so two could swap places for ever. Only a lone node that joins a larger
 # community always moves. Of the others, at most this share does, and none in the first sweep.
 _MOVING_SHARE = 0.85
 # A gain below this part of a node's degree is rounding.
 _ROUNDING = 1e-12
+_LINKS_PER_BLOCK = 2_000_000
 
 
 def modularity_communities(links: DataFrame, max_sweeps: int = 1000) -> DataFrame:
@@ -49,7 +51,10 @@ def _relabel(rows: DataFrame, members: DataFrame, *columns: str) -> DataFrame:
 
 
 def _move_nodes(links: DataFrame, max_sweeps: int) -> DataFrame:
-    """Each node's `community` once none can gain by moving."""
+    """Each node's `community` once none can gain by moving.
+
+    A node's links stay in one block, where its choice is made, so a sweep shuffles no links.
+    """
     degrees = links.groupBy("node").agg(F.sum("weight").cast("double").alias("degree"))
     state, totals = materialize_and_measure(degrees.withColumn("community", F.col("node")), weight=F.sum("degree"))
     outward = skew_join(links.where(F.col("node") != F.col("neighbour")), state.drop("community"), ["node"])
@@ -57,13 +62,15 @@ def _move_nodes(links: DataFrame, max_sweeps: int) -> DataFrame:
     inward = state.select("node", "degree", F.col("node").alias("neighbour"), F.lit(0).alias("weight"))
 
     sweeps, share, last_fit = Iteration(), 0.0, -inf
-    with repeated_join(materialize(outward.unionByName(inward)), ["neighbour"]) as links_with:
+    blocks = Blocks.holding(links.count(), _LINKS_PER_BLOCK)
+    with cached(blocks.deal(blocks.mark(outward.unionByName(inward), F.xxhash64("node")))) as dealt:
+        wanted = materialize(dealt.select(BLOCK, "neighbour").distinct())
         for sweep in range(max_sweeps):
             offers = with_group_total(state, ["community"], F.sum("degree"), "volume")
             offers = offers.select(F.col("node").alias("neighbour"), "community", "volume")
             with sweeps.step(), sweeps.carrying():
                 choices, found = materialize_and_measure(
-                    _choices(links_with(offers), totals["weight"] or 1),
+                    _choices(blocks.join(dealt, wanted, offers, ["neighbour"]), totals["weight"] or 1),
                     restless=F.count_if(F.col("best") != F.col("own")),
                     # Decimals add up alike in any order. The sum rises and falls with modularity.
                     fit=F.sum(F.col("fit").cast("decimal(28, 8)")),
@@ -81,13 +88,13 @@ def _move_nodes(links: DataFrame, max_sweeps: int) -> DataFrame:
 
 def _choices(offers: DataFrame, total_weight: float) -> DataFrame:
     """Each node's `own` and `best` community, given the community and its `volume` at the far end of each link."""
-    pulls = offers.groupBy("node", "degree", "community", "volume").agg(
+    pulls = offers.groupBy(BLOCK, "node", "degree", "community", "volume").agg(
         F.sum("weight").alias("weight"), F.bool_or(F.col("node") == F.col("neighbour")).alias("is_own")
     )
     other_members = F.col("volume") - F.when(F.col("is_own"), F.col("degree")).otherwise(0)
     fit = (F.col("weight") - F.col("degree") * other_members / total_weight).alias("fit")
     choice = F.struct(fit, "is_own", "community", "volume")
-    choices = pulls.groupBy("node", "degree").agg(
+    choices = pulls.groupBy(BLOCK, "node", "degree").agg(
         F.max(choice).alias("best"), F.max(F.when(F.col("is_own"), choice)).alias("own")
     )
     best_size, own_size = (F.struct(f"{side}.volume", f"{side}.community") for side in ("best", "own"))

@@ -21,6 +21,7 @@ from playmart.plans.landed import landed_plays
 from playmart.sources.workspace import shared_root
 from tests.comparing import assert_meets_definition, assert_same_rows, data_files, defined_rows
 from tests.made_up import MINUTE_MS, event, log_of, record, write_landing
+from tests.measuring import shuffled
 
 GENRES = "abcd"
 
@@ -155,6 +156,18 @@ def test_two_dense_genres_are_two_communities(spark):
     assert len({row.community for row in found}) == len({(genre[row.node], row.community) for row in found}) == 2
 
 
+def test_further_sweeps_shuffle_no_links(spark, large_tables):
+    pairs = spark.range(200 * 200).selectExpr("id div 200 AS node", "id % 200 AS neighbour")
+    links = pairs.where("node != neighbour").withColumn("weight", F.expr("1 + pmod(hash(node * neighbour), 1000)"))
+
+    def rows_shuffled(sweeps):
+        with shuffled(spark) as moved, pytest.raises(RuntimeError, match="not settled"):
+            modularity_communities(links, max_sweeps=sweeps)
+        return moved["rows"]
+
+    assert 0 < rows_shuffled(2) - rows_shuffled(1) < links.count() / 10
+
+
 def test_communities_that_have_not_settled_are_an_error(spark, genre_landing):
     with pytest.raises(RuntimeError, match="not settled"):
         sequences.artist_communities(landed_plays(spark, genre_landing), max_sweeps=1)

@@ -11,6 +11,7 @@ from playmart.operators.concurrency import run_together
 from playmart.operators.numbering import number_rows, with_running_totals
 from playmart.operators.ranking import top_per_group
 from tests.comparing import assert_plan_scales, assert_same_rows, largest_partition_share, plan_of
+from tests.measuring import shuffled
 
 
 def skewed(spark, rows, name="id"):
@@ -89,6 +90,12 @@ def test_repeated_join_serves_one_lookup_after_another(spark, large_tables):
             assert rowsets.same_rows(rows_with(lookup), rows.join(lookup, "key"))
 
 
+def test_repeated_join_without_a_hot_key_moves_only_the_lookup(spark, large_tables):
+    with joins.repeated_join(spark.range(2000).toDF("key"), ["key"]) as rows_with, shuffled(spark) as moved:
+        assert_same_rows(rows_with(labels(spark)), labels(spark))
+    assert moved["rows"] == 60
+
+
 def test_group_total_treats_null_as_a_group(spark, large_tables):
     rows = skewed(spark, 500)
     expected = rows.withColumn("total", F.sum("id").over(Window.partitionBy("key")))
