Hold less per task in songplays_rollup

Symptom: songplays_rollup builds large hash tables in each task, which go to disk once they outgrow its memory.
Evidence: Every daily row of a listener or song was repeated for eight groupings; on 0.06 GB one stage turned 1,743,532 rows into 7,262,006 and held 260 MB in a task.
Fix: Count each listener and song on its first daily row in a period. These counts add up, so only small daily tallies are repeated for the groupings.
Effect: at 1 GB of input CPU 1092 -> 450 s, shuffle 3.36 -> 1.78 GB, spill 1.32 -> 0.00 GB, read 0.82 -> 0.82 GB, longest task 56 -> 11 s, peak JVM execution memory of a task 839 -> 302 MB; at 6 GB of input CPU 5157 -> 1499 s, shuffle 21.67 -> 11.20 GB, spill 8.83 -> 0.00 GB, read 4.91 -> 4.91 GB, longest task 71 -> 21 s, peak JVM execution memory of a task 1476 -> 638 MB; with hot keys, at 1 GB of input CPU 834 -> 398 s, shuffle 2.79 -> 1.59 GB, spill 0.96 -> 0.00 GB, read 0.78 -> 0.78 GB, longest task 43 -> 8 s, peak JVM execution memory of a task 805 -> 202 MB.

@@ -1,6 +1,6 @@
 """Listening by calendar period, by time of week and by device."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from playmart.functions import clock
@@ -16,25 +16,50 @@ _GRAINS = {"day": ["year", "month", "day"], "month": ["year", "month"], "year":
 def period_rollup(plays: DataFrame, catalog: DataFrame) -> DataFrame:
     """Exact facts, listeners and songs by day, month, year and overall, per level and for `all_levels`.
 
-    The facts are first reduced to daily rows per listener and, separately, per song. Only those are
-    repeated for the eight groupings.
+    The facts are first reduced to daily rows per listener and, separately, per song. Each of these members counts
+    on its first row in a period. Such counts add up, so only daily tallies are repeated for the eight groupings.
     """
-    facts = weighted_matches(plays, catalog, "song_id").withColumns(clock.calendar_parts(F.col("start_time")))
-    finest, members = [*_GRAINS["day"], "level"], ["userid", "song_id"]
+    facts = weighted_matches(plays.withColumn("date", F.col("start_time").cast("date")), catalog, "song_id")
+    members = ["userid", "song_id"]
     # A daily row has either a `userid` or a `song_id`. Every fact has a listener, so those rows sum to all facts.
-    daily = facts.groupingSets([[*finest, member] for member in members], *finest, *members).agg(
+    daily = facts.groupingSets([["date", "level", member] for member in members], "date", "level", *members).agg(
         F.sum("facts").alias("facts")
     )
-    groupings = [[*period, *level, *members] for period in _GRAINS.values() for level in (["level"], [])]
-    grain = F.coalesce(*(F.when(F.grouping(part) == 0, part) for part in ("day", "month", "year")), F.lit("all"))
-    per_member = daily.groupingSets(groupings, *finest, *members).agg(
-        grain.alias("grain"), (F.grouping("level") == 1).alias("all_levels"), F.sum("facts").alias("facts")
-    )
-    return per_member.groupBy("grain", "year", "month", "day", "all_levels", "level").agg(
+    # However often a member is played, its window holds one row per day and level.
+    marked = daily.withColumn("shared", _shared_parts(*members))
+    marked = marked.withColumn("shared_on_level", _shared_parts(*members, "level"))
+    tallies = marked.groupBy("date", "level", "shared", "shared_on_level").agg(
         F.sum(F.when(F.col("userid").isNotNull(), F.col("facts"))).alias("facts"),
         F.count("userid").alias("listeners"),
         F.count("song_id").alias("songs"),
     )
+    return _sum_by_period(tallies.withColumns(clock.calendar_parts(F.col("date"))))
+
+
+def _shared_parts(*group: str) -> Column:
+    """How many of year, month and day, in that order, a row shares with the one before it; -1 for a group's first."""
+    by_date = Window.partitionBy(*group).orderBy("date")
+    own, before = clock.calendar_parts(F.col("date")), clock.calendar_parts(F.lag("date").over(by_date))
+    shared = F.when(F.row_number().over(by_date) == 1, -1)
+    for place, part in enumerate(_GRAINS["day"]):
+        shared = shared.when(~own[part].eqNullSafe(before[part]), place)
+    return shared.otherwise(len(_GRAINS["day"]))
+
+
+def _sum_by_period(tallies: DataFrame) -> DataFrame:
+    groupings = [[*period, *level] for period in _GRAINS.values() for level in (["level"], [])]
+    grain = F.coalesce(*(F.when(F.grouping(part) == 0, part) for part in ("day", "month", "year")), F.lit("all"))
+    all_levels = F.grouping("level") == 1
+    # A row is its member's first in a period unless it shares all the period's parts with the row before it.
+    parts = sum(1 - F.grouping(part) for part in _GRAINS["day"])
+    is_first = F.when(all_levels, F.col("shared")).otherwise(F.col("shared_on_level")) < parts
+    totals = tallies.groupingSets(groupings, *_GRAINS["day"], "level").agg(
+        grain.alias("grain"),
+        all_levels.alias("all_levels"),
+        F.sum("facts").alias("facts"),
+        *(F.sum(F.when(is_first, F.col(name)).otherwise(0)).alias(name) for name in ("listeners", "songs")),
+    )
+    return totals.select("grain", *_GRAINS["day"], "all_levels", "level", "facts", "listeners", "songs")
 
 
 def weekly_rhythm(plays: DataFrame) -> DataFrame:
