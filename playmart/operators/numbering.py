@@ -10,10 +10,12 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from playmart.sources.workspace import materialize
+from playmart.sources.workspace import materialize, materialize_and_measure
 
 # `monotonically_increasing_id` holds the partition above this many bits and the row's place below.
 _PLACE_BITS = 33
+# `approx_top_k` keeps an exact counter for each value until there are more than this, the most that Spark allows.
+_COUNTERS = 1_000_000
 
 
 def number_rows(rows: DataFrame, order: Sequence[str | Column], name: str) -> DataFrame:
@@ -23,14 +25,14 @@ def number_rows(rows: DataFrame, order: Sequence[str | Column], name: str) -> Da
     between tasks. The result stays in its sorted ranges and can be written without another shuffle.
     """
     place = F.monotonically_increasing_id().bitwiseAND((1 << _PLACE_BITS) - 1)
-    ranged = materialize(
+    ranged, sizes = _materialize_and_count_ranges(
         rows.withColumn("_origin", F.spark_partition_id())
         .repartitionByRange(*order, "_origin")
         .drop("_origin")
         .sortWithinPartitions(*order)
         .withColumns({"_range": F.spark_partition_id(), "_place": place})
     )
-    rows_before = _sum_of_earlier_ranges(dict(ranged.groupBy("_range").count().collect()))
+    rows_before = _sum_of_earlier_ranges(sizes)
     return ranged.select((rows_before + F.col("_place") + 1).alias(name), *rows.columns)
 
 
@@ -49,6 +51,14 @@ def with_running_totals(rows: DataFrame, order: Sequence[str | Column], **counts
     return ranged.withColumns(totals).drop("_range")
 
 
+def _materialize_and_count_ranges(ranged: DataFrame) -> tuple[DataFrame, dict[int, int]]:
+    """The stored rows and the exact size of each `_range`, which is counted while they are written."""
+    counters = F.call_function("approx_top_k", F.col("_range"), F.lit(_COUNTERS), F.lit(_COUNTERS))
+    stored, seen = materialize_and_measure(ranged, sizes=counters, last=F.max("_range"))
+    is_exact = (seen["last"] or 0) < _COUNTERS
+    return stored, dict(seen["sizes"] if is_exact else stored.groupBy("_range").count().collect())
+
+
 def _sum_of_earlier_ranges(per_range: Mapping[int, int]) -> Column:
     sums = accumulate((per_range.get(index, 0) for index in range(max(per_range, default=0))), initial=0)
     return F.expr(f"array({', '.join(f'{total}L' for total in sums)})")[F.col("_range")]

@@ -109,6 +109,28 @@ def test_numbering_equals_a_global_window(spark, large_tables, rows):
     assert_same_rows(number_rows(table, order, "number"), expected)
 
 
+def test_numbering_counts_the_ranges_without_another_pass(spark, large_tables):
+    with shuffled(spark) as moved:
+        number_rows(spark.range(3000), ["id"], "number")
+    assert moved["rows"] == 3000
+
+
+@pytest.mark.parametrize("counters", [2, 48])
+def test_null_and_repeated_keys_are_numbered_exactly_even_if_counters_run_out(
+    spark, large_tables, configure, monkeypatch, counters
+):
+    configure("spark.sql.shuffle.partitions", 48)
+    monkeypatch.setattr("playmart.operators.numbering._COUNTERS", counters)
+    table = spark.range(5000).select(F.when(F.col("id") % 50 > 0, F.col("id") % 700).alias("key"))
+    expected = table.select(F.row_number().over(Window.orderBy("key")), "key")
+    assert_same_rows(number_rows(table, ["key"], "number"), expected)
+
+
+@pytest.mark.parametrize("condition", ["false", "id % 2 = 2"])
+def test_numbering_rows_that_turn_out_to_be_none(spark, condition):
+    assert number_rows(spark.range(10).where(condition), ["id"], "number").collect() == []
+
+
 def test_numbering_shares_identical_rows_between_tasks(spark, large_tables):
     numbered = number_rows(spark.range(50_000, numPartitions=32).select(F.lit("same").alias("text")), ["text"], "n")
     assert sorted(row.n for row in numbered.collect()) == list(range(1, 50_001))
